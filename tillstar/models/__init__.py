@@ -6,6 +6,7 @@ from tillstar.models.imputation import impute_education
 from tillstar.models.recommendations import product_recommendations
 from tillstar.models.repurchase import repurchase_model
 from tillstar.models.segments import customer_segments
+from tillstar.models.spend import spend_regression
 
 __all__ = [
     "conversion_forecast",
@@ -15,4 +16,5 @@ __all__ = [
     "impute_education",
     "product_recommendations",
     "repurchase_model",
+    "spend_regression",
 ]

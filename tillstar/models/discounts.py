@@ -4,7 +4,6 @@ from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.functions.measures import WEIGHT, weighted_sum
 from tillstar.models.classifiers import (
     FEATURES,
     LABEL,
@@ -13,7 +12,7 @@ from tillstar.models.classifiers import (
     save_model,
     with_probability,
 )
-from tillstar.operators.joins import lookup
+from tillstar.operators.joins import lookup, measured
 from tillstar.plans.shop import SHOP, spending
 from tillstar.schema import DISCOUNTED, NOT_DISCOUNTED
 from tillstar.scratch import materialize
@@ -70,47 +69,40 @@ def discount_uplift(spark: SparkSession, source: Source) -> DataFrame:
     slope between what remains. Each customer's slope is then drawn towards the ``pooled_uplift`` as
     far as its noise warrants (empirical Bayes); without purchases of both kinds it is that value.
     """
-    columns = ["customer_id", "discount_used", "month", "category", "product_price"]
+    attributes = ["discount_used", "month", "category", "product_price"]
+    rows = spending(
+        open_tables(spark, source),
+        ["fact_id", "customer_id", *attributes],
+        SHOP.providing(*attributes),
+    )
+    # Copies of a purchase are no further evidence, so each purchase counts once.
     purchases = materialize(
-        _with_known_discount(spending(open_tables(spark, source), columns))
+        _with_known_discount(rows)
         .where("customer_id IS NOT NULL")
-        .selectExpr(
-            "customer_id",
-            f"struct(month, category, {_PRICE_BAND} AS price_band) AS kind",
-            "int(discounted) AS discounted",
-            "double(spend_per_txn) AS spend",
-            WEIGHT,
-        )
+        .groupBy("fact_id", "customer_id", "discounted", "spend_per_txn")
+        .agg(F.expr(f"min(xxhash64(month, category, {_PRICE_BAND})) AS kind"))
+        .selectExpr("customer_id", "kind", "int(discounted) AS used", "double(spend_per_txn) AS spend")
     )
     return _shrunk_effects(materialize(_residual_moments(purchases)))
 
 
-def _mean(value: str, condition: str = "true") -> str:
-    only = f"FILTER (WHERE {condition})"
-    return f"(sum({value} * {WEIGHT}) {only} / sum({WEIGHT}) {only})"
-
-
 def _residual_moments(purchases: DataFrame) -> DataFrame:
     """Per customer, the centred sums of products of residual discount use (x) and spend (y)."""
-    usual = materialize(
+    usual = measured(
         purchases.groupBy("kind").agg(
-            F.expr(f"{_mean('discounted')} AS usual_use"), F.expr(f"{_mean('spend')} AS usual_spend")
+            F.avg("used").alias("usual_use"), F.avg("spend").alias("usual_spend")
         )
     )
-    centred = [
-        F.expr(f"sum({a} * {b} * {WEIGHT}) - sum({a} * {WEIGHT}) * {_mean(b)} AS {a}{b}")
-        for a, b in ("xx", "xy", "yy")
-    ]
-    gap = f"{_mean('spend', 'discounted = 1')} - {_mean('spend', 'discounted = 0')}"
+    gap = "avg(spend) FILTER (WHERE used = 1) - avg(spend) FILTER (WHERE used = 0)"
     return (
         lookup(purchases, usual, "kind")
-        .withColumns({"x": F.expr("discounted - usual_use"), "y": F.expr("spend - usual_spend")})
+        .withColumns({"x": F.expr("used - usual_use"), "y": F.expr("spend - usual_spend")})
         .groupBy("customer_id")
         .agg(
-            F.sum(WEIGHT).alias("purchases"),
-            weighted_sum("discounted").alias("discounted_purchases"),
+            F.count("*").alias("purchases"),
+            F.sum("used").alias("discounted_purchases"),
             F.expr(gap).alias("naive_difference"),
-            *centred,
+            *[F.expr(f"count(*) * covar_pop({a}, {b}) AS {a}{b}") for a, b in ("xx", "xy", "yy")],
         )
         .withColumn("informative", F.expr("naive_difference IS NOT NULL AND xx > 1e-9"))
     )

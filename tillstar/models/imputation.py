@@ -54,11 +54,13 @@ def _profiles(tables: Tables) -> DataFrame:
     )
     spend_band = "floor(4 * ln(try_divide(sum(spend_sum), sum(spend_count)))) AS spend_band"
     customers = usage.groupBy("customer_id").agg(F.expr(spend_band))
-    # Each trait is joined alone, so that repeated education rows cannot leak into another.
+    # Every match counts towards the education. Traits ignore how often a dimension repeats an id,
+    # because that could hint at the education which must not inform them.
     for attribute in ("education", "employment_status", "age_group"):
         votes = f"rows * {WEIGHT}" if attribute == "education" else "rows"
+        joined = ["education", "age_group"] if attribute == "education" else [attribute]
         commonest = (
-            SHOP.providing(attribute)
+            SHOP.providing(*joined)
             .weighted(tables, ["customer_id", attribute, "rows"], usage)
             .groupBy("customer_id", attribute)
             .agg(F.expr(f"sum({votes}) AS votes"))
