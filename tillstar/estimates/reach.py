@@ -10,6 +10,7 @@ from tillstar.operators.ordering import numbered
 from tillstar.operators.reshape import roll_up, stack
 from tillstar.plans.shop import SHOP
 from tillstar.scratch import materialize
+from tillstar.session import shuffle_partitions
 from tillstar.sources import Source, Tables, open_tables
 from tillstar.warehouse import open_warehouse
 
@@ -99,7 +100,8 @@ def approx_category_overlap(spark: SparkSession, source: Source) -> DataFrame:
     both = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", SKETCH_BITS))
     return (
-        second.join(first, "position")
+        second.repartition(shuffle_partitions(spark), "position")
+        .join(first, "position")
         .withColumn("either_customers", either)
         .withColumn("shared_customers", F.least(both, "either_customers"))
         .select("category_a", "category_b", "shared_customers", "either_customers")

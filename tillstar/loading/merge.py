@@ -48,8 +48,11 @@ def fact_snapshot_diff(spark: SparkSession, source: Source) -> DataFrame:
             "fact_id", F.when(F.col("op") != DELETE, F.struct(*FACT_VALUE_COLUMNS)).alias("written")
         )
     )
+    # The ids alone can be broadcast far longer than whole changes, and they rule out most facts.
+    facts = tables["fact_sales"]
+    affected = lookup(facts, latest.select("fact_id"), "fact_id", "left_semi")
     stored = (
-        lookup(tables["fact_sales"], latest, "fact_id", "inner")
+        lookup(affected, latest, "fact_id", "inner", keys_from=facts)
         .groupBy("fact_id")
         .agg(
             F.count("*").alias("old_rows"),

@@ -30,9 +30,7 @@ def fit_classifier(examples: DataFrame, encoder: Transformer) -> PipelineModel:
     prior = literal_rows(
         examples.sparkSession, [(0.0, 0.5), (1.0, 0.5)], f"{LABEL} double, {WEIGHT} double"
     )
-    regression = LogisticRegression(
-        weightCol=WEIGHT, regParam=1e-4, standardization=False, maxIter=100, tol=1e-4
-    )
+    regression = LogisticRegression(weightCol=WEIGHT, regParam=0.005, tol=1e-3)
     training = materialize(union_all([combined, prior]).fillna(0, inputs))
     return Pipeline(stages=[encoder, regression]).fit(training)
 

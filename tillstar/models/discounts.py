@@ -4,6 +4,7 @@ from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.functions.measures import WEIGHT, sums
 from tillstar.models.classifiers import (
     FEATURES,
     LABEL,
@@ -22,7 +23,7 @@ from tillstar.warehouse import open_warehouse
 PROPENSITY_MODEL = "discount_propensity"
 
 _DESCRIPTIONS = ("month", "category", "age_group", "employment_status")
-_PRICE_BAND = "floor(4 * ln(1 + greatest(product_price, 0)))"
+_PRICE_BAND = "floor(4 * ln(1 + product_price))"
 
 
 def _with_known_discount(rows: DataFrame) -> DataFrame:
@@ -30,10 +31,11 @@ def _with_known_discount(rows: DataFrame) -> DataFrame:
     return known.withColumn("discounted", F.col("discount_used") == DISCOUNTED)
 
 
-def _with_text_features(rows: DataFrame) -> DataFrame:
-    return _with_known_discount(rows).withColumns(
-        {"month": F.expr("string(month)"), "price_band": F.expr(f"string({_PRICE_BAND})")}
-    )
+def _with_situation(rows: DataFrame) -> DataFrame:
+    """Add everything that the propensity model may know of a purchase, as one struct of labels."""
+    labels = [F.col(name).cast("string").alias(name) for name in _DESCRIPTIONS]
+    price_band = F.expr(f"string({_PRICE_BAND}) AS price_band")
+    return _with_known_discount(rows).withColumn("situation", F.struct(*labels, price_band))
 
 
 def discount_propensity(
@@ -47,17 +49,25 @@ def discount_propensity(
     tables = open_tables(spark, source)
     warehouse = open_warehouse(spark, location)
     columns = ["year", "discount_used", "product_price", *_DESCRIPTIONS]
+    is_recent = F.col("year") >= from_year
 
-    past = _with_text_features(SHOP.weighted(tables, columns).where(F.col("year") < from_year))
+    cells = materialize(
+        _with_situation(SHOP.weighted(tables, columns))
+        .groupBy(is_recent.alias("is_recent"), "situation", F.col("discounted").alias(LABEL))
+        .agg(*sums(WEIGHT))
+    )
+    past = cells.where("NOT is_recent").select("situation.*", LABEL, WEIGHT)
     encoder = FeatureHasher(
-        inputCols=[*_DESCRIPTIONS, "price_band"], outputCol=FEATURES, numFeatures=1 << 13
+        inputCols=[*_DESCRIPTIONS, "price_band"], outputCol=FEATURES, numFeatures=1 << 12
     )
-    model = fit_classifier(past.withColumnRenamed("discounted", LABEL), encoder)
-    save_model(warehouse, PROPENSITY_MODEL, model)
-
-    recent = SHOP.view(tables, ["fact_id", *columns]).where(F.col("year") >= from_year)
-    scored = with_probability(load_model(warehouse, PROPENSITY_MODEL), _with_text_features(recent))
-    return scored.select("fact_id", "discounted", "probability")
+    save_model(warehouse, PROPENSITY_MODEL, fit_classifier(past, encoder))
+
+    # Purchases in the same situation get the same score, so each situation is scored once.
+    situations = cells.where("is_recent").select("situation").distinct().select("*", "situation.*")
+    scored = with_probability(load_model(warehouse, PROPENSITY_MODEL), situations)
+    scores = materialize(scored.select("situation", "probability"))
+    recent = _with_situation(SHOP.view(tables, ["fact_id", *columns]).where(is_recent))
+    return lookup(recent, scores, "situation").select("fact_id", "discounted", "probability")
 
 
 def discount_uplift(spark: SparkSession, source: Source) -> DataFrame:

@@ -2,16 +2,17 @@
 
 import logging
 import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import find_hot_keys, fits_broadcast, lookup, salted_join
+from tillstar.operators.joins import LANE, Salting, fits_broadcast, lookup, measured
 from tillstar.operators.pairs import describe_sides
 from tillstar.scratch import materialize
-
-_STEPS_PER_CHECK = 6
+from tillstar.session import shuffle_partitions
 
 log = logging.getLogger(__name__)
 
@@ -24,47 +25,50 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes is logarithmic even for long paths, and the edges never multiply.
     """
     links = materialize(edges.selectExpr("source AS node_a", "target AS node_b"))
-    merges = []
+    roots = None
     for attempt in count():
         lower_end = f"IF(xxhash64({attempt}, node_a) < xxhash64({attempt}, node_b), node_a, node_b)"
-        merged = materialize(
+        merges = measured(
             links.selectExpr("explode(array(node_a, node_b)) AS node", f"{lower_end} AS root")
             .groupBy("node")
             .agg(F.expr(f"min_by(root, xxhash64({attempt}, root)) AS root"))
         )
-        merges.append(merged)
+        roots = merges if roots is None else _follow(roots, merges)
         links = materialize(
-            describe_sides(links, merged, "node")
+            describe_sides(links, merges, "node")
             .where("root_a <> root_b")
             .selectExpr("least(root_a, root_b) AS node_a", "greatest(root_a, root_b) AS node_b")
             .distinct()
         )
         if links.isEmpty():
             break
-
-    # Following the merges from the last one back joins the small tables first.
-    roots = merges.pop()
-    for merged in reversed(merges):
-        later = roots.selectExpr("node AS root", "root AS final_root")
-        roots = materialize(
-            lookup(merged, later, "root").selectExpr("node", "coalesce(final_root, root) AS root")
-        )
-    components = materialize(
-        roots.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    roots = materialize(roots)
+    components = roots.groupBy("root").agg(
+        F.min("node").alias("component"), F.count("*").alias("size")
     )
-    return lookup(roots, components, "root").drop("root")
+    return lookup(roots, measured(components), "root").drop("root")
+
+
+def _follow(roots: DataFrame, merges: DataFrame) -> DataFrame:
+    """Move each node's root on to what that root was merged into, if anything."""
+    onward = merges.selectExpr("node AS root", "root AS next_root")
+    if not fits_broadcast(onward):
+        roots = materialize(roots)
+    return lookup(roots, onward, "root").selectExpr("node", "coalesce(next_root, root) AS root")
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """Each ``node`` with its ``incoming`` and ``outgoing`` weight and its PageRank ``score``.
 
-    Scores add up to 1, and each is within a relative ``tolerance`` of the exact solution. An edge of
-    ``weight`` zero only declares its nodes, and a node without outgoing weight passes its score to
-    all nodes equally. ``edges`` should be stored, as it is read several times.
+    Scores add up to 1, and each is within a relative ``tolerance`` of the exact solution. An edge
+    of ``weight`` zero only declares its nodes, and a node without outgoing weight passes its score
+    to all nodes equally. ``edges`` should be stored, as it is read several times.
     """
-    ends = "stack(2, source, weight, 0L, target, 0L, weight) AS (node, outgoing, incoming)"
+    if not 0 < damping < 1:
+        raise ValueError("damping must lie strictly between 0 and 1")
+    ends = "stack(2, source, bigint(weight), 0L, target, 0L, bigint(weight))"
     nodes = materialize(
-        edges.selectExpr(ends)
+        edges.selectExpr(f"{ends} AS (node, outgoing, incoming)")
         .groupBy("node")
         .agg(F.sum("outgoing").alias("outgoing"), F.sum("incoming").alias("incoming"))
     )
@@ -73,41 +77,61 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
         return nodes.withColumn("score", F.lit(1 / max(node_count, 1)))
 
     # Each node also gets an edge to itself that carries nothing, so no node drops out of a step.
-    moves = materialize(
+    moves = (
         lookup(edges.where("weight > 0").withColumnRenamed("source", "node"), nodes, "node")
         .selectExpr("node", "target", f"{damping}D * weight / outgoing AS share")
         .unionByName(nodes.selectExpr("node", "node AS target", "0D AS share"))
     )
-    # Every table of scores has one row per node, so the size of ``nodes`` holds for all of them.
-    hot = None if fits_broadcast(nodes) else find_hot_keys(moves, ["node"])
-
-    def step(scores: DataFrame, base: float) -> DataFrame:
-        scores = scores.select("node", "score")
-        if hot is None:
-            flows = moves.join(F.broadcast(scores), "node")
-        else:
-            flows = salted_join(moves, scores, ["node"], hot, "inner")
-        return flows.groupBy(F.col("target").alias("node")).agg(
-            F.expr(f"{base!r}D + sum(share * score) AS score"),
-            F.expr("max(IF(node = target, score, NULL)) AS before"),
-        )
-
     # Teleporting and dead ends both add the same amount to every node. Any positive ``base`` thus
     # gives a multiple of the solution, and the one that preserves the total gets there fastest.
     base = (1 - damping) / node_count
     scores = nodes.withColumn("score", base + F.col("incoming") * (damping / total_weight))
     settled = tolerance / (2 * _error_amplification(node_count, damping))
-    for check in count(1):
-        for _ in range(_STEPS_PER_CHECK):
-            scores = step(scores, base)
-        scores = materialize(scores)
-        change, drift, total = scores.selectExpr(
-            "max(abs(score / before - 1))", "avg(score - before)", "sum(score)"
-        ).first()
-        log.debug("scores change by %.2g after %d steps", change, check * _STEPS_PER_CHECK)
-        if change <= settled:
-            return nodes.join(scores.selectExpr("node", f"score / {total!r}D AS score"), "node")
-        base -= drift
+    # Correcting ``base`` can double the error, so the steps in between must more than halve it.
+    steps_per_check = math.ceil(math.log(0.45, damping))
+    with _cached_join(moves, like=nodes) as with_scores:
+        while True:
+            for _ in range(steps_per_check):
+                scores = _step(with_scores(scores.select("node", "score")), base)
+            scores = materialize(scores)
+            change, drift, total = scores.selectExpr(
+                "max(abs(score / before - 1))", "avg(score - before)", "sum(score)"
+            ).first()
+            log.debug("PageRank scores still change by %.2g per step", change)
+            if change <= settled:
+                return nodes.join(scores.selectExpr("node", f"score / {total!r}D AS score"), "node")
+            base -= drift
+
+
+def _step(flows: DataFrame, base: float) -> DataFrame:
+    return flows.groupBy(F.expr("target AS node")).agg(
+        F.expr(f"{base!r}D + sum(share * score) AS score"),
+        F.expr("max(IF(node = target, score, NULL)) AS before"),
+    )
+
+
+@contextmanager
+def _cached_join(moves: DataFrame, like: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that joins ``moves`` to any node table the size of ``like`` without moving them.
+
+    While node tables can be broadcast, moves are kept by target, so a step needs no shuffle at all
+    and no target has more moves than that small table has rows. Beyond that, they are kept by
+    source, with hubs salted.
+    """
+    partitions = shuffle_partitions(moves.sparkSession)
+    if fits_broadcast(like):
+        keys, prepare = ["node"], F.broadcast
+        placed = moves.repartition(partitions, "target")
+    else:
+        salting = Salting.for_rows(moves, ["node"])
+        keys, prepare = ["node", LANE], lambda table: salting.copy(table).hint("shuffle_hash")
+        placed = salting.deal(moves).repartition(partitions, *keys)
+    placed.persist()
+    try:
+        placed.count()
+        yield lambda table: placed.join(prepare(table), keys)
+    finally:
+        placed.unpersist()
 
 
 def _error_amplification(node_count: int, damping: float) -> float:

@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,10 +10,9 @@ from pyspark.sql import functions as F
 from tillstar.scratch import materialize
 from tillstar.session import shuffle_partitions
 
-HotKeys = dict[int, int]
-"""For the hash of each hot key, the number of lanes that its rows are spread over."""
+LANE = "_lane"
 
-_LANE = "_lane"
+_JOIN_TYPES = ("left", "inner", "left_semi", "left_anti")
 _LANES_PER_PARTITION = 4
 _PROBE_FRACTION = 0.01
 _MIN_PROBED_ROWS = 5
@@ -47,62 +47,66 @@ def lookup(
 
     ``how`` is left, inner, left_semi or left_anti. Beyond the broadcast limit the keys are read
     once more to find the hot ones; if ``rows`` is costly to compute, name a cheaper frame with the
-    same keys as ``keys_from``. See ``salted_join`` for ``spread_by``.
+    same keys as ``keys_from``. See ``Salting.deal`` for ``spread_by``.
     """
+    if how not in _JOIN_TYPES:
+        raise ValueError(f"a lookup is one of {', '.join(_JOIN_TYPES)}, not {how}")
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    hot = {} if rows.isStreaming else find_hot_keys(rows if keys_from is None else keys_from, keys)
-    return salted_join(rows, table, keys, hot, how, spread_by=spread_by)
+    if rows.isStreaming:
+        return rows.join(table, keys, how)
+    salting = Salting.for_rows(rows if keys_from is None else keys_from, keys)
+    return salting.deal(rows, spread_by).join(salting.copy(table), [*keys, LANE], how).drop(LANE)
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Keys, null included, that would fill more than a quarter of an average shuffle partition.
+@dataclass(frozen=True)
+class Salting:
+    """Splits each hot key into lanes: its rows are dealt among them, and its matches copied to all.
 
-    By that definition there are at most four per partition. Shares are judged from a sample, which
-    decides only where rows are sent, never which rows are joined.
+    ``lanes`` is the number of lanes of a row's key, or None if no key is hot.
     """
-    lanes = _LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    probe = rows.select(F.xxhash64(*keys).alias("key")).sample(_PROBE_FRACTION, seed=1)
-    counts = probe.groupBy("key").count()
-    share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    hot = (
-        counts.withColumn("lanes", F.pow(2, F.ceil(F.log2(share * lanes))).cast("int"))
-        .where(f"lanes > 1 AND count >= {_MIN_PROBED_ROWS}")
-        .select("key", "lanes")
-    )
-    return dict(hot.collect())
 
+    lanes: Column | None
 
-def salted_join(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    hot: HotKeys,
-    how: str = "left",
-    *,
-    spread_by: Sequence[str] | None = None,
-) -> DataFrame:
-    """Shuffle join that deals each hot key's rows into lanes and copies its matches to each lane.
+    @classmethod
+    def for_rows(cls, rows: DataFrame, keys: Sequence[str]) -> "Salting":
+        # Equal values hash alike only in equal types, and the other side's may be narrower.
+        key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+        cases = [F.when(key_hash.isin(hot), lanes) for lanes, hot in _hot_keys(rows, keys).items()]
+        return cls(F.coalesce(*cases, F.lit(1)) if cases else None)
 
-    A row's lane is a hash of ``spread_by`` (all columns by default), not a random number, so a
-    task that is run again after a lost executor sends every row to the same place.
+    def deal(self, rows: DataFrame, spread_by: Sequence[str] | None = None) -> DataFrame:
+        """Give each row one lane.
+
+        The lane is a hash of ``spread_by`` (all columns by default), not a random number, so a task
+        that is run again after a lost executor sends every row to the same place. Rows that are
+        equal in those columns stay together, and are left to Spark's adaptive skew handling.
+        """
+        if self.lanes is None:
+            return rows.withColumn(LANE, F.lit(0))
+        return rows.withColumn(LANE, F.pmod(F.hash(*(spread_by or rows.columns)), self.lanes))
+
+    def copy(self, table: DataFrame) -> DataFrame:
+        """Repeat each row in every lane of its key."""
+        if self.lanes is None:
+            return table.withColumn(LANE, F.lit(0))
+        return table.withColumn(LANE, F.explode(F.sequence(F.lit(0), self.lanes - 1)))
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, list[int]]:
+    """By number of lanes, the hashes of the keys that fill over a quarter of a shuffle partition.
+
+    By that definition there are at most four per partition, null being a key like any other. Shares
+    are judged from a sample, which decides only where rows are sent, never which rows are joined.
     """
-    if how not in ("left", "inner", "left_semi", "left_anti"):
-        raise ValueError(f"a {how} join would return the copies made for the lanes")
-    if not hot:
-        return rows.join(table, list(keys), how)
-    # Equal values hash alike only in equal types.
-    typed_keys = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
-    lanes = _lane_count(F.xxhash64(*typed_keys), hot)
-    dealt = rows.withColumn(_LANE, F.pmod(F.hash(*(spread_by or rows.columns)), lanes))
-    copied = table.withColumn(_LANE, F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return dealt.join(copied, [*keys, _LANE], how).drop(_LANE)
-
-
-def _lane_count(key_hash: Column, hot: HotKeys) -> Column:
-    hashes_by_lanes = defaultdict(list)
-    for hashed, lanes in hot.items():
-        hashes_by_lanes[lanes].append(hashed)
-    cases = [F.when(key_hash.isin(hashes), lanes) for lanes, hashes in hashes_by_lanes.items()]
-    return F.coalesce(*cases, F.lit(1))
+    all_lanes = _LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    probe = rows.select(F.xxhash64(*keys).alias("key")).sample(_PROBE_FRACTION, seed=1)
+    counts = probe.groupBy("key").count()
+    share = F.col("count") / counts.agg(F.sum("count")).scalar()
+    lanes = F.pow(2, F.ceil(F.log2(share * all_lanes))).cast("int")
+    hot = counts.withColumn("lanes", lanes).where(f"lanes > 1 AND count >= {_MIN_PROBED_ROWS}")
+    hashes = defaultdict(list)
+    for row in hot.collect():
+        hashes[row.lanes].append(row.key)
+    return hashes

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillstar.scratch import materialize
+from tillstar.session import shuffle_partitions
 
 _SLICE = "_slice"
 _GROUP = "_ordered_group"
@@ -44,7 +45,8 @@ class OrderedRows:
 
         The first row of a group has null as its previous value, the last as its following one.
         """
-        rows = self.sliced
+        # Slices are dealt out in turn. Hashing them would give some tasks several and others none.
+        rows = self.sliced.repartitionById(shuffle_partitions(self.sliced.sparkSession), _SLICE)
         for name, value in (previous or {}).items():
             rows = self._with_neighbour(rows, name, value, F.lag, F.max_by)
         for name, value in (following or {}).items():

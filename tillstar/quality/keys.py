@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.measures import sums
-from tillstar.operators.reshape import literal_rows, stack, union_all
+from tillstar.operators.reshape import literal_rows, union_all
 from tillstar.plans.shop import DIMENSIONS
 from tillstar.plans.star import Dimension
 from tillstar.session import map_concurrently
@@ -34,14 +34,22 @@ def key_usage(
     unbalance.
     """
     facts = tables["fact_sales"] if facts is None else facts
-    keys = stack({each.table: F.col(each.key) for each in dimensions}, *MEMBER)
-    used = facts.select(keys, F.expr(f"{weight} AS fact_rows"), F.expr("0 AS copies"))
-    listed = map_concurrently(
-        facts.sparkSession,
-        lambda each: members(tables, each).selectExpr(*MEMBER, "0L AS fact_rows", "1 AS copies"),
-        dimensions,
+    keys = ", ".join(each.key for each in dimensions)
+    used = facts.selectExpr(
+        f"posexplode(array({keys})) AS (index, member_id)", f"{weight} AS fact_rows", "0 AS copies"
+    )
+
+    def listed(index: int) -> DataFrame:
+        ids = members(tables, dimensions[index])
+        return ids.selectExpr(f"{index} AS index", "member_id", "0L AS fact_rows", "1 AS copies")
+
+    name = F.lit([each.table for each in dimensions])[F.col("index")]
+    return (
+        union_all([used, *map_concurrently(facts.sparkSession, listed, range(len(dimensions)))])
+        .groupBy("index", "member_id")
+        .agg(*sums("fact_rows", "copies"))
+        .select(name.alias("dimension"), "member_id", "fact_rows", "copies")
     )
-    return union_all([used, *listed]).groupBy(*MEMBER).agg(*sums("fact_rows", "copies"))
 
 
 def foreign_key_audit(spark: SparkSession, source: Source) -> DataFrame:
