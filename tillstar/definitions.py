@@ -16,12 +16,12 @@ def sql_definition(job: Callable) -> str | None:
         return None
     query = path.read_text(encoding="utf-8")
     shared = [
-        f"{name} AS (\n{sql})" for name, sql in _shared().items() if re.search(rf"\b{name}\b", query)
+        f"{name} AS (\n{sql})" for name, sql in shared_relations().items() if re.search(rf"\b{name}\b", query)
     ]
     return f"WITH {', '.join(shared)}\nSELECT * FROM (\n{query})" if shared else query
 
 
-def _shared() -> dict[str, str]:
+def shared_relations() -> dict[str, str]:
     """The relations that many definitions start from, such as the star view."""
     paths = sorted((files("tillstar.plans") / "sql").iterdir(), key=lambda path: path.name)
     return {path.name.removesuffix(".sql"): path.read_text(encoding="utf-8") for path in paths}

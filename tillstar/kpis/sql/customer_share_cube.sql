@@ -7,3 +7,4 @@ SELECT
     100 * count(DISTINCT [customer_id]) / (SELECT total FROM customer_base) AS pct_of_customers
 FROM profiled_purchases
 GROUP BY CUBE (education, gender, age_group)
+HAVING count(*) > 0
