@@ -15,12 +15,13 @@ from tests.support.tables import NEW_YEAR
 from tillstar.functions.measures import spend_moments, squared_deviations
 from tillstar.operators.graph import connected_components, page_rank
 from tillstar.operators.intervals import merge_sessions
-from tillstar.operators.joins import lookup
+from tillstar.operators.joins import lookup, row_origin
 from tillstar.operators.ordering import in_order
 from tillstar.operators.pairs import candidate_pairs
 from tillstar.operators.quantiles import percentiles
 from tillstar.operators.regression import least_squares
 from tillstar.operators.reshape import literal_rows, repeat_rows
+from tillstar.scratch import materialize
 
 
 def largest_task_share(rows) -> float:
@@ -32,7 +33,7 @@ def largest_task_share(rows) -> float:
 def skewed(spark):
     """A third of the rows have key 1, and another third have none."""
     key = "CASE id % 3 WHEN 0 THEN 1 WHEN 1 THEN id % 1000 END AS key"
-    return spark.range(30_000).selectExpr("id", key)
+    return spark.range(0, 30_000, numPartitions=16).selectExpr("id", key)
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
@@ -48,6 +49,14 @@ def test_salted_lookup_spreads_hot_and_null_keys(spark, skewed, as_if_large):
     assert largest_task_share(lookup(skewed, table, "key")) < 1 / 4
 
 
+def test_salted_lookup_spreads_identical_copies(spark, as_if_large):
+    copies = spark.range(0, 30_000, numPartitions=16).selectExpr("IF(id % 3 = 0, 1, id) AS key")
+    table = spark.range(1000).selectExpr("id AS key", "id AS value")
+    assert largest_task_share(lookup(copies, table, "key")) < 1 / 4
+    one_file = materialize(copies.coalesce(1))
+    assert largest_task_share(lookup(one_file, table, "key", spread_by=row_origin(one_file))) < 1 / 4
+
+
 def test_lookup_broadcasts_only_within_the_limit(spark, skewed):
     def plan_for(keys: int) -> str:
         return plan_of(lookup(skewed, spark.range(keys).selectExpr("id AS key"), "key"))

@@ -70,6 +70,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--save-as", metavar="TABLE", help="also store the result in the warehouse")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="job option")
 
+    add("unused", _list_unused).add_argument("warehouse")
     add("jobs", _list_jobs)
     return parser
 
@@ -115,6 +116,12 @@ def _run(arguments: argparse.Namespace) -> None:
     _print(result, arguments)
 
 
+def _list_unused(arguments: argparse.Namespace) -> None:
+    """list a warehouse's folders that no table uses any more, so that they can be expired"""
+    for folder in Warehouse(build_session(), arguments.warehouse, read_only=True).unused_folders():
+        print(folder)
+
+
 def _list_jobs(_: argparse.Namespace) -> None:
     """list the jobs that can be run, with their options"""
     for package in PACKAGES:

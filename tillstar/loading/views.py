@@ -60,7 +60,7 @@ def star_view(spark: SparkSession, source: Source, location: str | None = None)
 
 def preview_rows(spark: SparkSession, source: Source, rows: int = PREVIEW_ROWS) -> DataFrame:
     """A few rows of the star view, in no particular order."""
-    return star_rows(spark, source).limit(rows)
+    return SHOP.preview(open_tables(spark, source), rows)
 
 
 def describe_columns(spark: SparkSession, source: Source) -> DataFrame:

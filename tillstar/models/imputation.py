@@ -46,7 +46,6 @@ def _profiles(tables: Tables) -> DataFrame:
         .where("customer_id IS NOT NULL")
         .groupBy("customer_id", "socio_id", "demo_id")
         .agg(
-            F.min("fact_id").alias("fact_id"),
             F.count("*").alias("rows"),
             F.count("spend_per_txn").alias("spend_count"),
             F.sum("spend_per_txn").alias("spend_sum"),

@@ -26,7 +26,7 @@ def _habits(tables: Tables) -> DataFrame:
     discounts = measured(discounts.select("discount_id", "discount_used").distinct())
     facts = tables["fact_sales"].where("customer_id IS NOT NULL")
     return (
-        lookup(facts, discounts, "discount_id", spread_by=["fact_id"])
+        lookup(facts, discounts, "discount_id")
         .groupBy("customer_id")
         .agg(*kpi_totals("1"), ratio(F.count("discount_used"), F.count("*")).alias("discount_share"))
         .select("customer_id", "purchases", avg_spend(), "discount_share")

@@ -37,6 +37,10 @@ def upsert(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
 
 
 def apply_changes(table: DataFrame, latest: DataFrame, key: str) -> DataFrame:
-    """``table`` with all rows of each changed key deleted, or replaced by the change's one row."""
+    """``table`` with all rows of each changed key deleted, or replaced by the change's one row.
+
+    If the table has a column ``last_change_id``, it records which change wrote a row.
+    """
     untouched = lookup(table, latest.select(key), key, "left_anti")
-    return untouched.unionByName(written_rows(latest).to(table.schema))
+    written = written_rows(latest).withColumnRenamed("change_id", "last_change_id")
+    return untouched.unionByName(written.to(table.schema))

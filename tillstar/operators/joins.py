@@ -4,6 +4,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,7 +42,7 @@ def lookup(
     how: str = "left",
     *,
     keys_from: DataFrame | None = None,
-    spread_by: Sequence[str] | None = None,
+    spread_by: Column | None = None,
 ) -> DataFrame:
     """``rows.join(table, on, how)`` for ``rows`` in which any key may be hot.
 
@@ -60,6 +61,20 @@ def lookup(
     return salting.deal(rows, spread_by).join(salting.copy(table), [*keys, LANE], how).drop(LANE)
 
 
+def row_origin(rows: DataFrame) -> Column:
+    """A number to spread ``rows`` by that does not stop later filters from reaching the scan.
+
+    That is a row's index in its Parquet file. Other sources have only the input partition to offer,
+    which Spark will not move a filter across.
+    """
+    try:
+        index = rows.metadataColumn("_metadata")["row_index"]
+        rows.select(index)
+    except AnalysisException:
+        return F.spark_partition_id()
+    return index
+
+
 @dataclass(frozen=True)
 class Salting:
     """Splits each hot key into lanes: its rows are dealt among them, and its matches copied to all.
@@ -76,16 +91,16 @@ class Salting:
         cases = [F.when(key_hash.isin(hot), lanes) for lanes, hot in _hot_keys(rows, keys).items()]
         return cls(F.coalesce(*cases, F.lit(1)) if cases else None)
 
-    def deal(self, rows: DataFrame, spread_by: Sequence[str] | None = None) -> DataFrame:
-        """Give each row one lane.
+    def deal(self, rows: DataFrame, spread_by: Column | None = None) -> DataFrame:
+        """Give each row one lane, by the integer ``spread_by`` or else by its input partition.
 
-        The lane is a hash of ``spread_by`` (all columns by default), not a random number, so a task
-        that is run again after a lost executor sends every row to the same place. Rows that are
-        equal in those columns stay together, and are left to Spark's adaptive skew handling.
+        Unlike a hash of the row, where a row lies also separates identical copies. Unlike a random
+        number, it is the same when a task runs again after an executor is lost.
         """
         if self.lanes is None:
             return rows.withColumn(LANE, F.lit(0))
-        return rows.withColumn(LANE, F.pmod(F.hash(*(spread_by or rows.columns)), self.lanes))
+        origin = F.spark_partition_id() if spread_by is None else spread_by
+        return rows.withColumn(LANE, F.pmod(origin, self.lanes).cast("int"))
 
     def copy(self, table: DataFrame) -> DataFrame:
         """Repeat each row in every lane of its key."""

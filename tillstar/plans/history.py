@@ -19,7 +19,7 @@ def dated_purchases(tables: Tables, *required: str) -> DataFrame:
     facts = tables["fact_sales"]
     for name in required:
         facts = facts.where(f"{name} IS NOT NULL")
-    return lookup(facts, calendar_days(tables), "date_id", "inner", spread_by=["fact_id"])
+    return lookup(facts, calendar_days(tables), "date_id", "inner")
 
 
 def customer_days(tables: Tables, *aggregates: Column) -> DataFrame:

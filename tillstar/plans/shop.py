@@ -32,7 +32,6 @@ MEASURES = tuple(name for name in FACT_VALUE_COLUMNS if name not in FOREIGN_KEYS
 
 SHOP = Star(
     fact="fact_sales",
-    fact_id="fact_id",
     # Customers and products grow with the shop and may need a shuffle. They come last, so that
     # filters on the other dimensions apply first and long product names are never shuffled twice.
     dimensions=(DATE, LOCATION, DISCOUNT, SOCIO, DEMO, CUSTOMER, PRODUCT),

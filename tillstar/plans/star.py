@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.measures import WEIGHT
-from tillstar.operators.joins import lookup, measured
+from tillstar.operators.joins import fits_broadcast, lookup, measured, row_origin
 from tillstar.session import map_concurrently
 from tillstar.sources import Tables
 
+_ORIGIN = "_origin"
+
 
 @dataclass(frozen=True)
 class Dimension:
@@ -33,7 +35,6 @@ class Star:
     """
 
     fact: str
-    fact_id: str
     dimensions: tuple[Dimension, ...]
     columns: tuple[str, ...]
 
@@ -65,11 +66,8 @@ class Star:
         ``facts`` stands in for the fact table, for example a micro-batch or a filtered part.
         """
         columns = self.columns if columns is None else columns
-
-        def members(dimension: Dimension) -> DataFrame:
-            return tables[dimension.table].select(dimension.key, *dimension.provides(columns))
-
-        return self._join(tables, facts, members).select(*columns)
+        joined = self._join(tables, facts, lambda each: _attributes(tables, each, columns))
+        return joined.select(*columns)
 
     def weighted(
         self, tables: Tables, columns: Sequence[str], facts: DataFrame | None = None
@@ -98,6 +96,18 @@ class Star:
         """The distinct combinations of ``columns`` that occur in the view."""
         return self.weighted(tables, columns, facts).drop(WEIGHT).distinct()
 
+    def preview(self, tables: Tables, rows: int) -> DataFrame:
+        """Any ``rows`` rows of the view, from that many facts and only their dimension rows."""
+        facts = tables[self.fact]
+        few = facts.limit(rows).toArrow()
+
+        def members(dimension: Dimension) -> DataFrame:
+            wanted = F.col(dimension.key).isin(few[dimension.key].to_pylist())
+            return _attributes(tables, dimension, self.columns).where(wanted)
+
+        chosen = facts.sparkSession.createDataFrame(few, facts.schema)
+        return self._join(tables, chosen, members).select(*self.columns).limit(rows)
+
     def _join(
         self, tables: Tables, facts: DataFrame | None, members: Callable[[Dimension], DataFrame]
     ) -> DataFrame:
@@ -105,6 +115,12 @@ class Star:
         prepared = map_concurrently(facts.sparkSession, members, self.dimensions)
         shadowed = [name for each in self.dimensions for name in each.provides(facts.columns)]
         rows = facts.drop(*shadowed)
+        if not all(map(fits_broadcast, prepared)):
+            rows = rows.withColumn(_ORIGIN, row_origin(facts))
         for dimension, table in zip(self.dimensions, prepared):
-            rows = lookup(rows, table, dimension.key, keys_from=facts, spread_by=[self.fact_id])
+            rows = lookup(rows, table, dimension.key, keys_from=facts, spread_by=F.col(_ORIGIN))
         return rows
+
+
+def _attributes(tables: Tables, dimension: Dimension, columns: Sequence[str]) -> DataFrame:
+    return tables[dimension.table].select(dimension.key, *dimension.provides(columns))

@@ -37,7 +37,7 @@ def start_monthly_kpis(
         months = with_kpis(totals) if stored is None else add_to_months(stored, totals)
         changes.replace(MONTHLY_TABLE, months)
 
-    needed = facts.select("fact_id", *FOREIGN_KEYS, "spend_per_txn", "visits")
+    needed = facts.select(*FOREIGN_KEYS, "spend_per_txn", "visits")
     return start_stream(needed, warehouse, MONTHLY_TABLE, add, stateful=False, every=every)
 
 

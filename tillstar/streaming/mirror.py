@@ -9,29 +9,18 @@ first, and ``compact_mirror`` folds the two together when reading has become the
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstar.operators.changes import apply_changes, latest_changes
-from tillstar.schema import DELETE, FACT_COLUMNS
-from tillstar.scratch import materialize
+from tillstar.operators.changes import latest_changes
+from tillstar.schema import FACT_COLUMNS
 from tillstar.sources import Source, open_tables
 from tillstar.streaming.inputs import REPLAY_BATCHES, replay
 from tillstar.streaming.runner import start_stream
-from tillstar.warehouse import SqlView, Transaction, Warehouse, open_warehouse
+from tillstar.warehouse import Overlay, Transaction, Warehouse, open_warehouse
 from tillstar.warehouse.partitioning import by_id
 
 MIRROR = "fact_mirror"
 SETTLED_TABLE = "fact_mirror_settled"
 CHANGES_TABLE = "fact_mirror_changes"
 
-# A change without an op is settled, and kept only so that no older change can follow it.
-_MIRROR_VIEW = SqlView(
-    f"""
-    WITH pending AS (SELECT * FROM {{{CHANGES_TABLE}}} WHERE op IS NOT NULL)
-    SELECT * FROM {{{SETTLED_TABLE}}} LEFT ANTI JOIN pending USING (fact_id)
-    UNION ALL
-    SELECT {", ".join(FACT_COLUMNS)}, change_id FROM pending WHERE op <> '{DELETE}'
-    """
-)
-
 
 def create_mirror(snapshot: DataFrame, warehouse: Warehouse) -> None:
     """Start the mirror from a snapshot of the fact table."""
@@ -40,7 +29,7 @@ def create_mirror(snapshot: DataFrame, warehouse: Warehouse) -> None:
     with warehouse.transaction() as changes:
         changes.replace(SETTLED_TABLE, settled)
         changes.replace(CHANGES_TABLE, no_changes.where("false"), by_id("fact_id", snapshot))
-        changes.define_view(MIRROR, _MIRROR_VIEW)
+        changes.define_view(MIRROR, Overlay(SETTLED_TABLE, CHANGES_TABLE, "fact_id"))
 
 
 def start_mirror(log: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -59,14 +48,14 @@ def start_mirror(log: DataFrame, warehouse: Warehouse, every: str | None = None)
 
 
 def compact_mirror(warehouse: Warehouse) -> None:
-    """Fold the pending changes into the settled rows. Run it while the stream is stopped."""
-    latest = warehouse[CHANGES_TABLE]
-    pending = materialize(
-        latest.where("op IS NOT NULL").withColumnRenamed("change_id", "last_change_id")
-    )
+    """Fold the pending changes into the settled rows. Run it while the stream is stopped.
+
+    Of a settled change only the ids remain, so that no older change can follow it.
+    """
     with warehouse.transaction() as changes:
-        changes.replace(SETTLED_TABLE, apply_changes(warehouse[SETTLED_TABLE], pending, "fact_id"))
-        changes.rewrite(CHANGES_TABLE, pending, lambda stored: stored.select("change_id", "fact_id"))
+        changes.replace(SETTLED_TABLE, warehouse[MIRROR])
+        ids = warehouse[CHANGES_TABLE].select("change_id", "fact_id")
+        changes.replace_partitions(CHANGES_TABLE, warehouse.partitions(CHANGES_TABLE), ids)
 
 
 def stream_merge_facts(

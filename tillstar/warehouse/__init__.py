@@ -1,6 +1,5 @@
 """Stored tables and views that any later session can open from their location alone."""
 
-from tillstar.warehouse.catalog import SqlView
 from tillstar.warehouse.store import (
     ConcurrentWriteError,
     ReadOnlyError,
@@ -8,9 +7,11 @@ from tillstar.warehouse.store import (
     Warehouse,
     open_warehouse,
 )
+from tillstar.warehouse.views import Overlay, SqlView
 
 __all__ = [
     "ConcurrentWriteError",
+    "Overlay",
     "ReadOnlyError",
     "SqlView",
     "Transaction",

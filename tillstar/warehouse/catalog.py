@@ -3,12 +3,12 @@
 import json
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
-from string import Formatter
 
 from pyspark.sql.types import StructType
 
 from tillstar.plans.star import Dimension, Star
 from tillstar.warehouse.partitioning import Partitioning
+from tillstar.warehouse.views import Overlay, SqlView, View
 
 
 @dataclass(frozen=True)
@@ -21,18 +21,9 @@ class Table:
     attached: bool = False
 
 
-@dataclass(frozen=True)
-class SqlView:
-    """A query that names other relations of the warehouse in braces, as in ``{fact_sales}``."""
-
-    sql: str
-
-    @property
-    def tables(self) -> set[str]:
-        return {name for _, name, _, _ in Formatter().parse(self.sql) if name}
+Relation = Table | View
 
-
-Relation = Table | Star | SqlView
+_KINDS = {"table": Table, "star": Star, "sql": SqlView, "overlay": Overlay}
 
 
 @dataclass(frozen=True)
@@ -55,19 +46,19 @@ class Catalog:
 
 
 def _encode(relation: Relation) -> dict:
+    (kind,) = [name for name, cls in _KINDS.items() if isinstance(relation, cls)]
     if isinstance(relation, Table):
-        return {"kind": "table", **vars(relation), "schema": relation.schema.jsonValue()}
-    return {"kind": "star" if isinstance(relation, Star) else "sql", **asdict(relation)}
+        return {"kind": kind, **vars(relation), "schema": relation.schema.jsonValue()}
+    return {"kind": kind, **asdict(relation)}
 
 
 def _decode(kind: str, **entry) -> Relation:
-    if kind == "table":
-        schema = StructType.fromJson(entry["schema"])
-        return Table(schema, tuple(entry["folders"]), entry["partitioning"], entry["attached"])
-    if kind == "star":
-        dimensions = tuple(
-            Dimension(each["table"], each["key"], tuple(each["attributes"]))
-            for each in entry["dimensions"]
-        )
-        return Star(entry["fact"], entry["fact_id"], dimensions, tuple(entry["columns"]))
-    return SqlView(**entry)
+    if "schema" in entry:
+        entry["schema"] = StructType.fromJson(entry["schema"])
+    if "dimensions" in entry:
+        entry["dimensions"] = [Dimension(**_with_tuples(each)) for each in entry["dimensions"]]
+    return _KINDS[kind](**_with_tuples(entry))
+
+
+def _with_tuples(entry: dict) -> dict:
+    return {key: tuple(value) if isinstance(value, list) else value for key, value in entry.items()}

@@ -27,18 +27,18 @@ class Inspection:
 def inspect_location(spark: SparkSession, location: str, show: str = STAR_VIEW) -> Inspection:
     """Open the warehouse at ``location`` read-only and describe it."""
     warehouse = Warehouse(spark, location, read_only=True)
-    relations = dict(warehouse)
-    names = [(name, warehouse.is_view(name)) for name in relations]
+    previews = {name: warehouse.preview(name, PREVIEW_ROWS) for name in warehouse}
+    names = [(name, warehouse.is_view(name)) for name in warehouse]
     columns = [
         (name, is_view, position, column)
         for name, is_view in names
-        for position, column in enumerate(relations[name].columns, start=1)
+        for position, column in enumerate(previews[name].columns, start=1)
     ]
     header = "relation_name string, is_view boolean"
     return Inspection(
         relations=literal_rows(spark, names, header),
         columns=literal_rows(spark, columns, f"{header}, position int, column_name string"),
-        preview=relations[show].limit(PREVIEW_ROWS) if show in relations else None,
+        preview=previews.get(show),
     )
 
 

@@ -18,8 +18,9 @@ from tillstar.operators.reshape import literal_rows
 from tillstar.plans.star import Star
 from tillstar.scratch import new_location
 from tillstar.session import map_concurrently
-from tillstar.warehouse.catalog import Catalog, Relation, SqlView, Table
+from tillstar.warehouse.catalog import Catalog, Relation, Table
 from tillstar.warehouse.partitioning import Partition, Partitioning, partition_columns, partition_of
+from tillstar.warehouse.views import View
 
 _WRITE_ID = "write_id"
 
@@ -46,11 +47,9 @@ class Warehouse(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         relation = self.catalog.relations[name]
-        if isinstance(relation, Star):
-            return relation.view(self)
-        if isinstance(relation, SqlView):
-            return self.spark.sql(relation.sql, **{each: self[each] for each in relation.tables})
-        return self._scan(name, relation.folders)
+        if isinstance(relation, Table):
+            return self._scan(name, relation.folders)
+        return relation.view(self)
 
     def __contains__(self, name: object) -> bool:
         return name in self.catalog.relations
@@ -67,6 +66,12 @@ class Warehouse(Mapping[str, DataFrame]):
     def is_view(self, name: str) -> bool:
         return not isinstance(self.definition(name), Table)
 
+    def preview(self, name: str, rows: int) -> DataFrame:
+        relation = self.definition(name)
+        if isinstance(relation, Star):
+            return relation.preview(self, rows)
+        return self[name].limit(rows)
+
     def mark(self, name: str) -> int | str | None:
         return self.catalog.marks.get(name)
 
@@ -194,7 +199,7 @@ class Transaction:
         folders = (self.warehouse.files.absolute(path),)
         self.relations[_checked(name)] = Table(schema.toNullable(), folders, attached=True)
 
-    def define_view(self, name: str, view: Star | SqlView) -> None:
+    def define_view(self, name: str, view: View) -> None:
         """Create or replace a view. It stores no rows and always shows the current tables."""
         known = {*self.warehouse, *self.relations} - {name}
         if missing := sorted(set(view.tables) - known):
