@@ -193,5 +193,6 @@ def _export(random: Random) -> list[dict]:
     lines = [None, "", "\r", "\r\r", ",".join(FACT_COLUMNS), "fact_id", "fact_id ,1", "," * 16]
     lines += [valid, valid, valid + "\r", valid + "\r\r", valid + "\r\n", valid + ",", valid * 500]
     lines += [",".join(["0" * 40] * 16 + ["x"])]
-    lines += [line(**{name: text}) for name in ("fact_id", "revenue", "return_rate") for text in fields]
+    for name in ("fact_id", "revenue", "return_rate"):
+        lines += [line(**{name: text}) for text in fields]
     return records("line_id raw_line", *enumerate(lines))

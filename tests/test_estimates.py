@@ -26,7 +26,8 @@ def test_customer_reach(spark, shop):
         FROM fact_with_dim WHERE customer_id IS NOT NULL GROUP BY country, ROLLUP (year, month)
     """
     assert by_key(estimates.approx_customer_reach(spark, shop), 4) == {
-        key: pytest.approx(count, rel=0.05, abs=2) for key, count in by_key(query(shop, exact), 4).items()
+        key: pytest.approx(count, rel=0.05, abs=2)
+        for key, count in by_key(query(shop, exact), 4).items()
     }
 
 
@@ -34,7 +35,9 @@ def test_customer_share(spark, shop):
     exact = """
         SELECT attribute, label, 100 * count(DISTINCT [customer_id]) / (FROM customer_base)
         FROM profiled_purchases
-        UNPIVOT INCLUDE NULLS (label FOR attribute IN (education, employment_status, gender, age_group))
+        UNPIVOT INCLUDE NULLS (
+            label FOR attribute IN (education, employment_status, gender, age_group)
+        )
         GROUP BY attribute, label
     """
     assert by_key(estimates.approx_customer_share(spark, shop), 2) == {
@@ -82,7 +85,8 @@ def test_hot_keys(spark, shop):
 
 def test_sample_has_exact_sizes_and_real_rows(spark, shop):
     drawn = estimates.stratified_fact_sample(spark, shop)
-    assert not query(shop, "SELECT * EXCLUDE weight FROM drawn EXCEPT ALL FROM fact_sales", drawn=drawn)
+    invented = "SELECT * EXCLUDE weight FROM drawn EXCEPT ALL FROM fact_sales"
+    assert not query(shop, invented, drawn=drawn)
     sizes = "least(count(*), greatest(30, (count(*) + 99) // 100))"
     assert_same_rows(
         query(shop, "SELECT demo_id, count(*), sum(weight) FROM drawn GROUP BY ALL", drawn=drawn),
@@ -135,7 +139,8 @@ def test_raking_equals_reweighting_every_purchase(spark, awkward_shop):
         SELECT year, spend_per_txn::DOUBLE, visits::DOUBLE, age_group, gender, education
         FROM fact_with_dim WHERE year IS NOT NULL
     """
-    rows = pd.DataFrame(query(awkward_shop, purchases), columns=["year", "spend", "visits", *margins])
+    columns = ["year", "spend", "visits", *margins]
+    rows = pd.DataFrame(query(awkward_shop, purchases), columns=columns)
     weight = pd.Series(1.0, rows.index)
     for margin in margins * 20:
         labels = rows[margin].map(repr)

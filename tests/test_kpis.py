@@ -27,7 +27,10 @@ DIMENSIONS = {
     "dim_discount": records("discount_id discount_used", (1, "Yes"), (2, "No")),
     "dim_socio": records("socio_id education", (1, "secondary"), (2, "tertiary"), (3, None)),
     "dim_demo": records(
-        "demo_id gender age_group", (1, "Moski", "18-24"), (2, "Zenski", "25-34"), (3, "Skupno", None)
+        "demo_id gender age_group",
+        (1, "Moski", "18-24"),
+        (2, "Zenski", "25-34"),
+        (3, "Skupno", None),
     ),
 }
 
@@ -47,7 +50,11 @@ ORDERED = {
         (3, 2024, 1, None),
         (4, None, None, None),
     ],
-    kpis.customer_share_by_education: [(1, "secondary", 50.0), (2, "tertiary", 50.0), (3, None, 50.0)],
+    kpis.customer_share_by_education: [
+        (1, "secondary", 50.0),
+        (2, "tertiary", 50.0),
+        (3, None, 50.0),
+    ],
     kpis.customer_share_by_age: [(1, "18-24", 25.0), (2, "25-34", 50.0), (3, None, 50.0)],
 }
 

@@ -3,7 +3,13 @@
 import pytest
 
 from tests.support.awkward import awkward_tables
-from tests.support.compare import assert_as_defined, assert_same_rows, defined_result, query, rows_of
+from tests.support.compare import (
+    assert_as_defined,
+    assert_same_rows,
+    defined_result,
+    query,
+    rows_of,
+)
 from tests.support.tables import frame, write_shop
 from tillstar import kpis, loading, quality
 from tillstar.files import Files
@@ -101,7 +107,7 @@ def test_an_export_is_divided_and_loaded_only_once(spark, awkward_shop, location
     assert warehouse[export.LOADED_TABLE].count() == loaded.count() + 1
 
 
-def test_a_stopped_merge_keeps_the_old_table_and_can_be_rerun(spark, awkward_shop, tables, location):
+def test_a_stopped_merge_keeps_the_old_table_until_rerun(spark, awkward_shop, tables, location):
     loading.ingest_tables(spark, tables, location)
     run_until_commit(loading.merge_fact_changes, spark, tables, location)
     assert_same_rows(Warehouse(spark, location)["fact_sales"], tables["fact_sales"])

@@ -33,14 +33,17 @@ def area_under_roc(outcomes: pd.Series, scores: pd.Series) -> float:
 def test_regression_equals_least_squares_over_the_view(spark, awkward_shop):
     design = """
         SELECT
-            1, discount_used IS NOT DISTINCT FROM 'Yes', customer_status IS NOT DISTINCT FROM 'Vračajoč',
+            1,
+            discount_used IS NOT DISTINCT FROM 'Yes',
+            customer_status IS NOT DISTINCT FROM 'Vračajoč',
             product_price, quantity, views_before_purchase, spend_per_txn
         FROM fact_with_dim
     """
     rows = np.array([row for row in query(awkward_shop, design) if None not in row], dtype=float)
     terms = "intercept discounted returning product_price quantity views_before_purchase".split()
     solution = np.linalg.lstsq(rows[:, :-1], rows[:, -1])[0].tolist()
-    assert_same_rows(models.spend_regression(spark, awkward_shop), zip(terms, solution, [len(rows)] * 6))
+    expected = [(term, value, len(rows)) for term, value in zip(terms, solution)]
+    assert_same_rows(models.spend_regression(spark, awkward_shop), expected)
 
 
 def test_discount_propensity_ranks_and_is_calibrated(spark, sample_shop, location):
@@ -117,7 +120,8 @@ def test_recommendations_beat_the_best_sellers(spark, sample_shop):
             FROM (SELECT DISTINCT customer_id FROM history)
             JOIN (SELECT product_id, count(*) AS buyers FROM history GROUP BY ALL) ON true
             ANTI JOIN history USING (customer_id, product_id)
-            QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY buyers DESC, product_id) <= 10
+            WINDOW best AS (PARTITION BY customer_id ORDER BY buyers DESC, product_id)
+            QUALIFY row_number() OVER best <= 10
         ),
         later AS (FROM dated_purchases WHERE day >= '2024-07-01')
         SELECT
@@ -158,7 +162,8 @@ def test_forecast_is_finite_and_reports_actuals_on_awkward_rows(spark, awkward_s
         WHERE category IS NOT NULL AND year = 2024 AND month BETWEEN 1 AND 12 GROUP BY ALL
     """
     assert np.isfinite(forecast.toPandas().forecast_rate).all()
-    assert_same_rows(forecast.where("purchases > 0").drop("forecast_rate"), query(awkward_shop, actual))
+    observed = forecast.where("purchases > 0").drop("forecast_rate")
+    assert_same_rows(observed, query(awkward_shop, actual))
 
 
 def test_imputed_education_beats_the_commonest_label(spark, sample_shop):

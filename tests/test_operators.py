@@ -1,4 +1,4 @@
-"""The general operators against brute force, on input that takes the routes meant for large data."""
+"""The general operators against brute force, also on the routes meant for large data."""
 
 from collections import Counter
 from datetime import timedelta
@@ -54,7 +54,8 @@ def test_salted_lookup_spreads_identical_copies(spark, as_if_large):
     table = spark.range(1000).selectExpr("id AS key", "id AS value")
     assert largest_task_share(lookup(copies, table, "key")) < 1 / 4
     one_file = materialize(copies.coalesce(1))
-    assert largest_task_share(lookup(one_file, table, "key", spread_by=row_origin(one_file))) < 1 / 4
+    joined = lookup(one_file, table, "key", spread_by=row_origin(one_file))
+    assert largest_task_share(joined) < 1 / 4
 
 
 def test_lookup_broadcasts_only_within_the_limit(spark, skewed):
@@ -74,7 +75,8 @@ def test_neighbours_and_running_totals_cross_slices(spark, as_if_large):
     random = Random(1)
     groups = [None] * 5 + [3] * 10 + list(range(8))
     rows = [(random.choice(groups), step, random.choice([None, -4, 1, 7])) for step in range(2000)]
-    annotated = in_order(literal_rows(spark, rows, "g int, step int, v int"), ["step"], ["g"]).annotate(
+    ordered = in_order(literal_rows(spark, rows, "g int, step int, v int"), ["step"], ["g"])
+    annotated = ordered.annotate(
         previous={"before": F.col("v")},
         following={"after": F.col("v")},
         running_totals={"total": F.col("v")},
@@ -122,7 +124,8 @@ def test_a_large_group_is_paired_once_and_by_several_tasks(spark):
 def test_components_of_a_long_path_a_hub_and_a_loop(spark):
     path = Random(3).sample(range(200), 200)
     edges = [*zip(path, path[1:]), *[(1500, leaf) for leaf in range(1000, 1100)], (-7, -7)]
-    components = connected_components(literal_rows(spark, edges * 2, "source bigint, target bigint"))
+    graph = literal_rows(spark, edges * 2, "source bigint, target bigint")
+    components = connected_components(graph)
     hub = [(node, 1000, 101) for node in [1500, *range(1000, 1100)]]
     assert_same_rows(components, [*[(node, 0, 200) for node in path], *hub, (-7, -7, 1)])
 
@@ -133,13 +136,15 @@ def test_page_rank_solves_its_equations(spark, request, route):
         request.getfixturevalue("as_if_large")
     random, size = Random(4), 900
     edges = [(0, node, 1) for node in range(1, size - 3)]
-    edges += [(random.randrange(600), random.randrange(40), random.randint(1, 9)) for _ in range(900)]
+    for _ in range(900):
+        edges.append((random.randrange(600), random.randrange(40), random.randint(1, 9)))
     edges += [(size - 3, size - 2, 5), (size - 2, size - 3, 5), (size - 1, size - 1, 0)]
     weights = np.zeros((size, size))
     for source, target, weight in edges:
         weights[target, source] += weight
     weights[:, weights.sum(axis=0) == 0] = 1
-    exact = np.linalg.solve(np.eye(size) - 0.85 * weights / weights.sum(axis=0), [0.15 / size] * size)
+    equations = np.eye(size) - 0.85 * weights / weights.sum(axis=0)
+    exact = np.linalg.solve(equations, [0.15 / size] * size)
 
     ranks = page_rank(literal_rows(spark, edges, "source int, target int, weight int"))
     scores = [score for _, score in sorted(rows_of(ranks.select("node", "score")))]

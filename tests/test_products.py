@@ -55,5 +55,6 @@ def test_product_rank_equals_the_solved_equations(spark, awkward_shop):
 
     found = {key: rest for key, *rest in rows_of(products.product_rank(spark, awkward_shop))}
     assert found == {
-        key: [weight, pytest.approx(score, rel=1e-3)] for key, weight, score in zip(ids, incoming, scores)
+        key: [weight, pytest.approx(score, rel=1e-3)]
+        for key, weight, score in zip(ids, incoming, scores)
     }

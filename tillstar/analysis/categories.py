@@ -43,7 +43,8 @@ def top_products_by_category(spark: SparkSession, source: Source, top: int = 10)
     the products does not end up in one task.
     """
     product = ["year", "category", "product_id"]
-    best_first = Window.partitionBy("year", "category").orderBy(F.desc("total_revenue"), "product_id")
+    group = Window.partitionBy("year", "category")
+    best_first = group.orderBy(F.desc("total_revenue"), "product_id")
     return (
         SHOP.providing("year", "category")
         .weighted(open_tables(spark, source), [*product, "revenue"])

@@ -92,7 +92,7 @@ def repurchase_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """
     next_day = F.lead("day").over(Window.partitionBy("customer_id").orderBy("day"))
     longest_first = Window.orderBy(F.desc("wait_days"))
-    # An open wait is known by its start and an ended one by its length: a few rows per calendar day.
+    # Open waits are counted by start and ended ones by length, so the calendar bounds the rows.
     waits = (
         customer_days(open_tables(spark, source))
         .withColumn("gap", F.datediff(next_day, "day"))

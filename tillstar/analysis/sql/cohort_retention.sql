@@ -3,7 +3,9 @@ WITH placed AS (
     FROM dated_purchases
     WHERE customer_id IS NOT NULL
 ),
-cohorts AS (SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size FROM placed GROUP BY ALL)
+cohorts AS (
+    SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size FROM placed GROUP BY ALL
+)
 SELECT
     cohort_month,
     date_diff('month', cohort_month, day)::INT AS months_since,

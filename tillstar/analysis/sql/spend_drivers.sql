@@ -1,4 +1,6 @@
-WITH kept AS (SELECT spend_per_txn AS spend, to_json(v) AS row FROM fact_with_dim v WHERE spend NOTNULL),
+WITH kept AS (
+    SELECT spend_per_txn AS spend, to_json(v) AS row FROM fact_with_dim v WHERE spend IS NOT NULL
+),
 names AS (
     SELECT [
         'year', 'month', 'day_of_week', 'country', 'customer_status', 'category', 'discount_used',

@@ -153,7 +153,8 @@ def _option(job: Job, setting: str) -> tuple[str, object]:
     name, _, text = setting.partition("=")
     defaults = _options_of(job)
     if name not in defaults:
-        raise UsageError(f"{job.__name__} has no option {name}; it has {', '.join(defaults) or 'none'}")
+        known = ", ".join(defaults) or "none"
+        raise UsageError(f"{job.__name__} has no option {name}; it has {known}")
     parse = {str: str, date: date.fromisoformat}.get(type(defaults[name]), json.loads)
     try:
         return name, parse(text)

@@ -16,7 +16,9 @@ def sql_definition(job: Callable) -> str | None:
         return None
     query = path.read_text(encoding="utf-8")
     shared = [
-        f"{name} AS (\n{sql})" for name, sql in shared_relations().items() if re.search(rf"\b{name}\b", query)
+        f"{name} AS (\n{sql})"
+        for name, sql in shared_relations().items()
+        if re.search(rf"\b{name}\b", query)
     ]
     return f"WITH {', '.join(shared)}\nSELECT * FROM (\n{query})" if shared else query
 

@@ -68,7 +68,7 @@ class Files:
         return False
 
     def temporary_folder(self, parent: str) -> TemporaryFolder:
-        """Make a new folder under ``parent`` that goes when this application ends, if not before."""
+        """Make a new folder under ``parent`` that goes, at the latest, with this application."""
         path = f"{parent}/{uuid.uuid4().hex}"
         system, made = self._resolve(path)
         system.mkdirs(made)

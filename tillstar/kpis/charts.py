@@ -23,7 +23,8 @@ def spend_bars(totals: DataFrame, attribute: str) -> DataFrame:
 def conversion_lines(totals: DataFrame) -> DataFrame:
     """One line per known year over its months. A month without purchases is a gap, not a zero."""
     months = totals.where("year IS NOT NULL").groupBy("year", "month").agg(*sums(*TOTALS))
-    return months.select(as_label("year").alias("series"), "month", conversion_rate().alias("value"))
+    series = as_label("year").alias("series")
+    return months.select(series, "month", conversion_rate().alias("value"))
 
 
 def share_bars(shares: DataFrame, attribute: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""KPIs with subtotals. Subtotals are built from pre-aggregated cells, never from single purchases."""
+"""KPIs with subtotals, which are built from pre-aggregated cells and not from single purchases."""
 
 from collections.abc import Sequence
 
@@ -32,7 +32,7 @@ def kpi_cube(
 
 
 def kpi_rollup_geography(spark: SparkSession, source: Source) -> DataFrame:
-    """Spend, conversion and exact customer counts for the whole shop, each country and each city."""
+    """Spend, conversion and exact customer counts for the shop, each country and each city."""
     columns = ["country", "city", "customer_id"]
     cells = (
         SHOP.weighted(open_tables(spark, source), [*columns, "spend_per_txn", "visits"])

@@ -80,7 +80,7 @@ class KpiSummary:
 
 
 def kpi_report(spark: SparkSession, source: Source) -> DataFrame:
-    """Spend, conversion and customer figures with their breakdowns, from two passes over the facts."""
+    """Spend, conversion and customer figures with their breakdowns, from two scans of the facts."""
     return KpiSummary.of(open_tables(spark, source)).report()
 
 

@@ -3,7 +3,8 @@ WITH labelled AS (
     UNION ALL SELECT 'discount_used', discount_used, * FROM fact_with_dim
     UNION ALL SELECT 'customer_status', customer_status, * FROM fact_with_dim
     UNION ALL
-    SELECT 'year_month', coalesce(year::VARCHAR, 'None') || '-' || coalesce(month::VARCHAR, 'None'), *
+    SELECT
+        'year_month', coalesce(year::VARCHAR, 'None') || '-' || coalesce(month::VARCHAR, 'None'), *
     FROM fact_with_dim
 ),
 figures AS (

@@ -26,7 +26,7 @@ def conversion_trend(spark: SparkSession, source: Source) -> DataFrame:
     def months_ago(months: int) -> Column:
         return F.max("conv_rate_percent").over(timeline.rangeBetween(-months, -months))
 
-    year_to_date = percentage(F.sum("purchases").over(this_year), F.sum("visits_sum").over(this_year))
+    so_far = [F.sum(name).over(this_year) for name in ("purchases", "visits_sum")]
     return (
         totals_by(open_tables(spark, source), ["year", "month"])
         .where("year IS NOT NULL AND month BETWEEN 1 AND 12")
@@ -37,7 +37,7 @@ def conversion_trend(spark: SparkSession, source: Source) -> DataFrame:
             "conv_rate_percent",
             months_ago(1).alias("previous_month_rate"),
             months_ago(12).alias("previous_year_rate"),
-            year_to_date.alias("year_to_date_rate"),
+            percentage(*so_far).alias("year_to_date_rate"),
         )
     )
 

@@ -62,7 +62,9 @@ def list_tables(spark: SparkSession, source: Source, location: str | None = None
     return inspect_location(spark, loaded.location).relations
 
 
-def inspect_warehouse(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
+def inspect_warehouse(
+    spark: SparkSession, source: Source, location: str | None = None
+) -> DataFrame:
     """Load the warehouse, reopen it read-only, log five rows of its view and list every column."""
     loaded = load_star(open_tables(spark, source), open_warehouse(spark, location))
     inspection = inspect_location(spark, loaded.location)

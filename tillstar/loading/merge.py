@@ -57,7 +57,7 @@ def fact_snapshot_diff(spark: SparkSession, source: Source) -> DataFrame:
         .agg(
             F.count("*").alias("old_rows"),
             F.sum("revenue").alias("old_revenue"),
-            *[F.expr(f"any(NOT {name} <=> written.{name}) AS {name}") for name in FACT_VALUE_COLUMNS],
+            *[F.expr(f"any(NOT {name} <=> written.{name}) {name}") for name in FACT_VALUE_COLUMNS],
         )
     )
     differing = ", ".join(f"IF({name}, '{name}', NULL)" for name in FACT_VALUE_COLUMNS)

@@ -78,7 +78,7 @@ def _monthly_difference(fresh: DataFrame, applied: DataFrame, snapshot: Tables)
 def incremental_monthly_kpis(
     spark: SparkSession, source: Source, location: str | None = None
 ) -> DataFrame:
-    """Apply the change log to the stored monthly KPIs, rewriting only the months that it affects."""
+    """Apply the change log to the stored monthly KPIs, rewriting only the affected months."""
     tables = open_tables(spark, source)
     warehouse = open_warehouse(spark, location)
     if MONTHLY_TABLE not in warehouse:

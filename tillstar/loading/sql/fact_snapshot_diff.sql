@@ -37,7 +37,9 @@ compared AS (
 )
 SELECT
     fact_id,
-    CASE WHEN deleted THEN 'removed' WHEN old_rows = 0 THEN 'added' ELSE 'changed' END AS change_type,
+    CASE
+        WHEN deleted THEN 'removed' WHEN old_rows = 0 THEN 'added' ELSE 'changed'
+    END AS change_type,
     if(change_type = 'changed', differing, []) AS changed_columns,
     old_rows,
     delta::DECIMAL(22, 2) AS revenue_delta

@@ -91,7 +91,8 @@ def discount_uplift(spark: SparkSession, source: Source) -> DataFrame:
         .where("customer_id IS NOT NULL")
         .groupBy("fact_id", "customer_id", "discounted", "spend_per_txn")
         .agg(F.expr(f"min(xxhash64(month, category, {_PRICE_BAND})) AS kind"))
-        .selectExpr("customer_id", "kind", "int(discounted) AS used", "double(spend_per_txn) AS spend")
+        .withColumns({"used": F.expr("int(discounted)"), "spend": F.expr("double(spend_per_txn)")})
+        .select("customer_id", "kind", "used", "spend")
     )
     return _shrunk_effects(materialize(_residual_moments(purchases)))
 

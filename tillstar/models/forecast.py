@@ -86,7 +86,8 @@ def _category_levels(history: DataFrame) -> DataFrame:
         {name: F.expr(f"IF(visits_sum > 0, {name}, NULL)") for name in ("tracked", "visits_sum")}
     )
     shop_rate = F.sum("tracked").over(same_month) / F.sum("visits_sum").over(same_month)
-    seen, expected = (F.zeroifnull(F.sum(name)) + _CATEGORY_PRIOR for name in ("tracked", "expected"))
+    seen = F.zeroifnull(F.sum("tracked")) + _CATEGORY_PRIOR
+    expected = F.zeroifnull(F.sum("expected")) + _CATEGORY_PRIOR
     return (
         usable.withColumn("expected", F.col("visits_sum") * shop_rate)
         .groupBy("category")

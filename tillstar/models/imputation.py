@@ -74,7 +74,7 @@ def _leave_one_out_votes(profiles: DataFrame) -> DataFrame:
     """The winning education for each profile, after taking one customer of that profile out."""
     groups = [
         F.struct(
-            F.to_json(F.struct(F.lit(level), *[f"profile.{name}" for name in traits])).alias("peers"),
+            F.to_json(F.struct(F.lit(level), *map("profile.{}".format, traits))).alias("peers"),
             F.lit(say).alias("say"),
         )
         for level, (traits, say) in enumerate(_PEER_GROUPS.items())

@@ -40,7 +40,8 @@ def product_recommendations(
     )
     customers = materialize(owned.groupBy("customer_id").agg((F.count("*") + top).alias("depth")))
     chart = _popularity_chart(owned, customers)
-    rules = materialize(lookup(_rules(neighbours, min_confidence), chart.drop("place"), "product_id"))
+    rules = _rules(neighbours, min_confidence)
+    rules = materialize(lookup(rules, chart.drop("place"), "product_id"))
 
     by_rule = lookup(owned.withColumnRenamed("product_id", "given"), rules, "given", "inner")
     by_popularity = lookup(repeat_rows(customers, "depth", "place"), chart, "place", "inner")
@@ -58,7 +59,8 @@ def product_recommendations(
         evidence.groupBy("customer_id", "product_id")
         .agg(F.expr("max(popularity) + zeroifnull(sum(pull)) AS score"), *sums("times_bought"))
         .where("times_bought IS NULL")
-        .select("customer_id", F.row_number().over(best_first).alias("position"), "product_id", "score")
+        .withColumn("position", F.row_number().over(best_first))
+        .select("customer_id", "position", "product_id", "score")
         .where(F.col("position") <= top)
     )
     return open_warehouse(spark, location).save(RECOMMENDATIONS_TABLE, recommendations)
@@ -77,7 +79,7 @@ def _popularity_chart(owned: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def _rules(neighbours: DataFrame, min_confidence: float) -> DataFrame:
-    """From a ``given`` product to each that makes up a notable share of what is bought next to it."""
+    """From a ``given`` product to each that is a notable share of what is bought next to it."""
     directed = neighbours.selectExpr(
         "stack(2, product_a, product_b, product_b, product_a) AS (given, product_id)", "supporters"
     )

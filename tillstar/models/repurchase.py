@@ -55,7 +55,8 @@ def repurchase_model(
     warehouse = open_warehouse(spark, location)
     save_model(warehouse, REPURCHASE_MODEL, fit_classifier(examples, encoder))
 
-    scored = with_probability(load_model(warehouse, REPURCHASE_MODEL), views.where("periods_back = 0"))
+    model = load_model(warehouse, REPURCHASE_MODEL)
+    scored = with_probability(model, views.where("periods_back = 0"))
     return scored.select("customer_id", "past_days", "bought_again", "probability")
 
 

@@ -28,7 +28,8 @@ def _habits(tables: Tables) -> DataFrame:
     return (
         lookup(facts, discounts, "discount_id")
         .groupBy("customer_id")
-        .agg(*kpi_totals("1"), ratio(F.count("discount_used"), F.count("*")).alias("discount_share"))
+        .agg(*kpi_totals("1"), F.count("discount_used").alias("discounted"))
+        .withColumn("discount_share", ratio("discounted", "purchases"))
         .select("customer_id", "purchases", avg_spend(), "discount_share")
     )
 

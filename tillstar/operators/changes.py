@@ -17,7 +17,7 @@ def latest_changes(log: DataFrame, *key: str) -> DataFrame:
 
 
 def newer_changes(latest: DataFrame, applied: DataFrame, key: str) -> DataFrame:
-    """Those of ``latest`` that follow the ``applied`` change of their key. Both are unique in it."""
+    """Those of ``latest`` that follow the ``applied`` change of their key, unique in both."""
     known = applied.select(key, F.col("change_id").alias("_applied"))
     return (
         latest.join(known, key, "left")

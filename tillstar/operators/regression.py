@@ -26,7 +26,7 @@ def least_squares(
     """Fit ``target`` on an intercept and ``terms``, all non-null integer or decimal columns.
 
     Spark reduces the weighted rows to the sums of the normal equations. Those are exact, so no
-    tolerance has to decide whether terms are collinear. Rows are grouped by the ``few_valued`` terms
+    tolerance has to decide whether terms are collinear. Rows are grouped by ``few_valued`` terms
     first, which leaves only the products of the others to be computed for every row.
     """
     unknowns = [INTERCEPT, *terms]
@@ -51,7 +51,7 @@ def least_squares(
 
 
 def _solve(equations: list[list[Fraction]]) -> list[float | None]:
-    """Gauss-Jordan elimination. In normal equations, a zero pivot means that terms are collinear."""
+    """Gauss-Jordan elimination. In normal equations, a zero pivot means collinear terms."""
     for index in range(len(equations)):
         pivot = equations[index][index]
         if pivot == 0:

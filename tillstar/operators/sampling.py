@@ -18,7 +18,7 @@ _UNIT_POISSON_CDF = list(accumulate(math.exp(-1) / math.factorial(k) for k in ra
 
 
 def uniform(*identity: Column | str) -> Column:
-    """A number strictly between 0 and 1 that is evenly spread over different ``identity`` values."""
+    """A number strictly between 0 and 1, evenly spread over different ``identity`` values."""
     bits = F.shiftrightunsigned(F.xxhash64(*identity), 64 - _UNIFORM_BITS)
     return (bits + 0.5) / float(1 << _UNIFORM_BITS)
 
@@ -37,7 +37,7 @@ def standard_normal(draw: Column) -> Column:
 def stratified_sample(rows: DataFrame, strata: Sequence[str], size: Column, seed: int) -> DataFrame:
     """Exactly ``size`` rows of each stratum without replacement, with the ``weight`` of each.
 
-    ``size`` is an expression of ``stratum_rows`` and may not exceed it. Every row, and every copy of
+    ``size`` is an expression of ``stratum_rows`` and may not exceed it. Each row, and each copy of
     a repeated row, draws its own ticket, and the lowest tickets win. Tickets too high to win except
     with a probability below 1e-20 are discarded before sorting (Meng, 2013).
     """
@@ -46,7 +46,8 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], size: Column, seed
     quotas = measured(
         keyed.groupBy("_stratum").agg(F.count("*").alias(STRATUM_ROWS)).withColumn("_size", size)
     )
-    copies = repeat_rows(rows.groupBy(*columns).agg(F.count("*").alias("_copies")), "_copies", "_copy")
+    distinct = rows.groupBy(*columns).agg(F.count("*").alias("_copies"))
+    copies = repeat_rows(distinct, "_copies", "_copy")
     tickets = copies.withColumns(
         {"_stratum": F.struct(*strata), "_ticket": uniform(F.lit(seed), "_copy", *columns)}
     )

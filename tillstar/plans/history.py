@@ -46,7 +46,7 @@ def purchase_steps(facts: DataFrame) -> DataFrame:
 
 
 def neighbouring_products(facts: DataFrame, min_supporters: int) -> DataFrame:
-    """Pairs of products with their ``supporters``: customers who bought one right after the other."""
+    """Product pairs with their ``supporters``: customers who bought one right after the other."""
     pair = ["previous_product_id", "product_id"]
     return (
         purchase_steps(facts)

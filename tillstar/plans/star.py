@@ -16,7 +16,7 @@ _ORIGIN = "_origin"
 
 @dataclass(frozen=True)
 class Dimension:
-    """A table of ``attributes`` that facts point to through a column named ``key`` on both sides."""
+    """A table of ``attributes`` that facts point to by a column named ``key`` on both sides."""
 
     table: str
     key: str

@@ -81,7 +81,9 @@ def _support_by_customer(items: DataFrame, min_customers: int) -> DataFrame:
 
 def _accounts_to_check(seen: DataFrame, held_back: DataFrame, min_customers: int) -> DataFrame:
     """The held-back customers of each pair that could reach ``min_customers`` with their help."""
-    accounts = measured(held_back.groupBy("product").agg(F.collect_list("customer_id").alias("held")))
+    accounts = measured(
+        held_back.groupBy("product").agg(F.collect_list("customer_id").alias("held"))
+    )
     candidates = seen.groupBy(*_PAIR).agg(F.count("*").alias("customers"))
     either = F.expr("array_union(coalesce(held_a, array()), coalesce(held_b, array()))")
     return materialize(

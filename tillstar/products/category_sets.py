@@ -13,7 +13,7 @@ from tillstar.sources import Source, open_tables
 
 
 def frequent_category_sets(spark: SparkSession, source: Source, min_percent: int = 5) -> DataFrame:
-    """Every set of categories that at least ``min_percent`` of the customers bought from in full."""
+    """Every set of categories of which at least ``min_percent`` of the customers bought each."""
     bought = materialize(
         SHOP.providing("category")
         .combinations(open_tables(spark, source), ["customer_id", "category"])

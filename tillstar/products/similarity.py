@@ -25,8 +25,8 @@ def similar_products(
     if not 0 < min_jaccard <= 1:
         raise ValueError("min_jaccard must be above 0 and at most 1")
     facts = open_tables(spark, source)["fact_sales"]
-    bought = materialize(facts.selectExpr("customer_id", "product_id AS product").dropna().distinct())
-    bought = _with_prefixes(bought, min_jaccard, min_buyers)
+    purchases = facts.selectExpr("customer_id", "product_id AS product").dropna()
+    bought = _with_prefixes(materialize(purchases.distinct()), min_jaccard, min_buyers)
     candidates = _candidates(bought.where("load < cutoff"), min_jaccard)
 
     held_back = bought.where("load >= cutoff").selectExpr("product AS probe", "customer_id")
@@ -51,7 +51,7 @@ def _jaccard(shared: Column) -> Column:
 
 
 def _with_prefixes(bought: DataFrame, min_jaccard: float, min_buyers: int) -> DataFrame:
-    """Add each customer's ``load`` of products, and each product's ``buyers`` and what it holds back.
+    """Add each customer's ``load`` of products, and each product's ``buyers`` and cutoff.
 
     A product holds back its ``held`` buyers whose load is at least its ``cutoff``. The cutoff comes
     from a histogram of loads, so a best seller's buyers are never sorted.
@@ -76,7 +76,7 @@ def _with_prefixes(bought: DataFrame, min_jaccard: float, min_buyers: int) -> Da
 
 
 def _candidates(prefixes: DataFrame, min_jaccard: float) -> DataFrame:
-    """Pairs that can still qualify, with the buyers known to be shared and the product to ``probe``.
+    """Pairs that can still qualify, with the buyers known to be shared and a product to ``probe``.
 
     Any other shared buyer is held back by the product with the lower cutoff.
     """

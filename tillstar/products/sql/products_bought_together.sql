@@ -9,7 +9,8 @@ SELECT
     b.product_id AS product_b,
     count(DISTINCT customer_id) AS customers,
     count(*) AS baskets,
-    count(*) * (SELECT count(DISTINCT (customer_id, day)) FROM items) / (a.holding * b.holding) AS lift
+    count(*) * (SELECT count(DISTINCT (customer_id, day)) FROM items)
+        / (a.holding * b.holding) AS lift
 FROM counted a
 JOIN counted b USING (customer_id, day)
 WHERE a.product_id < b.product_id

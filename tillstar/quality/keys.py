@@ -16,7 +16,7 @@ MEMBER = ["dimension", "member_id"]
 
 
 def members(tables: Tables, dimension: Dimension) -> DataFrame:
-    """A dimension's rows, identified by MEMBER so that they can be stacked with other dimensions."""
+    """A dimension's rows, identified by MEMBER so that several dimensions can be stacked."""
     return tables[dimension.table].selectExpr(
         f"'{dimension.table}' AS dimension", f"{dimension.key} AS member_id", *dimension.attributes
     )
@@ -54,7 +54,8 @@ def key_usage(
 
 def foreign_key_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Per dimension: purchases whose key is null, unknown or matched, and ids unknown or unused."""
-    every_dimension = literal_rows(spark, [(each.table,) for each in DIMENSIONS], "dimension string")
+    names = [(each.table,) for each in DIMENSIONS]
+    every_dimension = literal_rows(spark, names, "dimension string")
     orphan = "member_id IS NOT NULL AND copies = 0"
     return (
         union_all([key_usage(open_tables(spark, source)), every_dimension])
@@ -74,7 +75,7 @@ def dimension_fanout_audit(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     repeated = key_usage(tables).where("copies > 1")
     contents = union_all(
-        members(tables, each).select(*MEMBER, F.to_json(F.struct(*each.attributes)).alias("content"))
+        members(tables, each).withColumn("content", F.to_json(F.struct(*each.attributes)))
         for each in DIMENSIONS
     )
     versions = contents.groupBy(*MEMBER).agg(F.count_distinct("content").alias("versions"))

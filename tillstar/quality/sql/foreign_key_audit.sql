@@ -12,7 +12,8 @@ SELECT
     count(DISTINCT used) FILTER (listed IS NULL) AS orphan_ids,
     count(listed) FILTER (NOT is_fact) AS unused_ids
 FROM unnest([
-    'dim_date', 'dim_location', 'dim_customer', 'dim_product', 'dim_discount', 'dim_socio', 'dim_demo'
+    'dim_date', 'dim_location', 'dim_customer', 'dim_product', 'dim_discount', 'dim_socio',
+    'dim_demo'
 ]) AS names (dimension)
 LEFT JOIN sides USING (dimension)
 GROUP BY dimension

@@ -12,7 +12,7 @@ from tillstar.sources.jdbc import Database
 
 @dataclass(frozen=True)
 class SourceTable:
-    """A table's name in the source, and the source's name for each column that it calls otherwise."""
+    """A table's name in the source, and the source's names for the columns that differ."""
 
     name: str
     columns: Mapping[str, str] = field(default_factory=dict)

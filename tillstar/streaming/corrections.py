@@ -50,9 +50,11 @@ def start_quick_corrections(
 
     def match(batch: DataFrame, changes: Transaction) -> None:
         deliveries = with_earlier_changes(batch)
-        known = materialize(deliveries.groupBy(*batch.columns).agg(F.every("is_new").alias("is_new")))
+        is_new = F.every("is_new").alias("is_new")
+        known = materialize(deliveries.groupBy(*batch.columns).agg(is_new))
         changes.append(CORRECTIONS_TABLE, _new_pairs(known, within))
-        changes.append(SEEN_TABLE, known.where("is_new").drop("is_new"), by_period("changed_at", WEEK))
+        unseen = known.where("is_new").drop("is_new")
+        changes.append(SEEN_TABLE, unseen, by_period("changed_at", WEEK))
 
     needed = log.where(F.col("op").isin(INSERT, UPDATE, DELETE)).selectExpr(
         "change_id", "fact_id", "op", "changed_at", f"IF(op = '{DELETE}', NULL, revenue) AS revenue"
@@ -95,7 +97,7 @@ def _new_pairs(changes: DataFrame, within: timedelta) -> DataFrame:
 def stream_quick_corrections(
     spark: SparkSession, source: Source, location: str | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """Stream the source's change log and return every correction made within a day of its insert."""
+    """Stream the source's change log and return every correction within a day of its insert."""
     tables, warehouse = open_tables(spark, source), open_warehouse(spark, location)
     log = replay(tables, "fact_changes", warehouse, batches)
     start_quick_corrections(log, warehouse).awaitTermination()

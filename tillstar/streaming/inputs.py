@@ -33,7 +33,8 @@ def replay(tables: Tables, name: str, warehouse: Warehouse, batches: int) -> Dat
     if warehouse.mark(mark) is None:
         file_count = len(rows.inputFiles())
         if isinstance(tables, ParquetFolder) and file_count >= max(batches, 2):
-            return read_folder(warehouse.spark, tables.path(name), rows.schema, file_count // batches)
+            folder = tables.path(name)
+            return read_folder(warehouse.spark, folder, rows.schema, file_count // batches)
         with warehouse.transaction() as changes:
             changes.marks[mark] = f"_replay/{name}/{uuid.uuid4().hex}"
             writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches))

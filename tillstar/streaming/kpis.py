@@ -97,7 +97,8 @@ def start_sliding_kpis(
 
     def upsert(updated: DataFrame, changes: Transaction) -> None:
         def replace_windows(stored: DataFrame) -> DataFrame:
-            same = [stored[key].eqNullSafe(updated[key]) for key in ("window_start", "discount_used")]
+            keys = ("window_start", "discount_used")
+            same = [stored[key].eqNullSafe(updated[key]) for key in keys]
             return stored.join(updated, same, "left_anti").unionByName(updated)
 
         if WINDOWS_TABLE in warehouse:

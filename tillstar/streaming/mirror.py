@@ -40,7 +40,9 @@ def start_mirror(log: DataFrame, warehouse: Warehouse, every: str | None = None)
 
     def merge(batch: DataFrame, changes: Transaction) -> None:
         changes.rewrite(
-            CHANGES_TABLE, batch, lambda stored: latest_changes(stored.unionByName(batch), "fact_id")
+            CHANGES_TABLE,
+            touched_by=batch,
+            update=lambda stored: latest_changes(stored.unionByName(batch), "fact_id"),
         )
 
     needed = log.select("change_id", "op", *FACT_COLUMNS)

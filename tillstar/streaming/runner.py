@@ -9,7 +9,7 @@ from tillstar.scratch import materialize, scratch_scope
 from tillstar.session import default_settings
 from tillstar.warehouse import Transaction, Warehouse
 
-# No job here drops late rows, so state is never evicted and belongs on disk rather than on the heap.
+# No job here drops late rows, so state is never evicted. It belongs on disk, not on the heap.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

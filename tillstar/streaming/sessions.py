@@ -43,7 +43,8 @@ def start_sessions(
             first_week = (earliest - microseconds(gap)) // microseconds(WEEK)
             weeks = {week for week in warehouse.partitions(SESSIONS_TABLE) if week >= (first_week,)}
             stored = warehouse.read_partitions(SESSIONS_TABLE, weeks)
-            changes.replace_partitions(SESSIONS_TABLE, weeks, sessions_of(spans.unionByName(stored)))
+            merged = sessions_of(spans.unionByName(stored))
+            changes.replace_partitions(SESSIONS_TABLE, weeks, merged)
 
     purchases = new_purchases(log.where("customer_id IS NOT NULL")).selectExpr(
         "customer_id",

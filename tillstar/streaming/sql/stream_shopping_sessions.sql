@@ -7,7 +7,9 @@ WITH pauses AS (
     WINDOW timeline AS (PARTITION BY customer_id ORDER BY changed_at)
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (breaks) OVER (PARTITION BY customer_id ORDER BY changed_at) AS session
+    SELECT
+        *,
+        count(*) FILTER (breaks) OVER (PARTITION BY customer_id ORDER BY changed_at) AS session
     FROM pauses
 )
 SELECT

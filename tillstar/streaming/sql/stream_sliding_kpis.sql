@@ -1,5 +1,7 @@
 WITH windowed AS (
-    SELECT *, to_timestamp(21600 * (floor(epoch(changed_at) / 21600) - unnest([0, 1, 2, 3]))) AS start
+    SELECT
+        *,
+        to_timestamp(21600 * (floor(epoch(changed_at) / 21600) - unnest([0, 1, 2, 3]))) AS start
     FROM inserted_purchases
     LEFT JOIN dim_discount USING (discount_id)
 )
