@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.support.awkward import awkward_tables
+from tests.support.awkward import awkward_tables, only_ids
 from tests.support.compare import settings
 from tests.support.tables import write_shop
 
@@ -55,6 +55,11 @@ def empty_shop(tmp_path_factory):
     return write_shop(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def null_shop(tmp_path_factory):
+    return write_shop(tmp_path_factory.mktemp("nulls"), **only_ids(awkward_tables()))
+
+
 @pytest.fixture
 def location(tmp_path):
     return str(tmp_path / "warehouse")

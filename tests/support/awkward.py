@@ -5,7 +5,7 @@ from decimal import Decimal
 from random import Random
 
 from tests.support.tables import change, records
-from tillstar.schema import FACT_COLUMNS
+from tillstar.schema import FACT_COLUMNS, SCHEMAS
 
 LOWEST_ID, HIGHEST_ID = -(2**63), 2**63 - 1
 GUEST, BEST_SELLER = 1, 1
@@ -27,6 +27,15 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
     }
 
 
+def only_ids(tables: dict[str, list[dict]]) -> dict[str, list[dict]]:
+    """The same tables with every column null that may be."""
+    stripped = {}
+    for name, rows in tables.items():
+        required = SCHEMAS[name].names[: 4 if name.endswith("_changes") else 1]
+        stripped[name] = [{column: row[column] for column in required} for row in rows]
+    return stripped
+
+
 def _dimensions(random: Random) -> dict[str, list[dict]]:
     days = [date(2022, 10, 20) + timedelta(days=11 * index) for index in range(_DAYS)]
     calendar = [

@@ -100,6 +100,12 @@ def test_segments_are_compact_and_their_centres_stored(spark, sample_shop, locat
     assert distances[rows.index, rows.segment].sum() < 0.5 * (points**2).sum()
 
 
+def test_identical_customers_form_one_segment(spark, tmp_path):
+    purchases = records("fact_id customer_id spend_per_txn", (1, 1, 10), (2, 2, 10))
+    segments = models.customer_segments(spark, write_shop(tmp_path, fact_sales=purchases))
+    assert_same_rows(segments.select("customer_id", "segment"), [(1, 0), (2, 0)])
+
+
 def test_recommendations_are_new_complete_and_ordered(spark, awkward_shop):
     history = query(awkward_shop, HISTORY)
     catalogue = {product for _, product in history}

@@ -126,3 +126,9 @@ def test_a_folder_of_many_files_is_replayed_without_a_copy(spark, inbox, warehou
     assert [batch.numInputRows for batch in query.recentProgress] == [2, 2]
     assert not warehouse.files.exists(f"{warehouse.location}/_replay")
     assert rows_of(warehouse[sessions.SESSIONS_TABLE].select("purchases")) == [(4,)]
+
+
+def test_a_table_that_has_grown_is_not_silently_replayed_as_it_was(spark, warehouse):
+    replay({"log": spark.range(5)}, "log", warehouse, batches=2)
+    with pytest.raises(RuntimeError, match="has changed"):
+        replay({"log": spark.range(6)}, "log", warehouse, batches=2)

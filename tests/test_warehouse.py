@@ -8,6 +8,7 @@ from tillstar.operators.reshape import literal_rows
 from tillstar.plans.shop import SHOP, STAR_VIEW
 from tillstar.schema import SCHEMAS
 from tillstar.scratch import materialize, materialize_all, scratch_scope, shared_folder
+from tillstar.session import map_concurrently
 from tillstar.warehouse import ConcurrentWriteError, ReadOnlyError, SqlView, Warehouse
 from tillstar.warehouse.inspection import inspect_location, sql_names
 from tillstar.warehouse.partitioning import BY_MONTH
@@ -62,6 +63,12 @@ def test_writers_of_one_table_conflict_and_others_do_not(spark, location):
     assert counts == {"own": 3, "shared": 1}
 
 
+def test_simultaneous_commits_of_one_application_are_all_kept(spark, location):
+    warehouse, names = Warehouse(spark, location), [f"table_{number}" for number in range(8)]
+    map_concurrently(spark, lambda name: warehouse.save(name, spark.range(1)), names)
+    assert list(warehouse) == list(Warehouse(spark, location)) == names
+
+
 def test_a_view_follows_its_tables(spark, location):
     warehouse = Warehouse(spark, location)
     with warehouse.transaction() as changes:

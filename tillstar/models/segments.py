@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.measures import avg_spend, kpi_totals, ratio
@@ -34,15 +34,17 @@ def _habits(tables: Tables) -> DataFrame:
     )
 
 
-def _standard_scores(customers: DataFrame) -> dict[str, Column]:
-    """Each axis scaled to mean 0 and variance 1 over the customers, or 0 if it is constant."""
-    scales = customers.selectExpr(
-        *[f"array(avg({sql}), stddev_pop({sql}))" for sql in _AXES.values()]
-    ).first()
-    return {
-        name: (F.expr(sql) - mean) / deviation if deviation else F.lit(0.0)
-        for (name, sql), (mean, deviation) in zip(_AXES.items(), scales)
-    }
+def _scales(customers: DataFrame) -> dict[str, Row]:
+    """Each axis's ``mean`` and standard ``deviation`` over the customers."""
+    scales = [
+        f"struct(avg({sql}) AS mean, stddev_pop({sql}) AS deviation) AS {name}"
+        for name, sql in _AXES.items()
+    ]
+    return customers.selectExpr(*scales).first().asDict()
+
+
+def _standard_score(axis: str, scale: Row) -> Column:
+    return (F.expr(_AXES[axis]) - scale.mean) / scale.deviation if scale.deviation else F.lit(0.0)
 
 
 def customer_segments(
@@ -57,8 +59,9 @@ def customer_segments(
     Each segment's size and centre, in natural and in standard units, is stored in the warehouse.
     """
     customers = materialize(_habits(open_tables(spark, source)).where("avg_spend IS NOT NULL"))
-    scores = _standard_scores(customers)
-    if customers.isEmpty():
+    scales = _scales(customers)
+    scores = {axis: _standard_score(axis, scale) for axis, scale in scales.items()}
+    if not any(scale.deviation for scale in scales.values()):
         assigned = customers.withColumn("segment", F.lit(0))
     else:
         points = customers.withColumn("features", array_to_vector(F.array(*scores.values())))

@@ -22,7 +22,7 @@ def parse_numbers(lines: DataFrame, text: str, schema: StructType) -> DataFrame:
 
     The status is ``loaded`` or the first problem found: ``blank``, ``header``, ``field_count``,
     ``bad_value`` or ``no_id``. Only loaded lines get values. Unlike Spark's CSV reader, this never
-    trims, rounds or accepts an exponent: a doubtful amount is rejected rather than guessed.
+    trims spaces, drops digits or accepts an exponent: a doubtful amount is rejected, not guessed.
     """
     pattern = r"\A" + ",".join(_field_pattern(field.dataType) for field in schema) + r"\z"
     values = ", ".join(

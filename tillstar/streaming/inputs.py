@@ -28,20 +28,29 @@ def replay(tables: Tables, name: str, warehouse: Warehouse, batches: int) -> Dat
     A folder with enough files is read in place. Any other table is first divided into files inside
     the warehouse, once, so that a resumed stream finds the same ones.
     """
-    rows = tables[name]
+    spark, rows = warehouse.spark, tables[name]
     mark = f"replay:{name}"
+    has_enough_files = isinstance(tables, ParquetFolder) and len(rows.inputFiles()) > batches
+    if has_enough_files and warehouse.mark(mark) is None:
+        folder = tables.path(name)
+    else:
+        folder = _divided_copy(rows, batches, warehouse, mark)
+    file_count = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
+    return read_folder(spark, folder, rows.schema, max(file_count // batches, 1))
+
+
+def _divided_copy(rows: DataFrame, parts: int, warehouse: Warehouse, mark: str) -> str:
+    """The folder that ``mark`` names, after writing ``rows`` to it if this is the first time."""
+    row_count = rows.count()
     if warehouse.mark(mark) is None:
-        file_count = len(rows.inputFiles())
-        if isinstance(tables, ParquetFolder) and file_count >= max(batches, 2):
-            folder = tables.path(name)
-            return read_folder(warehouse.spark, folder, rows.schema, file_count // batches)
+        folder = f"_replay/{uuid.uuid4().hex}"
         with warehouse.transaction() as changes:
-            changes.marks[mark] = f"_replay/{name}/{uuid.uuid4().hex}"
-            writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches))
-            writer.parquet(f"{warehouse.location}/{changes.marks[mark]}")
-    folder = f"{warehouse.location}/{warehouse.mark(mark)}"
-    file_count = len(warehouse.spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    return read_folder(warehouse.spark, folder, rows.schema, max(file_count // batches, 1))
+            writer = rows.write.option("maxRecordsPerFile", math.ceil(row_count / parts))
+            writer.parquet(f"{warehouse.location}/{folder}")
+            changes.marks |= {mark: folder, f"{mark}:rows": row_count}
+    if warehouse.mark(f"{mark}:rows") != row_count:
+        raise RuntimeError(f"the table has changed since it was replayed into {warehouse.location}")
+    return f"{warehouse.location}/{warehouse.mark(mark)}"
 
 
 def new_purchases(log: DataFrame) -> DataFrame:

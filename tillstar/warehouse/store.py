@@ -5,6 +5,7 @@ Nothing is overwritten in place, so a job that stops midway leaves the previous
 table can be rewritten from its own rows.
 """
 
+import threading
 import uuid
 from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
@@ -24,6 +25,9 @@ from tillstar.warehouse.views import View
 
 _WRITE_ID = "write_id"
 
+# Jobs of one application take turns to commit, as not every file system refuses a second rename.
+_COMMITTING = threading.Lock()
+
 
 class ReadOnlyError(PermissionError):
     """A write was attempted on a warehouse that was opened read-only."""
@@ -110,7 +114,8 @@ class Warehouse(Mapping[str, DataFrame]):
         changes = Transaction(self)
         yield changes
         if changes.relations or changes.marks:
-            self._commit(changes, started_from)
+            with _COMMITTING:
+                self._commit(changes, started_from)
 
     def save(
         self, name: str, rows: DataFrame, partitioning: Partitioning | None = None
