@@ -74,6 +74,17 @@ def test_values_in_order_with_nulls_last(spark, shop, job):
     assert rows_of(job(spark, shop)) == ORDERED[job]
 
 
+def test_wide_conversion_chart_has_a_column_per_year(spark, shop):
+    chart = kpis.chart_conversion_by_year(spark, shop, wide=True)
+    assert chart.columns == ["month", "2023", "2024"]
+    assert_same_rows(chart, [(1, 20.0, None), (2, 200 / 15, None)])
+
+
+def test_an_ordered_preview_shows_the_first_rows(spark, shop):
+    preview = loading.preview_rows(spark, shop, rows=2, order_by=["visits"])
+    assert rows_of(preview.select("fact_id", "year")) == [(4, 2024), (1, 2023)]
+
+
 def test_shares_are_null_when_no_customer_is_known(spark, tmp_path):
     anonymous = [{**fact, "customer_id": None} for fact in FACTS]
     shop = write_shop(tmp_path, fact_sales=anonymous, **DIMENSIONS)

@@ -4,9 +4,11 @@ import re
 
 import pytest
 
-from tests.support.compare import plan_of
+from tests.support.compare import assert_same_rows, plan_of
 from tillstar import analysis, kpis, loading, quality
 from tillstar.operators.changes import latest_changes
+from tillstar.plans import star
+from tillstar.plans.shop import SHOP
 from tillstar.sources import open_tables
 
 
@@ -48,6 +50,23 @@ def test_only_needed_columns_are_read(spark, awkward_shop):
     assert {name for name in read if not name.endswith("_id")} == {"visits"}
 
 
+def test_large_facts_skip_dimensions_without_repeats(spark, awkward_shop, monkeypatch):
+    tables = dict(open_tables(spark, awkward_shop))
+    for dimension in SHOP.dimensions[:-1]:
+        tables[dimension.table] = tables[dimension.table].dropDuplicates([dimension.key])
+    joined_to_all = kpis.conversion_overall(spark, tables)
+    monkeypatch.setattr(star, "PRUNE_JOINS_FROM_BYTES", 0)
+    pruned = kpis.conversion_overall(spark, tables)
+    assert fact_scans(pruned) == [{"visits", "product_id"}]
+    assert_same_rows(pruned, joined_to_all)
+
+
+def test_changed_ids_narrow_the_scan_of_the_snapshot(spark, awkward_shop):
+    tables = dict(open_tables(spark, awkward_shop))
+    tables["fact_changes"] = tables["fact_changes"].where("fact_id = 7")
+    assert "GreaterThanOrEqual(fact_id,7)" in plan_of(loading.fact_snapshot_diff(spark, tables))
+
+
 def test_filters_on_the_view_reach_the_scans_through_salted_joins(spark, sample_shop, as_if_large):
     plan = plan_of(loading.star_rows(spark, sample_shop).where("visits > 900"))
     assert "_lane" in plan

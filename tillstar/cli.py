@@ -16,11 +16,13 @@ from tillstar.session import build_session
 from tillstar.sources import Source
 from tillstar.sources.jdbc import Database
 from tillstar.sources.layouts import LAYOUTS, read_shop
-from tillstar.warehouse import Warehouse
+from tillstar.warehouse import SqlView, Warehouse
 from tillstar.warehouse.inspection import inspect_location, sql_names
 
 PASSWORD_VARIABLE = "TILLSTAR_JDBC_PASSWORD"
 
+_TEXT_OPTIONS = {str: str, str | None: str, date: date.fromisoformat, SqlView: SqlView}
+
 
 class UsageError(ValueError):
     """The arguments are well-formed but do not fit the chosen job."""
@@ -144,20 +146,20 @@ def _source(spark: SparkSession, arguments: argparse.Namespace) -> Source:
 
 
 def _options_of(job: Job) -> dict[str, object]:
+    """The type of each parameter that has a default."""
     parameters = inspect.signature(job).parameters.values()
-    return {each.name: each.default for each in parameters if each.default is not each.empty}
+    return {each.name: each.annotation for each in parameters if each.default is not each.empty}
 
 
 def _option(job: Job, setting: str) -> tuple[str, object]:
-    """Read NAME=VALUE like the option's default: as text, as a date, or else as JSON."""
+    """Read NAME=VALUE by the option's type. Numbers, flags and lists are written as JSON."""
     name, _, text = setting.partition("=")
-    defaults = _options_of(job)
-    if name not in defaults:
-        known = ", ".join(defaults) or "none"
+    types = _options_of(job)
+    if name not in types:
+        known = ", ".join(types) or "none"
         raise UsageError(f"{job.__name__} has no option {name}; it has {known}")
-    parse = {str: str, date: date.fromisoformat}.get(type(defaults[name]), json.loads)
     try:
-        return name, parse(text)
+        return name, _TEXT_OPTIONS.get(types[name], json.loads)(text)
     except ValueError as error:
         raise UsageError(f"cannot read {setting}: {error}") from error
 

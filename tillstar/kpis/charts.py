@@ -9,6 +9,7 @@ from tillstar.kpis.report import KpiSummary
 from tillstar.kpis.share import customer_shares
 from tillstar.operators.reshape import union_all
 from tillstar.plans.shop import totals_by
+from tillstar.scratch import materialize
 from tillstar.sources import Source, Tables, open_tables
 
 CHARTS = ("spend_by_discount", "conversion_by_year", "share_by_education")
@@ -58,9 +59,10 @@ def chart_spend_by_weekday(spark: SparkSession, source: Source) -> DataFrame:
     return spend_bars(totals_by(open_tables(spark, source), ["day_of_week"]), "day_of_week")
 
 
-def chart_conversion_by_year(spark: SparkSession, source: Source) -> DataFrame:
-    """Line series of the monthly conversion rate, one line per year."""
-    return conversion_lines(totals_by(open_tables(spark, source), ["year", "month"]))
+def chart_conversion_by_year(spark: SparkSession, source: Source, wide: bool = False) -> DataFrame:
+    """Line series of the monthly conversion rate per year; if ``wide``, with a column per year."""
+    lines = conversion_lines(totals_by(open_tables(spark, source), ["year", "month"]))
+    return materialize(lines).groupBy("month").pivot("series").max("value") if wide else lines
 
 
 def chart_share_by_education(spark: SparkSession, source: Source) -> DataFrame:

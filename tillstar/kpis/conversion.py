@@ -47,4 +47,4 @@ def conversion_in_year(spark: SparkSession, source: Source, year: int = 2024) ->
 
 def years_with_purchases(spark: SparkSession, source: Source) -> DataFrame:
     """The years that the monthly series covers, null included."""
-    return SHOP.providing("year").combinations(open_tables(spark, source), ["year"])
+    return SHOP.combinations(open_tables(spark, source), ["year"])

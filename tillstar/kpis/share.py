@@ -42,8 +42,7 @@ def distinct_customers(spark: SparkSession, source: Source) -> DataFrame:
 
 def customer_education_pairs(spark: SparkSession, source: Source) -> DataFrame:
     """Each customer with each education they bought under: the rows that the share counts."""
-    star = SHOP.providing("education")
-    return star.combinations(open_tables(spark, source), ["customer_id", "education"])
+    return SHOP.combinations(open_tables(spark, source), ["customer_id", "education"])
 
 
 def customer_share_by_education(spark: SparkSession, source: Source) -> DataFrame:

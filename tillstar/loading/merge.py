@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.operators.changes import apply_changes, latest_changes
-from tillstar.operators.joins import lookup
+from tillstar.operators.joins import lookup, rows_with_ids
 from tillstar.schema import DELETE, FACT_VALUE_COLUMNS, MONEY_TOTAL
 from tillstar.scratch import materialize
 from tillstar.sources import Source, open_tables
@@ -50,7 +50,7 @@ def fact_snapshot_diff(spark: SparkSession, source: Source) -> DataFrame:
     )
     # The ids alone can be broadcast far longer than whole changes, and they rule out most facts.
     facts = tables["fact_sales"]
-    affected = lookup(facts, latest.select("fact_id"), "fact_id", "left_semi")
+    affected = rows_with_ids(facts, latest, "fact_id")
     stored = (
         lookup(affected, latest, "fact_id", "inner", keys_from=facts)
         .groupBy("fact_id")

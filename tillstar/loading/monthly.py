@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.measures import TOTALS, avg_spend, conversion_rate, kpi_totals, sums
 from tillstar.operators.changes import latest_changes, newer_changes, upsert, written_rows
-from tillstar.operators.joins import lookup, measured
+from tillstar.operators.joins import measured, rows_with_ids
 from tillstar.operators.reshape import union_all
 from tillstar.plans.shop import SHOP, totals_by
 from tillstar.scratch import materialize
@@ -62,7 +62,7 @@ def _monthly_difference(fresh: DataFrame, applied: DataFrame, snapshot: Tables)
     first_change = measured(fresh.select("fact_id").join(applied, "fact_id", "left_anti"))
     facts = snapshot["fact_sales"].select(*_COUNTED)
     signed = [
-        (lookup(facts, first_change, "fact_id", "left_semi"), -1),
+        (rows_with_ids(facts, first_change, "fact_id"), -1),
         (written_rows(applied).join(fresh, "fact_id", "left_semi"), -1),
         (written_rows(fresh), 1),
     ]

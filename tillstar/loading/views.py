@@ -1,6 +1,6 @@
 """The star view: as a plan, as a stored definition, and as a wide table divided by month."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,9 +58,11 @@ def star_view(spark: SparkSession, source: Source, location: str | None = None)
     return warehouse[STAR_VIEW]
 
 
-def preview_rows(spark: SparkSession, source: Source, rows: int = PREVIEW_ROWS) -> DataFrame:
-    """A few rows of the star view, in no particular order."""
-    return SHOP.preview(open_tables(spark, source), rows)
+def preview_rows(
+    spark: SparkSession, source: Source, rows: int = PREVIEW_ROWS, order_by: Sequence[str] = ()
+) -> DataFrame:
+    """A few rows of the star view: any, or the first by the fact columns ``order_by``."""
+    return SHOP.preview(open_tables(spark, source), rows, order_by)
 
 
 def describe_columns(spark: SparkSession, source: Source) -> DataFrame:

@@ -61,6 +61,16 @@ def lookup(
     return salting.deal(rows, spread_by).join(salting.copy(table), [*keys, LANE], how).drop(LANE)
 
 
+def rows_with_ids(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """Those of ``rows`` whose ``key`` occurs in ``ids``, which is read twice.
+
+    The range of the ids is pushed to the scan, so a table in id order is read only where they lie.
+    """
+    lowest, highest = ids.agg(F.min(key), F.max(key)).first()
+    in_range = rows.where(F.col(key).between(lowest, highest))
+    return lookup(in_range, ids.select(key), key, "left_semi")
+
+
 def row_origin(rows: DataFrame) -> Column:
     """A number to spread ``rows`` by that does not stop later filters from reaching the scan.
 

@@ -1,4 +1,4 @@
-"""A star schema described as data, and the two ways of joining it."""
+"""A star schema described as data, and the ways of joining it."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.measures import WEIGHT
-from tillstar.operators.joins import fits_broadcast, lookup, measured, row_origin
+from tillstar.operators.joins import estimated_bytes, fits_broadcast, lookup, measured, row_origin
 from tillstar.session import map_concurrently
 from tillstar.sources import Tables
 
+# From this size of the facts on, not reading a key column saves more than checking it costs.
+PRUNE_JOINS_FROM_BYTES = 1 << 30
+
 _ORIGIN = "_origin"
 
 
@@ -22,9 +25,17 @@ class Dimension:
     key: str
     attributes: tuple[str, ...]
 
+    @property
+    def copies(self) -> str:
+        return f"_{self.table}_copies"
+
     def provides(self, columns: Sequence[str]) -> list[str]:
         return [name for name in self.attributes if name in columns]
 
+    def rows(self, tables: Tables, columns: Sequence[str]) -> DataFrame:
+        """The key and those of ``columns`` that this dimension provides."""
+        return tables[self.table].select(self.key, *self.provides(columns))
+
 
 @dataclass(frozen=True)
 class Star:
@@ -42,9 +53,6 @@ class Star:
     def tables(self) -> tuple[str, ...]:
         return (self.fact, *(dimension.table for dimension in self.dimensions))
 
-    def dimension(self, table: str) -> Dimension:
-        return {dimension.table: dimension for dimension in self.dimensions}[table]
-
     def providing(self, *attributes: str) -> "Star":
         """The star of only those dimensions that hold one of ``attributes``.
 
@@ -56,18 +64,15 @@ class Star:
         return replace(self, dimensions=kept, columns=columns)
 
     def view(
-        self,
-        tables: Tables,
-        columns: Sequence[str] | None = None,
-        facts: DataFrame | None = None,
+        self, tables: Tables, columns: Sequence[str] | None = None, facts: DataFrame | None = None
     ) -> DataFrame:
         """One row per fact and combination of matching dimension rows.
 
         ``facts`` stands in for the fact table, for example a micro-batch or a filtered part.
         """
         columns = self.columns if columns is None else columns
-        joined = self._join(tables, facts, lambda each: _attributes(tables, each, columns))
-        return joined.select(*columns)
+        facts = tables[self.fact] if facts is None else facts
+        return self._join(facts, lambda dimension: dimension.rows(tables, columns)).select(*columns)
 
     def weighted(
         self, tables: Tables, columns: Sequence[str], facts: DataFrame | None = None
@@ -75,52 +80,58 @@ class Star:
         """The view's ``columns`` for aggregation: each row stands for ``weight`` rows of the view.
 
         Dimension rows that agree in the requested columns are counted instead of joined one by
-        one. A dimension that provides none of them shrinks to its repeated keys, so even a large
-        one can usually be broadcast, and no number of copies makes the join any bigger.
+        one, so no number of copies makes the join any bigger. A dimension that provides none of
+        the columns shrinks to its repeated keys, and large facts skip it if there are none.
         """
+        facts = tables[self.fact] if facts is None else facts
+        prune = not facts.isStreaming and estimated_bytes(facts) >= PRUNE_JOINS_FROM_BYTES
+
+        def counted(dimension: Dimension) -> DataFrame | None:
+            rows = dimension.rows(tables, columns)
+            counts = rows.groupBy(*rows.columns).agg(F.expr(f"count(*) AS {dimension.copies}"))
+            if dimension.provides(columns):
+                return measured(counts)
+            repeated = measured(counts.where(f"{dimension.copies} > 1"))
+            return None if prune and repeated.isEmpty() else repeated
+
+        joined = self._join(facts, counted)
+        copies = [each.copies for each in self.dimensions if each.copies in joined.columns]
+        weight = " * ".join(f"coalesce({name}, 1)" for name in copies) or "1L"
+        return joined.select(*columns, F.expr(f"{weight} AS {WEIGHT}"))
+
+    def combinations(self, tables: Tables, columns: Sequence[str]) -> DataFrame:
+        """The distinct combinations of ``columns`` that occur in the view."""
+        return self.providing(*columns).weighted(tables, columns).drop(WEIGHT).distinct()
 
-        def members(dimension: Dimension) -> DataFrame:
-            attributes = dimension.provides(columns)
-            counted = tables[dimension.table].groupBy(dimension.key, *attributes).count()
-            if not attributes:
-                counted = counted.where("count > 1")
-            return measured(counted.withColumnRenamed("count", f"_{dimension.table}_copies"))
+    def preview(self, tables: Tables, rows: int, order_by: Sequence[str] = ()) -> DataFrame:
+        """Any ``rows`` rows of the view, or the first by some fact columns.
 
-        factors = [f"coalesce(_{dimension.table}_copies, 1)" for dimension in self.dimensions]
-        weight = F.expr(" * ".join(["1L", *factors])).alias(WEIGHT)
-        return self._join(tables, facts, members).select(*columns, weight)
+        Only that many facts are joined, and only to their own dimension rows.
+        """
 
-    def combinations(
-        self, tables: Tables, columns: Sequence[str], facts: DataFrame | None = None
-    ) -> DataFrame:
-        """The distinct combinations of ``columns`` that occur in the view."""
-        return self.weighted(tables, columns, facts).drop(WEIGHT).distinct()
+        def first(frame: DataFrame) -> DataFrame:
+            order = [F.asc_nulls_last(name) for name in order_by]
+            return (frame.orderBy(*order) if order else frame).limit(rows)
 
-    def preview(self, tables: Tables, rows: int) -> DataFrame:
-        """Any ``rows`` rows of the view, from that many facts and only their dimension rows."""
         facts = tables[self.fact]
-        few = facts.limit(rows).toArrow()
+        few = first(facts).toArrow()
 
-        def members(dimension: Dimension) -> DataFrame:
+        def matching(dimension: Dimension) -> DataFrame:
             wanted = F.col(dimension.key).isin(few[dimension.key].to_pylist())
-            return _attributes(tables, dimension, self.columns).where(wanted)
+            return dimension.rows(tables, self.columns).where(wanted)
 
         chosen = facts.sparkSession.createDataFrame(few, facts.schema)
-        return self._join(tables, chosen, members).select(*self.columns).limit(rows)
+        return first(self._join(chosen, matching)).select(*self.columns)
 
     def _join(
-        self, tables: Tables, facts: DataFrame | None, members: Callable[[Dimension], DataFrame]
+        self, facts: DataFrame, prepare: Callable[[Dimension], DataFrame | None]
     ) -> DataFrame:
-        facts = tables[self.fact] if facts is None else facts
-        prepared = map_concurrently(facts.sparkSession, members, self.dimensions)
+        prepared = map_concurrently(facts.sparkSession, prepare, self.dimensions)
+        joins = [(each.key, it) for each, it in zip(self.dimensions, prepared) if it is not None]
         shadowed = [name for each in self.dimensions for name in each.provides(facts.columns)]
         rows = facts.drop(*shadowed)
-        if not all(map(fits_broadcast, prepared)):
+        if not all(fits_broadcast(table) for _, table in joins):
             rows = rows.withColumn(_ORIGIN, row_origin(facts))
-        for dimension, table in zip(self.dimensions, prepared):
-            rows = lookup(rows, table, dimension.key, keys_from=facts, spread_by=F.col(_ORIGIN))
+        for key, table in joins:
+            rows = lookup(rows, table, key, keys_from=facts, spread_by=F.col(_ORIGIN))
         return rows
-
-
-def _attributes(tables: Tables, dimension: Dimension, columns: Sequence[str]) -> DataFrame:
-    return tables[dimension.table].select(dimension.key, *dimension.provides(columns))

@@ -15,9 +15,7 @@ from tillstar.sources import Source, open_tables
 def frequent_category_sets(spark: SparkSession, source: Source, min_percent: int = 5) -> DataFrame:
     """Every set of categories of which at least ``min_percent`` of the customers bought each."""
     bought = materialize(
-        SHOP.providing("category")
-        .combinations(open_tables(spark, source), ["customer_id", "category"])
-        .where("customer_id IS NOT NULL AND category IS NOT NULL")
+        SHOP.combinations(open_tables(spark, source), ["customer_id", "category"]).dropna()
     )
     customers = bought.select("customer_id").distinct().count()
     needed = max(-(-customers * min_percent // 100), 1)
