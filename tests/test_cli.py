@@ -3,12 +3,14 @@ import pytest
 from tests.support.compare import query
 from tillstar.cli import main
 from tillstar.jobs import JOBS
+from tillstar.session import SQL_DEFAULTS, default_settings
 from tillstar.warehouse import Warehouse
 
 
 def test_refresh_inspect_query_and_run(spark, awkward_shop, location, tmp_path, capsys):
     def printed(*arguments: str) -> str:
-        main(arguments)
+        with default_settings(spark, SQL_DEFAULTS):
+            main(arguments)
         return capsys.readouterr().out
 
     places = ["--warehouse", location, "--output", str(tmp_path / "output")]

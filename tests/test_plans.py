@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tests.support.compare import assert_same_rows, plan_of
+from tests.support.compare import assert_same_rows, plan_of, query
 from tillstar import analysis, kpis, loading, quality
 from tillstar.operators.changes import latest_changes
 from tillstar.plans import star
@@ -61,6 +61,11 @@ def test_large_facts_skip_dimensions_without_repeats(spark, awkward_shop, monkey
     assert_same_rows(pruned, joined_to_all)
 
 
+def test_a_narrow_view_is_still_multiplied_by_large_dimensions(spark, awkward_shop, as_if_large):
+    narrow = SHOP.view(open_tables(spark, awkward_shop), ["fact_id", "year"])
+    assert_same_rows(narrow, query(awkward_shop, "SELECT fact_id, year FROM fact_with_dim"))
+
+
 def test_changed_ids_narrow_the_scan_of_the_snapshot(spark, awkward_shop):
     tables = dict(open_tables(spark, awkward_shop))
     tables["fact_changes"] = tables["fact_changes"].where("fact_id = 7")

@@ -36,6 +36,15 @@ class Dimension:
         """The key and those of ``columns`` that this dimension provides."""
         return tables[self.table].select(self.key, *self.provides(columns))
 
+    def counted_rows(self, tables: Tables, columns: Sequence[str]) -> DataFrame:
+        """The distinct ``rows`` with their ``copies``.
+
+        A bare key that occurs once changes nothing in a left join, so it is left out.
+        """
+        rows = self.rows(tables, columns)
+        counts = rows.groupBy(*rows.columns).agg(F.expr(f"count(*) AS {self.copies}"))
+        return measured(counts if self.provides(columns) else counts.where(f"{self.copies} > 1"))
+
 
 @dataclass(frozen=True)
 class Star:
@@ -72,7 +81,15 @@ class Star:
         """
         columns = self.columns if columns is None else columns
         facts = tables[self.fact] if facts is None else facts
-        return self._join(facts, lambda dimension: dimension.rows(tables, columns)).select(*columns)
+
+        def needed(dimension: Dimension) -> DataFrame:
+            rows = dimension.rows(tables, columns)
+            if dimension.provides(columns) or fits_broadcast(rows):
+                return rows
+            repeated = dimension.counted_rows(tables, columns)
+            return measured(lookup(rows, repeated, dimension.key, "left_semi"))
+
+        return self._join(facts, needed).select(*columns)
 
     def weighted(
         self, tables: Tables, columns: Sequence[str], facts: DataFrame | None = None
@@ -87,12 +104,9 @@ class Star:
         prune = not facts.isStreaming and estimated_bytes(facts) >= PRUNE_JOINS_FROM_BYTES
 
         def counted(dimension: Dimension) -> DataFrame | None:
-            rows = dimension.rows(tables, columns)
-            counts = rows.groupBy(*rows.columns).agg(F.expr(f"count(*) AS {dimension.copies}"))
-            if dimension.provides(columns):
-                return measured(counts)
-            repeated = measured(counts.where(f"{dimension.copies} > 1"))
-            return None if prune and repeated.isEmpty() else repeated
+            counts = dimension.counted_rows(tables, columns)
+            is_idle = prune and not dimension.provides(columns) and counts.isEmpty()
+            return None if is_idle else counts
 
         joined = self._join(facts, counted)
         copies = [each.copies for each in self.dimensions if each.copies in joined.columns]

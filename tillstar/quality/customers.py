@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.operators.reshape import stack, union_all
+from tillstar.operators.reshape import union_all
 from tillstar.plans.shop import SHOP
 from tillstar.sources import Source, open_tables
 
@@ -39,26 +39,30 @@ def customer_profile_conflicts(
     They are why customer shares add up to more than 100. ``latest_label`` is the known value on
     their most recently loaded purchase.
     """
-    columns = ["customer_id", "fact_id", *attributes]
-    labels = stack({name: F.col(name) for name in attributes}, "attribute", "label")
-    # Complementing the id reverses its order, so the least pair is the latest id's least label.
-    latest = "min(struct(~last_id, label)) FILTER (WHERE label IS NOT NULL)"
     return (
         SHOP.providing(*attributes)
-        .weighted(open_tables(spark, source), columns)
+        .weighted(open_tables(spark, source), ["customer_id", "fact_id", *attributes])
         .where("customer_id IS NOT NULL")
+        # One row per profile: what is collected below is bounded by the dimensions' labels.
         .groupBy("customer_id", *attributes)
         .agg(F.max("fact_id").alias("last_id"))
-        # With one row per profile no customer is large, and both steps below share this shuffle.
-        .repartition("customer_id")
-        .select("customer_id", "last_id", labels)
-        .groupBy("attribute", "customer_id", "label")
-        .agg(F.max("last_id").alias("last_id"))
-        .groupBy("attribute", "customer_id")
-        .agg(
-            F.count("*").cast("int").alias("group_count"),
-            F.sort_array(F.collect_list("label")).alias("labels"),
-            F.expr(latest)["label"].alias("latest_label"),
-        )
+        .groupBy("customer_id")
+        .agg(F.array(*map(_labels_of, attributes)).alias("summaries"))
+        .select("customer_id", F.inline("summaries"))
         .where("group_count > 1")
+        .select("attribute", "customer_id", "group_count", "labels", "latest_label")
+    )
+
+
+def _labels_of(attribute: str) -> Column:
+    """Aggregate that sums up one attribute over a customer's profiles."""
+    labels = F.sort_array(F.collect_set(attribute))
+    has_unknown = F.max(F.col(attribute).isNull().cast("int"))
+    # Complementing the id reverses its order, so the least pair is the latest id's least label.
+    latest = F.expr(f"min(struct(~last_id, {attribute})) FILTER (WHERE {attribute} IS NOT NULL)")
+    return F.struct(
+        F.lit(attribute).alias("attribute"),
+        (F.size(labels) + has_unknown).alias("group_count"),
+        labels.alias("labels"),
+        latest[attribute].alias("latest_label"),
     )

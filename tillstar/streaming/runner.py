@@ -16,6 +16,7 @@ STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_MIN_STATE_PARTITIONS = 8
 
 
 def start_stream(
@@ -52,5 +53,8 @@ def start_stream(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(commit).outputMode(output_mode).trigger(**trigger)
-    with default_settings(rows.sparkSession, STATE_DEFAULTS):
+    # Every batch commits every state partition, so more of them than cores only costs time.
+    cores = max(rows.sparkSession.sparkContext.defaultParallelism, _MIN_STATE_PARTITIONS)
+    settings = {**STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(cores)}
+    with default_settings(rows.sparkSession, settings):
         return writer.option("checkpointLocation", checkpoint).start()
