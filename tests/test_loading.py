@@ -143,6 +143,12 @@ def test_one_new_purchase_rewrites_one_month(spark, tables, location):
     assert len(files[1] - files[0]) == 1
 
 
+def test_monthly_kpis_refuse_another_snapshot(spark, empty_shop, awkward_shop, location):
+    loading.incremental_monthly_kpis(spark, empty_shop, location)
+    with pytest.raises(ValueError, match="snapshot has changed"):
+        loading.incremental_monthly_kpis(spark, awkward_shop, location)
+
+
 def test_validation_divides_the_facts_without_loss(spark, tables, location):
     quality.validate_facts(spark, tables, location)
     warehouse = Warehouse(spark, location)

@@ -53,6 +53,17 @@ def test_partitions_are_replaced_and_pruned_one_by_one(spark, tmp_path):
     assert "PartitionFilters: [isnotnull(month" in plan_of(warehouse["monthly"].where("month = 1"))
 
 
+@pytest.mark.parametrize("partitioning", [None, BY_MONTH])
+def test_compaction_gathers_appends_into_one_file(spark, location, partitioning):
+    warehouse, rows = Warehouse(spark, location), [(2024, value, 1) for value in "aab"]
+    for row in rows:
+        with warehouse.transaction() as changes:
+            changes.append("monthly", literal_rows(spark, [row], MONTHLY), partitioning)
+    warehouse.compact("monthly")
+    assert_same_rows(warehouse["monthly"], rows)
+    assert len(warehouse["monthly"].inputFiles()) == 1
+
+
 def test_writers_of_one_table_conflict_and_others_do_not(spark, location):
     first, second = Warehouse(spark, location), Warehouse(spark, location)
     first.save("shared", spark.range(1))

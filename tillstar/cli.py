@@ -99,7 +99,9 @@ def _inspect(arguments: argparse.Namespace) -> None:
 def _sql(arguments: argparse.Namespace) -> None:
     """run a Spark SQL query on a warehouse's tables and views"""
     spark = build_session()
-    with sql_names(spark, Warehouse(spark, arguments.warehouse, read_only=True)):
+    warehouse = Warehouse(spark, arguments.warehouse, read_only=True)
+    mentioned = [name for name in warehouse if name.lower() in arguments.query.lower()]
+    with sql_names(spark, {name: warehouse[name] for name in mentioned}):
         _print(spark.sql(arguments.query), arguments)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.measures import TOTALS, avg_spend, conversion_rate, kpi_totals, sums
 from tillstar.operators.changes import latest_changes, newer_changes, upsert, written_rows
-from tillstar.operators.joins import measured, rows_with_ids
+from tillstar.operators.joins import estimated_bytes, measured, rows_with_ids
 from tillstar.operators.reshape import union_all
 from tillstar.plans.shop import SHOP, totals_by
 from tillstar.scratch import materialize
@@ -18,6 +18,7 @@ APPLIED_TABLE = "monthly_kpis_applied"
 MONTH = ("year", "month")
 MONTHLY_KPIS = (*MONTH, "purchases", "avg_spend", "conv_rate_percent")
 
+_SNAPSHOT_SIZE = f"{MONTHLY_TABLE}:snapshot_bytes"
 _CALENDAR_STAR = SHOP.providing(*MONTH)
 _COUNTED = ("fact_id", "date_id", "spend_per_txn", "visits")
 
@@ -40,14 +41,18 @@ def store_monthly_kpis(snapshot: Tables, warehouse: Warehouse) -> None:
     with warehouse.transaction() as changes:
         changes.replace(MONTHLY_TABLE, months, BY_MONTH)
         changes.replace(APPLIED_TABLE, no_changes, by_id("fact_id", sized_for=facts))
+        changes.marks[_SNAPSHOT_SIZE] = estimated_bytes(facts)
 
 
 def update_monthly_kpis(log: DataFrame, snapshot: Tables, warehouse: Warehouse) -> None:
     """Take each changed purchase's old values out of their month and put its new ones in.
 
     The change last applied to each purchase is stored with the table. It supplies the old values
-    the next time, and lets logs overlap, repeat or arrive out of order.
+    the next time, and lets logs overlap, repeat or arrive out of order. A purchase's first old
+    values come from ``snapshot``, which must be the one that the table was started from.
     """
+    if warehouse.mark(_SNAPSHOT_SIZE) != estimated_bytes(snapshot["fact_sales"]):
+        raise ValueError("the snapshot has changed; start again with store_monthly_kpis")
     latest = materialize(latest_changes(log.select("change_id", "op", *_COUNTED), "fact_id"))
     buckets = warehouse.partitions_for(APPLIED_TABLE, latest)
     applied = warehouse.read_partitions(APPLIED_TABLE, buckets)

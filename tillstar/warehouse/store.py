@@ -71,12 +71,14 @@ class Warehouse(Mapping[str, DataFrame]):
         return not isinstance(self.definition(name), Table)
 
     def preview(self, name: str, rows: int) -> DataFrame:
+        """A few rows of a table or view. Those of a star are found without joining all of it."""
         relation = self.definition(name)
         if isinstance(relation, Star):
             return relation.preview(self, rows)
         return self[name].limit(rows)
 
     def mark(self, name: str) -> int | str | None:
+        """A note of progress that a transaction stored together with its tables."""
         return self.catalog.marks.get(name)
 
     def partitions(self, name: str) -> set[Partition]:
@@ -125,6 +127,11 @@ class Warehouse(Mapping[str, DataFrame]):
             changes.replace(name, rows, partitioning)
         return self[name]
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table that many small appends have scattered into few, full files."""
+        partitioning = self.definition(name).partitioning
+        self.save(name, self[name] if partitioning else self[name].hint("rebalance"), partitioning)
+
     def _scan(self, name: str, folders: Collection[str]) -> DataFrame:
         table = self.definition(name)
         if not folders:
