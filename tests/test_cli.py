@@ -21,6 +21,10 @@ def test_refresh_inspect_query_and_run(spark, awkward_shop, location, tmp_path,
     ((rows,),) = query(awkward_shop, count_rows)
     assert f"{rows}|" in printed("sql", location, count_rows)
 
+    printed("sql", location, count_rows, "--export", str(tmp_path / "counted"), "--format", "csv")
+    (exported,) = (tmp_path / "counted").glob("*.csv")
+    assert exported.read_text().split() == ["count(1)", str(rows)]
+
     options = ["--set", "top=2", "--warehouse", location, "--save-as", "leaders"]
     printed("run", "top_products_by_category", "--source", location, *options)
     assert {row.position for row in Warehouse(spark, location)["leaders"].collect()} == {1, 2}

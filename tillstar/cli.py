@@ -45,6 +45,9 @@ def _parser() -> argparse.ArgumentParser:
     reads.add_argument("--connections", type=int, default=8, help="connections per database table")
     prints = argparse.ArgumentParser(add_help=False)
     prints.add_argument("--rows", type=int, default=200, help="most rows to print per table")
+    exports = argparse.ArgumentParser(add_help=False)
+    exports.add_argument("--export", metavar="FOLDER", help="write all rows to this new folder")
+    exports.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet")
 
     parser = argparse.ArgumentParser(prog="tillstar", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -62,11 +65,11 @@ def _parser() -> argparse.ArgumentParser:
     look.add_argument("warehouse")
     look.add_argument("--show", default=STAR_VIEW, help="table or view to print five rows of")
 
-    sql = add("sql", _sql, prints)
+    sql = add("sql", _sql, prints, exports)
     sql.add_argument("warehouse")
     sql.add_argument("query")
 
-    run = add("run", _run, reads, prints)
+    run = add("run", _run, reads, prints, exports)
     run.add_argument("job", choices=JOBS, metavar="job", help="see the jobs command")
     run.add_argument("--warehouse", help="where the job keeps its tables")
     run.add_argument("--save-as", metavar="TABLE", help="also store the result in the warehouse")
@@ -102,7 +105,7 @@ def _sql(arguments: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, arguments.warehouse, read_only=True)
     mentioned = [name for name in warehouse if name.lower() in arguments.query.lower()]
     with sql_names(spark, {name: warehouse[name] for name in mentioned}):
-        _print(spark.sql(arguments.query), arguments)
+        _deliver(spark.sql(arguments.query), arguments)
 
 
 def _run(arguments: argparse.Namespace) -> None:
@@ -117,7 +120,7 @@ def _run(arguments: argparse.Namespace) -> None:
     result = job(spark, _source(spark, arguments), **options)
     if arguments.save_as:
         result = Warehouse(spark, arguments.warehouse).save(arguments.save_as, result)
-    _print(result, arguments)
+    _deliver(result, arguments)
 
 
 def _list_unused(arguments: argparse.Namespace) -> None:
@@ -166,5 +169,12 @@ def _option(job: Job, setting: str) -> tuple[str, object]:
         raise UsageError(f"cannot read {setting}: {error}") from error
 
 
+def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
+    if arguments.export:
+        result.write.format(arguments.format).option("header", True).save(arguments.export)
+    else:
+        _print(result, arguments)
+
+
 def _print(table: DataFrame, arguments: argparse.Namespace) -> None:
     table.show(arguments.rows, truncate=40)
