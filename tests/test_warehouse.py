@@ -50,6 +50,8 @@ def test_partitions_are_replaced_and_pruned_one_by_one(spark, tmp_path):
         changes.replace_partitions("monthly", {(None, None), (2024, 2)}, replacement)
     assert_same_rows(warehouse["monthly"], [rows[0], (None, "C", None), rows[3]])
     assert warehouse.partitions("monthly") == {(2024, 1), (None, None), (2024, None)}
+    unused_months = {folder.rpartition("month=")[2] for folder in warehouse.unused_folders()}
+    assert unused_months == {"2", "__HIVE_DEFAULT_PARTITION__"}
     assert "PartitionFilters: [isnotnull(month" in plan_of(warehouse["monthly"].where("month = 1"))
 
 

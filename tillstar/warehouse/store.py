@@ -50,7 +50,7 @@ class Warehouse(Mapping[str, DataFrame]):
             raise FileNotFoundError(f"there is no warehouse at {self.location}")
 
     def __getitem__(self, name: str) -> DataFrame:
-        relation = self.catalog.relations[name]
+        relation = self.definition(name)
         if isinstance(relation, Table):
             return self._scan(name, relation.folders)
         return relation.view(self)
@@ -65,6 +65,8 @@ class Warehouse(Mapping[str, DataFrame]):
         return len(self.catalog.relations)
 
     def definition(self, name: str) -> Relation:
+        if name not in self:
+            raise KeyError(f"{self.location} has no table or view {name}")
         return self.catalog.relations[name]
 
     def is_view(self, name: str) -> bool:
@@ -97,15 +99,30 @@ class Warehouse(Mapping[str, DataFrame]):
         return self._scan(name, wanted)
 
     def unused_folders(self) -> list[str]:
-        """Writes that no table refers to any more, or that a stopped job never committed.
+        """Folders that no table refers to any more, or that a stopped job never committed.
 
         The library leaves them in place, because running queries may still read them and running
         jobs may still commit them. Expire them when neither can be the case.
         """
-        tables = [each for each in self.catalog.relations.values() if isinstance(each, Table)]
-        used = {tuple(folder.split("/")[:2]) for table in tables for folder in table.folders}
-        written = self.files.matches(f"{self.location}/*/{_WRITE_ID}=*")
-        return [path for path in written if tuple(path.split("/")[-2:]) not in used]
+        unused = []
+        for write in self.files.matches(f"{self.location}/*/{_WRITE_ID}=*"):
+            name, write_id = write.split("/")[-2:]
+            table = self.catalog.relations.get(name)
+            used = set(table.folders) if isinstance(table, Table) else set()
+            depth = len(table.partitioning) if used else 0
+            leaves = self.folders_of_write(f"{name}/{write_id}", depth)
+            if used.isdisjoint(leaves):
+                unused.append(write)
+            else:
+                unused += [f"{self.location}/{leaf}" for leaf in leaves if leaf not in used]
+        return unused
+
+    def folders_of_write(self, write: str, depth: int) -> list[str]:
+        """The folders with data files ``depth`` partition levels below a write's own folder."""
+        if not depth:
+            return [write]
+        found = self.files.matches(f"{self.location}/{write}" + "/*=*" * depth)
+        return [write + path.rpartition(write)[2] for path in found]
 
     @contextmanager
     def transaction(self) -> Iterator["Transaction"]:
@@ -226,11 +243,9 @@ class Transaction:
             # Rebalancing gives each folder few, full files and splits a partition that is large.
             placed = rows.withColumns(partition_columns(table.partitioning))
             placed.hint("rebalance", *levels).write.partitionBy(*levels).parquet(path)
-            found = self.warehouse.files.matches(path + "/*=*" * len(levels))
-            written = [folder + each.rpartition(folder)[2] for each in found]
         else:
             rows.write.parquet(path)
-            written = [folder]
+        written = self.warehouse.folders_of_write(folder, len(levels))
         self.relations[name] = replace(table, folders=(*table.folders, *written))
 
 
