@@ -27,6 +27,8 @@ def test_refresh_inspect_query_and_run(spark, awkward_shop, location, tmp_path,
 
     options = ["--set", "top=2", "--warehouse", location, "--save-as", "leaders"]
     printed("run", "top_products_by_category", "--source", location, *options)
+    printed("compact", location, "leaders")
+    assert "/leaders/" in printed("unused", location)
     assert {row.position for row in Warehouse(spark, location)["leaders"].collect()} == {1, 2}
 
 

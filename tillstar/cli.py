@@ -16,6 +16,7 @@ from tillstar.session import build_session
 from tillstar.sources import Source
 from tillstar.sources.jdbc import Database
 from tillstar.sources.layouts import LAYOUTS, read_shop
+from tillstar.streaming.mirror import MIRROR, compact_mirror
 from tillstar.warehouse import SqlView, Warehouse
 from tillstar.warehouse.inspection import inspect_location, sql_names
 
@@ -75,6 +76,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--save-as", metavar="TABLE", help="also store the result in the warehouse")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="job option")
 
+    compact = add("compact", _compact)
+    compact.add_argument("warehouse")
+    compact.add_argument("table")
+
     add("unused", _list_unused).add_argument("warehouse")
     add("jobs", _list_jobs)
     return parser
@@ -123,6 +128,15 @@ def _run(arguments: argparse.Namespace) -> None:
     _deliver(result, arguments)
 
 
+def _compact(arguments: argparse.Namespace) -> None:
+    """rewrite a streamed table or the fact mirror for faster reading; stop its stream first"""
+    warehouse = Warehouse(build_session(), arguments.warehouse)
+    if arguments.table == MIRROR:
+        compact_mirror(warehouse)
+    else:
+        warehouse.compact(arguments.table)
+
+
 def _list_unused(arguments: argparse.Namespace) -> None:
     """list a warehouse's folders that no table uses any more, so that they can be expired"""
     for folder in Warehouse(build_session(), arguments.warehouse, read_only=True).unused_folders():

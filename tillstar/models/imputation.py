@@ -72,13 +72,10 @@ def _profiles(tables: Tables) -> DataFrame:
 
 def _leave_one_out_votes(profiles: DataFrame) -> DataFrame:
     """The winning education for each profile, after taking one customer of that profile out."""
-    groups = [
-        F.struct(
-            F.to_json(F.struct(F.lit(level), *map("profile.{}".format, traits))).alias("peers"),
-            F.lit(say).alias("say"),
-        )
-        for level, (traits, say) in enumerate(_PEER_GROUPS.items())
-    ]
+    groups = []
+    for level, (traits, say) in enumerate(_PEER_GROUPS.items()):
+        peers = F.to_json(F.struct(F.lit(level), *[f"profile.{name}" for name in traits]))
+        groups.append(F.struct(peers.alias("peers"), F.lit(say).alias("say")))
     memberships = profiles.select("profile", "count", F.inline(F.array(*groups)))
     tallies = (
         memberships.where("profile.education IS NOT NULL")

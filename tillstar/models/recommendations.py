@@ -27,10 +27,11 @@ def product_recommendations(
 ) -> DataFrame:
     """Store each customer's ``top`` new products, learned from the purchases before ``cutoff``.
 
-    A product's score is its share of all buyers plus the confidence of every rule "who buys this
-    also buys that" which leads to it from something the customer has. Without a rule only the
-    share counts, so the best products are among those that rules reach or the most popular ones
-    that the customer lacks, and no other product has to be scored.
+    A product's score is its share of all buyers, plus a pull from every rule "who buys this buys
+    that next to it" which starts at something the customer has. The pull grows with the rule's
+    confidence and with how often they bought it. Without a rule only the share counts, so the best
+    products are among those that rules reach or the most popular ones that the customer lacks, and
+    no other product has to be scored.
     """
     history = dated_purchases(open_tables(spark, source), "customer_id", "product_id")
     history = history.where(F.col("day") < F.lit(cutoff))
@@ -38,6 +39,7 @@ def product_recommendations(
         history.groupBy("customer_id", "product_id").agg(F.count("*").alias("times_bought")),
         neighbouring_products(history, min_supporters=2),
     )
+    # This far down the chart, a customer is sure to lack ``top`` products.
     customers = materialize(owned.groupBy("customer_id").agg((F.count("*") + top).alias("depth")))
     chart = _popularity_chart(owned, customers)
     rules = _rules(neighbours, min_confidence)
@@ -45,11 +47,10 @@ def product_recommendations(
 
     by_rule = lookup(owned.withColumnRenamed("product_id", "given"), rules, "given", "inner")
     by_popularity = lookup(repeat_rows(customers, "depth", "place"), chart, "place", "inner")
+    pull = F.expr("confidence * ln(1 + times_bought) AS pull")
     evidence = union_all(
         [
-            by_rule.selectExpr(
-                "customer_id", "product_id", "popularity", "confidence * ln(1 + times_bought) pull"
-            ),
+            by_rule.select("customer_id", "product_id", "popularity", pull),
             by_popularity.select("customer_id", "product_id", "popularity"),
             owned,
         ]

@@ -140,12 +140,16 @@ class Star:
     def _join(
         self, facts: DataFrame, prepare: Callable[[Dimension], DataFrame | None]
     ) -> DataFrame:
+        """Left-join what ``prepare`` makes of each dimension, those that need a shuffle last."""
         prepared = map_concurrently(facts.sparkSession, prepare, self.dimensions)
-        joins = [(each.key, it) for each, it in zip(self.dimensions, prepared) if it is not None]
+        small, large = [], []
+        for dimension, table in zip(self.dimensions, prepared):
+            if table is not None:
+                (small if fits_broadcast(table) else large).append((table, dimension.key))
         shadowed = [name for each in self.dimensions for name in each.provides(facts.columns)]
         rows = facts.drop(*shadowed)
-        if not all(fits_broadcast(table) for _, table in joins):
+        if large:
             rows = rows.withColumn(_ORIGIN, row_origin(facts))
-        for key, table in joins:
+        for table, key in small + large:
             rows = lookup(rows, table, key, keys_from=facts, spread_by=F.col(_ORIGIN))
         return rows

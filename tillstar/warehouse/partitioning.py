@@ -19,7 +19,7 @@ BY_MONTH: Partitioning = {"year": "year", "month": "month"}
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _ID_RUN_BITS = 20
 _BUCKET_BYTES = 256 << 20
-_MIN_BUCKETS = 4
+_MIN_BUCKETS = 16
 _MAX_BUCKETS = 4096
 
 
