@@ -21,6 +21,10 @@ def test_refresh_inspect_query_and_run(spark, awkward_shop, location, tmp_path,
     ((rows,),) = query(awkward_shop, count_rows)
     assert f"{rows}|" in printed("sql", location, count_rows)
 
+    ((dated,),) = query(awkward_shop, "SELECT count(year) FROM fact_with_dim")
+    slovenian = "SELECT count(*) FROM fact_with_dim WHERE leto IN (SELECT Leto FROM Cas)"
+    assert f"{dated}|" in printed("sql", location, slovenian, "--layout", "slovenian")
+
     printed("sql", location, count_rows, "--export", str(tmp_path / "counted"), "--format", "csv")
     (exported,) = (tmp_path / "counted").glob("*.csv")
     assert exported.read_text().split() == ["count(1)", str(rows)]

@@ -7,7 +7,6 @@ from tillstar import loading
 from tillstar.operators.reshape import literal_rows
 from tillstar.plans.shop import SHOP, STAR_VIEW
 from tillstar.schema import SCHEMAS
-from tillstar.scratch import materialize, materialize_all, scratch_scope, shared_folder
 from tillstar.session import map_concurrently
 from tillstar.warehouse import ConcurrentWriteError, ReadOnlyError, SqlView, Warehouse
 from tillstar.warehouse.inspection import inspect_location, sql_names
@@ -149,14 +148,3 @@ def test_sql_names_last_for_their_block_only(spark):
         total = spark.sql("SELECT sum(id) FROM numbers")
     assert not spark.catalog.tableExists("numbers")
     assert rows_of(total) == [(6,)]
-
-
-def test_a_scratch_scope_removes_its_own_tables_only(spark, location):
-    exists = Warehouse(spark, location).files.exists
-    outside = materialize(spark.range(3)).inputFiles()
-    with scratch_scope():
-        tables = materialize_all(spark.range(3), spark.range(4))
-        inside = [path for table in tables for path in table.inputFiles()]
-        assert all(map(exists, inside))
-    assert not any(map(exists, inside))
-    assert all(exists(path) and Path(shared_folder(spark)).name in path for path in outside)

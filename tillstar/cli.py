@@ -15,7 +15,7 @@ from tillstar.plans.shop import STAR_VIEW
 from tillstar.session import build_session
 from tillstar.sources import Source
 from tillstar.sources.jdbc import Database
-from tillstar.sources.layouts import LAYOUTS, read_shop
+from tillstar.sources.layouts import LAYOUTS, SourceTable, read_shop
 from tillstar.streaming.mirror import MIRROR, compact_mirror
 from tillstar.warehouse import SqlView, Warehouse
 from tillstar.warehouse.inspection import inspect_location, sql_names
@@ -69,6 +69,7 @@ def _parser() -> argparse.ArgumentParser:
     sql = add("sql", _sql, prints, exports)
     sql.add_argument("warehouse")
     sql.add_argument("query")
+    sql.add_argument("--layout", choices=LAYOUTS, default="english", help="the query's names")
 
     run = add("run", _run, reads, prints, exports)
     run.add_argument("job", choices=JOBS, metavar="job", help="see the jobs command")
@@ -108,8 +109,12 @@ def _sql(arguments: argparse.Namespace) -> None:
     """run a Spark SQL query on a warehouse's tables and views"""
     spark = build_session()
     warehouse = Warehouse(spark, arguments.warehouse, read_only=True)
-    mentioned = [name for name in warehouse if name.lower() in arguments.query.lower()]
-    with sql_names(spark, {name: warehouse[name] for name in mentioned}):
+    mentioned = {}
+    for name in warehouse:
+        alias = LAYOUTS[arguments.layout].get(name, SourceTable(name))
+        if alias.name.lower() in arguments.query.lower():
+            mentioned[alias.name] = alias.with_source_names(warehouse[name])
+    with sql_names(spark, mentioned):
         _deliver(spark.sql(arguments.query), arguments)
 
 

@@ -1,11 +1,11 @@
-"""How a source database names the shop's tables and columns."""
+"""How a source database, and the SQL written for it, name the shop's tables and columns."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.plans.shop import SHOP
+from tillstar.plans.shop import SHOP, STAR_VIEW
 from tillstar.schema import SCHEMAS, check_columns
 from tillstar.sources.jdbc import Database
 
@@ -17,12 +17,18 @@ class SourceTable:
     name: str
     columns: Mapping[str, str] = field(default_factory=dict)
 
+    def with_model_names(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumnsRenamed({theirs: ours for ours, theirs in self.columns.items()})
+
+    def with_source_names(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumnsRenamed(dict(self.columns))
+
 
 Layout = Mapping[str, SourceTable]
 
 ENGLISH: Layout = {name: SourceTable(name) for name in SHOP.tables}
 
-# Table and column names of the shop's Slovenian operational schema.
+# Table and column names of the shop's Slovenian operational schema and of its analysis view.
 SLOVENIAN: Layout = {
     "fact_sales": SourceTable(
         "tabela_dejstev",
@@ -93,6 +99,39 @@ SLOVENIAN: Layout = {
         "Demografija",
         {"demo_id": "idDemografija", "gender": "spol", "age_group": "starostnaSkupina"},
     ),
+    STAR_VIEW: SourceTable(
+        STAR_VIEW,
+        {
+            "customer_id": "kupec_id",
+            "full_date": "datum",
+            "day_of_week": "dan_v_tednu",
+            "week": "teden",
+            "month": "mesec",
+            "year": "leto",
+            "country": "drzava",
+            "city": "mesto",
+            "customer_status": "kupec_status",
+            "customer_txn_count": "steviloTransakcijKupec",
+            "product_code": "izdelek_koda",
+            "product_name": "izdelek_naziv",
+            "category": "kategorija",
+            "product_price": "cena_izdelek",
+            "discount_used": "popust_uporabljen",
+            "education": "izobrazba",
+            "employment_status": "zaposlitveni_status",
+            "gender": "spol",
+            "age_group": "starostna_skupina",
+            "quantity": "kolicina_izdelkov",
+            "revenue": "skupni_prihodek",
+            "spend_per_txn": "povprecno_na_transakcijo",
+            "views_before_purchase": "pogledi_pred_nakupom",
+            "discount_amount": "znesek_popusta",
+            "visits": "obiski_na_uporabnika",
+            "txns_by_membership": "steviloTransakcijPoClanstvu",
+            "customers_by_demo": "steviloKupcevPoDemografiji",
+            "return_rate": "stopnja_vracil",
+        },
+    ),
 }
 
 LAYOUTS = {"english": ENGLISH, "slovenian": SLOVENIAN}
@@ -103,9 +142,8 @@ def read_shop(
 ) -> dict[str, DataFrame]:
     """The shop's tables in ``database`` under the model's names, each read in ranges of its id."""
     tables = {}
-    for name, source in layout.items():
-        key = SCHEMAS[name].names[0]
+    for name in SHOP.tables:
+        source, key = layout[name], SCHEMAS[name].names[0]
         rows = database.read_table(spark, source.name, split_by=source.columns.get(key, key))
-        renames = {theirs: ours for ours, theirs in source.columns.items()}
-        tables[name] = check_columns(name, rows.withColumnsRenamed(renames))
+        tables[name] = check_columns(name, source.with_model_names(rows))
     return tables
