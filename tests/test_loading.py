@@ -14,6 +14,7 @@ from tests.support.tables import frame, write_shop
 from tillstar import kpis, loading, quality
 from tillstar.files import Files
 from tillstar.loading import export
+from tillstar.loading.merge import store_for_merging
 from tillstar.loading.monthly import MONTHLY_TABLE
 from tillstar.loading.views import WIDE_TABLE
 from tillstar.plans.shop import SHOP, STAR_VIEW
@@ -107,6 +108,14 @@ def test_an_export_is_divided_and_loaded_only_once(spark, awkward_shop, location
     assert warehouse[export.LOADED_TABLE].count() == loaded.count() + 1
 
 
+def test_masses_of_identical_rows_are_written_by_several_tasks(spark, location, as_if_large):
+    copies = spark.range(0, 30_000, numPartitions=16).selectExpr("id div 30000 AS fact_id")
+    warehouse = Warehouse(spark, location)
+    store_for_merging(copies, warehouse)
+    assert warehouse["fact_sales"].count() == 30_000
+    assert len(warehouse["fact_sales"].inputFiles()) > 4
+
+
 def test_a_stopped_merge_keeps_the_old_table_until_rerun(spark, awkward_shop, tables, location):
     loading.ingest_tables(spark, tables, location)
     run_until_commit(loading.merge_fact_changes, spark, tables, location)

@@ -4,12 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.operators.changes import apply_changes, latest_changes
-from tillstar.operators.joins import lookup, rows_with_ids
+from tillstar.operators.joins import Salting, fits_broadcast, lookup, rows_with_ids
 from tillstar.schema import DELETE, FACT_VALUE_COLUMNS, MONEY_TOTAL
 from tillstar.scratch import materialize
 from tillstar.sources import Source, open_tables
 from tillstar.warehouse import Warehouse, open_warehouse
-from tillstar.warehouse.partitioning import by_id
+from tillstar.warehouse.partitioning import by_id, gathered
+
+
+def store_for_merging(snapshot: DataFrame, warehouse: Warehouse, table: str = "fact_sales") -> None:
+    """Store the purchases in buckets of their id, so that a merge can leave some untouched."""
+    buckets = by_id("fact_id", sized_for=snapshot)
+    rows = gathered(snapshot, buckets, Salting.for_rows(snapshot, ["fact_id"]))
+    with warehouse.transaction() as changes:
+        changes.replace(table, rows, buckets, shuffle=False)
 
 
 def merge_changes(log: DataFrame, warehouse: Warehouse, table: str = "fact_sales") -> None:
@@ -18,9 +26,16 @@ def merge_changes(log: DataFrame, warehouse: Warehouse, table: str = "fact_sales
     Successive logs must be merged in order. For deliveries that may overtake each other, use
     ``tillstar.streaming.mirror``.
     """
-    latest = materialize(latest_changes(log, "fact_id"))
+    partitioning = warehouse.definition(table).partitioning
+    latest = materialize(gathered(latest_changes(log, "fact_id"), partitioning))
     with warehouse.transaction() as changes:
-        changes.rewrite(table, latest, lambda stored: apply_changes(stored, latest, "fact_id"))
+        changes.rewrite(
+            table,
+            touched_by=latest,
+            update=lambda stored: apply_changes(stored, latest, "fact_id"),
+            # If the changed ids are broadcast, the stored rows never leave their buckets.
+            shuffle=not fits_broadcast(latest.select("fact_id")),
+        )
 
 
 def merge_fact_changes(
@@ -30,8 +45,7 @@ def merge_fact_changes(
     tables = open_tables(spark, source)
     warehouse = open_warehouse(spark, location)
     if "fact_sales" not in warehouse:
-        snapshot = tables["fact_sales"]
-        warehouse.save("fact_sales", snapshot, by_id("fact_id", sized_for=snapshot))
+        store_for_merging(tables["fact_sales"], warehouse)
     merge_changes(tables["fact_changes"], warehouse)
     return warehouse["fact_sales"]
 

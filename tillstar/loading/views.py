@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.loading.ingest import star_tables
+from tillstar.operators.joins import Salting
 from tillstar.plans.shop import SHOP, STAR_VIEW
 from tillstar.schema import MONEY_TOTAL
 from tillstar.sources import ParquetFolder, Source, Tables, open_tables
 from tillstar.warehouse import SqlView, Warehouse, open_warehouse
 from tillstar.warehouse.inspection import PREVIEW_ROWS, describe, sql_names
-from tillstar.warehouse.partitioning import BY_MONTH, Partition
+from tillstar.warehouse.partitioning import BY_MONTH, Partition, gathered
 
 WIDE_TABLE = "sales_wide"
 
@@ -92,17 +93,23 @@ def query_star(spark: SparkSession, source: Source, sql: str = UNITS_BY_CATEGORY
 
 
 def store_wide_table(
-    view: DataFrame, warehouse: Warehouse, months: Collection[Partition] | None = None
+    tables: Tables, warehouse: Warehouse, months: Collection[Partition] | None = None
 ) -> None:
-    """Write the view's rows to one folder per month: all, or only the given (year, month) pairs."""
+    """Write the view's rows to one folder per month.
+
+    If the table exists already, ``months`` can limit the work to some (year, month) pairs.
+    """
+    view = SHOP.view(tables)
+    salting = Salting.for_rows(tables[SHOP.fact], ["fact_id"])
     with warehouse.transaction() as changes:
         if months is None or WIDE_TABLE not in warehouse:
-            changes.replace(WIDE_TABLE, view, BY_MONTH)
+            changes.replace(WIDE_TABLE, gathered(view, BY_MONTH, salting), BY_MONTH, shuffle=False)
         else:
             wanted = F.lit(False)
             for year, month in months:
                 wanted |= F.col("year").eqNullSafe(year) & F.col("month").eqNullSafe(month)
-            changes.replace_partitions(WIDE_TABLE, set(map(tuple, months)), view.where(wanted))
+            rows = gathered(view.where(wanted), BY_MONTH, salting)
+            changes.replace_partitions(WIDE_TABLE, set(map(tuple, months)), rows, shuffle=False)
 
 
 def materialize_star(
@@ -113,7 +120,7 @@ def materialize_star(
 ) -> DataFrame:
     """Store the star view so that a period can be read without joins, and summarise each month."""
     warehouse = open_warehouse(spark, location)
-    store_wide_table(star_rows(spark, source), warehouse, months)
+    store_wide_table(open_tables(spark, source), warehouse, months)
     return (
         warehouse[WIDE_TABLE]
         .groupBy("year", "month")

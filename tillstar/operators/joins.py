@@ -119,6 +119,9 @@ class Salting:
         return table.withColumn(LANE, F.explode(F.sequence(F.lit(0), self.lanes - 1)))
 
 
+UNSALTED = Salting(None)
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, list[int]]:
     """By number of lanes, the hashes of the keys that fill over a quarter of a shuffle partition.
 

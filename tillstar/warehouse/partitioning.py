@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.time import period_number_sql
-from tillstar.operators.joins import estimated_bytes
+from tillstar.operators.joins import LANE, UNSALTED, Salting, estimated_bytes
 
 Partitioning = Mapping[str, str]
 """For each folder level, its name and the SQL for its integer value."""
@@ -42,6 +42,18 @@ def partition_columns(partitioning: Partitioning) -> dict[str, Column]:
     return {name: F.expr(sql) for name, sql in partitioning.items()}
 
 
+def gathered(rows: DataFrame, partitioning: Partitioning, salting: Salting = UNSALTED) -> DataFrame:
+    """``rows`` shuffled so that each partition gives few, full files.
+
+    Spark splits a partition that is large in compressed bytes. Masses of identical rows never are,
+    so pass a ``salting`` of their id where there may be any.
+    """
+    if not partitioning:
+        return rows
+    placed = salting.deal(rows).withColumns(partition_columns(partitioning))
+    return placed.hint("rebalance", *partitioning, LANE).select(*rows.columns)
+
+
 def partition_of(folder: str, partitioning: Partitioning) -> Partition:
     """The values in the trailing ``name=value`` levels of a folder that Spark wrote."""
     levels = folder.split("/")

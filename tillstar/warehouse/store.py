@@ -20,7 +20,13 @@ from tillstar.plans.star import Star
 from tillstar.scratch import new_location
 from tillstar.session import map_concurrently
 from tillstar.warehouse.catalog import Catalog, Relation, Table
-from tillstar.warehouse.partitioning import Partition, Partitioning, partition_columns, partition_of
+from tillstar.warehouse.partitioning import (
+    Partition,
+    Partitioning,
+    gathered,
+    partition_columns,
+    partition_of,
+)
 from tillstar.warehouse.views import View
 
 _WRITE_ID = "write_id"
@@ -189,9 +195,20 @@ class Transaction:
         self.relations: dict[str, Relation] = {}
         self.marks: dict[str, int | str] = {}
 
-    def replace(self, name: str, rows: DataFrame, partitioning: Partitioning | None = None) -> None:
-        """Create a table from ``rows``. Nothing of an earlier table of that name carries over."""
-        self._write(name, Table(rows.schema.toNullable(), (), dict(partitioning or {})), rows)
+    def replace(
+        self,
+        name: str,
+        rows: DataFrame,
+        partitioning: Partitioning | None = None,
+        *,
+        shuffle: bool = True,
+    ) -> None:
+        """Create a table from ``rows``. Nothing of an earlier table of that name carries over.
+
+        Rows that already lie together by partition need no ``shuffle`` to make full files.
+        """
+        table = Table(rows.schema.toNullable(), partitioning=dict(partitioning or {}))
+        self._write(name, table, rows, shuffle)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Like ``replace`` for several tables, which are written at the same time."""
@@ -205,23 +222,33 @@ class Transaction:
             self.replace(name, rows, partitioning)
 
     def replace_partitions(
-        self, name: str, partitions: Collection[Partition], rows: DataFrame
+        self,
+        name: str,
+        partitions: Collection[Partition],
+        rows: DataFrame,
+        *,
+        shuffle: bool = True,
     ) -> None:
         """Drop the given partitions of a table and add ``rows``. Other folders are not touched."""
         table = self.relations.get(name) or self.warehouse.definition(name)
         if not isinstance(table, Table) or table.attached:
             raise ValueError(f"{name} is not a table that this warehouse stores")
         kept = [f for f in table.folders if partition_of(f, table.partitioning) not in partitions]
-        self._write(name, replace(table, folders=tuple(kept)), rows.to(table.schema))
+        self._write(name, replace(table, folders=tuple(kept)), rows.to(table.schema), shuffle)
 
     def rewrite(
-        self, name: str, touched_by: DataFrame, update: Callable[[DataFrame], DataFrame]
+        self,
+        name: str,
+        touched_by: DataFrame,
+        update: Callable[[DataFrame], DataFrame],
+        *,
+        shuffle: bool = True,
     ) -> None:
         """Replace the partitions that ``touched_by`` belongs in with ``update`` of their rows."""
         partitions = self.warehouse.partitions_for(name, touched_by)
         if partitions:
             stored = self.warehouse.read_partitions(name, partitions)
-            self.replace_partitions(name, partitions, update(stored))
+            self.replace_partitions(name, partitions, update(stored), shuffle=shuffle)
 
     def attach(self, name: str, path: str, schema: StructType) -> None:
         """Make Parquet data that lies elsewhere a table, without copying it."""
@@ -235,16 +262,12 @@ class Transaction:
             raise ValueError(f"view {name} needs {', '.join(missing)}")
         self.relations[_checked(name)] = view
 
-    def _write(self, name: str, table: Table, rows: DataFrame) -> None:
+    def _write(self, name: str, table: Table, rows: DataFrame, shuffle: bool = True) -> None:
         folder = f"{_checked(name)}/{_WRITE_ID}={uuid.uuid4().hex}"
-        path = f"{self.warehouse.location}/{folder}"
-        levels = list(table.partitioning)
-        if levels:
-            # Rebalancing gives each folder few, full files and splits a partition that is large.
-            placed = rows.withColumns(partition_columns(table.partitioning))
-            placed.hint("rebalance", *levels).write.partitionBy(*levels).parquet(path)
-        else:
-            rows.write.parquet(path)
+        levels = partition_columns(table.partitioning)
+        rows = gathered(rows, table.partitioning) if shuffle else rows
+        writer = rows.withColumns(levels).write.partitionBy(*levels) if levels else rows.write
+        writer.parquet(f"{self.warehouse.location}/{folder}")
         written = self.warehouse.folders_of_write(folder, len(levels))
         self.relations[name] = replace(table, folders=(*table.folders, *written))
 
