@@ -34,19 +34,25 @@ def new_location(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/tillstar-output/{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new shared folder that goes with the enclosing ``scratch_scope``, or the application."""
+    folder = Files(spark).temporary_folder(f"{shared_folder(spark)}/tillstar-scratch")
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return folder.path
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into a temporary table in the shared folder and read that back.
 
     This cuts lineage like a checkpoint, but the result can also be pruned by column, and its true
-    size is known when a later join decides whether to broadcast it. The table lasts until the
-    enclosing ``scratch_scope`` ends, or else until the application does.
+    size is known when a later join decides whether to broadcast it. The table lasts as long as
+    a ``scratch_folder``.
     """
     spark = spark or rows.sparkSession
-    folder = Files(spark).temporary_folder(f"{shared_folder(spark)}/tillstar-scratch")
-    if scope := _scope.get():
-        scope.callback(folder.remove)
-    rows.write.parquet(f"{folder.path}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    path = f"{scratch_folder(spark)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
