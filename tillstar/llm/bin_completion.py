@@ -3,11 +3,12 @@
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from itertools import islice
 
 Bin = tuple[int, ...]
 
 _MIN_STEPS = 200_000
-_STEPS_PER_BIN = 5_000
+_MIN_STEPS_PER_BIN = 300
 
 
 def pack_sizes(sizes: Sequence[int], capacity: int, effort: int) -> list[Bin]:
@@ -15,7 +16,8 @@ def pack_sizes(sizes: Sequence[int], capacity: int, effort: int) -> list[Bin]:
 
     Best-fit decreasing gives the first incumbent, and each better packing that the search finds
     replaces it. The search stops at the lower bound, when it is exhausted, or after about
-    ``effort`` steps per item. Counting steps rather than time makes a repeated task repeat itself.
+    ``effort`` steps per item, in which case best fit finishes the branch that it was on. Counting
+    steps rather than time makes a repeated task repeat itself.
     """
     incumbent = best_fit_decreasing(sizes, capacity)
     search = _Search(sizes, capacity, max(effort * len(sizes), _MIN_STEPS))
@@ -57,6 +59,7 @@ class _Search:
         self.capacity = capacity
         self.total = sum(sizes)
         self.steps = steps
+        self.steps_per_bin = max(steps // max(len(sizes), 1), _MIN_STEPS_PER_BIN)
         self.counts = Counter(sizes)
         self.left = sorted(self.counts)
         self.left_bits = sum(1 << size for size in self.left)
@@ -81,7 +84,10 @@ class _Search:
             else:
                 self.spare -= (len(incumbent) - len(packed)) * self.capacity
                 incumbent = list(packed)
-        return incumbent
+        if not packed:
+            return incumbent
+        rest = best_fit_decreasing(list(self.counts.elements()), self.capacity)
+        return min(incumbent, packed + rest, key=len)
 
     def _move(self, items: Bin, change: int) -> None:
         """Take a bin's items from those left, or give them back."""
@@ -99,28 +105,40 @@ class _Search:
     def _completions(self) -> Iterator[Bin]:
         """The undominated bins around the largest item within the waste bound, fullest first."""
         largest = self.left[-1]
-        fillings = self._fillings((largest,), self.capacity - largest, len(self.left))
-        wasteful = []
-        for _, (waste, items) in zip(range(_STEPS_PER_BIN), fillings):
-            self.steps -= 1
-            if 0 < waste <= self.spare:
-                wasteful.append((waste, len(items), items))
-            elif not waste and not self._dominated(items, waste):
+        room = self.capacity - largest
+        if self.counts[room] > (room == largest):
+            yield largest, room
+            return
+        for waste, items in self._tried(largest, reserve=self.left[0]):
+            if not waste and not self._dominated(items, waste):
                 yield items
-                if len(items) <= 2:
-                    return
+        tried = self._tried(largest, reserve=0)
+        wasteful = [(waste, len(items), items) for waste, items in tried if 0 < waste <= self.spare]
         for waste, _, items in sorted(wasteful):
-            self.steps -= 1
             if not self._dominated(items, waste):
                 yield items
 
-    def _fillings(self, items: Bin, room: int, below: int) -> Iterator[tuple[int, Bin]]:
-        """Each way to add to ``items`` from the first ``below`` sizes, and the room it leaves."""
-        for place in reversed(range(bisect_right(self.left, room, hi=below))):
+    def _tried(self, largest: int, reserve: int) -> Iterator[tuple[int, Bin]]:
+        fillings = self._fillings((largest,), self.capacity - largest, len(self.left), reserve)
+        for filling in islice(fillings, self.steps_per_bin):
+            self.steps -= 1
+            yield filling
+
+    def _fillings(self, items: Bin, room: int, below: int, reserve: int) -> Iterator[tuple]:
+        """Each way to add to ``items`` from the first ``below`` sizes, and the room it leaves.
+
+        An item is added only if it leaves no room at all, or at least ``reserve``.
+        """
+        fitting = bisect_right(self.left, room, hi=below)
+        if reserve and fitting and self.left[fitting - 1] == room:
+            if self.counts[room] > (room == items[0]):
+                yield 0, (*items, room)
+        for place in reversed(range(bisect_right(self.left, room - reserve, hi=fitting))):
             size = self.left[place]
             available = self.counts[size] - (size == items[0])
             for copies in range(min(available, room // size), 0, -1):
-                yield from self._fillings(items + (size,) * copies, room - size * copies, place)
+                more = items + (size,) * copies
+                yield from self._fillings(more, room - size * copies, place, reserve)
         yield room, items
 
     def _dominated(self, items: Bin, waste: int) -> bool:

@@ -42,7 +42,7 @@ def token_pieces(
     definition = _checked(path.read_text(encoding="utf-8"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(Tokenizer.from_str(definition))
+        encoder = WordwiseEncoder(Tokenizer.from_str(definition))
         for batch in batches:
             for run in slices(batch["text"]):
                 ids, bounds = encoder.encode(batch["text"][run])
@@ -64,7 +64,7 @@ def _checked(definition: str) -> str:
     return definition
 
 
-class _Encoder:
+class WordwiseEncoder:
     """Gives the tokenizer's own ids, but asks it only once about each distinct word."""
 
     def __init__(self, tokenizer: Tokenizer):
