@@ -41,6 +41,7 @@ HINTS = {
     "extras": "share sharing social byline meta tags",
 }
 _HINT_OF = {word: part for part, words in HINTS.items() for word in words.split()}
+_SIDE_PARTS = {f"part:{part}" for part in (*HINTS, "hidden") if part != "content"}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _STATE_CLASS = re.compile(r"(?<!\S)(?:has|no|with|tag|category)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
@@ -211,7 +212,9 @@ def _text_features(block: Block) -> list[str]:
         *(name for name, present in marks.items() if present),
     ]
     # What a text looks like matters little where the markup already says what it is.
-    setting = "content" if "part:content" in block.element.features else "elsewhere"
+    above = block.element.features
+    setting = "content" if "part:content" in above else "elsewhere"
+    setting += "" if above.isdisjoint(_SIDE_PARTS) else "_aside"
     return [f"{setting}:{trait}" for trait in traits]
 
 

@@ -37,7 +37,7 @@ class _PageWriter:
         top = self.some("notice", "header", "menu", "advert", "form", "sidebar")
         middle = self.article() + self.some("comments", "sidebar", "advert", "extras", "form")
         if self.style != "bare" and self.chance(0.4):
-            frames = ["<main>{}</main>", '<div id="content">{}</div>', "<form>{}</form>"]
+            frames = ["<main>{}</main>", '<div id="content">{}</div>']
             middle = self.random.choice(frames).format(middle)
         bottom = self.some("footer", "notice", "menu", "hidden", "stray")
         layouts = [
