@@ -106,7 +106,12 @@ def _diagonals(docs: DataFrame, index: DataFrame, sizes: Sequence[int]) -> DataF
 
 
 def _merge_neighbours(diagonals: DataFrame, max_drift: int) -> DataFrame:
-    """The ``votes`` of each run of nearby diagonals. One with all votes is a passage by itself."""
+    """The ``votes`` of each run of nearby diagonals, if one of them has all the required words.
+
+    A diagonal with every vote of its template is a passage by itself.
+    """
+    has_required = """forall(template.required, wanted ->
+        exists(votes, vote -> vote.place <= wanted AND wanted < vote.place + template.k))"""
     order = Window.partitionBy("key", "template", "whole").orderBy("diagonal")
     near = F.col("diagonal") - F.lag("diagonal").over(order) <= max_drift
     return (
@@ -114,8 +119,13 @@ def _merge_neighbours(diagonals: DataFrame, max_drift: int) -> DataFrame:
         .where("whole OR template.min_score < 1")
         .withColumn("begins", F.when(near & ~F.col("whole"), 0).otherwise(1))
         .withColumn("passage", F.sum("begins").over(order))
+        .withColumn("anchored", F.expr(has_required))
         .groupBy("key", "template", "whole", "passage")
-        .agg(F.sort_array(F.flatten(F.collect_list("votes"))).alias("votes"))
+        .agg(
+            F.sort_array(F.flatten(F.collect_list("votes"))).alias("votes"),
+            F.bool_or("anchored").alias("anchored"),
+        )
+        .where("anchored")
     )
 
 
@@ -133,12 +143,9 @@ def _verified(passages: DataFrame) -> DataFrame:
                     + least(template.k, vote.position - last.position, vote.place - last.place)
                     AS agreeing),
             last))"""
-    has_required = """forall(template.required, wanted ->
-        exists(votes, vote -> vote.place <= wanted AND wanted < vote.place + template.k))"""
     longer = "greatest(template.length, last_word - first_word + 1)"
     return (
-        passages.where(has_required)
-        .selectExpr("*", f"{chain} AS chain", "votes[0].position AS first_word")
+        passages.selectExpr("*", f"{chain} AS chain", "votes[0].position AS first_word")
         .withColumn("last_word", F.expr("chain.position + template.k - 1"))
         .withColumn("score", F.expr(f"chain.agreeing / {longer}"))
         .where("score >= template.min_score")
