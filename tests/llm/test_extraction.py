@@ -48,7 +48,8 @@ PAGES = {
 
 
 def pages(spark, sources):
-    return with_clashes(literal_rows(spark, [(each, "old") for each in sources], "html string, text string"))
+    rows = [(source, "an earlier text") for source in sources]
+    return with_clashes(literal_rows(spark, rows, "html string, text string"))
 
 
 def test_articles_are_found_in_unseen_layouts_and_odd_pages(spark):
@@ -64,7 +65,7 @@ def test_sample_pages_give_exactly_their_articles(spark, sample_shop):
         article = re.search("<article>(.*)</article>", source, re.S)[1]
         text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
         expected.append((key, url, text, len(text)))
-    assert_same_rows(queries.page_texts(spark, {"pages": open_tables(spark, sample_shop)["pages"]}), expected)
+    assert_same_rows(queries.page_texts(spark, sample_shop), expected)
 
 
 def test_labels_decide_what_is_kept(spark):

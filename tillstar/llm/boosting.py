@@ -12,7 +12,7 @@ _LEAF_PENALTY = 1.0
 
 @dataclass(frozen=True)
 class Tree:
-    """A complete binary tree in heap order: node ``i`` has the children ``2i + 1`` and ``2i + 2``."""
+    """A complete binary tree in heap order: node i has the children 2i + 1 and 2i + 2."""
 
     features: np.ndarray
     thresholds: np.ndarray
@@ -32,7 +32,12 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, rows: np.ndarray, labels: np.ndarray, count: int = 60, depth: int = 3, rate: float = 0.2
+        cls,
+        rows: np.ndarray,
+        labels: np.ndarray,
+        count: int = 60,
+        depth: int = 3,
+        rate: float = 0.2,
     ) -> "BoostedTrees":
         """Minimise the logistic loss by one Newton step per tree, on histograms of the features.
 
@@ -64,7 +69,7 @@ def _cuts(column: np.ndarray) -> np.ndarray:
 
 
 def _grow(bins: np.ndarray, slopes: np.ndarray, curvatures: np.ndarray, depth: int) -> tuple:
-    """One tree, level by level: each node's feature and last bin on the left, and the leaf values."""
+    """One tree, level by level: each node's feature and last left bin, and the leaf values."""
     nodes, each = np.zeros(len(slopes), np.int64), np.arange(len(slopes))
     features, splits = [], []
     for level in range(depth):

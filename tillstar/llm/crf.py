@@ -47,7 +47,9 @@ class LabelledChains:
     codes: np.ndarray
 
 
-def fit_crf(data: LabelledChains, join_kinds: int, steps: int = 120, penalty: float = 0.1) -> ChainCrf:
+def fit_crf(
+    data: LabelledChains, join_kinds: int, steps: int = 120, penalty: float = 0.1
+) -> ChainCrf:
     """Maximise the penalised conditional likelihood with Adam.
 
     Long chains are cut into lengths that can be processed side by side.

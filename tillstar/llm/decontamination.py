@@ -102,7 +102,8 @@ def _consistency(tokens: Column) -> Column:
 
 def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     items = benchmark.select(F.col("item_id").alias("doc_id"), "text").distinct()
-    windows = _windows(items, range(min(rule.min_tokens, rule.window), rule.window + 1))
+    widths = range(min(rule.min_tokens, rule.window), rule.window + 1)
+    windows = _windows(items, widths, passes=np.ones_like)
     return windows.where(f"size(slots) = least(n_tokens, {rule.window})").selectExpr(
         "struct(key.doc_id AS item_id, key.text_hash) AS item",
         "sequence(position, position + size(slots) - 1) AS item_positions",
@@ -137,7 +138,7 @@ def _hash_filter(index: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
     return passes
 
 
-def _windows(docs: DataFrame, widths: Collection[int], passes: Callable | None = None) -> DataFrame:
+def _windows(docs: DataFrame, widths: Collection[int], passes: Callable) -> DataFrame:
     """The windows of each whole text whose hash ``passes``, with their tokens."""
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,7 +147,7 @@ def _windows(docs: DataFrame, widths: Collection[int], passes: Callable | None =
                 tokens = Tokens.of(batch["text"][run])
                 for templated in (False, True):
                     for width, hashes in tokens.windows(widths, templated):
-                        starts = np.flatnonzero(passes(hashes)) if passes else np.arange(len(hashes))
+                        starts = np.flatnonzero(passes(hashes))
                         yield _rows(batch["key"][run], tokens, starts, width, hashes, templated)
 
     keyed = docs.select(document_key(), "text")

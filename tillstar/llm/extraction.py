@@ -22,10 +22,8 @@ def train_extractor(labelled: DataFrame, max_pages: int = 5000) -> ChainCrf:
     Pages are chosen by their hashes, and those without a ``main_text`` are skipped. Having no block
     to learn from is an error.
     """
-    pages = (
-        labelled.where("main_text IS NOT NULL")
-        .select(F.xxhash64("html", "main_text").alias("page"), "html", "main_text")
-    )
+    known = labelled.where("main_text IS NOT NULL")
+    pages = known.select(F.xxhash64("html", "main_text").alias("page"), "html", "main_text")
     chosen = pages.select("page").distinct().orderBy("page").limit(max_pages)
     sample = pages.join(F.broadcast(chosen), "page").dropDuplicates(["page"])
     blocks = sample.mapInArrow(_labelled_blocks, _BLOCKS).toArrow()

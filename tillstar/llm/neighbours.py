@@ -51,8 +51,8 @@ class IndexOptions:
 class VectorIndex:
     """The stored ``vectors`` with their ``lists``, and what it takes to find a list.
 
-    With all postings in a row, list ``i`` runs from ``bounds[i]`` to ``bounds[i + 1]``. ``ratio`` is
-    the pruning ratio, and ``recall`` what ``calibrated`` measured for it.
+    With all postings in a row, list ``i`` runs from ``bounds[i]`` to ``bounds[i + 1]``. ``ratio``
+    is the pruning ratio, and ``recall`` what ``calibrated`` measured for it.
     """
 
     vectors: DataFrame
@@ -68,7 +68,8 @@ class VectorIndex:
         """The index with the first ratio at which ``probes`` of the queries reach the recall."""
         sample = _sample(self._searchable(queries), probes)
         truth = exact_neighbours(self.vectors, sample, k).select("query_id", "vec_id")
-        found = self.vectors.join(F.broadcast(truth), "vec_id").select("query_id", "lists").collect()
+        nearest = self.vectors.join(F.broadcast(truth), "vec_id")
+        found = nearest.select("query_id", "lists").collect()
         if not found:
             return self
         points = dict(zip(sample.ids.tolist(), _on_sphere(sample.values)))
@@ -258,7 +259,7 @@ def _search_lists(
     queries, floors, found = Vectors.of(block), np.full(len(block), -np.inf), []
     for number, readers in _members(block).items():
         if number in posted:
-            reached = floors[readers]
-            found.append(contenders(queries.take(readers), postings.take(posted[number]), k, reached))
+            members, reached = postings.take(posted[number]), floors[readers]
+            found.append(contenders(queries.take(readers), members, k, reached))
             floors[readers] = reached
     return best_of(found, k).batch()

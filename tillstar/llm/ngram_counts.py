@@ -76,7 +76,7 @@ class Vocabulary:
         return np.where(places < 0, self.size, firsts + places), counts
 
     def grams(self, tokens: Words, numbers: np.ndarray, order: int) -> np.ndarray:
-        """One column per token: the numbers of its context, padded at a text's start, and its own."""
+        """One column per token: its context's numbers, padded at a text's start, and its own."""
         grams = np.empty((order, len(tokens.codes)), np.min_scalar_type(self.size + 1))
         grams[-1] = numbers[tokens.codes]
         for row in reversed(range(order - 1)):

@@ -4,6 +4,7 @@ The pages are made up. They mix the usual ways to mark the parts of a page: HTML
 names, and nothing at all.
 """
 
+from collections.abc import Callable
 from random import Random
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,8 +71,8 @@ class _PageWriter:
     def paragraph(self) -> str:
         text = self.sentences(self.random.choice([1, 1, 2, 4, 9]))
         if self.style != "bare" and self.chance(0.3):
-            odd = [self.words(1, 2), f"{self.words(1, 2)}.", text.replace(" ", " | "), f"© 1 {text}"]
-            text = self.random.choice(odd)
+            short = self.words(1, 2)
+            text = self.random.choice([short, f"{short}.", text.replace(" ", " | "), f"© 1 {text}"])
         linked = f'<a href="#">{self.kept(self.words(1, 6))}</a> ' if self.chance(0.2) else ""
         tag = self.random.choice(["p", "p", "p", "p", "div"])
         return f"<{tag}>{linked}{self.kept(text)}</{tag}>"
@@ -136,7 +137,7 @@ class _PageWriter:
         self.main.append(text)
         return text
 
-    def several(self, write, most: int) -> str:
+    def several(self, write: Callable[[], str], most: int) -> str:
         return "".join(write() for _ in range(self.random.randint(1, most)))
 
     def sentences(self, count: int) -> str:

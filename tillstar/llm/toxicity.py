@@ -45,10 +45,10 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Fit a model to at most ``max_examples`` of ``docs``, chosen by the hashes of their ids.
 
-    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). Null ids and labels are skipped, and a repeated
-    id counts once, as toxic if any of its labels says so. The trees learn from features whose
-    lexicon has not seen the example, and the calibration from scores whose trees have not. With
-    under five examples of either class, the model judges by the built-in lexicon alone.
+    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). Null ids and labels are skipped, and a
+    repeated id counts once, as toxic if any of its labels says so. The trees learn from features
+    whose lexicon has not seen the example, and the calibration from scores whose trees have not.
+    With under five examples of either class, the model judges by the built-in lexicon alone.
     """
     with scratch_scope():
         examples = _examples(docs, labels, max_examples)

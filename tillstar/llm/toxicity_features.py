@@ -65,7 +65,7 @@ class PlainWords:
 
     @classmethod
     def of(cls, texts: pa.Array) -> "PlainWords":
-        """Plain forms are in lower case, and undo spellings such as id10t, i.d.i.o.t and idiooot."""
+        """Plain forms are in lower case and undo spellings like id10t, i.d.i.o.t and idiooot."""
         data, bounds = utf8_bytes(texts)
         spaced = np.frombuffer(data.tobytes().translate(_AS_SPACES), np.uint8)
         words = Words.split(strings(spaced, bounds), pc.utf8_split_whitespace)
@@ -119,7 +119,9 @@ def describe(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
     return np.column_stack([*densities, proximity, *(total(each) / sizes for each in marks)])
 
 
-def _proximity(abuse: np.ndarray, address: np.ndarray, owners: np.ndarray, count: int) -> np.ndarray:
+def _proximity(
+    abuse: np.ndarray, address: np.ndarray, owners: np.ndarray, count: int
+) -> np.ndarray:
     """Per text, the most that an abusive word weighs, divided by its distance from an address."""
     closest = np.zeros(count)
     hits, pronouns = np.flatnonzero(abuse), np.flatnonzero(address)

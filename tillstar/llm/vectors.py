@@ -65,7 +65,8 @@ def contenders(queries: Vectors, candidates: Vectors, k: int, floors: np.ndarray
         others = block.ids[:, None] != candidates.ids
         rough = np.where(others, block.values @ candidates.values.T, -np.inf)
         if rough.shape[1] >= k:
-            floors[run] = np.maximum(floors[run], np.partition(rough, -k, axis=1)[:, -k] - error[run])
+            kth_best = np.partition(rough, -k, axis=1)[:, -k]
+            floors[run] = np.maximum(floors[run], kth_best - error[run])
         rows, columns = np.nonzero(others & (rough >= (floors[run] - error[run])[:, None]))
         parts = len(rows) * block.values.shape[1] // _BLOCK_CELLS + 1
         scores = [
