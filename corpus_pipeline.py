@@ -53,7 +53,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each reads what the last one stored in the shared folder."""
+    """Apply all stages to ``documents``. Each reads what the one before it stored as Parquet."""
     *cleaning, (_, last) = STAGES
     docs = open_tables(spark, sf_dir)["documents"]
     for _, stage in cleaning:
