@@ -1,13 +1,15 @@
 """Product pairs and ranks stay exact, and cheap, beside accounts that buy everything."""
 
 from datetime import date
+from random import Random
 
 import numpy as np
 import pytest
 
 from tests.support.compare import assert_as_defined, assert_same_rows, query, rows_of
-from tests.support.tables import frame
+from tests.support.tables import frame, records, write_shop
 from tillstar import products
+from tillstar.operators.reshape import union_all
 
 CATALOGUE = 60_000
 
@@ -42,6 +44,49 @@ def test_a_buyer_of_everything_counts_without_being_expanded(spark):
     assert rows_of(products.similar_products(spark, {"fact_sales": facts})) == [(0, 1, 2, 0.25)]
 
 
+def test_three_buyers_of_everything_are_not_expanded(spark):
+    """Each product has nine buyers, and only products 0 and 1 share a fourth."""
+    own = ", ".join(f"6 * id + {offset}" for offset in range(5))
+    facts = buying(spark, f"array(-1, -2, -3, {own}, IF(id < 2, -4, 6 * id + 5))", CATALOGUE)
+    assert rows_of(products.similar_products(spark, {"fact_sales": facts})) == [(0, 1, 4, 4 / 14)]
+
+
+def test_bulk_baskets_are_paired_only_where_three_of_them_meet(spark):
+    """Two accounts spread the catalogue over many days, and a lighter one buys it all at once."""
+    days = {1: "product_id % 250", 2: "product_id DIV 250", 3: "0"}
+    parts = [
+        buying(spark, f"array({customer})", CATALOGUE).selectExpr("*", f"{day} AS day")
+        for customer, day in days.items()
+    ]
+    # Baskets of other products make the first two accounts the heaviest.
+    for customer in (1, 2):
+        others = buying(spark, f"array({customer})", CATALOGUE + 2).selectExpr("*", "999 AS day")
+        parts.append(others.withColumn("product_id", others.product_id + 10**6 * customer))
+    twin = buying(spark, "array(1, 2, 3)", 1).selectExpr("*", "0 AS day")
+    facts = union_all([*parts, twin.withColumn("product_id", twin.product_id - 1)])
+    tables = {
+        "fact_sales": facts.withColumn("date_id", facts.day).drop("day"),
+        "dim_date": spark.range(1000).selectExpr("id date_id", "date_from_unix_date(id) full_date"),
+    }
+    assert rows_of(products.products_bought_together(spark, tables).drop("lift")) == [(-1, 0, 3, 3)]
+
+
+@pytest.mark.parametrize("name", ["similar_products", "products_bought_together"])
+def test_pairs_stay_exact_among_many_heavy_accounts(spark, tmp_path, name):
+    random = Random(0)
+    facts = [
+        (0, customer, product, random.randrange(1 + customer % 3))
+        for customer, size in enumerate([200, 150, 150, 90, 60, 60, 40, 30, 20, *[6] * 120])
+        for product in random.sample(range(200), size)
+    ]
+    shop = write_shop(
+        tmp_path,
+        fact_sales=records("fact_id customer_id product_id date_id", *facts),
+        dim_date=records("date_id full_date", *[(n, date(2024, 1, n + 1)) for n in range(3)]),
+    )
+    assert_as_defined(getattr(products, name), spark, shop)
+
+
 def test_product_rank_equals_the_solved_equations(spark, awkward_shop):
     ids = [key for (key,) in query(awkward_shop, "SELECT DISTINCT product_id FROM purchase_steps")]
     moves = "SELECT previous_id, product_id FROM purchase_steps WHERE previous_id <> product_id"

@@ -18,24 +18,31 @@ def _as_side(rows: DataFrame, side: str, shared: Sequence[str]) -> DataFrame:
 
 
 def candidate_pairs(
-    members: DataFrame, group: Sequence[str], item: str, group_size: Column
+    members: DataFrame,
+    group: Sequence[str],
+    item: str,
+    group_size: Column,
+    partners: DataFrame | None = None,
+    relation: str = "<",
 ) -> DataFrame:
     """Match ``members`` of the same group, smaller ``item`` first, as columns ending in _a and _b.
 
     Pass only the members that a prefix filter has left. Should a group still be large, it is cut
-    into tiles by its (estimated) ``group_size`` and matched by many tasks.
+    into tiles by its (estimated) ``group_size`` and matched by many tasks. The second of a pair
+    can come from other ``partners``, and the items can stand in another ``relation``.
     """
     tiles = F.ceil(group_size / _TILE_ITEMS).cast("int")
     keys = [*group, "_tile"]
     probes = members.withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
-    tiled = members.withColumn("_tile", F.pmod(F.hash(item), tiles))
+    tiled = (partners or members).withColumn("_tile", F.pmod(F.hash(item), tiles))
     # The output outgrows the input, so partitions must not be merged by their input size.
     partitions = shuffle_partitions(members.sparkSession)
     first, second = (
         _as_side(rows, side, keys).repartition(partitions, *keys)
         for rows, side in zip((probes, tiled), SIDES)
     )
-    return first.join(second.hint("merge"), keys).where(f"{item}_a < {item}_b").drop("_tile")
+    pairs = first.join(second.hint("merge"), keys).drop("_tile")
+    return pairs.where(f"{item}_a {relation} {item}_b")
 
 
 def describe_sides(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.measures import ratio, sums
 from tillstar.operators.joins import lookup, measured
 from tillstar.operators.pairs import candidate_pairs, describe_sides
+from tillstar.operators.reshape import union_all
 from tillstar.plans.history import dated_purchases
 from tillstar.scratch import materialize, materialize_all
 from tillstar.sources import Source, open_tables
@@ -13,6 +14,8 @@ from tillstar.sources import Source, open_tables
 _BASKET = ["customer_id", "day"]
 _HOLDING = ["customer_id", "product"]
 _PAIR = ["product_a", "product_b"]
+_IS_OPEN = "load IS NULL OR held IS NULL"
+_MAX_HELD = 64
 
 
 def products_bought_together(
@@ -21,10 +24,10 @@ def products_bought_together(
     """Product pairs that at least ``min_customers`` customers bought on one day, with their lift.
 
     A basket is what one customer buys in a day, and a shared account's can hold much of the
-    catalogue, so such bulk baskets are not expanded into pairs. A pair that needs three customers
-    always has one who is not among the two heaviest bulk buyers of either product. Those two are
-    held back while candidates are found, and only checked against the candidates afterwards. The
-    result is exact; ``bulk_size`` only decides which way a basket is counted.
+    catalogue, so such bulk baskets are not expanded into pairs. Each product holds back its
+    heaviest bulk buyers, who are only checked against the candidates that others produce. A pair
+    that they alone support lies in the intersection of three of their baskets, and is found there.
+    The result is exact; ``bulk_size`` only decides which way a basket is counted.
     """
     purchases = dated_purchases(open_tables(spark, source), "customer_id", "product_id")
     items = materialize(purchases.selectExpr(*_BASKET, "product_id AS product").distinct())
@@ -59,18 +62,15 @@ def _support_by_customer(items: DataFrame, min_customers: int) -> DataFrame:
         .groupBy(*_HOLDING, "load")
         .agg(F.collect_list("day").alias("days"))
     )
-    heaviest_first = Window.partitionBy("product").orderBy(F.desc("load"), "customer_id")
-    held_back = measured(
-        holdings.select(*_HOLDING, F.row_number().over(heaviest_first).alias("held"))
-        .where(F.col("held") < min_customers)
-    )
-    open_items = lookup(items, held_back, _HOLDING).where("load IS NULL OR held IS NULL")
-    seen = materialize(
-        candidate_pairs(open_items, _BASKET, "product", F.expr("coalesce(size, 1)"))
+    held_back = _held_back(holdings, min_customers)
+    items = lookup(items, held_back, _HOLDING).withColumn("is_open", F.expr(_IS_OPEN))
+    seen, overlooked = materialize_all(
+        candidate_pairs(items.where("is_open"), _BASKET, "product", F.expr("coalesce(size, 1)"))
         .groupBy(*_PAIR, "customer_id")
-        .agg(F.count("*").alias("baskets"))
+        .agg(F.count("*").alias("baskets")),
+        _pairs_of_held_items(items.where("load IS NOT NULL"), min_customers),
     )
-    unchecked = _accounts_to_check(seen, held_back, min_customers)
+    unchecked = _accounts_to_check(union_all([seen, overlooked]), held_back, min_customers)
     checked = (
         describe_sides(unchecked, holdings.drop("load"), "product", "inner", ["customer_id"])
         .selectExpr(*_PAIR, "customer_id", "size(array_intersect(days_a, days_b)) AS baskets")
@@ -79,12 +79,50 @@ def _support_by_customer(items: DataFrame, min_customers: int) -> DataFrame:
     return seen.unionByName(checked)
 
 
+def _held_back(holdings: DataFrame, min_customers: int) -> DataFrame:
+    """Each product's heaviest bulk buyers by rank (``held``), with the baskets ``ahead`` of each.
+
+    A buyer is held back if there are fewer intersections with those baskets than pairs to expand.
+    """
+    heaviest_first = Window.partitionBy("product").orderBy(F.desc("load"), "customer_id")
+    earlier = heaviest_first.rowsBetween(Window.unboundedPreceding, -1)
+    baskets = F.expr("transform(days, day -> struct(held, xxhash64(customer_id, day) AS basket))")
+    return materialize(
+        holdings.withColumn("held", F.row_number().over(heaviest_first))
+        .where(F.col("held") <= _MAX_HELD)
+        .withColumn("ahead", F.flatten(F.collect_list(baskets).over(earlier)))
+        .where(f"held < {min_customers} OR pow(size(ahead), {min_customers - 1}) < load")
+        .select(*_HOLDING, "held", "ahead")
+    )
+
+
+def _pairs_of_held_items(bulk_items: DataFrame, min_customers: int) -> DataFrame:
+    """Candidates that include every qualifying pair whose lightest buyer is held back.
+
+    That buyer has the pair's other buyers ahead. A held item is therefore paired with the open
+    items of its basket, and with those held ones that share enough of the baskets ahead of it.
+    """
+    held, expanded = bulk_items.where(F.col("held") >= min_customers), bulk_items.where("is_open")
+    beside_open = candidate_pairs(expanded, _BASKET, "product", F.col("size"), held, "<>")
+    parts = held.withColumn("part", F.xxhash64(*_BASKET))
+    for _ in range(min_customers - 1):
+        parts = parts.withColumn("other", F.expr("explode(filter(ahead, b -> b.held < held))"))
+        narrower = {"part": F.xxhash64("part", "other.basket"), "held": F.col("other.held")}
+        parts = parts.withColumns(narrower)
+    parts = materialize(parts.select("part", "product"))
+    shared = measured(parts.groupBy("part").count().where("count > 1"))
+    members = lookup(parts, shared, "part", "inner")
+    within = candidate_pairs(members, ["part"], "product", F.col("count"))
+    in_order = [F.least(*_PAIR).alias("product_a"), F.greatest(*_PAIR).alias("product_b")]
+    return beside_open.select(in_order).union(within.select(*_PAIR)).distinct()
+
+
 def _accounts_to_check(seen: DataFrame, held_back: DataFrame, min_customers: int) -> DataFrame:
     """The held-back customers of each pair that could reach ``min_customers`` with their help."""
     accounts = measured(
         held_back.groupBy("product").agg(F.collect_list("customer_id").alias("held"))
     )
-    candidates = seen.groupBy(*_PAIR).agg(F.count("*").alias("customers"))
+    candidates = seen.groupBy(*_PAIR).agg(F.count("customer_id").alias("customers"))
     either = F.expr("array_union(coalesce(held_a, array()), coalesce(held_b, array()))")
     return materialize(
         describe_sides(candidates, accounts, "product", keys_from=seen)

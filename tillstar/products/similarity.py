@@ -21,28 +21,38 @@ def similar_products(
     busiest buyers, as many as could not reach the threshold on their own. A qualifying pair must
     then share one of the others, so accounts that buy nearly everything never produce candidates.
     They are only looked up for the candidates that they could still lift over the threshold.
+
+    As the smaller of a pair, a product can hold back more. Heavy accounts are thus paired only for
+    products that they alone make similar to others.
     """
     if not 0 < min_jaccard <= 1:
         raise ValueError("min_jaccard must be above 0 and at most 1")
     facts = open_tables(spark, source)["fact_sales"]
     purchases = facts.selectExpr("customer_id", "product_id AS product").dropna()
     bought = _with_prefixes(materialize(purchases.distinct()), min_jaccard, min_buyers)
-    candidates = _candidates(bought.where("load < cutoff"), min_jaccard)
+    candidates = _candidates(bought, min_jaccard)
 
-    held_back = bought.where("load >= cutoff").selectExpr("product AS probe", "customer_id")
+    held_back = bought.where("load >= as_smaller.cutoff")
+    held_back = held_back.selectExpr("product AS probe", "customer_id", "load")
     confirmed = (
         lookup(held_back, candidates, "probe", "inner")
+        .where("load >= cutoff")
         .withColumn("product", F.expr("IF(probe = product_a, product_b, product_a)"))
         .join(bought, ["customer_id", "product"], "left_semi")
         .select(*_PAIR, F.lit(1).alias("shared_buyers"))
     )
     return (
-        confirmed.unionByName(candidates.drop("probe"))
+        confirmed.unionByName(candidates.drop("probe", "cutoff"))
         .groupBy(*_PAIR)
         .agg(*sums("shared_buyers"))
         .withColumn("jaccard", _jaccard(F.col("shared_buyers")))
         .where(F.col("jaccard") >= min_jaccard)
-        .drop("buyers_a", "buyers_b")
+        .selectExpr(
+            "least(product_a, product_b) AS product_a",
+            "greatest(product_a, product_b) AS product_b",
+            "shared_buyers",
+            "jaccard",
+        )
     )
 
 
@@ -51,15 +61,22 @@ def _jaccard(shared: Column) -> Column:
 
 
 def _with_prefixes(bought: DataFrame, min_jaccard: float, min_buyers: int) -> DataFrame:
-    """Add each customer's ``load`` of products, and each product's ``buyers`` and cutoff.
+    """Add each customer's ``load`` of products, and each product's ``buyers`` and cutoffs.
 
-    A product holds back its ``held`` buyers whose load is at least its ``cutoff``. The cutoff comes
-    from a histogram of loads, so a best seller's buyers are never sorted.
+    ``as_smaller`` and ``as_larger`` of a pair, a product holds back its ``held`` buyers whose load
+    is at least a ``cutoff``. That comes from a histogram, so a best seller's buyers are not sorted.
     """
+
+    def holding_back(smallest_union: str) -> Column:
+        harmless = F.expr(f"busier / ({smallest_union})") < min_jaccard
+        return F.struct(
+            (F.max(F.when(~harmless, F.col("load"))) + 1).alias("cutoff"),
+            F.sum(F.when(harmless, F.col("count")).otherwise(0)).alias("held"),
+        )
+
     loads = measured(bought.groupBy("customer_id").agg(F.count("*").alias("load")))
     loaded = materialize(lookup(bought, loads, "customer_id"))
     product = Window.partitionBy("product")
-    can_hold_back = F.col("busier") / F.col("buyers") < min_jaccard
     products = materialize(
         loaded.groupBy("product", "load")
         .count()
@@ -68,25 +85,31 @@ def _with_prefixes(bought: DataFrame, min_jaccard: float, min_buyers: int) -> Da
         .where(F.col("buyers") >= min_buyers)
         .groupBy("product", "buyers")
         .agg(
-            (F.max(F.when(~can_hold_back, F.col("load"))) + 1).alias("cutoff"),
-            F.sum(F.when(can_hold_back, F.col("count")).otherwise(0)).alias("held"),
+            holding_back("2 * buyers - busier").alias("as_smaller"),
+            holding_back("buyers").alias("as_larger"),
         )
     )
     return materialize(lookup(loaded, products, "product", "inner"))
 
 
-def _candidates(prefixes: DataFrame, min_jaccard: float) -> DataFrame:
+def _candidates(bought: DataFrame, min_jaccard: float) -> DataFrame:
     """Pairs that can still qualify, with the buyers known to be shared and a product to ``probe``.
 
     Any other shared buyer is held back by the product with the lower cutoff.
     """
-    at_most = F.least("buyers_a", "buyers_b")
+
+    def prefixes(role: str) -> DataFrame:
+        columns = ["customer_id", "load", "product", "buyers", "struct(buyers, product) AS rank"]
+        return bought.selectExpr(*columns, f"{role}.*").where("load < cutoff")
+
+    smaller, larger, at_most = prefixes("as_smaller"), prefixes("as_larger"), F.col("buyers_a")
+    cutoff = F.expr("least(cutoff_a, cutoff_b) AS cutoff")
     probe = F.expr("IF(cutoff_a <= cutoff_b, product_a, product_b) AS probe")
     unchecked = F.expr("IF(cutoff_a <= cutoff_b, held_a, held_b) AS unchecked")
     return materialize(
-        candidate_pairs(prefixes, ["customer_id"], "product", F.col("load"))
+        candidate_pairs(smaller, ["customer_id"], "rank", F.col("load"), larger)
         .where(_jaccard(at_most) >= min_jaccard)
-        .groupBy(*_PAIR, probe, unchecked)
+        .groupBy(*_PAIR, probe, cutoff, unchecked)
         .agg(F.count("*").alias("shared_buyers"))
         .where(_jaccard(F.least(at_most, F.expr("shared_buyers + unchecked"))) >= min_jaccard)
         .drop("unchecked")
