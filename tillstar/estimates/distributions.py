@@ -43,7 +43,9 @@ def approx_hot_keys(
     them. A second pass counts only those, so neither pass shuffles the long tail of keys.
     """
     keys = open_tables(spark, source)["fact_sales"].select(*columns)
-    summaries = keys.coalesce(shuffle_partitions(spark)).freqItems(list(columns), min_percent / 100)
+    # One task merges all summaries, so there should be no more of them than keeps every core busy.
+    tasks = max(shuffle_partitions(spark), 2 * spark.sparkContext.defaultParallelism)
+    summaries = keys.coalesce(tasks).freqItems(list(columns), min_percent / 100)
     candidates = {
         name: F.col(name).isNull() | F.col(name).isin([key for key in found if key is not None])
         for name, found in zip(columns, summaries.first())

@@ -6,13 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.measures import conversion_rate, weighted_sum
-from tillstar.operators.sampling import (
-    STRATUM_ROWS,
-    standard_normal,
-    stratified_sample,
-    uniform,
-    unit_poisson,
-)
+from tillstar.operators.content import row_hash
+from tillstar.operators.sampling import STRATUM_ROWS, poisson_draws, stratified_sample
 from tillstar.plans.shop import totals_by
 from tillstar.session import shuffle_partitions
 from tillstar.sources import Source, open_tables
@@ -20,9 +15,6 @@ from tillstar.warehouse import open_warehouse
 
 SAMPLE_TABLE = "fact_sample"
 
-# From this mean on, a Poisson count is drawn from its normal approximation.
-_POOLED_FROM = 50
-
 
 def stratified_fact_sample(
     spark: SparkSession,
@@ -54,32 +46,22 @@ def conversion_bootstrap(
 
     A customer's purchases are not independent, so whole customers are resampled: each enters each
     resample a Poisson number of times (Chamandy et al., 2012). Customers with equal totals are
-    interchangeable and many of them share one draw, so the cost hardly grows with their number.
+    interchangeable, and a sum of Poisson counts is a Poisson count. Each such pool therefore takes
+    one exact draw, and the cost hardly grows with the number of customers.
     """
     profile = [*by, "purchases", "visits_sum"]
     pools = (
         totals_by(open_tables(spark, source), [*by, "customer_id"])
         .groupBy(*profile)
-        .count()
-        .selectExpr(
-            *profile,
-            f"IF(count < {_POOLED_FROM}, 1, count) AS units",
-            f"explode(sequence(1, IF(count < {_POOLED_FROM}, count, 1))) AS member",
-        )
-        .repartition(shuffle_partitions(spark), *profile, "member")
+        .agg(F.count("*").alias("units"))
+        .repartition(shuffle_partitions(spark), *profile)
     )
-    units, draw = F.col("units"), F.col("draw")
+    drawn = poisson_draws(F.col("units"), row_hash(profile, seed), resamples)
     # Resample 0 is the data as observed.
-    times = (
-        F.when(F.col("resample") == 0, units)
-        .when(units == 1, unit_poisson(draw))
-        .otherwise(F.greatest(F.rint(units + F.sqrt(units) * standard_normal(draw)), F.lit(0)))
-    )
+    times = F.posexplode(F.concat(F.array("units"), "drawn")).alias("resample", "times")
     rates = (
-        pools.withColumn("pool", F.xxhash64(F.lit(seed), *profile, "member"))
-        .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
-        .withColumn("draw", uniform("pool", "resample"))
-        .withColumn("times", times)
+        pools.withColumn("drawn", drawn)
+        .select(*profile, "units", times)
         .groupBy(*by, "resample")
         .agg(
             F.sum("units").alias("units"),

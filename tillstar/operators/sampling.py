@@ -1,20 +1,22 @@
 """Random draws that depend only on the rows and a seed, so that retried tasks draw the same."""
 
-import math
 from collections.abc import Sequence
-from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import lookup, measured
+from tillstar.operators.content import row_hash
+from tillstar.operators.joins import lookup
 from tillstar.operators.ordering import in_order
 from tillstar.operators.reshape import repeat_rows
+from tillstar.scratch import materialize, materialize_all
 
 STRATUM_ROWS = "stratum_rows"
 
 _UNIFORM_BITS = 52
-_UNIT_POISSON_CDF = list(accumulate(math.exp(-1) / math.factorial(k) for k in range(12)))
+_CAN_WIN = f"_ticket * {STRATUM_ROWS} < _size + 12 * sqrt(_size) + 100"
 
 
 def uniform(*identity: Column | str) -> Column:
@@ -23,15 +25,16 @@ def uniform(*identity: Column | str) -> Column:
     return (bits + 0.5) / float(1 << _UNIFORM_BITS)
 
 
-def unit_poisson(draw: Column) -> Column:
-    """Turn a ``uniform`` draw into a Poisson count with mean 1."""
-    cases = [F.when(draw < bound, count) for count, bound in enumerate(_UNIT_POISSON_CDF)]
-    return F.coalesce(*cases, F.lit(len(_UNIT_POISSON_CDF)))
+def poisson_draws(mean: Column, identity: Column, count: int) -> Column:
+    """An array of ``count`` exact Poisson draws, which the integer ``identity`` decides."""
 
+    @F.arrow_udf("array<long>")
+    def draw(means: pa.Array, seeds: pa.Array) -> pa.Array:
+        rows = zip(means.to_numpy(), seeds.to_numpy().view(np.uint64))
+        drawn = [np.random.default_rng(seed).poisson(each, count) for each, seed in rows]
+        return pa.array(drawn, pa.list_(pa.int64()))
 
-def standard_normal(draw: Column) -> Column:
-    """Turn a ``uniform`` draw into a standard normal one (Box-Muller)."""
-    return F.sqrt(F.log(draw) * -2) * F.cos(uniform(draw) * math.tau)
+    return draw(mean, identity)
 
 
 def stratified_sample(rows: DataFrame, strata: Sequence[str], size: Column, seed: int) -> DataFrame:
@@ -39,22 +42,26 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], size: Column, seed
 
     ``size`` is an expression of ``stratum_rows`` and may not exceed it. Each row, and each copy of
     a repeated row, draws its own ticket, and the lowest tickets win. Tickets too high to win except
-    with a probability below 1e-20 are discarded before sorting (Meng, 2013).
+    with a probability below 1e-20 are discarded before sorting (Meng, 2013). Copies are counted by
+    a 128-bit hash, so whole rows are shuffled only if they hold a ticket that can win.
     """
     columns = rows.columns
-    keyed = rows.withColumn("_stratum", F.struct(*strata))
-    quotas = measured(
-        keyed.groupBy("_stratum").agg(F.count("*").alias(STRATUM_ROWS)).withColumn("_size", size)
+    identity = F.struct(row_hash(columns, 1).alias("low"), row_hash(columns, 2).alias("high"))
+    keyed = rows.withColumns({"_stratum": F.struct(*strata), "_row": identity})
+    quotas, repeated = materialize_all(
+        keyed.groupBy("_stratum").agg(F.count("*").alias(STRATUM_ROWS)).withColumn("_size", size),
+        keyed.groupBy("_stratum", "_row").agg(F.expr("count(*) - 1 AS _more")).where("_more > 0"),
     )
-    distinct = rows.groupBy(*columns).agg(F.count("*").alias("_copies"))
-    copies = repeat_rows(distinct, "_copies", "_copy")
-    tickets = copies.withColumns(
-        {"_stratum": F.struct(*strata), "_ticket": uniform(F.lit(seed), "_copy", *columns)}
-    )
-    contenders = lookup(tickets, quotas, "_stratum", keys_from=keyed).where(
-        f"_ticket * {STRATUM_ROWS} < _size + 12 * sqrt(_size) + 100"
-    )
-    ordered = in_order(contenders, ["_ticket", "_copy", *columns], group=strata)
+
+    def contending(copies: DataFrame) -> DataFrame:
+        tickets = copies.withColumn("_ticket", uniform(F.lit(seed), "_copy", "_row"))
+        return lookup(tickets, quotas, "_stratum").where(_CAN_WIN)
+
+    firsts = contending(keyed.withColumn("_copy", F.lit(0).cast("long"))).distinct()
+    further = materialize(contending(repeat_rows(repeated, "_more", "_copy")).drop("_more"))
+    originals = lookup(keyed, further.select("_row"), "_row", "left_semi").distinct()
+    contenders = firsts.unionByName(lookup(further, originals.drop("_stratum"), "_row", "inner"))
+    ordered = in_order(materialize(contenders), ["_ticket", "_copy", "_row"], group=strata)
     return (
         ordered.annotate(running_totals={"_place": F.lit(1)})
         .rows.where("_place <= _size")
