@@ -34,6 +34,9 @@ def test_refresh_inspect_query_and_run(spark, awkward_shop, location, tmp_path,
     printed("compact", location, "leaders")
     assert "/leaders/" in printed("unused", location)
     assert {row.position for row in Warehouse(spark, location)["leaders"].collect()} == {1, 2}
+    assert printed("paths", location, "leaders").count("/leaders/") == 1
+    printed("drop", location, "leaders", "absent")
+    assert "leaders" not in Warehouse(spark, location)
 
 
 def test_every_job_is_listed(capsys):

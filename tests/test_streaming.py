@@ -8,12 +8,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support.compare import assert_as_defined, assert_same_rows, rows_of
-from tests.support.tables import NEW_YEAR, arrow_table, change, frame
-from tillstar import streaming
+from tests.support.tables import NEW_YEAR, arrow_table, change, frame, write_shop
+from tillstar import loading, streaming
 from tillstar.files import Files
+from tillstar.loading.merge import tracked_facts
+from tillstar.plans.shop import SHOP, STAR_VIEW
+from tillstar.plans.star import Dimension
 from tillstar.schema import SCHEMAS
 from tillstar.sources import open_tables
-from tillstar.streaming import corrections, mirror, sessions
+from tillstar.streaming import corrections, kpis, mirror, sessions, wide_table
 from tillstar.streaming.inputs import read_folder, replay
 from tillstar.warehouse import Warehouse
 
@@ -24,10 +27,13 @@ class Inbox:
     def __init__(self, spark, folder):
         folder.mkdir()
         self._paths = (folder / f"{number}.parquet" for number in count())
-        self.stream = read_folder(spark, str(folder), SCHEMAS["fact_changes"], files_per_batch=1)
+        self.stream = read_folder(spark, str(folder), SCHEMAS["fact_changes"], batch_bytes=1)
 
     def deliver(self, *changes: dict) -> None:
-        pq.write_table(arrow_table("fact_changes", changes), next(self._paths))
+        """The file appears whole, since a running stream may list the folder at any moment."""
+        path = next(self._paths)
+        pq.write_table(arrow_table("fact_changes", changes), draft := path.with_name("_draft"))
+        draft.rename(path)
 
 
 @pytest.fixture
@@ -94,16 +100,17 @@ def test_a_correction_that_overtakes_its_insert_is_paired_once(inbox, warehouse)
 def test_older_changes_do_nothing_even_after_compaction(spark, inbox, warehouse):
     def mirrored():
         mirror.start_mirror(inbox.stream, warehouse).awaitTermination()
-        return warehouse[mirror.MIRROR].select("fact_id", "visits", "last_change_id")
+        rows = tracked_facts(warehouse).with_last_change()
+        return rows.select("fact_id", "visits", "last_change_id")
 
     snapshot = [{"fact_id": key, "visits": 0} for key in (1, 2, 2, 3, 3)]
-    mirror.create_mirror(frame(spark, "fact_sales", snapshot), warehouse)
+    warehouse.save("fact_sales", frame(spark, "fact_sales", snapshot))
     inbox.deliver(change(10, "D", fact_id=1), change(11, "U", fact_id=2, visits=11))
     expected = [(2, 11, 11), (3, 0, None), (3, 0, None)]
     assert_same_rows(mirrored(), expected)
 
     mirror.compact_mirror(warehouse)
-    assert warehouse[mirror.SETTLED_TABLE].count() == 3
+    assert spark.read.parquet(*warehouse.paths("fact_sales")).count() == 3
     inbox.deliver(change(5, "U", fact_id=1, visits=5), change(6, "D", fact_id=2))
     assert_same_rows(mirrored(), expected)
     inbox.deliver(change(12, "I", fact_id=1, visits=12))
@@ -117,18 +124,86 @@ def test_a_stream_will_not_restart_from_nothing_over_its_own_rows(inbox, warehou
         sessions.start_sessions(inbox.stream, warehouse)
 
 
-def test_a_folder_of_many_files_is_replayed_without_a_copy(spark, inbox, warehouse, tmp_path):
-    for number in range(4):
-        inbox.deliver(change(number, "I", 20 * number, fact_id=number, customer_id=1))
-    log = replay(open_tables(spark, tmp_path), "fact_changes", warehouse, batches=2)
-    query = sessions.start_sessions(log, warehouse)
-    query.awaitTermination()
-    assert [batch.numInputRows for batch in query.recentProgress] == [2, 2]
-    assert not warehouse.files.exists(f"{warehouse.location}/_replay")
-    assert rows_of(warehouse[sessions.SESSIONS_TABLE].select("purchases")) == [(4,)]
-
-
-def test_a_table_that_has_grown_is_not_silently_replayed_as_it_was(spark, warehouse):
+def test_the_star_view_shows_streamed_changes_at_once(spark, empty_shop, inbox, warehouse):
+    for _ in range(2):
+        # A reload starts the mirror over, so the same changes apply again.
+        loading.star_view(spark, empty_shop, warehouse.location)
+        warehouse.refresh()
+        inbox.deliver(change(1, "I", fact_id=7, visits=3))
+        mirror.start_mirror(inbox.stream, warehouse).awaitTermination()
+        view = Warehouse(spark, warehouse.location)[STAR_VIEW]
+        assert rows_of(view.select("fact_id", "visits")) == [(7, 3)]
+
+
+def test_a_late_purchase_rewrites_only_its_own_week(inbox, warehouse):
+    def stored_files() -> set[str]:
+        sessions.start_sessions(inbox.stream, warehouse).awaitTermination()
+        return set(warehouse[sessions.SESSIONS_TABLE].inputFiles())
+
+    week = 7 * 24 * 60
+    inbox.deliver(*[change(n, "I", n * week, fact_id=n, customer_id=n % 2) for n in range(6)])
+    before = stored_files()
+    inbox.deliver(change(9, "I", week + 5, fact_id=9, customer_id=0))
+    assert len(before - stored_files()) == 1
+    assert warehouse[sessions.SESSIONS_TABLE].count() == 7
+
+
+def test_a_customer_added_while_the_stream_runs_is_joined(spark, empty_shop, inbox, tmp_path):
+    shop, live = str(tmp_path / "shop"), Warehouse(spark, tmp_path / "live")
+    loading.star_view(spark, empty_shop, shop)
+    dimensions = Warehouse(spark, shop, read_only=True)
+    query = wide_table.start_star_append(inbox.stream, dimensions, live, every="0 seconds")
+    inbox.deliver(change(1, "I", fact_id=1, customer_id=7))
+    query.processAllAvailable()
+    added = frame(spark, "dim_customer", [{"customer_id": 7, "customer_status": "Nov"}])
+    Warehouse(spark, shop).save("dim_customer", added)
+    inbox.deliver(change(2, "I", fact_id=2, customer_id=7))
+    query.processAllAvailable()
+    query.stop()
+    statuses = live[wide_table.APPENDED_TABLE].select("fact_id", "customer_status")
+    assert_same_rows(statuses, [(1, None), (2, "Nov")])
+
+
+def test_only_changed_dimensions_are_counted_again(spark, inbox, warehouse, tmp_path, monkeypatch):
+    def counting(dimension: Dimension, *arguments):
+        counted.append(dimension.table)
+        return count_rows(dimension, *arguments)
+
+    counted, count_rows, shop = [], Dimension.counted_rows, write_shop(tmp_path / "shop")
+    monkeypatch.setattr(Dimension, "counted_rows", counting)
+    query = kpis.start_monthly_kpis(inbox.stream, open_tables(spark, shop), warehouse, "0 seconds")
+    for number in range(3):
+        if number == 2:
+            calendar = arrow_table("dim_date", [{"date_id": 1, "year": 2025}])
+            pq.write_table(calendar, f"{shop}/dim_date.parquet")
+        inbox.deliver(change(number, "I", fact_id=number, date_id=1))
+        query.processAllAvailable()
+    query.stop()
+    assert sorted(counted) == sorted([*SHOP.tables[1:], "dim_date"])
+    years = warehouse[kpis.MONTHLY_TABLE].select("year", "purchases")
+    assert_same_rows(years, [(None, 2), (2025, 1)])
+
+
+@pytest.mark.parametrize("files", [1, 3, 4])
+def test_folders_of_any_size_resume_with_a_new_file(spark, inbox, warehouse, tmp_path, files):
+    def batch_sizes() -> list[int]:
+        log = replay(open_tables(spark, tmp_path), "fact_changes", warehouse, batches=2)
+        query = sessions.start_sessions(log, warehouse)
+        query.awaitTermination()
+        return [batch.numInputRows for batch in query.recentProgress]
+
+    purchases = [change(n, "I", 20 * n, fact_id=n, customer_id=1) for n in range(13)]
+    for number in range(files):
+        inbox.deliver(*purchases[number:12:files])
+    first = batch_sizes()
+    assert len(first) > 1 and sum(first) == 12
+    inbox.deliver(purchases[12])
+    assert sum(batch_sizes()) == 1
+    assert rows_of(warehouse[sessions.SESSIONS_TABLE].select("purchases")) == [(13,)]
+
+
+@pytest.mark.parametrize("later", [(1, 6), (0, 4), (1, 9)], ids=["equal", "shorter", "longer"])
+def test_a_table_whose_replayed_rows_have_changed_is_refused(spark, warehouse, later):
     replay({"log": spark.range(5)}, "log", warehouse, batches=2)
     with pytest.raises(RuntimeError, match="has changed"):
-        replay({"log": spark.range(6)}, "log", warehouse, batches=2)
+        replay({"log": spark.range(*later)}, "log", warehouse, batches=2)

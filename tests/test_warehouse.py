@@ -9,6 +9,7 @@ from tillstar.plans.shop import SHOP, STAR_VIEW
 from tillstar.schema import SCHEMAS
 from tillstar.session import map_concurrently
 from tillstar.warehouse import ConcurrentWriteError, ReadOnlyError, SqlView, Warehouse
+from tillstar.warehouse.dropping import drop_relations
 from tillstar.warehouse.inspection import inspect_location, sql_names
 from tillstar.warehouse.partitioning import BY_MONTH
 
@@ -24,6 +25,7 @@ def test_a_table_can_be_replaced_from_its_own_rows(spark, location):
     first = warehouse.save("numbers", spark.range(3))
     warehouse.save("numbers", first.selectExpr("string(id * 2) AS doubled"))
     assert_same_rows(Warehouse(spark, location)["numbers"], [("0",), ("2",), ("4",)])
+    assert spark.read.parquet(*warehouse.paths("numbers")).count() == 3
     (unused,) = warehouse.unused_folders()
     assert all(Path(unused).name in path for path in first.inputFiles())
 
@@ -137,10 +139,49 @@ def test_preview_and_description_of_the_view(spark, awkward_shop):
     preview = loading.preview_rows(spark, awkward_shop)
     assert preview.count() == 5
     assert not query(awkward_shop, "FROM preview EXCEPT ALL FROM fact_with_dim", preview=preview)
-    (filled,) = query(awkward_shop, "SELECT count(COLUMNS(*)) FROM fact_with_dim")
-    assert rows_of(loading.describe_columns(spark, awkward_shop)) == [
-        (index + 1, *column, filled[index]) for index, column in enumerate(preview.dtypes)
-    ]
+    described = loading.describe_columns(spark, awkward_shop)
+    assert rows_of(described) == [(n, *column) for n, column in enumerate(preview.dtypes, start=1)]
+    assert plan_of(described).startswith("LocalTableScan")
+
+
+@pytest.mark.parametrize(
+    "job",
+    [loading.list_tables, loading.stored_facts, loading.inspect_warehouse, loading.query_warehouse],
+)
+def test_reading_jobs_leave_a_warehouse_as_it_is(spark, awkward_shop, empty_shop, location, job):
+    loading.star_view(spark, awkward_shop, location)
+    before = files_in(location)
+    assert not job(spark.newSession(), empty_shop, location).isEmpty()
+    assert files_in(location) == before
+
+
+def test_registered_names_serve_any_sql_of_a_later_session(spark, awkward_shop, location):
+    loading.star_view(spark, awkward_shop, location)
+    warehouse = Warehouse(later := spark.newSession(), location)
+    warehouse.register()
+    assert {row.tableName for row in later.sql("SHOW TABLES").collect()} == set(warehouse)
+    count_rows = "SELECT count(*) FROM fact_with_dim"
+    assert_same_rows(later.sql(count_rows), query(awkward_shop, count_rows))
+    warehouse.drop("dim_demo")
+    warehouse.register()
+    assert {table.name for table in later.catalog.listTables()} == set(SHOP.tables) - {"dim_demo"}
+
+
+def test_a_dropped_name_is_gone_and_can_be_used_again(spark, location):
+    with Warehouse(spark, location).transaction() as changes:
+        changes.replace("numbers", spark.range(3))
+        changes.replace("others", spark.range(4))
+        changes.define_view("total", SqlView("SELECT sum(id) FROM {numbers}"))
+    with pytest.raises(ReadOnlyError):
+        Warehouse(spark, location, read_only=True).drop("numbers")
+    report = [("numbers", False, 3, None), ("others", False, 4, 4), ("total", True, 1, None)]
+    assert_same_rows(drop_relations(spark, location, ["numbers", "absent"]), report)
+    drop_relations(spark, location, ["numbers"])
+    listed = inspect_location(spark, location).relations
+    assert_same_rows(listed, [("others", False), ("total", True)])
+    with Warehouse(spark, location).transaction() as changes:
+        changes.append("numbers", spark.range(10, 11))
+    assert rows_of(Warehouse(spark, location)["total"]) == [(10,)]
 
 
 def test_sql_names_last_for_their_block_only(spark):

@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.jobs import JOBS, PACKAGES, Job
 from tillstar.loading.refresh import REPORT_TABLE, ROW_COUNTS_TABLE, warehouse_refresh
-from tillstar.plans.shop import STAR_VIEW
+from tillstar.plans.shop import SHOP, STAR_VIEW
 from tillstar.session import build_session
 from tillstar.sources import Source
 from tillstar.sources.jdbc import Database
 from tillstar.sources.layouts import LAYOUTS, SourceTable, read_shop
-from tillstar.streaming.mirror import MIRROR, compact_mirror
+from tillstar.streaming.mirror import compact_mirror
 from tillstar.warehouse import SqlView, Warehouse
-from tillstar.warehouse.inspection import inspect_location, sql_names
+from tillstar.warehouse.inspection import inspect_location
 
 PASSWORD_VARIABLE = "TILLSTAR_JDBC_PASSWORD"
 
@@ -81,6 +81,14 @@ def _parser() -> argparse.ArgumentParser:
     compact.add_argument("warehouse")
     compact.add_argument("table")
 
+    drop = add("drop", _drop)
+    drop.add_argument("warehouse")
+    drop.add_argument("names", nargs="+", metavar="name")
+
+    paths = add("paths", _list_paths)
+    paths.add_argument("warehouse")
+    paths.add_argument("table")
+
     add("unused", _list_unused).add_argument("warehouse")
     add("jobs", _list_jobs)
     return parser
@@ -109,13 +117,11 @@ def _sql(arguments: argparse.Namespace) -> None:
     """run a Spark SQL query on a warehouse's tables and views"""
     spark = build_session()
     warehouse = Warehouse(spark, arguments.warehouse, read_only=True)
-    mentioned = {}
     for name in warehouse:
         alias = LAYOUTS[arguments.layout].get(name, SourceTable(name))
         if alias.name.lower() in arguments.query.lower():
-            mentioned[alias.name] = alias.with_source_names(warehouse[name])
-    with sql_names(spark, mentioned):
-        _deliver(spark.sql(arguments.query), arguments)
+            alias.with_source_names(warehouse[name]).createOrReplaceTempView(alias.name)
+    _deliver(spark.sql(arguments.query), arguments)
 
 
 def _run(arguments: argparse.Namespace) -> None:
@@ -136,12 +142,23 @@ def _run(arguments: argparse.Namespace) -> None:
 def _compact(arguments: argparse.Namespace) -> None:
     """rewrite a streamed table or the fact mirror for faster reading; stop its stream first"""
     warehouse = Warehouse(build_session(), arguments.warehouse)
-    if arguments.table == MIRROR:
+    if arguments.table == SHOP.fact and warehouse.is_view(SHOP.fact):
         compact_mirror(warehouse)
     else:
         warehouse.compact(arguments.table)
 
 
+def _drop(arguments: argparse.Namespace) -> None:
+    """drop tables and views from a warehouse, if they exist"""
+    Warehouse(build_session(), arguments.warehouse).drop(*arguments.names)
+
+
+def _list_paths(arguments: argparse.Namespace) -> None:
+    """list the Parquet folders and files with a table's current rows, for other tools to read"""
+    warehouse = Warehouse(build_session(), arguments.warehouse, read_only=True)
+    print(*warehouse.paths(arguments.table), sep="\n")
+
+
 def _list_unused(arguments: argparse.Namespace) -> None:
     """list a warehouse's folders that no table uses any more, so that they can be expired"""
     for folder in Warehouse(build_session(), arguments.warehouse, read_only=True).unused_folders():

@@ -37,6 +37,15 @@ class Files:
         system, resolved = self._resolve(pattern)
         return [status.getPath().toString() for status in system.globStatus(resolved) or ()]
 
+    def stamps(self, path: str) -> set[tuple[str, int, int]]:
+        """The name, size and modification time of every file at or below ``path``."""
+        system, resolved = self._resolve(path)
+        listing, stamps = system.listFiles(resolved, True), set()
+        while listing.hasNext():
+            status = listing.next()
+            stamps.add((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+        return stamps
+
     def last_match(self, pattern: str) -> str | None:
         """The last path in name order that matches a glob pattern, if any does."""
         system, resolved = self._resolve(pattern)

@@ -11,10 +11,12 @@ from tillstar.loading.enrich import (
     facts_with_socio,
 )
 from tillstar.loading.export import load_fact_export
+from tillstar.loading.incremental import incremental_star_refresh
 from tillstar.loading.ingest import (
     ingest_tables,
     inspect_warehouse,
     list_tables,
+    query_warehouse,
     replace_table,
     source_row_counts,
     stored_facts,
@@ -45,6 +47,7 @@ __all__ = [
     "facts_with_product",
     "facts_with_socio",
     "incremental_monthly_kpis",
+    "incremental_star_refresh",
     "ingest_tables",
     "inspect_warehouse",
     "list_tables",
@@ -53,6 +56,7 @@ __all__ = [
     "merge_fact_changes",
     "preview_rows",
     "query_star",
+    "query_warehouse",
     "replace_table",
     "source_row_counts",
     "star_rows",

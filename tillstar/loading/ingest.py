@@ -1,15 +1,40 @@
 """Copying the shop's tables into a warehouse, and reading them back as a later session would."""
 
 import logging
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.plans.shop import SHOP, STAR_VIEW
 from tillstar.schema import check_columns
+from tillstar.scratch import new_location
 from tillstar.session import map_concurrently
 from tillstar.sources import Source, Tables, open_tables
 from tillstar.warehouse import Warehouse, open_warehouse
-from tillstar.warehouse.inspection import inspect_location, row_counts
+from tillstar.warehouse.inspection import inspect_location, relations, row_counts
+
+CATALOGUE_AND_SALES = """
+    WITH codes AS (
+        SELECT category, product_code, max(listed) AS listed, count_if(NOT listed) AS purchases,
+            sum(revenue) AS revenue
+        FROM (
+            SELECT category, product_code, true AS listed, NULL AS revenue FROM dim_product
+            UNION ALL
+            SELECT category, product_code, false, revenue FROM fact_with_dim
+        )
+        GROUP BY category, product_code
+    )
+    SELECT category,
+        count(product_code) FILTER (WHERE listed) AS listed_codes,
+        count(product_code) FILTER (WHERE purchases > 0) AS sold_codes,
+        sum(purchases) AS purchases,
+        CAST(sum(revenue) AS DECIMAL(22, 2)) AS total_revenue
+    FROM codes
+    GROUP BY category
+"""
+
+# Jobs that share a session take turns, so that no statement sees another warehouse's names.
+_NAMING = threading.Lock()
 
 log = logging.getLogger(__name__)
 
@@ -50,24 +75,43 @@ def replace_table(
     return open_warehouse(spark, location).save(name, rows)
 
 
+def open_loaded(spark: SparkSession, source: Source, location: str | None) -> Warehouse:
+    """The warehouse at ``location``, read-only. ``source`` is loaded only if there is none."""
+    writer = open_warehouse(spark.newSession(), location or new_location(spark))
+    if not writer.catalog.version:
+        load_star(open_tables(writer.spark, source), writer)
+    return Warehouse(spark, writer.location, read_only=True)
+
+
 def stored_facts(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
-    """Load the warehouse, then read the purchases back through a fresh read-only handle."""
-    loaded = load_star(open_tables(spark, source), open_warehouse(spark, location))
-    return Warehouse(spark, loaded.location, read_only=True)[SHOP.fact]
+    """The purchases that the warehouse holds. An existing warehouse is only read."""
+    return open_loaded(spark, source, location)[SHOP.fact]
 
 
 def list_tables(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
-    """Load the warehouse, then list the tables and views that a reader finds there."""
-    loaded = load_star(open_tables(spark, source), open_warehouse(spark, location))
-    return inspect_location(spark, loaded.location).relations
+    """The tables and views that the warehouse holds. An existing warehouse is only read."""
+    return relations(open_loaded(spark, source, location))
 
 
 def inspect_warehouse(
     spark: SparkSession, source: Source, location: str | None = None
 ) -> DataFrame:
-    """Load the warehouse, reopen it read-only, log five rows of its view and list every column."""
-    loaded = load_star(open_tables(spark, source), open_warehouse(spark, location))
-    inspection = inspect_location(spark, loaded.location)
-    for row in inspection.preview.collect():
+    """Log five rows of the star view and list every column. An existing warehouse is only read."""
+    inspection = inspect_location(spark, open_loaded(spark, source, location).location)
+    for row in inspection.preview.collect() if inspection.preview else ():
         log.info("%s: %s", STAR_VIEW, row)
     return inspection.columns
+
+
+def query_warehouse(
+    spark: SparkSession, source: Source, location: str | None = None, sql: str = CATALOGUE_AND_SALES
+) -> DataFrame:
+    """Answer SQL that names the warehouse's tables and views. An existing warehouse is only read.
+
+    The names stay usable in the session afterwards. The default statement compares each category's
+    listed products with those that were sold.
+    """
+    warehouse = open_loaded(spark, source, location)
+    with _NAMING:
+        warehouse.register()
+        return spark.sql(sql)

@@ -3,50 +3,33 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.operators.changes import apply_changes, latest_changes
-from tillstar.operators.joins import Salting, fits_broadcast, lookup, rows_with_ids
+from tillstar.loading.tracking import TrackedTable
+from tillstar.operators.changes import latest_changes
+from tillstar.operators.joins import lookup, rows_with_ids
 from tillstar.schema import DELETE, FACT_VALUE_COLUMNS, MONEY_TOTAL
 from tillstar.scratch import materialize
 from tillstar.sources import Source, open_tables
 from tillstar.warehouse import Warehouse, open_warehouse
-from tillstar.warehouse.partitioning import by_id, gathered
 
 
-def store_for_merging(snapshot: DataFrame, warehouse: Warehouse, table: str = "fact_sales") -> None:
-    """Store the purchases in buckets of their id, so that a merge can leave some untouched."""
-    buckets = by_id("fact_id", sized_for=snapshot)
-    rows = gathered(snapshot, buckets, Salting.for_rows(snapshot, ["fact_id"]))
-    with warehouse.transaction() as changes:
-        changes.replace(table, rows, buckets, shuffle=False)
-
-
-def merge_changes(log: DataFrame, warehouse: Warehouse, table: str = "fact_sales") -> None:
-    """Apply each purchase's latest change in one step, rewriting only the buckets that it touches.
-
-    Successive logs must be merged in order. For deliveries that may overtake each other, use
-    ``tillstar.streaming.mirror``.
-    """
-    partitioning = warehouse.definition(table).partitioning
-    latest = materialize(gathered(latest_changes(log, "fact_id"), partitioning))
-    with warehouse.transaction() as changes:
-        changes.rewrite(
-            table,
-            touched_by=latest,
-            update=lambda stored: apply_changes(stored, latest, "fact_id"),
-            # If the changed ids are broadcast, the stored rows never leave their buckets.
-            shuffle=not fits_broadcast(latest.select("fact_id")),
-        )
+def tracked_facts(warehouse: Warehouse) -> TrackedTable:
+    """The warehouse's fact table, as both batch and streaming merges change it."""
+    return TrackedTable(warehouse, "fact_sales", "fact_id")
 
 
 def merge_fact_changes(
     spark: SparkSession, source: Source, location: str | None = None
 ) -> DataFrame:
-    """Merge the change log into the stored fact table, storing the snapshot first if need be."""
+    """Merge the change log into the stored fact table, storing the snapshot first if need be.
+
+    Logs of successive runs may overlap, repeat or come out of order.
+    """
     tables = open_tables(spark, source)
     warehouse = open_warehouse(spark, location)
     if "fact_sales" not in warehouse:
-        store_for_merging(tables["fact_sales"], warehouse)
-    merge_changes(tables["fact_changes"], warehouse)
+        warehouse.save("fact_sales", tables["fact_sales"])
+    with warehouse.transaction() as changes:
+        tracked_facts(warehouse).merge(tables["fact_changes"], changes)
     return warehouse["fact_sales"]
 
 

@@ -4,21 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.measures import TOTALS, avg_spend, conversion_rate, kpi_totals, sums
-from tillstar.operators.changes import latest_changes, newer_changes, upsert, written_rows
-from tillstar.operators.joins import estimated_bytes, measured, rows_with_ids
+from tillstar.loading.tracking import TrackedTable
+from tillstar.operators.changes import written_rows
+from tillstar.operators.content import table_digest
+from tillstar.operators.joins import rows_with_ids
 from tillstar.operators.reshape import union_all
 from tillstar.plans.shop import SHOP, totals_by
 from tillstar.scratch import materialize
 from tillstar.sources import Source, Tables, open_tables
-from tillstar.warehouse import Warehouse, open_warehouse
-from tillstar.warehouse.partitioning import BY_MONTH, by_id
+from tillstar.warehouse import Warehouse, companion, open_warehouse
+from tillstar.warehouse.partitioning import BY_MONTH
 
 MONTHLY_TABLE = "monthly_kpis"
-APPLIED_TABLE = "monthly_kpis_applied"
+COUNTED_TABLE = companion(MONTHLY_TABLE, "facts")
 MONTH = ("year", "month")
 MONTHLY_KPIS = (*MONTH, "purchases", "avg_spend", "conv_rate_percent")
 
-_SNAPSHOT_SIZE = f"{MONTHLY_TABLE}:snapshot_bytes"
+_SNAPSHOT_MARK = f"{MONTHLY_TABLE}:snapshot"
 _CALENDAR_STAR = SHOP.providing(*MONTH)
 _COUNTED = ("fact_id", "date_id", "spend_per_txn", "visits")
 
@@ -34,59 +36,58 @@ def add_to_months(stored: DataFrame, difference: DataFrame) -> DataFrame:
 
 
 def store_monthly_kpis(snapshot: Tables, warehouse: Warehouse) -> None:
-    """Start the table from the snapshot, with no changes applied yet."""
-    facts = snapshot["fact_sales"]
-    no_changes = facts.selectExpr("bigint(NULL) AS change_id", "'' AS op", *_COUNTED).where("false")
-    months = with_kpis(totals_by(snapshot, MONTH, _CALENDAR_STAR))
+    """Start the table from the snapshot, and keep the four columns that it counts beside it."""
     with warehouse.transaction() as changes:
+        months = with_kpis(totals_by(snapshot, MONTH, _CALENDAR_STAR))
         changes.replace(MONTHLY_TABLE, months, BY_MONTH)
-        changes.replace(APPLIED_TABLE, no_changes, by_id("fact_id", sized_for=facts))
-        changes.marks[_SNAPSHOT_SIZE] = estimated_bytes(facts)
+        changes.replace(COUNTED_TABLE, snapshot["fact_sales"].select(*_COUNTED))
+        changes.marks[_SNAPSHOT_MARK] = _snapshot_digest(snapshot)
 
 
-def update_monthly_kpis(log: DataFrame, snapshot: Tables, warehouse: Warehouse) -> None:
+def update_monthly_kpis(log: DataFrame, dimensions: Tables, warehouse: Warehouse) -> None:
     """Take each changed purchase's old values out of their month and put its new ones in.
 
-    The change last applied to each purchase is stored with the table. It supplies the old values
-    the next time, and lets logs overlap, repeat or arrive out of order. A purchase's first old
-    values come from ``snapshot``, which must be the one that the table was started from.
+    The old values come from the stored columns, so the snapshot is not read again. Logs may
+    overlap, repeat or arrive out of order.
     """
-    if warehouse.mark(_SNAPSHOT_SIZE) != estimated_bytes(snapshot["fact_sales"]):
-        raise ValueError("the snapshot has changed; start again with store_monthly_kpis")
-    latest = materialize(latest_changes(log.select("change_id", "op", *_COUNTED), "fact_id"))
-    buckets = warehouse.partitions_for(APPLIED_TABLE, latest)
-    applied = warehouse.read_partitions(APPLIED_TABLE, buckets)
-    fresh = materialize(newer_changes(latest, applied, "fact_id"))
-    difference = materialize(_monthly_difference(fresh, applied, snapshot))
+    counted = TrackedTable(warehouse, COUNTED_TABLE, "fact_id")
     with warehouse.transaction() as changes:
+        fresh = counted.admit(log.select("change_id", "op", *_COUNTED), changes)
+        old = rows_with_ids(warehouse[COUNTED_TABLE], fresh, "fact_id")
+        difference = materialize(_monthly_difference(old, written_rows(fresh), dimensions))
         changes.rewrite(MONTHLY_TABLE, difference, lambda stored: add_to_months(stored, difference))
-        changes.rewrite(APPLIED_TABLE, fresh, lambda stored: upsert(stored, fresh, "fact_id"))
+        counted.defer(changes, fresh)
 
 
-def _monthly_difference(fresh: DataFrame, applied: DataFrame, snapshot: Tables) -> DataFrame:
-    first_change = measured(fresh.select("fact_id").join(applied, "fact_id", "left_anti"))
-    facts = snapshot["fact_sales"].select(*_COUNTED)
-    signed = [
-        (rows_with_ids(facts, first_change, "fact_id"), -1),
-        (written_rows(applied).join(fresh, "fact_id", "left_semi"), -1),
-        (written_rows(fresh), 1),
-    ]
+def _monthly_difference(old: DataFrame, new: DataFrame, dimensions: Tables) -> DataFrame:
+    signed = ((old, -1), (new, 1))
     moves = union_all(rows.select(*_COUNTED, F.lit(sign).alias("sign")) for rows, sign in signed)
     return (
-        _CALENDAR_STAR.weighted(snapshot, [*MONTH, "spend_per_txn", "visits", "sign"], moves)
+        _CALENDAR_STAR.weighted(dimensions, [*MONTH, "spend_per_txn", "visits", "sign"], moves)
         .groupBy(*MONTH)
         .agg(*kpi_totals("(weight * sign)"))
         .where(" OR ".join(f"{name} <> 0" for name in TOTALS))
     )
 
 
+def _snapshot_digest(snapshot: Tables) -> str:
+    facts, calendar = snapshot["fact_sales"].select(*_COUNTED), snapshot["dim_date"]
+    return f"{table_digest(facts)} {table_digest(calendar.select('date_id', *MONTH))}"
+
+
 def incremental_monthly_kpis(
-    spark: SparkSession, source: Source, location: str | None = None
+    spark: SparkSession, source: Source, location: str | None = None, check_snapshot: bool = True
 ) -> DataFrame:
-    """Apply the change log to the stored monthly KPIs, rewriting only the affected months."""
+    """Apply the change log to the stored monthly KPIs, rewriting only the affected months.
+
+    If the source's snapshot or calendar no longer holds what the table was started from, it starts
+    anew. Finding that out takes a scan of four columns, which ``check_snapshot`` can turn off.
+    """
     tables = open_tables(spark, source)
     warehouse = open_warehouse(spark, location)
-    if MONTHLY_TABLE not in warehouse:
+    if COUNTED_TABLE not in warehouse or (
+        check_snapshot and warehouse.mark(_SNAPSHOT_MARK) != _snapshot_digest(tables)
+    ):
         store_monthly_kpis(tables, warehouse)
     update_monthly_kpis(tables["fact_changes"], tables, warehouse)
     return warehouse[MONTHLY_TABLE].select(*MONTHLY_KPIS)

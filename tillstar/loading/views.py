@@ -10,7 +10,7 @@ from tillstar.operators.joins import Salting
 from tillstar.plans.shop import SHOP, STAR_VIEW
 from tillstar.schema import MONEY_TOTAL
 from tillstar.sources import ParquetFolder, Source, Tables, open_tables
-from tillstar.warehouse import SqlView, Warehouse, open_warehouse
+from tillstar.warehouse import SqlView, Transaction, Warehouse, open_warehouse
 from tillstar.warehouse.inspection import PREVIEW_ROWS, describe, sql_names
 from tillstar.warehouse.partitioning import BY_MONTH, Partition, gathered
 
@@ -67,8 +67,8 @@ def preview_rows(
 
 
 def describe_columns(spark: SparkSession, source: Source) -> DataFrame:
-    """The star view's columns in order, with their types and how many rows fill each."""
-    return describe(star_rows(spark, source))
+    """The star view's columns in order, with their types. ``star_column_profile`` counts nulls."""
+    return describe(spark, SHOP.schema(open_tables(spark, source)))
 
 
 def create_view(
@@ -93,7 +93,7 @@ def query_star(spark: SparkSession, source: Source, sql: str = UNITS_BY_CATEGORY
 
 
 def store_wide_table(
-    tables: Tables, warehouse: Warehouse, months: Collection[Partition] | None = None
+    tables: Tables, changes: Transaction, months: Collection[Partition] | None = None
 ) -> None:
     """Write the view's rows to one folder per month.
 
@@ -101,15 +101,12 @@ def store_wide_table(
     """
     view = SHOP.view(tables)
     salting = Salting.for_rows(tables[SHOP.fact], ["fact_id"])
-    with warehouse.transaction() as changes:
-        if months is None or WIDE_TABLE not in warehouse:
-            changes.replace(WIDE_TABLE, gathered(view, BY_MONTH, salting), BY_MONTH, shuffle=False)
-        else:
-            wanted = F.lit(False)
-            for year, month in months:
-                wanted |= F.col("year").eqNullSafe(year) & F.col("month").eqNullSafe(month)
-            rows = gathered(view.where(wanted), BY_MONTH, salting)
-            changes.replace_partitions(WIDE_TABLE, set(map(tuple, months)), rows, shuffle=False)
+    if months is None or not changes.definition(WIDE_TABLE):
+        changes.replace(WIDE_TABLE, gathered(view, BY_MONTH, salting), BY_MONTH, shuffle=False)
+    elif months:
+        listed = [F.array(*[F.lit(part).cast("int") for part in month]) for month in months]
+        rows = gathered(view.where(F.array(*BY_MONTH).isin(listed)), BY_MONTH, salting)
+        changes.replace_partitions(WIDE_TABLE, set(map(tuple, months)), rows, shuffle=False)
 
 
 def materialize_star(
@@ -120,7 +117,8 @@ def materialize_star(
 ) -> DataFrame:
     """Store the star view so that a period can be read without joins, and summarise each month."""
     warehouse = open_warehouse(spark, location)
-    store_wide_table(open_tables(spark, source), warehouse, months)
+    with warehouse.transaction() as changes:
+        store_wide_table(open_tables(spark, source), changes, months)
     return (
         warehouse[WIDE_TABLE]
         .groupBy("year", "month")

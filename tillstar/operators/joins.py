@@ -55,8 +55,6 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    if rows.isStreaming:
-        return rows.join(table, keys, how)
     salting = Salting.for_rows(rows if keys_from is None else keys_from, keys)
     return salting.deal(rows, spread_by).join(salting.copy(table), [*keys, LANE], how).drop(LANE)
 

@@ -5,6 +5,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillstar.functions.measures import WEIGHT
 from tillstar.operators.joins import estimated_bytes, fits_broadcast, lookup, measured, row_origin
@@ -91,20 +92,31 @@ class Star:
 
         return self._join(facts, needed).select(*columns)
 
+    def schema(self, tables: Tables) -> StructType:
+        """The view's columns, from those of its tables. No rows are read."""
+        owners = {name: each.table for each in self.dimensions for name in each.attributes}
+        fields = [tables[owners.get(name, self.fact)].schema[name] for name in self.columns]
+        return StructType(fields)
+
     def weighted(
-        self, tables: Tables, columns: Sequence[str], facts: DataFrame | None = None
+        self,
+        tables: Tables,
+        columns: Sequence[str],
+        facts: DataFrame | None = None,
+        counted_rows: Callable[..., DataFrame] = Dimension.counted_rows,
     ) -> DataFrame:
         """The view's ``columns`` for aggregation: each row stands for ``weight`` rows of the view.
 
         Dimension rows that agree in the requested columns are counted instead of joined one by
         one, so no number of copies makes the join any bigger. A dimension that provides none of
         the columns shrinks to its repeated keys, and large facts skip it if there are none.
+        ``counted_rows`` can supply counts that were made earlier.
         """
         facts = tables[self.fact] if facts is None else facts
-        prune = not facts.isStreaming and estimated_bytes(facts) >= PRUNE_JOINS_FROM_BYTES
+        prune = estimated_bytes(facts) >= PRUNE_JOINS_FROM_BYTES
 
         def counted(dimension: Dimension) -> DataFrame | None:
-            counts = dimension.counted_rows(tables, columns)
+            counts = counted_rows(dimension, tables, columns)
             is_idle = prune and not dimension.provides(columns) and counts.isEmpty()
             return None if is_idle else counts
 

@@ -63,6 +63,15 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the temporary tables made inside the block when it ends. Use results before that."""
-    with ExitStack() as scope:
-        scope.callback(_scope.reset, _scope.set(scope))
+    with ExitStack() as scope, scratch_until(scope):
         yield
+
+
+@contextmanager
+def scratch_until(owner: ExitStack) -> Iterator[None]:
+    """Keep the temporary tables made inside the block until ``owner`` is closed."""
+    token = _scope.set(owner)
+    try:
+        yield
+    finally:
+        _scope.reset(token)

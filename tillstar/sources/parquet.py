@@ -20,10 +20,19 @@ class ParquetFolder(Mapping[str, DataFrame]):
     def path(self, name: str) -> str:
         return f"{self._folder}/{name}.parquet"
 
+    def version(self, name: str) -> object:
+        """A value that changes whenever one of the table's files does."""
+        return Files(self._spark).stamps(self.path(name))
+
+    def refresh(self) -> None:
+        """List each table's files again when it is next read."""
+        self._opened = {}
+
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._opened:
-            self._opened[name] = check_columns(name, self._spark.read.parquet(self.path(name)))
-        return self._opened[name]
+        opened = self._opened
+        if name not in opened:
+            opened[name] = check_columns(name, self._spark.read.parquet(self.path(name)))
+        return opened[name]
 
     def __contains__(self, name: object) -> bool:
         return Files(self._spark).exists(self.path(str(name)))

@@ -7,50 +7,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillstar.operators.content import table_digest
+from tillstar.operators.joins import estimated_bytes
 from tillstar.schema import INSERT
-from tillstar.sources import ParquetFolder, Tables
+from tillstar.scratch import materialize, scratch_scope
+from tillstar.sources import Tables
 from tillstar.warehouse import Warehouse
 
 REPLAY_BATCHES = 3
+BATCH_BYTES = 16 << 30
 
 
 def read_folder(
-    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000
+    spark: SparkSession, folder: str, schema: StructType, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """A stream of the Parquet files that arrive in ``folder``."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    """A stream of the Parquet files that arrive in ``folder``. A batch has at least one file."""
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
 
 
-def replay(tables: Tables, name: str, warehouse: Warehouse, batches: int) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches, to backfill a streaming job.
+def replay(
+    tables: Tables, name: str, warehouse: Warehouse, batches: int, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """A stored table as a stream, to backfill a streaming job.
 
-    A folder with enough files is read in place. Any other table is first divided into files inside
-    the warehouse, once, so that a resumed stream finds the same ones.
+    There are about ``batches`` batches, or more if those would exceed ``batch_bytes``. The rows are
+    first copied into the warehouse, so that every source resumes by the same rule, whatever its
+    files are: rows that the table has gained are streamed next, and it is an error if any that were
+    replayed have changed or gone. ``read_folder`` follows arriving files without a copy.
     """
     spark, rows = warehouse.spark, tables[name]
-    mark = f"replay:{name}"
-    has_enough_files = isinstance(tables, ParquetFolder) and len(rows.inputFiles()) > batches
-    if has_enough_files and warehouse.mark(mark) is None:
-        folder = tables.path(name)
-    else:
-        folder = _divided_copy(rows, batches, warehouse, mark)
-    file_count = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    return read_folder(spark, folder, rows.schema, max(file_count // batches, 1))
-
-
-def _divided_copy(rows: DataFrame, parts: int, warehouse: Warehouse, mark: str) -> str:
-    """The folder that ``mark`` names, after writing ``rows`` to it if this is the first time."""
-    row_count = rows.count()
-    if warehouse.mark(mark) is None:
-        folder = f"_replay/{uuid.uuid4().hex}"
-        with warehouse.transaction() as changes:
-            writer = rows.write.option("maxRecordsPerFile", math.ceil(row_count / parts))
-            writer.parquet(f"{warehouse.location}/{folder}")
-            changes.marks |= {mark: folder, f"{mark}:rows": row_count}
-    if warehouse.mark(f"{mark}:rows") != row_count:
-        raise RuntimeError(f"the table has changed since it was replayed into {warehouse.location}")
-    return f"{warehouse.location}/{warehouse.mark(mark)}"
+    deliveries = f"{warehouse.location}/_replay/{name}/*"
+
+    def copied() -> DataFrame:
+        return spark.read.schema(rows.schema).parquet(deliveries)
+
+    def deliver(new: DataFrame) -> None:
+        writer = new.write.option("maxRecordsPerFile", math.ceil(new.count() / batches))
+        writer.parquet(deliveries.removesuffix("*") + uuid.uuid4().hex)
+
+    if not warehouse.files.matches(deliveries):
+        deliver(rows)
+    elif table_digest(rows) != table_digest(earlier := copied()):
+        with scratch_scope():
+            gained = materialize(rows.exceptAll(earlier))
+            if earlier.count() + gained.count() != rows.count():
+                raise RuntimeError(f"{name} has changed since it was replayed into this warehouse")
+            deliver(gained)
+    even_share = math.ceil(estimated_bytes(copied()) / batches)
+    return read_folder(spark, deliveries, rows.schema, max(min(even_share, batch_bytes), 1))
 
 
 def new_purchases(log: DataFrame) -> DataFrame:

@@ -4,22 +4,27 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstar.functions.measures import avg_spend, conversion_rate, kpi_totals, percentage, sums
+from tillstar.functions.measures import TOTALS, kpi_totals, percentage, sums
 from tillstar.functions.time import WEEK
 from tillstar.loading.monthly import MONTH, MONTHLY_KPIS, add_to_months, with_kpis
+from tillstar.operators.joins import lookup
 from tillstar.operators.reshape import roll_up, union_all
-from tillstar.plans.shop import FOREIGN_KEYS, SHOP, totals_by
+from tillstar.plans.shop import FOREIGN_KEYS, SHOP
+from tillstar.scratch import materialize
 from tillstar.sources import Source, Tables, open_tables
+from tillstar.streaming.dimensions import LiveStar
 from tillstar.streaming.inputs import REPLAY_BATCHES, new_purchases, replay
 from tillstar.streaming.runner import start_stream
-from tillstar.warehouse import SqlView, Transaction, Warehouse, open_warehouse
-from tillstar.warehouse.partitioning import by_period
+from tillstar.warehouse import SqlView, Transaction, Warehouse, companion, open_warehouse
+from tillstar.warehouse.partitioning import WHOLE_TABLE, by_period
 
 MONTHLY_TABLE = "live_monthly_kpis"
 CUSTOMER_COUNTS_TABLE = "live_customer_counts"
+COUNTED_TABLE = companion(CUSTOMER_COUNTS_TABLE, "members")
 SHARE_VIEW = "live_customer_share"
 WINDOWS_TABLE = "live_sliding_kpis"
 
+_WINDOW = ("window_start", "discount_used")
 _EDUCATION_SHARES = SqlView(
     f"SELECT education, customers, pct_of_customers FROM {{{CUSTOMER_COUNTS_TABLE}}} "
     "WHERE scope = 'education'"
@@ -30,9 +35,10 @@ def start_monthly_kpis(
     facts: DataFrame, dimensions: Tables, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Add each batch of the stream ``facts`` to the stored totals of the months it belongs to."""
+    star = LiveStar(SHOP, dimensions, [*MONTH, "spend_per_txn", "visits"])
 
     def add(batch: DataFrame, changes: Transaction) -> None:
-        totals = totals_by(dimensions, MONTH, facts=batch)
+        totals = star.weighted(batch).groupBy(*MONTH).agg(*kpi_totals())
         stored = warehouse.get(MONTHLY_TABLE)
         months = with_kpis(totals) if stored is None else add_to_months(stored, totals)
         changes.replace(MONTHLY_TABLE, months)
@@ -46,43 +52,44 @@ def start_customer_share(
 ) -> StreamingQuery:
     """Publish customer share by education after each batch, counting no customer twice.
 
-    The stream's state remembers who was seen in which group. It is an aggregation rather than
-    ``dropDuplicates``, because only an aggregation thins out a busy account before the shuffle.
+    Who was counted in which group is kept in a table that batches only append to. Groups are thus
+    decided by the dimension as it is when a purchase arrives.
     """
+    star = LiveStar(SHOP.providing("education"), dimensions, ["customer_id", "education"])
+
+    def newcomers(batch: DataFrame) -> DataFrame:
+        members = materialize(
+            star.weighted(batch)
+            .select("customer_id", roll_up({"education": ["education"], "everyone": []}, "scope"))
+            .where("scope = 'education' OR customer_id IS NOT NULL")
+            .distinct()
+            .select(F.struct("*").alias("member")),
+            warehouse.spark,
+        )
+        if COUNTED_TABLE not in warehouse:
+            return members
+        known = lookup(warehouse[COUNTED_TABLE], members, "member", "left_semi")
+        return materialize(members.join(known, "member", "left_anti"))
 
-    def count_newcomers(newcomers: DataFrame, changes: Transaction) -> None:
+    def add(batch: DataFrame, changes: Transaction) -> None:
+        new = newcomers(batch)
         stored = [warehouse[CUSTOMER_COUNTS_TABLE]] if CUSTOMER_COUNTS_TABLE in warehouse else []
         everyone = F.expr("max(IF(scope = 'everyone', customers, NULL))").over(Window.partitionBy())
         counts = (
-            union_all([newcomers, *stored])
+            union_all([new.selectExpr("member.*", "1L AS customers"), *stored])
             .groupBy("scope", "education")
             .agg(*sums("customers"))
             .withColumn("pct_of_customers", percentage("customers", everyone))
         )
-        changes.replace(CUSTOMER_COUNTS_TABLE, counts)
+        if stored:
+            changes.replace_partitions(CUSTOMER_COUNTS_TABLE, WHOLE_TABLE, counts)
+        else:
+            changes.replace(CUSTOMER_COUNTS_TABLE, counts)
+        changes.append(COUNTED_TABLE, new)
         changes.define_view(SHARE_VIEW, _EDUCATION_SHARES)
 
-    # In a stream, the current time is a constant of the batch that a repeated batch gets again.
-    newcomers = (
-        SHOP.providing("education")
-        .weighted(dimensions, ["customer_id", "education"], facts)
-        .select("customer_id", roll_up({"education": ["education"], "everyone": []}, "scope"))
-        .where("scope = 'education' OR customer_id IS NOT NULL")
-        .withColumn("batch", F.current_timestamp())
-        .groupBy("scope", "education", "customer_id")
-        .agg(F.expr("min(batch) = max(batch) AS is_new"))
-        .where("is_new")
-        .selectExpr("scope", "education", "1L AS customers")
-    )
-    return start_stream(
-        newcomers,
-        warehouse,
-        CUSTOMER_COUNTS_TABLE,
-        count_newcomers,
-        stateful=True,
-        output_mode="update",
-        every=every,
-    )
+    needed = facts.select("customer_id", "socio_id")
+    return start_stream(needed, warehouse, CUSTOMER_COUNTS_TABLE, add, stateful=False, every=every)
 
 
 def start_sliding_kpis(
@@ -94,30 +101,27 @@ def start_sliding_kpis(
     slide: str = "6 hours",
 ) -> StreamingQuery:
     """Keep spend and conversion of new purchases by discount use over sliding UTC windows."""
+    measured = ["changed_at", "spend_per_txn", "visits"]
+    star = LiveStar(SHOP.providing("discount_used"), dimensions, ["discount_used", *measured])
+
+    def add(inserts: DataFrame, changes: Transaction) -> None:
+        added = materialize(
+            star.weighted(inserts)
+            .withColumn("window_start", F.window("changed_at", length, slide)["start"])
+            .groupBy(*_WINDOW)
+            .agg(*kpi_totals())
+        )
 
-    def upsert(updated: DataFrame, changes: Transaction) -> None:
-        def replace_windows(stored: DataFrame) -> DataFrame:
-            keys = ("window_start", "discount_used")
-            same = [stored[key].eqNullSafe(updated[key]) for key in keys]
-            return stored.join(updated, same, "left_anti").unionByName(updated)
+        def with_added(stored: DataFrame) -> DataFrame:
+            return with_kpis(union_all([stored, added]).groupBy(*_WINDOW).agg(*sums(*TOTALS)))
 
         if WINDOWS_TABLE in warehouse:
-            changes.rewrite(WINDOWS_TABLE, updated, replace_windows)
+            changes.rewrite(WINDOWS_TABLE, added, with_added)
         else:
-            changes.replace(WINDOWS_TABLE, updated, by_period("window_start", WEEK))
-
-    columns = ["changed_at", "discount_used", "spend_per_txn", "visits"]
-    windows = (
-        SHOP.providing("discount_used")
-        .weighted(dimensions, columns, new_purchases(log))
-        .groupBy(F.window("changed_at", length, slide), "discount_used")
-        .agg(*kpi_totals())
-        .withColumn("window_start", F.col("window.start"))
-        .select("window_start", "discount_used", "purchases", avg_spend(), conversion_rate())
-    )
-    return start_stream(
-        windows, warehouse, WINDOWS_TABLE, upsert, stateful=True, output_mode="update", every=every
-    )
+            changes.replace(WINDOWS_TABLE, with_kpis(added), by_period("window_start", WEEK))
+
+    inserts = new_purchases(log).select("discount_id", *measured)
+    return start_stream(inserts, warehouse, WINDOWS_TABLE, add, stateful=True, every=every)
 
 
 def stream_conversion_by_month(
@@ -147,4 +151,4 @@ def stream_sliding_kpis(
     tables, warehouse = open_tables(spark, source), open_warehouse(spark, location)
     log = replay(tables, "fact_changes", warehouse, batches)
     start_sliding_kpis(log, tables, warehouse).awaitTermination()
-    return warehouse[WINDOWS_TABLE]
+    return warehouse[WINDOWS_TABLE].select(*_WINDOW, "purchases", "avg_spend", "conv_rate_percent")

@@ -1,71 +1,43 @@
-"""A continuous copy of the source's fact table.
-
-Corrections land all over a fact table, so rewriting the affected files would rewrite nearly all of
-it in every batch. The mirror is stored in two parts instead: settled rows, and the latest change of
-each changed purchase. Batches are merged into the second part, the mirror's view lays it over the
-first, and ``compact_mirror`` folds the two together when reading has become the greater cost.
-"""
+"""Keeping the warehouse's fact table a continuous copy of the source's."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstar.operators.changes import latest_changes
+from tillstar.loading.merge import tracked_facts
 from tillstar.schema import FACT_COLUMNS
 from tillstar.sources import Source, open_tables
 from tillstar.streaming.inputs import REPLAY_BATCHES, replay
 from tillstar.streaming.runner import start_stream
-from tillstar.warehouse import Overlay, Transaction, Warehouse, open_warehouse
-from tillstar.warehouse.partitioning import by_id
-
-MIRROR = "fact_mirror"
-SETTLED_TABLE = "fact_mirror_settled"
-CHANGES_TABLE = "fact_mirror_changes"
-
-
-def create_mirror(snapshot: DataFrame, warehouse: Warehouse) -> None:
-    """Start the mirror from a snapshot of the fact table."""
-    settled = snapshot.selectExpr(*FACT_COLUMNS, "bigint(NULL) AS last_change_id")
-    no_changes = snapshot.selectExpr("bigint(NULL) AS change_id", "'' AS op", *FACT_COLUMNS)
-    with warehouse.transaction() as changes:
-        changes.replace(SETTLED_TABLE, settled)
-        changes.replace(CHANGES_TABLE, no_changes.where("false"), by_id("fact_id", snapshot))
-        changes.define_view(MIRROR, Overlay(SETTLED_TABLE, CHANGES_TABLE, "fact_id"))
+from tillstar.warehouse import Transaction, Warehouse, open_warehouse
 
 
 def start_mirror(log: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Merge each batch of the change stream ``log`` into the mirror.
+    """Merge each batch of the change stream ``log`` into the stored ``fact_sales``.
 
-    Deletes are kept like any change, so an older one that arrives late revives nothing.
+    The table and the star view show a batch as soon as it is committed. Its changes are only
+    appended at first, and are folded into the table's files when enough have gathered.
     """
+    facts = tracked_facts(warehouse)
 
     def merge(batch: DataFrame, changes: Transaction) -> None:
-        changes.rewrite(
-            CHANGES_TABLE,
-            touched_by=batch,
-            update=lambda stored: latest_changes(stored.unionByName(batch), "fact_id"),
-        )
+        facts.defer(changes, facts.admit(batch, changes))
 
-    needed = log.select("change_id", "op", *FACT_COLUMNS)
-    return start_stream(needed, warehouse, MIRROR, merge, stateful=False, every=every)
+    return start_stream(log, warehouse, facts.ledger, merge, stateful=False, every=every)
 
 
 def compact_mirror(warehouse: Warehouse) -> None:
-    """Fold the pending changes into the settled rows. Run it while the stream is stopped.
-
-    Of a settled change only the ids remain, so that no older change can follow it.
-    """
+    """Fold the changes that have gathered so far. Run it while the stream is stopped."""
     with warehouse.transaction() as changes:
-        changes.replace(SETTLED_TABLE, warehouse[MIRROR])
-        ids = warehouse[CHANGES_TABLE].select("change_id", "fact_id")
-        changes.replace_partitions(CHANGES_TABLE, warehouse.partitions(CHANGES_TABLE), ids)
+        tracked_facts(warehouse).fold(changes)
 
 
 def stream_merge_facts(
     spark: SparkSession, source: Source, location: str | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """Stream the source's change log into a mirror of its snapshot and return the mirrored rows."""
+    """Stream the change log into the stored fact table, storing the snapshot if need be."""
     tables, warehouse = open_tables(spark, source), open_warehouse(spark, location)
-    if MIRROR not in warehouse:
-        create_mirror(tables["fact_sales"], warehouse)
+    if "fact_sales" not in warehouse:
+        warehouse.save("fact_sales", tables["fact_sales"])
     start_mirror(replay(tables, "fact_changes", warehouse, batches), warehouse).awaitTermination()
-    return warehouse[MIRROR]
+    compact_mirror(warehouse)
+    return tracked_facts(warehouse).with_last_change().select(*FACT_COLUMNS, "last_change_id")

@@ -26,17 +26,17 @@ def start_stream(
     apply_batch: Callable[[DataFrame, Transaction], None],
     *,
     stateful: bool,
-    output_mode: str = "append",
     every: str | None = None,
 ) -> StreamingQuery:
     """Pass each batch of ``rows`` to ``apply_batch`` inside a warehouse transaction.
 
     The transaction also records the batch's number. If Spark delivers a batch again after a stop,
     the warehouse knows whether it has it already. The stream ends once it has caught up, unless
-    ``every`` gives an interval such as ``"1 minute"`` at which to keep looking for new rows.
+    ``every`` gives an interval such as ``"1 minute"`` at which to keep looking for new rows. After
+    the table ``name`` has been dropped, the stream starts from the beginning.
     """
-    checkpoint = f"{warehouse.location}/_checkpoints/{name}"
-    mark = f"stream:{name}"
+    run = f"{name}-{drops}" if (drops := warehouse.generation(name)) else name
+    checkpoint, mark = f"{warehouse.location}/_checkpoints/{run}", f"stream:{run}"
     if warehouse.mark(mark) is not None and not warehouse.files.exists(checkpoint):
         raise RuntimeError(f"{name} holds streamed rows, but its checkpoint {checkpoint} is gone")
 
@@ -52,7 +52,7 @@ def start_stream(
                     changes.marks[mark] = number
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = rows.writeStream.foreachBatch(commit).outputMode(output_mode).trigger(**trigger)
+    writer = rows.writeStream.foreachBatch(commit).trigger(**trigger)
     # Every batch commits every state partition, so more of them than cores only costs time.
     cores = max(rows.sparkSession.sparkContext.defaultParallelism, _MIN_STATE_PARTITIONS)
     settings = {**STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(cores)}

@@ -6,17 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstar.functions.time import WEEK, microseconds
+from tillstar.functions.time import WEEK, period_number, period_number_sql
 from tillstar.operators.intervals import merge_sessions
+from tillstar.operators.joins import lookup, measured
 from tillstar.schema import MONEY_TOTAL
 from tillstar.sources import Source, open_tables
 from tillstar.streaming.inputs import REPLAY_BATCHES, new_purchases, replay
 from tillstar.streaming.runner import start_stream
 from tillstar.warehouse import Transaction, Warehouse, open_warehouse
-from tillstar.warehouse.partitioning import by_period
 
 SESSIONS_TABLE = "shopping_sessions"
 
+_BY_WEEKS = {
+    "first_week": period_number_sql("session_start", WEEK),
+    "last_week": period_number_sql("session_end", WEEK),
+}
+
 
 def start_sessions(
     log: DataFrame,
@@ -26,8 +31,9 @@ def start_sessions(
 ) -> StreamingQuery:
     """Keep a table of sessions, which end when a customer buys nothing for more than ``gap``.
 
-    A late purchase can extend a stored session or join two. Sessions are stored by the week in
-    which they end, so a batch rewrites only the weeks that its earliest purchase can reach.
+    A late purchase can extend a stored session or join two. Sessions are stored by the weeks in
+    which they begin and end, so a batch rewrites only those that one of its purchases can reach,
+    and there it sorts only the sessions of its own customers.
     """
 
     def sessions_of(spans: DataFrame) -> DataFrame:
@@ -36,15 +42,19 @@ def start_sessions(
 
     def merge(spans: DataFrame, changes: Transaction) -> None:
         if SESSIONS_TABLE not in warehouse:
-            changes.replace(SESSIONS_TABLE, sessions_of(spans), by_period("session_end", WEEK))
+            changes.replace(SESSIONS_TABLE, sessions_of(spans), _BY_WEEKS)
             return
-        (earliest,) = spans.agg(F.unix_micros(F.min("session_start"))).first()
-        if earliest is not None:
-            first_week = (earliest - microseconds(gap)) // microseconds(WEEK)
-            weeks = {week for week in warehouse.partitions(SESSIONS_TABLE) if week >= (first_week,)}
-            stored = warehouse.read_partitions(SESSIONS_TABLE, weeks)
-            merged = sessions_of(spans.unionByName(stored))
-            changes.replace_partitions(SESSIONS_TABLE, weeks, merged)
+        reached = _weeks_within(spans, gap)
+        weeks = {
+            (first, last)
+            for first, last in warehouse.partitions(SESSIONS_TABLE)
+            if any(first <= week <= last for week in reached)
+        }
+        stored = warehouse.read_partitions(SESSIONS_TABLE, weeks)
+        buyers = measured(spans.select("customer_id").distinct())
+        merged = sessions_of(spans.unionByName(lookup(stored, buyers, "customer_id", "left_semi")))
+        untouched = lookup(stored, buyers, "customer_id", "left_anti")
+        changes.replace_partitions(SESSIONS_TABLE, weeks, merged.unionByName(untouched))
 
     purchases = new_purchases(log.where("customer_id IS NOT NULL")).selectExpr(
         "customer_id",
@@ -56,6 +66,13 @@ def start_sessions(
     return start_stream(purchases, warehouse, SESSIONS_TABLE, merge, stateful=True, every=every)
 
 
+def _weeks_within(spans: DataFrame, gap: timedelta) -> set[int]:
+    """The weeks that come within ``gap`` of any of ``spans``."""
+    reach = spans.select(F.col("session_start") - gap, F.col("session_end") + gap).toDF("a", "b")
+    weeks = F.explode(F.sequence(period_number("a", WEEK), period_number("b", WEEK)))
+    return {week for (week,) in reach.select(weeks).distinct().collect()}
+
+
 def stream_shopping_sessions(
     spark: SparkSession, source: Source, location: str | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:

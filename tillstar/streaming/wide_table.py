@@ -5,6 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.plans.shop import SHOP
 from tillstar.sources import Source, Tables, open_tables
+from tillstar.streaming.dimensions import LiveStar
 from tillstar.streaming.inputs import REPLAY_BATCHES, new_purchases, replay
 from tillstar.streaming.runner import start_stream
 from tillstar.warehouse import Transaction, Warehouse, open_warehouse
@@ -16,9 +17,10 @@ def start_star_append(
     log: DataFrame, dimensions: Tables, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Join each insert of the change stream ``log`` to the star and append it exactly once."""
+    star = LiveStar(SHOP, dimensions, ["change_id", *SHOP.columns])
 
     def append(inserts: DataFrame, changes: Transaction) -> None:
-        changes.append(APPENDED_TABLE, SHOP.view(dimensions, ["change_id", *SHOP.columns], inserts))
+        changes.append(APPENDED_TABLE, star.view(inserts))
 
     inserts = new_purchases(log)
     return start_stream(inserts, warehouse, APPENDED_TABLE, append, stateful=True, every=every)

@@ -5,6 +5,7 @@ from tillstar.warehouse.store import (
     ReadOnlyError,
     Transaction,
     Warehouse,
+    companion,
     open_warehouse,
 )
 from tillstar.warehouse.views import Overlay, SqlView
@@ -16,5 +17,6 @@ __all__ = [
     "SqlView",
     "Transaction",
     "Warehouse",
+    "companion",
     "open_warehouse",
 ]

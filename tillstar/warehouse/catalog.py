@@ -13,7 +13,10 @@ from tillstar.warehouse.views import Overlay, SqlView, View
 
 @dataclass(frozen=True)
 class Table:
-    """Rows in Parquet ``folders``: relative to the warehouse, or absolute if ``attached``."""
+    """Rows in Parquet ``folders``: relative to the warehouse, or absolute if ``attached``.
+
+    A folder that a merge has replaced in part is listed by its remaining files.
+    """
 
     schema: StructType
     folders: tuple[str, ...] = ()

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillstar.operators.reshape import literal_rows, union_all
 from tillstar.plans.shop import STAR_VIEW
@@ -14,6 +15,8 @@ from tillstar.warehouse.store import Warehouse
 
 PREVIEW_ROWS = 5
 
+_RELATION = "relation_name string, is_view boolean"
+
 
 @dataclass(frozen=True)
 class Inspection:
@@ -27,21 +30,26 @@ class Inspection:
 def inspect_location(spark: SparkSession, location: str, show: str = STAR_VIEW) -> Inspection:
     """Open the warehouse at ``location`` read-only and describe it."""
     warehouse = Warehouse(spark, location, read_only=True)
-    previews = {name: warehouse.preview(name, PREVIEW_ROWS) for name in warehouse}
-    names = [(name, warehouse.is_view(name)) for name in warehouse]
+    readable = filter(warehouse.is_readable, warehouse)
+    previews = {name: warehouse.preview(name, PREVIEW_ROWS) for name in readable}
     columns = [
-        (name, is_view, position, column)
-        for name, is_view in names
-        for position, column in enumerate(previews[name].columns, start=1)
+        (name, warehouse.is_view(name), position, column)
+        for name, preview in previews.items()
+        for position, column in enumerate(preview.columns, start=1)
     ]
-    header = "relation_name string, is_view boolean"
     return Inspection(
-        relations=literal_rows(spark, names, header),
-        columns=literal_rows(spark, columns, f"{header}, position int, column_name string"),
+        relations=relations(warehouse),
+        columns=literal_rows(spark, columns, f"{_RELATION}, position int, column_name string"),
         preview=previews.get(show),
     )
 
 
+def relations(warehouse: Warehouse) -> DataFrame:
+    """The name of each table and view, from the catalog alone."""
+    names = [(name, warehouse.is_view(name)) for name in warehouse]
+    return literal_rows(warehouse.spark, names, _RELATION)
+
+
 def row_counts(tables: Tables, names: Iterable[str]) -> DataFrame:
     """One row per named table with its ``row_count``."""
     return union_all(
@@ -50,18 +58,10 @@ def row_counts(tables: Tables, names: Iterable[str]) -> DataFrame:
     )
 
 
-def describe(rows: DataFrame) -> DataFrame:
-    """One row per column, in order, with its type and the number of rows that fill it."""
-    columns = [
-        F.struct(
-            F.lit(position).alias("position"),
-            F.lit(name).alias("column_name"),
-            F.lit(data_type).alias("data_type"),
-            F.count(name).alias("filled_rows"),
-        )
-        for position, (name, data_type) in enumerate(rows.dtypes, start=1)
-    ]
-    return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+def describe(spark: SparkSession, schema: StructType) -> DataFrame:
+    """One row per column, in order, with its type."""
+    columns = [(n, each.name, each.dataType.simpleString()) for n, each in enumerate(schema, 1)]
+    return literal_rows(spark, columns, "position int, column_name string, data_type string")
 
 
 @contextmanager

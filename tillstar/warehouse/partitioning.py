@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.time import period_number_sql
-from tillstar.operators.joins import LANE, UNSALTED, Salting, estimated_bytes
+from tillstar.operators.joins import LANE, UNSALTED, Salting
 
 Partitioning = Mapping[str, str]
 """For each folder level, its name and the SQL for its integer value."""
@@ -16,11 +16,10 @@ Partition = tuple[int | None, ...]
 
 BY_MONTH: Partitioning = {"year": "year", "month": "month"}
 
+WHOLE_TABLE: tuple[Partition] = ((),)
+"""The partitions of a table that is not divided."""
+
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-_ID_RUN_BITS = 20
-_BUCKET_BYTES = 256 << 20
-_MIN_BUCKETS = 16
-_MAX_BUCKETS = 4096
 
 
 def by_period(instant: str, length: timedelta) -> Partitioning:
@@ -28,16 +27,6 @@ def by_period(instant: str, length: timedelta) -> Partitioning:
     return {"period": period_number_sql(instant, length)}
 
 
-def by_id(key: str, sized_for: DataFrame) -> Partitioning:
-    """As many buckets of an integer id as suit the size of the stored table ``sized_for``.
-
-    Runs of consecutive ids share a bucket. New and recently changed rows therefore touch few
-    buckets, while the table as a whole still grows evenly.
-    """
-    buckets = min(max(estimated_bytes(sized_for) // _BUCKET_BYTES, _MIN_BUCKETS), _MAX_BUCKETS)
-    return {"bucket": f"pmod(shiftright({key}, {_ID_RUN_BITS}), {buckets})"}
-
-
 def partition_columns(partitioning: Partitioning) -> dict[str, Column]:
     return {name: F.expr(sql) for name, sql in partitioning.items()}
 

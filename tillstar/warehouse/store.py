@@ -3,6 +3,9 @@
 Spark writes new rows to a new folder, and one small catalog file then names the folders that count.
 Nothing is overwritten in place, so a job that stops midway leaves the previous state intact and a
 table can be rewritten from its own rows.
+
+A relation named ``<table>__<purpose>`` is a companion: bookkeeping about that table's rows,
+which goes when the table is replaced or dropped.
 """
 
 import threading
@@ -10,8 +13,10 @@ import uuid
 from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import replace
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillstar.files import Files
@@ -30,6 +35,7 @@ from tillstar.warehouse.partitioning import (
 from tillstar.warehouse.views import View
 
 _WRITE_ID = "write_id"
+_FILE = "_file"
 
 # Jobs of one application take turns to commit, as not every file system refuses a second rename.
 _COMMITTING = threading.Lock()
@@ -44,7 +50,7 @@ class ConcurrentWriteError(RuntimeError):
 
 
 class Warehouse(Mapping[str, DataFrame]):
-    """The tables and views at ``location``, as they were when it was opened or last written."""
+    """The tables and views at ``location``, as they were when last opened, refreshed or written."""
 
     def __init__(self, spark: SparkSession, location: str, *, read_only: bool = False):
         self.spark = spark
@@ -52,13 +58,14 @@ class Warehouse(Mapping[str, DataFrame]):
         self.files = Files(spark)
         self.location = self.files.absolute(str(location))
         self.catalog = self._latest_catalog()
+        self._registered: set[str] = set()
         if read_only and not self.catalog.version:
             raise FileNotFoundError(f"there is no warehouse at {self.location}")
 
     def __getitem__(self, name: str) -> DataFrame:
         relation = self.definition(name)
         if isinstance(relation, Table):
-            return self._scan(name, relation.folders)
+            return self.scan(relation)
         return relation.view(self)
 
     def __contains__(self, name: object) -> bool:
@@ -78,6 +85,34 @@ class Warehouse(Mapping[str, DataFrame]):
     def is_view(self, name: str) -> bool:
         return not isinstance(self.definition(name), Table)
 
+    def is_readable(self, name: str) -> bool:
+        """Whether the relation exists, and so does everything that it reads if it is a view."""
+        if name not in self:
+            return False
+        return not self.is_view(name) or all(map(self.is_readable, self.definition(name).tables))
+
+    def version(self, name: str) -> object:
+        """A value that stays equal for as long as the relation's rows do."""
+        read = self.definition(name).tables if self.is_view(name) else ()
+        return [self.definition(name), *map(self.version, read)]
+
+    def refresh(self) -> None:
+        """Catch up with what other jobs have committed."""
+        with _COMMITTING:
+            self.catalog = self._latest_catalog()
+
+    def register(self) -> None:
+        """Let the session's SQL name every relation, as it is now. Call it again after changes.
+
+        This replaces temporary views of the same names, and removes those of dropped relations.
+        """
+        names = {name for name in self if self.is_readable(name)}
+        for name in self._registered - names:
+            self.spark.catalog.dropTempView(name)
+        for name in names:
+            self[name].createOrReplaceTempView(name)
+        self._registered = names
+
     def preview(self, name: str, rows: int) -> DataFrame:
         """A few rows of a table or view. Those of a star are found without joining all of it."""
         relation = self.definition(name)
@@ -89,6 +124,17 @@ class Warehouse(Mapping[str, DataFrame]):
         """A note of progress that a transaction stored together with its tables."""
         return self.catalog.marks.get(name)
 
+    def generation(self, name: str) -> int:
+        """How often a relation of this name has been dropped."""
+        return self.mark(f"drops:{name}") or 0
+
+    def paths(self, name: str) -> list[str]:
+        """The folders and files that hold a table's current rows, for tools that read Parquet."""
+        if self.is_view(name):
+            raise ValueError(f"{name} is a view and has no files")
+        table = self.definition(name)
+        return [each if table.attached else f"{self.location}/{each}" for each in table.folders]
+
     def partitions(self, name: str) -> set[Partition]:
         """The partitions of a table that hold rows."""
         table = self.definition(name)
@@ -102,7 +148,7 @@ class Warehouse(Mapping[str, DataFrame]):
     def read_partitions(self, name: str, partitions: Collection[Partition]) -> DataFrame:
         table = self.definition(name)
         wanted = [f for f in table.folders if partition_of(f, table.partitioning) in partitions]
-        return self._scan(name, wanted)
+        return self.scan(replace(table, folders=tuple(wanted)))
 
     def unused_folders(self) -> list[str]:
         """Folders that no table refers to any more, or that a stopped job never committed.
@@ -110,24 +156,21 @@ class Warehouse(Mapping[str, DataFrame]):
         The library leaves them in place, because running queries may still read them and running
         jobs may still commit them. Expire them when neither can be the case.
         """
+        tables = [each for each in self.catalog.relations.values() if isinstance(each, Table)]
+        used = {folder for table in tables for folder in table.folders}
+        depths = {"/".join(folder.split("/")[:2]): folder.count("/") - 1 for folder in used}
         unused = []
-        for write in self.files.matches(f"{self.location}/*/{_WRITE_ID}=*"):
-            name, write_id = write.split("/")[-2:]
-            table = self.catalog.relations.get(name)
-            used = set(table.folders) if isinstance(table, Table) else set()
-            depth = len(table.partitioning) if used else 0
-            leaves = self.folders_of_write(f"{name}/{write_id}", depth)
-            if used.isdisjoint(leaves):
-                unused.append(write)
-            else:
-                unused += [f"{self.location}/{leaf}" for leaf in leaves if leaf not in used]
+        for path in self.files.matches(f"{self.location}/*/{_WRITE_ID}=*"):
+            write = "/".join(path.split("/")[-2:])
+            leaves = self.folders_of_write(write, depths.get(write, 0))
+            unused += [f"{self.location}/{leaf}" for leaf in leaves if leaf not in used]
         return unused
 
     def folders_of_write(self, write: str, depth: int) -> list[str]:
-        """The folders with data files ``depth`` partition levels below a write's own folder."""
+        """The data folders, or files, that lie ``depth`` levels below a write's own folder."""
         if not depth:
             return [write]
-        found = self.files.matches(f"{self.location}/{write}" + "/*=*" * depth)
+        found = self.files.matches(f"{self.location}/{write}" + "/[!_.]*" * depth)
         return [write + path.rpartition(write)[2] for path in found]
 
     @contextmanager
@@ -150,21 +193,33 @@ class Warehouse(Mapping[str, DataFrame]):
             changes.replace(name, rows, partitioning)
         return self[name]
 
+    def drop(self, *names: str) -> None:
+        """Remove those of the named tables and views that exist, in one step."""
+        with self.transaction() as changes:
+            for name in names:
+                changes.drop(name)
+
     def compact(self, name: str) -> None:
         """Rewrite a table that many small appends have scattered into few, full files."""
-        partitioning = self.definition(name).partitioning
-        self.save(name, self[name] if partitioning else self[name].hint("rebalance"), partitioning)
+        rows = self[name] if self.definition(name).partitioning else self[name].hint("rebalance")
+        with self.transaction() as changes:
+            changes.replace_partitions(name, self.partitions(name), rows)
 
-    def _scan(self, name: str, folders: Collection[str]) -> DataFrame:
-        table = self.definition(name)
-        if not folders:
-            return literal_rows(self.spark, [], table.schema)
+    def scan(self, table: Table, with_file: bool = False) -> DataFrame:
+        """The rows of ``table``, committed or not, and on request the file that each lies in."""
+        columns = StructType([*table.schema, *[StructField(_FILE, StringType())] * with_file])
+        if not table.folders:
+            return literal_rows(self.spark, [], columns)
         if table.attached:
-            return self.spark.read.schema(table.schema).parquet(*folders)
+            return self.spark.read.schema(table.schema).parquet(*table.folders)
         # With the write id as a folder level, folders from any number of writes form one scan.
         schema = StructType([*table.schema, StructField(_WRITE_ID, StringType())])
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.location}/{name}")
-        return reader.parquet(*[f"{self.location}/{each}" for each in folders]).to(table.schema)
+        base = f"{self.location}/{table.folders[0].partition('/')[0]}"
+        paths = [f"{self.location}/{each}" for each in table.folders]
+        rows = self.spark.read.schema(schema).option("basePath", base).parquet(*paths)
+        if with_file:
+            rows = rows.withColumn(_FILE, F.substring_index("_metadata.file_path", "/", -3))
+        return rows.to(columns)
 
     def _latest_catalog(self) -> Catalog:
         path = self.files.last_match(f"{self.location}/_catalog/*.json")
@@ -176,9 +231,10 @@ class Warehouse(Mapping[str, DataFrame]):
             for name in changes.relations:
                 if latest.relations.get(name) != started_from.relations.get(name):
                     raise ConcurrentWriteError(f"{name} was changed by another job")
+            relations = {**latest.relations, **changes.relations}
             catalog = Catalog(
                 latest.version + 1,
-                {**latest.relations, **changes.relations},
+                {name: relation for name, relation in relations.items() if relation},
                 {**latest.marks, **changes.marks},
             )
             path = f"{self.location}/_catalog/{catalog.version:012d}.json"
@@ -188,13 +244,24 @@ class Warehouse(Mapping[str, DataFrame]):
 
 
 class Transaction:
-    """The pending changes of ``Warehouse.transaction``."""
+    """The pending changes of ``Warehouse.transaction``. A dropped relation is held as None."""
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        self.relations: dict[str, Relation] = {}
+        self.relations: dict[str, Relation | None] = {}
         self.marks: dict[str, int | str] = {}
 
+    def definition(self, name: str) -> Relation | None:
+        """What the name will stand for once this transaction is committed, if anything."""
+        return self.relations.get(name, self.warehouse.catalog.relations.get(name))
+
+    def drop(self, name: str) -> None:
+        """Remove a relation if it exists. Views of it stay, but cannot be read while it is gone."""
+        if self.definition(name):
+            self.relations[name] = None
+            self.marks[f"drops:{name}"] = self.warehouse.generation(name) + 1
+            self._drop_companions(name)
+
     def replace(
         self,
         name: str,
@@ -209,6 +276,7 @@ class Transaction:
         """
         table = Table(rows.schema.toNullable(), partitioning=dict(partitioning or {}))
         self._write(name, table, rows, shuffle)
+        self._drop_companions(name)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Like ``replace`` for several tables, which are written at the same time."""
@@ -216,7 +284,7 @@ class Transaction:
 
     def append(self, name: str, rows: DataFrame, partitioning: Partitioning | None = None) -> None:
         """Add rows to a table, creating it with ``partitioning`` if it is new."""
-        if name in self.relations or name in self.warehouse:
+        if self.definition(name):
             self.replace_partitions(name, (), rows)
         else:
             self.replace(name, rows, partitioning)
@@ -230,7 +298,7 @@ class Transaction:
         shuffle: bool = True,
     ) -> None:
         """Drop the given partitions of a table and add ``rows``. Other folders are not touched."""
-        table = self.relations.get(name) or self.warehouse.definition(name)
+        table = self.definition(name)
         if not isinstance(table, Table) or table.attached:
             raise ValueError(f"{name} is not a table that this warehouse stores")
         kept = [f for f in table.folders if partition_of(f, table.partitioning) not in partitions]
@@ -250,18 +318,45 @@ class Transaction:
             stored = self.warehouse.read_partitions(name, partitions)
             self.replace_partitions(name, partitions, update(stored), shuffle=shuffle)
 
+    def rewrite_files(
+        self,
+        name: str,
+        touched: Callable[[DataFrame], DataFrame],
+        update: Callable[[DataFrame], DataFrame],
+    ) -> None:
+        """Replace the files in which ``touched`` finds any row with ``update`` of their rows.
+
+        A table that is attached or partitioned is rewritten whole, into plain files.
+        """
+        table, warehouse = self.definition(name), self.warehouse
+        if table.attached or table.partitioning:
+            return self._write(name, Table(table.schema), update(warehouse.scan(table)))
+        found = touched(warehouse.scan(table, with_file=True)).select(_FILE).distinct()
+        files = {unquote(file) for (file,) in found.collect()}
+        writes = {file.rpartition("/")[0] for file in files}
+        parts = [warehouse.folders_of_write(each, int(each in writes)) for each in table.folders]
+        kept = tuple(part for own in parts for part in own if part not in files)
+        rewritten = warehouse.scan(replace(table, folders=tuple(sorted(files))))
+        self._write(name, replace(table, folders=kept), update(rewritten))
+
     def attach(self, name: str, path: str, schema: StructType) -> None:
         """Make Parquet data that lies elsewhere a table, without copying it."""
         folders = (self.warehouse.files.absolute(path),)
         self.relations[_checked(name)] = Table(schema.toNullable(), folders, attached=True)
+        self._drop_companions(name)
 
     def define_view(self, name: str, view: View) -> None:
         """Create or replace a view. It stores no rows and always shows the current tables."""
-        known = {*self.warehouse, *self.relations} - {name}
+        known = {each for each in view.tables if each != name and self.definition(each)}
         if missing := sorted(set(view.tables) - known):
             raise ValueError(f"view {name} needs {', '.join(missing)}")
         self.relations[_checked(name)] = view
 
+    def _drop_companions(self, name: str) -> None:
+        for other in self.warehouse:
+            if other.startswith(companion(name, "")):
+                self.drop(other)
+
     def _write(self, name: str, table: Table, rows: DataFrame, shuffle: bool = True) -> None:
         folder = f"{_checked(name)}/{_WRITE_ID}={uuid.uuid4().hex}"
         levels = partition_columns(table.partitioning)
@@ -272,6 +367,10 @@ class Transaction:
         self.relations[name] = replace(table, folders=(*table.folders, *written))
 
 
+def companion(table: str, purpose: str) -> str:
+    return f"{table}__{purpose}"
+
+
 def _checked(name: str) -> str:
     if not name.isidentifier() or name.startswith("_"):
         raise ValueError(f"{name!r} is not a valid name for a table or view")

@@ -5,7 +5,7 @@ from string import Formatter
 
 from pyspark.sql import DataFrame
 
-from tillstar.operators.changes import apply_changes
+from tillstar.operators.changes import apply_changes, latest_changes
 from tillstar.plans.star import Star
 from tillstar.sources import Tables
 
@@ -31,10 +31,7 @@ class SqlView:
 
 @dataclass(frozen=True)
 class Overlay:
-    """The table ``base`` with the table ``changes``, one row per ``key``, applied on reading.
-
-    A change without an ``op`` is taken to be in the base already.
-    """
+    """The table ``base`` with each ``key``'s latest row of ``changes`` applied on reading."""
 
     base: str
     changes: str
@@ -45,7 +42,7 @@ class Overlay:
         return (self.base, self.changes)
 
     def view(self, tables: Tables) -> DataFrame:
-        pending = tables[self.changes].where("op IS NOT NULL")
+        pending = latest_changes(tables[self.changes], self.key)
         return apply_changes(tables[self.base], pending, self.key)
 
 
