@@ -1,5 +1,7 @@
 """What the loading and cleaning jobs store, and how they behave when repeated or stopped."""
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support.awkward import awkward_tables
@@ -10,18 +12,26 @@ from tests.support.compare import (
     query,
     rows_of,
 )
-from tests.support.tables import frame, write_shop
+from tests.support.tables import change, frame, write_shop
 from tillstar import kpis, loading, quality
 from tillstar.files import Files
 from tillstar.loading import export
-from tillstar.loading.merge import store_for_merging
 from tillstar.loading.monthly import MONTHLY_TABLE
 from tillstar.loading.views import WIDE_TABLE
+from tillstar.operators.joins import Salting
 from tillstar.plans.shop import SHOP, STAR_VIEW
-from tillstar.quality import cleaning
+from tillstar.quality import cleaning, conform
 from tillstar.schema import FACT_COLUMNS, SchemaError
 from tillstar.sources import open_tables
 from tillstar.warehouse import Warehouse
+from tillstar.warehouse.partitioning import gathered
+
+LOG_JOBS = [
+    loading.merge_fact_changes,
+    loading.incremental_monthly_kpis,
+    loading.incremental_star_refresh,
+    loading.upsert_customers,
+]
 
 
 @pytest.fixture
@@ -111,7 +121,9 @@ def test_an_export_is_divided_and_loaded_only_once(spark, awkward_shop, location
 def test_masses_of_identical_rows_are_written_by_several_tasks(spark, location, as_if_large):
     copies = spark.range(0, 30_000, numPartitions=16).selectExpr("id div 30000 AS fact_id")
     warehouse = Warehouse(spark, location)
-    store_for_merging(copies, warehouse)
+    buckets, salting = {"bucket": "fact_id % 16"}, Salting.for_rows(copies, ["fact_id"])
+    with warehouse.transaction() as changes:
+        changes.replace("fact_sales", gathered(copies, buckets, salting), buckets, shuffle=False)
     assert warehouse["fact_sales"].count() == 30_000
     assert len(warehouse["fact_sales"].inputFiles()) > 4
 
@@ -123,9 +135,7 @@ def test_a_stopped_merge_keeps_the_old_table_until_rerun(spark, awkward_shop, ta
     assert_as_defined(loading.merge_fact_changes, spark, awkward_shop, location=location)
 
 
-@pytest.mark.parametrize(
-    "job", [loading.merge_fact_changes, loading.incremental_monthly_kpis, loading.upsert_customers]
-)
+@pytest.mark.parametrize("job", LOG_JOBS)
 def test_a_log_can_be_applied_in_part_in_full_and_again(spark, awkward_shop, tables, location, job):
     for log in ("fact_changes", "customer_changes"):
         tables[log] = tables[log].where("change_id < 200")
@@ -134,7 +144,7 @@ def test_a_log_can_be_applied_in_part_in_full_and_again(spark, awkward_shop, tab
         assert_as_defined(job, spark, awkward_shop, location=location)
 
 
-@pytest.mark.parametrize("job", [loading.incremental_monthly_kpis, loading.upsert_customers])
+@pytest.mark.parametrize("job", LOG_JOBS)
 def test_an_older_log_undoes_nothing(spark, awkward_shop, tables, location, job):
     job(spark, tables, location)
     for log in ("fact_changes", "customer_changes"):
@@ -152,10 +162,83 @@ def test_one_new_purchase_rewrites_one_month(spark, tables, location):
     assert len(files[1] - files[0]) == 1
 
 
-def test_monthly_kpis_refuse_another_snapshot(spark, empty_shop, awkward_shop, location):
-    loading.incremental_monthly_kpis(spark, empty_shop, location)
-    with pytest.raises(ValueError, match="snapshot has changed"):
-        loading.incremental_monthly_kpis(spark, awkward_shop, location)
+def test_a_log_in_parts_merges_alike_in_any_order(spark, awkward_shop, tables, location):
+    for part in (3, 0, 2, 3, 1, 0):
+        log = tables["fact_changes"].where(f"change_id % 4 = {part}")
+        merged = loading.merge_fact_changes(spark, tables | {"fact_changes": log}, location)
+    assert_same_rows(merged, defined_result(loading.merge_fact_changes, awkward_shop))
+
+
+def test_a_reload_forgets_which_changes_were_merged(spark, awkward_shop, location):
+    loading.merge_fact_changes(spark, awkward_shop, location)
+    loading.replace_table(spark, awkward_shop, location)
+    assert list(Warehouse(spark, location)) == ["fact_sales"]
+    assert_as_defined(loading.merge_fact_changes, spark, awkward_shop, location=location)
+
+
+def test_one_change_rewrites_one_file_of_an_ingested_table(spark, tables, location):
+    facts = frame(spark, "fact_sales", [{"fact_id": key} for key in range(80)])
+    tables["fact_sales"] = facts.repartitionByRange(8, "fact_id")
+    loading.ingest_tables(spark, tables, location)
+    ingested = set(Warehouse(spark, location)["fact_sales"].inputFiles())
+    for count, key in enumerate((3, 77), start=1):
+        tables["fact_changes"] = frame(spark, "fact_changes", [change(key, "D", fact_id=key)])
+        merged = loading.merge_fact_changes(spark, tables, location)
+        assert merged.count() == 80 - count
+        assert len(ingested - set(merged.inputFiles())) == count
+    unused = {path.rpartition("/")[2] for path in Warehouse(spark, location).unused_folders()}
+    assert unused == {path.rpartition("/")[2] for path in ingested - set(merged.inputFiles())}
+
+
+def test_merging_into_an_attached_table_copies_it(spark, awkward_shop, location):
+    loading.star_view(spark, awkward_shop, location)
+    before = Files(spark).stamps(awkward_shop)
+    assert_as_defined(loading.merge_fact_changes, spark, awkward_shop, location=location)
+    assert Files(spark).stamps(awkward_shop) == before
+
+
+def test_monthly_kpis_know_their_snapshot_by_its_rows(spark, tmp_path, location):
+    def stored_files() -> set[str]:
+        assert_as_defined(loading.incremental_monthly_kpis, spark, shop, location=location)
+        return set(Warehouse(spark, location)[MONTHLY_TABLE].inputFiles())
+
+    shop, path = write_shop(tmp_path, **awkward_tables()), tmp_path / "fact_sales.parquet"
+    facts, first = pq.read_table(path), stored_files()
+    plain = {"compression": "none", "use_dictionary": False}
+    pq.write_table(facts, path, **plain)
+    size = path.stat().st_size
+    assert stored_files() == first
+    doubled = pc.multiply(facts["visits"], 2)
+    pq.write_table(facts.set_column(FACT_COLUMNS.index("visits"), "visits", doubled), path, **plain)
+    assert path.stat().st_size == size
+    assert stored_files().isdisjoint(first)
+
+
+def test_the_wide_table_catches_up_in_the_affected_month_only(spark, tables, location):
+    nothing = {log: tables[log].where("false") for log in ("fact_changes", "customer_changes")}
+    before = set(loading.incremental_star_refresh(spark, tables | nothing, location).inputFiles())
+    one = nothing | {"fact_changes": tables["fact_changes"].where("change_id = 500")}
+    loading.merge_fact_changes(spark, tables | one, location)
+    run_until_commit(loading.incremental_star_refresh, spark, tables | one, location)
+    wide = loading.incremental_star_refresh(spark, tables | one, location)
+    assert_same_rows(wide, Warehouse(spark, location)[STAR_VIEW])
+    assert len(before) > 20 and len(before - set(wide.inputFiles())) == 1
+
+
+def test_the_clean_star_lies_beside_the_raw_one(spark, tables, location):
+    loading.ingest_tables(spark, tables, location)
+    raw = Warehouse(spark, location, read_only=True)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="more than once"):
+        patch.setattr(conform, "_conformed", lambda rows, *_: rows)
+        quality.conform_star(spark, raw, location)
+    assert Warehouse(spark, location).catalog == raw.catalog
+
+    quality.conform_star(spark, raw, location)
+    both = Warehouse(spark, location)
+    assert all(both.version(name) == raw.version(name) for name in raw)
+    removed = {row.table_name: row.removed_rows for row in both[conform.REMOVED_TABLE].collect()}
+    assert removed["dim_discount"] == 2
+    assert both[conform.CLEAN_VIEW].count() == raw["fact_sales"].count() - removed["fact_sales"]
 
 
 def test_validation_divides_the_facts_without_loss(spark, tables, location):

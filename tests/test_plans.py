@@ -3,12 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tests.support.compare import assert_same_rows, plan_of, query
-from tillstar import analysis, kpis, loading, quality
+from tests.support.compare import assert_same_rows, plan_of, query, settings
+from tillstar import analysis, estimates, kpis, loading, quality
 from tillstar.operators.changes import latest_changes
 from tillstar.plans import star
 from tillstar.plans.shop import SHOP
+from tillstar.quality.cleaning import with_broken_rules
 from tillstar.sources import open_tables
 
 
@@ -82,3 +84,24 @@ def test_rank_filters_apply_before_the_shuffle(spark, awkward_shop):
     latest = latest_changes(open_tables(spark, awkward_shop)["fact_changes"], "fact_id")
     for result in (latest, analysis.top_products_by_category(spark, awkward_shop)):
         assert re.search("WindowGroupLimit.*Partial", plan_of(result))
+
+
+def test_sampling_shuffles_whole_rows_only_after_a_filter(spark, awkward_shop, monkeypatch):
+    def recording(writer: DataFrameWriter, path: str) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    plans, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    estimates.stratified_fact_sample(spark, awkward_shop)
+    wide = re.findall(r"Exchange \w+\([^\n]*return_rate.*?FileScan", "".join(plans), re.S)
+    assert wide and all("BroadcastHashJoin" in below for below in wide)
+
+
+def test_one_long_list_of_orphans_leaves_the_others_broadcast(spark, awkward_shop):
+    tables = dict(open_tables(spark, awkward_shop))
+    strangers = spark.range(50_000).selectExpr("id AS fact_id", "xxhash64(id) AS customer_id")
+    tables["fact_sales"] = tables["fact_sales"].unionByName(strangers, allowMissingColumns=True)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
+        plan = plan_of(with_broken_rules(tables))
+    assert plan.count("BroadcastHashJoin") == 6

@@ -1,12 +1,14 @@
 """Jobs that find and remove what would distort the KPIs."""
 
 from tillstar.quality.cleaning import dedupe_facts, validate_facts
+from tillstar.quality.conform import conform_star
 from tillstar.quality.customers import customer_counter_audit, customer_profile_conflicts
 from tillstar.quality.keys import dimension_fanout_audit, foreign_key_audit
 from tillstar.quality.lateness import late_fact_audit
 from tillstar.quality.profile import label_variants, star_column_profile
 
 __all__ = [
+    "conform_star",
     "customer_counter_audit",
     "customer_profile_conflicts",
     "dedupe_facts",

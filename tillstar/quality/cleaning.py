@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import lookup
+from tillstar.operators.joins import lookup, measured
 from tillstar.plans.shop import DIMENSIONS, SHOP
 from tillstar.quality.keys import MEMBER, key_usage
 from tillstar.schema import FACT_COLUMNS, FACT_VALUE_COLUMNS, check_columns
 from tillstar.scratch import materialize
 from tillstar.session import map_concurrently
 from tillstar.sources import Source, Tables, open_tables
-from tillstar.warehouse import open_warehouse
+from tillstar.warehouse import SqlView, open_warehouse
 
 DEDUPED_TABLE = "facts_deduped"
+CHECKED_TABLE = "facts_checked"
 CLEAN_TABLE = "facts_clean"
 QUARANTINE_TABLE = "facts_quarantine"
 
@@ -22,6 +23,18 @@ MEASURE_RULES = {
     "bad_return_rate": "return_rate NOT BETWEEN 0 AND 1",
 }
 
+_PASSED = SqlView(f"SELECT * EXCEPT (failed, reasons) FROM {{{CHECKED_TABLE}}} WHERE failed = 0")
+_FAILED = SqlView(f"SELECT * EXCEPT (failed) FROM {{{CHECKED_TABLE}}} WHERE failed = 1")
+
+
+def distinct_purchases(facts: DataFrame) -> DataFrame:
+    """Each purchase once, under its first id, with the number of ``copies`` there were."""
+    return (
+        facts.groupBy(*FACT_VALUE_COLUMNS)
+        .agg(F.min("fact_id").alias("fact_id"), F.count("*").alias("copies"))
+        .select(*FACT_COLUMNS, "copies")
+    )
+
 
 def dedupe_facts(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
     """Store each purchase once, under its first id, with the number of ``copies`` there were.
@@ -29,12 +42,7 @@ def dedupe_facts(spark: SparkSession, source: Source, location: str | None = Non
     Rows are copies if they agree in everything but the id, which also catches a purchase that was
     entered again under a new one.
     """
-    purchases = (
-        open_tables(spark, source)["fact_sales"]
-        .groupBy(*FACT_VALUE_COLUMNS)
-        .agg(F.min("fact_id").alias("fact_id"), F.count("*").alias("copies"))
-        .select(*FACT_COLUMNS, "copies")
-    )
+    purchases = distinct_purchases(open_tables(spark, source)["fact_sales"])
     return open_warehouse(spark, location).save(DEDUPED_TABLE, purchases)
 
 
@@ -48,12 +56,12 @@ def with_broken_rules(tables: Tables) -> DataFrame:
     orphans = materialize(
         key_usage(tables).where("member_id IS NOT NULL AND copies = 0").select(*MEMBER)
     )
+    # Each list is measured by itself, so that one long list does not make all seven look long.
+    lists = [orphans.where(F.col("dimension") == each.table) for each in DIMENSIONS]
     rows, conditions = facts, {}
-    for dimension in DIMENSIONS:
+    for dimension, ids in zip(DIMENSIONS, map_concurrently(facts.sparkSession, measured, lists)):
         rule = f"orphan_{dimension.table.removeprefix('dim_')}"
-        unknown = orphans.where(F.col("dimension") == dimension.table).selectExpr(
-            f"member_id AS {dimension.key}", f"true AS {rule}"
-        )
+        unknown = ids.selectExpr(f"member_id AS {dimension.key}", f"true AS {rule}")
         rows = lookup(rows, unknown, dimension.key, keys_from=facts)
         conditions[rule] = rule
     broken = ", ".join(
@@ -66,19 +74,17 @@ def with_broken_rules(tables: Tables) -> DataFrame:
 def validate_facts(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
     """Divide the purchases into a clean table and a quarantine, and list the quarantined ones.
 
+    Both are written in one pass, as two folders of one table, and each is read by its own name.
     Raises SchemaError before anything is written if a column is missing or has another type.
     """
     tables = open_tables(spark, source)
     map_concurrently(
         spark, lambda name: check_columns(name, tables[name], exact_types=True), SHOP.tables
     )
-    checked = with_broken_rules(tables)
+    checked = with_broken_rules(tables).withColumn("failed", F.expr("int(size(reasons) > 0)"))
     warehouse = open_warehouse(spark, location)
     with warehouse.transaction() as changes:
-        changes.replace_all(
-            {
-                CLEAN_TABLE: checked.where("size(reasons) = 0").drop("reasons"),
-                QUARANTINE_TABLE: checked.where("size(reasons) > 0"),
-            }
-        )
+        changes.replace(CHECKED_TABLE, checked, {"failed": "failed"}, shuffle=False)
+        changes.define_view(CLEAN_TABLE, _PASSED)
+        changes.define_view(QUARANTINE_TABLE, _FAILED)
     return warehouse[QUARANTINE_TABLE].select("fact_id", "reasons")

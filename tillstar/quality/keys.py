@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.measures import sums
+from tillstar.operators.joins import lookup
 from tillstar.operators.reshape import literal_rows, union_all
 from tillstar.plans.shop import DIMENSIONS
 from tillstar.plans.star import Dimension
+from tillstar.scratch import materialize
 from tillstar.session import map_concurrently
 from tillstar.sources import Source, Tables, open_tables
 
@@ -73,9 +75,11 @@ def foreign_key_audit(spark: SparkSession, source: Source) -> DataFrame:
 def dimension_fanout_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Each id that a dimension repeats, with the rows that this alone adds to the star view."""
     tables = open_tables(spark, source)
-    repeated = key_usage(tables).where("copies > 1")
+    repeated = materialize(key_usage(tables).where("copies > 1"))
     contents = union_all(
-        members(tables, each).withColumn("content", F.to_json(F.struct(*each.attributes)))
+        lookup(members(tables, each), repeated.select(*MEMBER), MEMBER, "left_semi").select(
+            *MEMBER, F.to_json(F.struct(*each.attributes)).alias("content")
+        )
         for each in DIMENSIONS
     )
     versions = contents.groupBy(*MEMBER).agg(F.count_distinct("content").alias("versions"))
