@@ -42,6 +42,8 @@ def as_if_large(spark):
 
 @pytest.fixture(scope="session")
 def sample_shop():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
