@@ -86,16 +86,16 @@ def read_page(html: str | None) -> Page:
     parser.feed((html or "").replace("<![", "<!-["))
     parser.close()
     _describe_elements(parser.elements, parser.blocks)
-    blocks = parser.blocks
+    blocks, page_chars = parser.blocks, parser.elements[0].chars
     shown = frozenset().union(*{block.element.features for block in blocks})
-    landmarks = shown & {"in:article", "in:main", "part:content"}
+    landmarks = shown & {"in:article", "in:main", "part:content", "under_headline"}
     features, place = [], "before_prose"
     for block in blocks:
         own = block.element.features
         place = "after_prose" if "in_prose" in own else place
         outside = [f"outside:{name}" for name in landmarks - own]
         position = [] if "in_prose" in own else [place]
-        features.append([*own, *outside, *position, *_text_features(block)])
+        features.append([*own, *outside, *position, *_text_features(block, page_chars)])
     joined = [_join(a.element, b.element) for a, b in zip(blocks[:1] + blocks, blocks)]
     return Page([block.text for block in blocks], features, joined)
 
@@ -184,19 +184,23 @@ def _describe_elements(elements: list[Element], blocks: list[Block]) -> None:
         element.parent.chars += element.chars
         element.parent.has_headline |= element.has_headline or element.tag == "main"
     root, densest = elements[0], max(elements, key=lambda element: element.prose)
+    titled = [element.parent for element in elements if element.tag == "h1"]
+    headlined = max(titled, key=lambda element: element.chars, default=None)
     for element in elements:
         # Whatever holds the headline and most of the text frames the page, whatever it is called.
         frames = element.has_headline and 2 * element.chars > root.chars
         own = {f"part:{hint}" for hint in element.hints if hint == "content" or not frames}
         if element.tag in _ENDS_PARAGRAPH and not (frames and element.tag == "form"):
             own.add(f"in:{element.tag}")
+        if element is headlined and element.tag not in ("body", "document"):
+            own.add("under_headline")
         if element is densest:
             own.add("in_prose")
         inherited = element.parent.features if element.parent else frozenset()
         element.features = inherited if own <= inherited else inherited | own
 
 
-def _text_features(block: Block) -> list[str]:
+def _text_features(block: Block, page_chars: int) -> list[str]:
     text, tag = block.text, block.element.tag
     marks = {
         "sentence": text[-1] in ".!?…。\"”",
@@ -208,6 +212,7 @@ def _text_features(block: Block) -> list[str]:
         "any",
         f"tag:{tag}",
         f"length:{min(len(text).bit_length(), 10)}",
+        f"share:{round(3 * len(text) / page_chars)}",
         f"links:{round(3 * block.linked_chars / len(text))}",
         *(name for name, present in marks.items() if present),
     ]

@@ -22,7 +22,7 @@ _ELEMENTS = {
 }
 
 
-def example_pages(spark: SparkSession, count: int = 500) -> DataFrame:
+def example_pages(spark: SparkSession, count: int = 700) -> DataFrame:
     """``count`` pages, always the same ones, each with its ``html`` and its ``main_text``."""
     pages = (_PageWriter(Random(number)).page() for number in range(count))
     return literal_rows(spark, pages, "html string, main_text string")
@@ -35,12 +35,12 @@ class _PageWriter:
         self.main: list[str] = []
 
     def page(self) -> tuple[str, str]:
-        top = self.some("notice", "header", "menu", "advert", "form", "sidebar")
-        middle = self.article() + self.some("comments", "sidebar", "advert", "extras", "form")
+        top = self.around("notice", "header", "menu", "advert", "form", "sidebar")
+        middle = self.article() + self.around("comments", "sidebar", "advert", "extras", "form")
         if self.style != "bare" and self.chance(0.4):
             frames = ["<main>{}</main>", '<div id="content">{}</div>']
             middle = self.random.choice(frames).format(middle)
-        bottom = self.some("footer", "notice", "menu", "hidden", "stray")
+        bottom = self.around("footer", "notice", "menu", "hidden")
         layouts = [
             "{}{}{}",
             "{}{}{}",
@@ -53,9 +53,13 @@ class _PageWriter:
 
     def article(self) -> str:
         marked = self.style != "bare"
+        own = "content" if self.chance(0.85) else None
         headline = f"<h1>{self.kept(self.words(1, 12))}</h1>" if self.chance(0.85) else ""
         if marked and self.chance(0.3):
             headline = self.wrap("header", headline + self.some("extras"))
+        if self.chance(0.08):
+            lines = self.several(lambda: f"{self.kept(self.sentences(3))}<br>", 4)
+            return headline + self.wrap(own, lines)
         parts = [self.paragraph()]
         for _ in range(self.random.choice([0, 0, 1, 3, 6, 12])):
             if marked and self.chance(0.15):
@@ -64,9 +68,9 @@ class _PageWriter:
         if marked and self.chance(0.3):
             parts.append(self.some("extras", "footer", "comments"))
         if self.chance(0.2):
-            return headline + self.wrap("content", "".join(parts))
+            return headline + self.wrap(own, "".join(parts))
         body = self.random.choice(["{}", "{}", "<div>{}</div>", "<section>{}</section>"])
-        return self.wrap("content", headline + body.format("".join(parts)))
+        return self.wrap(own, headline + body.format("".join(parts)))
 
     def paragraph(self) -> str:
         text = self.sentences(self.random.choice([1, 1, 2, 4, 9]))
@@ -94,13 +98,16 @@ class _PageWriter:
         )
         return frame.format(self.several(lambda: cell.format(self.kept(self.words(1, 9))), most))
 
-    def some(self, *parts: str) -> str:
+    def around(self, *parts: str) -> str:
+        """Parts outside the article, which may go by names that no list of hints knows."""
+        return self.some(*parts, unnamed=0.2)
+
+    def some(self, *parts: str, unnamed: float = 0) -> str:
         chosen = self.random.sample(parts, self.random.randint(0, min(len(parts), 3)))
-        return "".join(self.boilerplate(part) for part in chosen)
+        names = [None if self.chance(unnamed) else part for part in chosen]
+        return "".join(map(self.wrap, names, map(self.boilerplate, chosen)))
 
     def boilerplate(self, part: str) -> str:
-        if self.style == "bare" and part in ("comments", "advert", "notice", "hidden", "stray"):
-            return ""
         short, prose = self.words(1, 4), self.sentences(self.random.choice([1, 1, 3, 9]))
         links = self.several(lambda: f'<li><a href="#">{self.words(1, 4)}</a></li>', 5)
         usual = {
@@ -109,22 +116,24 @@ class _PageWriter:
             "form": f"<label>{short}</label><input><button>{self.words(1, 2)}</button>",
             "comments": f"<h3>{short}</h3>{self.several(self.comment, 4)}",
             "sidebar": f"<h3>{short}</h3><ul>{links}</ul>",
+            "notice": f"<p>{self.sentences(2)}</p><button>{self.words(1, 2)}</button>",
             "menu": f"<ul>{links}</ul>",
         }.get(part, f'<a href="#">{short}</a>')
-        if self.style == "bare" or self.chance(0.5):
-            return self.wrap(part, usual)
         wordy = [prose, f"<p>{prose}</p>", f"<h2>{short}</h2><p>{prose}</p><p>{short}.</p>"]
-        return self.wrap(part, self.random.choice(wordy))
+        is_usual = self.chance(0.8 if self.style == "bare" else 0.5)
+        return usual if is_usual else self.random.choice(wordy)
 
     def comment(self) -> str:
-        frames = ["<article>{}</article>", "<li>{}</li>", '<div class="content">{}</div>', "{}"]
+        frames = ["<li>{}</li>", "<div>{}</div>"]
+        if self.style != "bare":
+            frames += ["<article>{}</article>", '<div class="content">{}</div>', "{}"]
         text = f"<b>{self.words(1, 2)}</b><p>{self.sentences(self.random.randint(1, 8))}</p>"
         return self.random.choice(frames).format(text)
 
-    def wrap(self, part: str, inner: str) -> str:
+    def wrap(self, part: str | None, inner: str) -> str:
         if part == "hidden":
             return f"<div hidden>{inner}</div>"
-        if self.style == "bare" or part == "stray":
+        if self.style == "bare" or part is None:
             return f"<div>{inner}</div>"
         by_element = self.style == "elements" or (self.style == "mixed" and self.chance(0.5))
         if by_element and part in _ELEMENTS:
