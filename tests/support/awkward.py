@@ -24,6 +24,10 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         "customer_changes": _customer_changes(random),
         "fact_export": _export(random),
         **_dimensions(random),
+        "campaign_sales": [
+            {**fact, "sale_id": fact["fact_id"], "randomized": random.choice([True, False, None])}
+            for fact in facts
+        ],
     }
 
 

@@ -223,3 +223,19 @@ def test_uplift_recovers_planted_effects_despite_confounding(spark, tmp_path):
     assert newcomer.uplift == newcomer.pooled_uplift == pytest.approx(-10, abs=1.5)
     assert (rows.uplift - planted).abs().mean() < 2.5
     assert ((rows.uplift - planted).abs() < 2 * rows.std_error).mean() > 0.85
+
+
+def test_a_trial_finds_the_effect_that_a_hidden_motive_would_distort(spark, tmp_path):
+    random, sales = Random(6), []
+    for number in range(12_000):
+        customer, randomized, splurge = number % 100, random.random() < 0.5, random.random() < 0.5
+        used = random.random() < 0.5 if randomized else splurge
+        spend = 100 + 10 * splurge - 20 * (customer % 2) * used
+        sales.append((number, customer, int(used), spend, randomized))
+    shop = write_shop(
+        tmp_path,
+        campaign_sales=records("sale_id customer_id discount_id spend_per_txn randomized", *sales),
+        dim_discount=records("discount_id discount_used", (0, "No"), (1, "Yes")),
+    )
+    rows = models.campaign_uplift(spark, shop, trial_only=True).toPandas()
+    assert (rows.uplift + 20 * (rows.customer_id % 2)).abs().mean() < 1.5

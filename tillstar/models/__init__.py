@@ -1,6 +1,6 @@
 """Predictions and segments learned from the purchases."""
 
-from tillstar.models.discounts import discount_propensity, discount_uplift
+from tillstar.models.discounts import campaign_uplift, discount_propensity, discount_uplift
 from tillstar.models.forecast import conversion_forecast
 from tillstar.models.imputation import impute_education
 from tillstar.models.recommendations import product_recommendations
@@ -9,6 +9,7 @@ from tillstar.models.segments import customer_segments
 from tillstar.models.spend import spend_regression
 
 __all__ = [
+    "campaign_uplift",
     "conversion_forecast",
     "customer_segments",
     "discount_propensity",

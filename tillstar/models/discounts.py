@@ -14,10 +14,10 @@ from tillstar.models.classifiers import (
     with_probability,
 )
 from tillstar.operators.joins import lookup, measured
-from tillstar.plans.shop import SHOP, spending
+from tillstar.plans.shop import SHOP
 from tillstar.schema import DISCOUNTED, NOT_DISCOUNTED
 from tillstar.scratch import materialize
-from tillstar.sources import Source, open_tables
+from tillstar.sources import Source, Tables, open_tables
 from tillstar.warehouse import open_warehouse
 
 PROPENSITY_MODEL = "discount_propensity"
@@ -79,18 +79,32 @@ def discount_uplift(spark: SparkSession, source: Source) -> DataFrame:
     slope between what remains. Each customer's slope is then drawn towards the ``pooled_uplift`` as
     far as its noise warrants (empirical Bayes); without purchases of both kinds it is that value.
     """
+    tables = open_tables(spark, source)
+    return _uplift(tables, tables["fact_sales"].withColumn("randomized", F.lit(False)))
+
+
+def campaign_uplift(spark: SparkSession, source: Source, trial_only: bool = False) -> DataFrame:
+    """``discount_uplift`` for a campaign in which a coin decided some purchases' discounts.
+
+    Those purchases are compared only among themselves. With ``trial_only`` the others are left out,
+    which costs precision but rules out any hidden reason for choosing a discount.
+    """
+    tables = open_tables(spark, source)
+    sales = tables["campaign_sales"].withColumnRenamed("sale_id", "fact_id")
+    return _uplift(tables, sales.where("randomized") if trial_only else sales)
+
+
+def _uplift(tables: Tables, facts: DataFrame) -> DataFrame:
     attributes = ["discount_used", "month", "category", "product_price"]
-    rows = spending(
-        open_tables(spark, source),
-        ["fact_id", "customer_id", *attributes],
-        SHOP.providing(*attributes),
-    )
+    columns = ["fact_id", "customer_id", "randomized", "spend_per_txn", *attributes]
+    rows = SHOP.providing(*attributes).weighted(tables, columns, facts)
+    kind = f"xxhash64(randomized IS TRUE, month, category, {_PRICE_BAND})"
     # Copies of a purchase are no further evidence, so each purchase counts once.
     purchases = materialize(
         _with_known_discount(rows)
-        .where("customer_id IS NOT NULL")
+        .where("customer_id IS NOT NULL AND spend_per_txn IS NOT NULL")
         .groupBy("fact_id", "customer_id", "discounted", "spend_per_txn")
-        .agg(F.expr(f"min(xxhash64(month, category, {_PRICE_BAND})) AS kind"))
+        .agg(F.expr(f"min({kind}) AS kind"))
         .withColumns({"used": F.expr("int(discounted)"), "spend": F.expr("double(spend_per_txn)")})
         .select("customer_id", "kind", "used", "spend")
     )

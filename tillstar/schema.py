@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DateType,
     DecimalType,
@@ -93,6 +94,12 @@ SCHEMAS = {
     "fact_changes": _change_log(FACT_SCHEMA),
     "customer_changes": _change_log(_CUSTOMER_SCHEMA),
     "fact_export": _columns(line_id=LongType(), raw_line=StringType()),
+    "campaign_sales": _columns(
+        sale_id=LongType(),
+        **{name: LongType() for name in FACT_VALUE_COLUMNS if name.endswith("_id")},
+        spend_per_txn=MONEY,
+        randomized=BooleanType(),
+    ),
 }
 
 
