@@ -43,7 +43,7 @@ def optimum(sizes: list[int], capacity: int) -> int:
 
 
 PARTS = [" ", " ", "\n", "\t", " ", " ", "　", "\x85", "\x1c", "a", "the", "é", "'s"]
-PARTS += ["'", "12", ".", "\U0001f600", "<|endoftext|>", "<|", "\x00"]
+PARTS += ["'", "12", ".", "!", "\U0001f600", "<|endoftext|>", "<|", "\x00"]
 
 
 @settings(max_examples=300, deadline=None, database=None)

@@ -13,17 +13,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillstar.llm.batches import Words, bounds_of, ranges, slices, strings, utf8_bytes
+from tillstar.llm.batches import Words, bounds_of, flags, ranges, slices, strings, utf8_bytes
+from tillstar.operators.joins import estimated_bytes
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _ID = np.dtype("<u4")
-_MAX_KNOWN_BYTES = 16 << 20
+_MAX_KNOWN_BYTES = 48 << 20
+_TASK_BYTES = 128 << 20
 _CALL_BYTES = 4096
 
-# The last two bytes of each white-space character beyond ASCII.
-_WIDE_SPACES = [int.from_bytes(c.encode()[-2:]) for c in map(chr, range(128, 0x3001)) if c.isspace()]
+_BREAKS = " .,!?;:"
+_IS_BREAK = bytes(chr(byte) in _BREAKS for byte in range(256))
+
+# What a text ends in, by its last two bytes.
+_WIDE_SPACES = [char.encode()[-2:] for char in map(chr, range(128, 0x3001)) if char.isspace()]
+_ENDS_LETTER = np.tile([bytes([byte]).isalpha() for byte in range(256)], 256)
+_ENDS_VISIBLE = np.tile(np.arange(256) > ord(" "), 256)
+_ENDS_VISIBLE[list(map(int.from_bytes, _WIDE_SPACES))] = False
 
 
 def token_pieces(
@@ -42,6 +50,8 @@ def token_pieces(
     definition = _checked(path.read_text(encoding="utf-8"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark already runs one task per core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = WordwiseEncoder(Tokenizer.from_str(definition))
         for batch in batches:
             for run in slices(batch["text"]):
@@ -49,7 +59,11 @@ def token_pieces(
                 ended = np.insert(ids, bounds[1:], end_id)
                 yield _pieces(batch["doc_id"][run], ended, np.diff(bounds) + 1, max_length)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, _PIECES)
+    # Every task learns its words anew, so small splits are combined while all cores stay busy.
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    tasks = min(max(estimated_bytes(docs) // _TASK_BYTES, cores), 2**31 - 1)
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    return texts.coalesce(tasks).mapInArrow(cut, _PIECES)
 
 
 def _checked(definition: str) -> str:
@@ -57,10 +71,11 @@ def _checked(definition: str) -> str:
     parts = json.loads(definition)
     splitter = {"use_regex": True, **(parts["pre_tokenizer"] or {})}
     expected = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-    reaching = any(" " in each["content"] or each["rstrip"] for each in parts["added_tokens"])
+    added = parts["added_tokens"]
+    reaching = any(each["rstrip"] or set(each["content"]) & set(_BREAKS) for each in added)
     altering = any(parts.get(step) for step in ("normalizer", "truncation", "padding"))
     if reaching or altering or not expected.items() <= splitter.items():
-        raise ValueError("a plain byte-level tokenizer is needed, which neither alters nor pads text")
+        raise ValueError("a byte-level tokenizer is needed that neither alters nor pads text")
     return definition
 
 
@@ -86,7 +101,10 @@ class WordwiseEncoder:
         if self._known.nbytes > _MAX_KNOWN_BYTES:
             self._forget()
         words = _spaced_words(texts)
-        entries = np.array(pc.index_in(words.distinct, self._known).fill_null(-1))
+        # Hashing the batch's few words and probing with the known ones is the cheaper way round.
+        places = pc.index_in(self._known, words.distinct)
+        entries = np.full(len(words.distinct), -1)
+        entries[places.drop_null()] = np.flatnonzero(flags(places.is_valid()))
         new = np.flatnonzero(entries < 0)
         entries[new] = len(self._known) + np.arange(len(new))
         self._learn(words.distinct.take(new))
@@ -98,9 +116,9 @@ class WordwiseEncoder:
         data, bounds = utf8_bytes(words)
         alone = ~np.isin(bounds, _word_starts(data))
         alone[1:] |= np.diff(bounds // _CALL_BYTES) > 0
-        raw, encode = data.tobytes(), self._tokenizer.encode
+        raw, encode = data.tobytes(), self._tokenizer.encode_batch_fast
         calls = (raw[start:end].decode() for start, end in pairwise(bounds[alone].tolist()))
-        found = (encode(text, add_special_tokens=False).ids for text in calls)
+        found = (encode([text], add_special_tokens=False)[0].ids for text in calls)
         ids = np.fromiter(chain.from_iterable(found), _ID)
         ends = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds[1:])
         self._known = pa.concat_arrays([self._known, words])
@@ -109,14 +127,15 @@ class WordwiseEncoder:
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
-    """The spaces that follow something visible. No token reaches back across one of these."""
-    spaces = np.flatnonzero((data[1:] == ord(" ")) & (data[:-1] > ord(" "))) + 1
-    last_bytes = data[np.maximum(spaces - 2, 0)].astype(np.uint16) << 8 | data[spaces - 1]
-    return spaces[~np.isin(last_bytes, _WIDE_SPACES)]
+    """Spaces after something visible, and punctuation after a letter. No token reaches across."""
+    is_break = np.frombuffer(data[1:].tobytes().translate(_IS_BREAK), bool)
+    places = np.flatnonzero(is_break) + 1
+    before = data[np.maximum(places - 2, 0)].astype(np.uint16) << 8 | data[places - 1]
+    return places[np.where(data[places] == ord(" "), _ENDS_VISIBLE[before], _ENDS_LETTER[before])]
 
 
 def _spaced_words(texts: pa.Array) -> Words:
-    """``texts`` cut into words, each with the white space before it."""
+    """``texts`` cut into words and punctuation, each with the white space before it."""
     data, bounds = utf8_bytes(texts)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[bounds] = is_cut[_word_starts(data)] = True
