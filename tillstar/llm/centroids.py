@@ -59,8 +59,8 @@ def closure(points: np.ndarray, centroids: np.ndarray, replicas: int, slack: flo
     """For each point, its nearest list and then those that it borders on, padded with -1.
 
     A point borders on a list whose squared distance is within ``slack`` times the nearest. A list
-    is skipped if it lies closer to one already chosen than to the point, since a search that reads
-    one of the two is likely to read both.
+    is skipped if it lies less than half as far from one already chosen as from the point, since a
+    search that reads one of the two is likely to read both.
     """
     nearest, distances = nearest_centroids(points, centroids, 2 * replicas)
     chosen = distances <= slack * distances[:, :1]
