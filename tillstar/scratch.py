@@ -1,6 +1,5 @@
 """Working space in the cluster's shared folder, where results outlive a lost executor."""
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -10,7 +9,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.files import Files
-from tillstar.session import map_concurrently
+from tillstar.session import is_local, map_concurrently
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -22,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tillstar-"))
         folder = context.getCheckpointDir()

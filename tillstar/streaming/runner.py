@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.scratch import materialize, scratch_scope
-from tillstar.session import default_settings
+from tillstar.session import default_settings, is_local, shuffle_partitions
 from tillstar.warehouse import Transaction, Warehouse
 
 # No job here drops late rows, so state is never evicted. It belongs on disk, not on the heap.
@@ -16,7 +16,6 @@ STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_MIN_STATE_PARTITIONS = 8
 
 
 def start_stream(
@@ -53,8 +52,10 @@ def start_stream(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(commit).trigger(**trigger)
-    # Every batch commits every state partition, so more of them than cores only costs time.
-    cores = max(rows.sparkSession.sparkContext.defaultParallelism, _MIN_STATE_PARTITIONS)
-    settings = {**STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(cores)}
-    with default_settings(rows.sparkSession, settings):
+    # State keeps its partitions for good. A cluster may yet grow, but one machine's cores suffice.
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if is_local(spark) else max(cores, shuffle_partitions(spark))
+    settings = {**STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(partitions)}
+    with default_settings(spark, settings):
         return writer.option("checkpointLocation", checkpoint).start()

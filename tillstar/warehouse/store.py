@@ -57,7 +57,8 @@ class Warehouse(Mapping[str, DataFrame]):
         self.read_only = read_only
         self.files = Files(spark)
         self.location = self.files.absolute(str(location))
-        self.catalog = self._latest_catalog()
+        newest = self.files.last_match(f"{self.location}/_catalog/*.json")
+        self.catalog = Catalog.from_json(self.files.read_text(newest)) if newest else Catalog()
         self._registered: set[str] = set()
         if read_only and not self.catalog.version:
             raise FileNotFoundError(f"there is no warehouse at {self.location}")
@@ -222,8 +223,17 @@ class Warehouse(Mapping[str, DataFrame]):
         return rows.to(columns)
 
     def _latest_catalog(self) -> Catalog:
-        path = self.files.last_match(f"{self.location}/_catalog/*.json")
-        return Catalog.from_json(self.files.read_text(path)) if path else Catalog()
+        """Versions are consecutive, so only those after the known one are looked for."""
+        known = self.catalog
+        version = known.version
+        while self.files.exists(self._catalog_path(version + 1)):
+            version += 1
+        if version == known.version:
+            return known
+        return Catalog.from_json(self.files.read_text(self._catalog_path(version)))
+
+    def _catalog_path(self, version: int) -> str:
+        return f"{self.location}/_catalog/{version:012d}.json"
 
     def _commit(self, changes: "Transaction", started_from: Catalog) -> None:
         while True:
@@ -237,8 +247,7 @@ class Warehouse(Mapping[str, DataFrame]):
                 {name: relation for name, relation in relations.items() if relation},
                 {**latest.marks, **changes.marks},
             )
-            path = f"{self.location}/_catalog/{catalog.version:012d}.json"
-            if self.files.publish_text(path, catalog.to_json()):
+            if self.files.publish_text(self._catalog_path(catalog.version), catalog.to_json()):
                 self.catalog = catalog
                 return
 
