@@ -8,15 +8,32 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import SparkSession
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def slices(texts: pa.Array, limit: int = _SLICE_BYTES) -> Iterator[slice]:
-    """Runs of whole texts of about ``limit`` bytes, which bounds the arrays made from them."""
-    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // limit)) + 1
-    return (slice(*run) for run in pairwise([0, *cuts.tolist(), len(texts)]))
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send rows to Python 4 MB at a time, unless its owner has chosen a size.
+
+    Both sides keep several copies of a batch outside the executor's heap. The setting has to stay,
+    because it is read only when a result is finally computed.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "4m")
+
+
+def slices(texts: pa.Array, size: int = _SLICE_BYTES) -> Iterator[slice]:
+    """Even runs of whole texts of about ``size`` bytes, which bounds the arrays made from them.
+
+    After the last, freed memory goes back to the system, so that an idle worker holds little.
+    """
+    starts = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())
+    runs = starts[:-1] * round(starts[-1] / size) // (starts[-1] + 1)
+    cuts = np.flatnonzero(np.diff(runs)) + 1
+    yield from (slice(*run) for run in pairwise([0, *cuts.tolist(), len(texts)]))
+    pa.default_memory_pool().release_unused()
 
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.batches import slices
+from tillstar.llm.batches import slices, use_small_batches
 from tillstar.llm.documents import document_key, without_documents
 from tillstar.llm.templates import Slot, Tokens
 from tillstar.operators.joins import lookup
@@ -150,6 +150,7 @@ def _windows(docs: DataFrame, widths: Collection[int], passes: Callable) -> Data
                         starts = np.flatnonzero(passes(hashes))
                         yield _rows(batch["key"][run], tokens, starts, width, hashes, templated)
 
+    use_small_batches(docs.sparkSession)
     keyed = docs.select(document_key(), "text")
     return keyed.mapInArrow(extract, f"key {keyed.dtypes[0][1]}, n_tokens long, {_WINDOWS}")
 

@@ -5,20 +5,17 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillstar.llm.batches import bounds_of
 from tillstar.llm.bin_completion import pack_sizes
 from tillstar.llm.tokenization import token_pieces
-from tillstar.operators.joins import row_origin
 from tillstar.scratch import materialize
 
 SEQUENCE_LENGTH = 2048
 
-_ORDER = ("length", "doc_id", "piece")
+_ORDER = ("length", "doc_id", "piece", "offset")
 
 
 def pack_documents(
@@ -34,30 +31,37 @@ def pack(
     """``pieces`` with a ``sequence_id`` and a gapless ``offset`` there, in few sequences.
 
     Pieces have a ``doc_id``, a ``piece`` number and a ``length`` from 1 to ``capacity``; other
-    columns are carried along. They are dealt into groups of about ``group_size`` that each mirror
+    columns never enter Python. Pieces are dealt into groups of about ``group_size`` that mirror
     the lengths of the whole corpus, and a task packs a group by bin completion with the given
     ``effort``. Repeated rows are all packed, ties go by id, and no pieces give no sequences.
     """
-    stored = materialize(pieces.drop("sequence_id", "offset"))
+    # Until a piece is placed, its offset column holds a number that tells it from all others.
+    numbered = pieces.drop("sequence_id").withColumn("offset", F.monotonically_increasing_id())
+    stored = materialize(numbered)
     groups = max(math.ceil(stored.count() / group_size), 1)
-    group = F.pmod(F.xxhash64(*_ORDER, row_origin(stored)), F.lit(groups)).cast("int")
-    schema = StructType([*stored.schema]).add("sequence_id", "long").add("offset", "long")
 
     def place(rows: pa.Table) -> pa.Table:
         bins = pack_sizes(_lengths(rows, capacity), capacity, effort)
         sizes = np.fromiter(chain.from_iterable(bins), np.int64)
         numbers = np.repeat(np.arange(len(bins)), [len(each) for each in bins])
         offsets = bounds_of(sizes)[:-1] - bounds_of([sum(each) for each in bins])[numbers]
-        by_length = pc.sort_indices(rows, [(name, "ascending") for name in _ORDER]).to_numpy()
-        slots = np.empty(len(rows), np.int64)
-        slots[by_length] = np.argsort(sizes, kind="stable")
-        sequences = numbers[slots] * groups + rows["sequence_id"][0].as_py()
-        placed = rows.drop_columns("sequence_id").append_column("sequence_id", [sequences])
-        return placed.append_column("offset", [offsets[slots]])
-
-    # Until it is placed, a piece carries the id of its group's first sequence.
-    dealt = stored.withColumn("sequence_id", group).repartitionById(groups, "sequence_id")
-    return dealt.groupBy("sequence_id").applyInArrow(place, schema)
+        by_length = np.argsort(sizes, kind="stable")
+        return pa.table(
+            {
+                "number": rows.sort_by([(name, "ascending") for name in _ORDER])["offset"],
+                "sequence_id": numbers[by_length] * groups + rows["group"][0].as_py(),
+                "offset": offsets[by_length],
+            }
+        )
+
+    places = (
+        stored.select(*_ORDER, F.expr(f"int(pmod(xxhash64(offset), {groups})) AS group"))
+        .repartitionById(groups, "group")
+        .groupBy("group")
+        .applyInArrow(place, "number long, sequence_id long, offset long")
+    )
+    rows = stored.selectExpr("offset AS number", "struct(* EXCEPT (offset)) AS row")
+    return rows.join(places, "number").select("row.*", "sequence_id", "offset")
 
 
 def sequences(packed: DataFrame) -> DataFrame:

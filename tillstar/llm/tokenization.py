@@ -13,14 +13,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillstar.llm.batches import Words, bounds_of, flags, ranges, slices, strings, utf8_bytes
+from tillstar.llm.batches import (
+    Words,
+    bounds_of,
+    flags,
+    ranges,
+    slices,
+    strings,
+    use_small_batches,
+    utf8_bytes,
+)
 from tillstar.operators.joins import estimated_bytes
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _ID = np.dtype("<u4")
-_MAX_KNOWN_BYTES = 48 << 20
+_MAX_KNOWN_BYTES = 24 << 20
 _TASK_BYTES = 128 << 20
 _CALL_BYTES = 4096
 
@@ -59,6 +68,7 @@ def token_pieces(
                 ended = np.insert(ids, bounds[1:], end_id)
                 yield _pieces(batch["doc_id"][run], ended, np.diff(bounds) + 1, max_length)
 
+    use_small_batches(docs.sparkSession)
     # Every task learns its words anew, so small splits are combined while all cores stay busy.
     cores = docs.sparkSession.sparkContext.defaultParallelism
     tasks = min(max(estimated_bytes(docs) // _TASK_BYTES, cores), 2**31 - 1)

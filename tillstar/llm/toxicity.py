@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.batches import slices
+from tillstar.llm.batches import slices, use_small_batches
 from tillstar.llm.boosting import BoostedTrees, IsotonicCurve, Tree
 from tillstar.llm.documents import whole_text
 from tillstar.llm.toxic_lexicon import learn_lexicons
@@ -50,6 +50,7 @@ def train_toxicity_model(
     whose lexicon has not seen the example, and the calibration from scores whose trees have not.
     With under five examples of either class, the model judges by the built-in lexicon alone.
     """
+    use_small_batches(docs.sparkSession)
     with scratch_scope():
         examples = _examples(docs, labels, max_examples)
         counts = dict(examples.groupBy("toxic").count().collect())
@@ -69,11 +70,13 @@ def train_toxicity_model(
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Every row of ``docs`` with the ``score`` of its text, replacing any column of that name."""
+    use_small_batches(docs.sparkSession)
     return docs.withColumn("score", model.score(F.col("text")))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The unchanged rows of ``docs`` that score below ``threshold``."""
+    use_small_batches(docs.sparkSession)
     return docs.where(model.score(F.col("text")) < threshold)
 
 
