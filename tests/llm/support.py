@@ -14,7 +14,8 @@ CLASHING = """
     sequence_id offset kind value path matches k lists shard features
 """.split() + ["odd.name"]
 
-ODD_TEXTS = [None, "", " \t\n", "one", "Ä b \U0001f600 İ\x00x K", "a  b\r\nc\x0bd\x0c e "]
+ODD_TEXTS = [None, "", " \t\n", "one", "Ä\u00a0b \U0001f600 İ\x00x \u212a"]
+ODD_TEXTS += ["a  b\r\nc\x0bd\x1cd\x0c e "]
 
 
 def prose(seed: int, words: int) -> str:

@@ -39,6 +39,7 @@ PAGES = {
     ),
     "<article>" + f"<p>{FIRST}</p>" * 5000: " ".join([FIRST] * 5000),
     "<div>" * 20_000 + FIRST + "</span><![odd]>": FIRST,
+    f"<article><p>&#{'0' * 5000}65;&#{'9' * 5000};": "A\ufffd",
     FIRST: FIRST,
     f"<nav><ul>{LINKS}</ul></nav>": "",
     "<script>only": "",

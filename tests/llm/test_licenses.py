@@ -28,7 +28,7 @@ def plain_report(text: str | None) -> tuple:
 
 def test_base_phrases_equal_a_plain_search(spark):
     parts = ["CC", "by", "cc by", "General Public", "license", "All rights", "RESERVED", "é", "nc"]
-    gaps, random = [" ", " ", " ", "-", "_", ".\n", "", " "], Random(0)
+    gaps, random = [" ", " ", " ", "-", "_", ".\n", "", "\u00a0"], Random(0)
     texts = [
         "".join(random.choice(parts) + random.choice(gaps) for _ in range(random.randint(1, 25)))
         for _ in range(300)

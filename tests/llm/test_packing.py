@@ -42,7 +42,7 @@ def optimum(sizes: list[int], capacity: int) -> int:
     return best[-1][0]
 
 
-PARTS = [" ", " ", "\n", "\t", " ", " ", "　", "\x85", "\x1c", "a", "the", "é", "'s"]
+PARTS = [" ", " ", "\n", "\t", "\u00a0", "\u2003", "\u3000", "\x85", "\x1c", "a", "the", "é", "'s"]
 PARTS += ["'", "12", ".", "!", "\U0001f600", "<|endoftext|>", "<|", "\x00"]
 
 

@@ -44,6 +44,7 @@ _HINT_OF = {word: part for part, words in HINTS.items() for word in words.split(
 _SIDE_PARTS = {f"part:{part}" for part in (*HINTS, "hidden") if part != "content"}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _STATE_CLASS = re.compile(r"(?<!\S)(?:has|no|with|tag|category)[-_]\S*")
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
@@ -83,7 +84,7 @@ SIBLINGS, SAME_PART, NEW_PART = JOINS = range(3)
 def read_page(html: str | None) -> Page:
     """The blocks that a browser would show. Broken markup is read as far as it makes sense."""
     parser = _Parser()
-    parser.feed((html or "").replace("<![", "<!-["))
+    parser.feed(_defused(html or ""))
     parser.close()
     _describe_elements(parser.elements, parser.blocks)
     blocks, page_chars = parser.blocks, parser.elements[0].chars
@@ -100,6 +101,11 @@ def read_page(html: str | None) -> Page:
     return Page([block.text for block in blocks], features, joined)
 
 
+def _defused(html: str) -> str:
+    """``html`` with equivalents for what the parser rejects: odd sections and endless numbers."""
+    return _LONG_REFERENCE.sub(r"&#\1", html.replace("<![", "<!-["))
+
+
 class _Parser(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
