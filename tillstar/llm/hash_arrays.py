@@ -36,7 +36,7 @@ class HashArray:
 
         64-bit keys lose nothing. With 32-bit keys, under 4 in a billion absent hashes are found.
         """
-        order = np.argsort(hashes)
+        order = sorting_order(hashes)
         bits = max((len(hashes) // _ENTRIES_PER_BUCKET).bit_length(), 1)
         buckets, keys = _divide(hashes[order], bits, key_type)
         directory = bounds_of(np.bincount(buckets, minlength=1 << bits))
@@ -47,8 +47,6 @@ class HashArray:
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """The position of each hash, or -1, by binary search within its bucket."""
-        if not len(self.keys):
-            return np.full(len(hashes), -1)
         buckets, keys = _divide(hashes, len(self.directory).bit_length() - 1, self.keys.dtype)
         places, ends = self.directory[buckets].astype(np.int64), self.directory[buckets + 1]
         for power in reversed(range(int((ends - places).max(initial=0)).bit_length())):
@@ -65,6 +63,14 @@ def hash_columns(rows: np.ndarray) -> np.ndarray:
     return hashes
 
 
+def sorting_order(hashes: np.ndarray) -> np.ndarray:
+    """A stable ``argsort``, from a faster plain sort that carries positions in the low bits."""
+    bits = len(hashes).bit_length()
+    tagged = np.sort(hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64))
+    nearly = tagged.view(np.int64) & (1 << bits) - 1
+    return nearly[np.argsort(hashes[nearly], kind="stable")]
+
+
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
     return (hashes % np.uint64(shards)).astype(np.min_scalar_type(shards))
 
@@ -135,7 +141,7 @@ class ShardedTable:
             array = self._open(shard)
             places[members] = found = array.find(hashes[members])
             codes = array.codes[found[found >= 0]]
-            counts[members[found >= 0]] = array.rows.reshape(-1, self.width)[codes]
+            counts[members[found >= 0]] = array.rows.reshape(-1, self.width).take(codes, axis=0)
         return places, counts.T
 
     def _open(self, shard: int) -> HashArray:

@@ -18,6 +18,7 @@ from tillstar.files import Files
 from tillstar.llm.batches import extend_hash, slices
 from tillstar.llm.hash_arrays import ShardedTable, is_mounted
 from tillstar.llm.ngram_counts import (
+    SLICE_BYTES,
     Counts,
     Vocabulary,
     count_grams,
@@ -151,7 +152,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     @F.arrow_udf(", ".join(f"{name} {kind}" for name, kind in SCORES.items()))
     def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.concat_arrays([model.score_batch(texts[run]) for run in slices(texts)])
+            runs = slices(texts, SLICE_BYTES)
+            yield pa.concat_arrays([model.score_batch(texts[run]) for run in runs])
 
     scored = scores("text")
     return docs.withColumns({name: scored[name] for name in SCORES})

@@ -8,7 +8,7 @@ that context is.
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 
 import numpy as np
@@ -19,12 +19,23 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillstar.llm.batches import Words, bounds_of, extend_hash, hash_strings, run_starts, slices
-from tillstar.llm.hash_arrays import HashArray, ShardedTable, by_shard, hash_columns, shard_of
+from tillstar.llm.hash_arrays import (
+    HashArray,
+    ShardedTable,
+    by_shard,
+    hash_columns,
+    shard_of,
+    sorting_order,
+)
 from tillstar.scratch import materialize
 
 # The token that ends every text. No word can equal it.
 END = " "
 
+# Each slice of text visits every shard, so slices are larger here than elsewhere.
+SLICE_BYTES = 4 << 20
+
+_SLICES_PER_TALLY = 10
 _BLOCKS = "shard int, size int, data binary"
 _SUMMARY = "entries long, bytes long, total long, counts_of_counts array<long>"
 _MERGE_EVERY = 2_000_000
@@ -89,9 +100,9 @@ def count_words(texts: DataFrame, table: ShardedTable) -> Vocabulary:
     """Count every token of ``texts`` into ``table``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = (tokens_of(batch["text"][run]) for run in slices(batch["text"]))
-            tallies = _added_up(_word_tallies(tokens) for tokens in parts)
+        per_slice = map(_word_tallies, _sliced_tokens(batches))
+        while parts := list(islice(per_slice, _SLICES_PER_TALLY)):
+            tallies = _added_up(parts)
             yield _blocks(tallies, shard_of(tallies[0], table.shards))
 
     def store(shard: int, tallies: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -105,11 +116,9 @@ def text_grams(texts: DataFrame, vocabulary: Vocabulary, order: int, shards: int
     """Blocks that count every n-gram of ``texts``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for run in slices(batch["text"]):
-                tokens = tokens_of(batch["text"][run])
-                grams = vocabulary.grams(tokens, vocabulary.look_up(tokens.distinct)[0], order)
-                yield _gram_blocks(grams, shards)
+        for tokens in _sliced_tokens(batches):
+            grams = vocabulary.grams(tokens, vocabulary.look_up(tokens.distinct)[0], order)
+            yield _gram_blocks(grams, shards)
 
     return texts.mapInArrow(count, _BLOCKS)
 
@@ -140,13 +149,18 @@ def routing_hashes(grams: np.ndarray) -> np.ndarray:
     return hash_columns(grams[:-1] if len(grams) > 1 else grams)
 
 
+def _sliced_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
+    for texts in (batch["text"] for batch in batches):
+        yield from (tokens_of(texts[run]) for run in slices(texts, SLICE_BYTES))
+
+
 def _word_tallies(tokens: Words) -> np.ndarray:
     counts = np.bincount(tokens.codes, minlength=len(tokens.distinct)).astype(np.uint64)
     return np.array([hash_strings(tokens.distinct), counts])
 
 
 def _context_array(hashes: np.ndarray, counts: np.ndarray) -> HashArray:
-    order = np.argsort(hashes)
+    order = sorting_order(hashes)
     starts, counts = run_starts(hashes[order]), counts[order]
     parts = (counts, counts == 1, counts == 2, counts > 2)
     sums = np.array([np.add.reduceat(part, starts, dtype=np.int64) for part in parts])
@@ -164,8 +178,11 @@ def _added_up(parts: Iterable[np.ndarray]) -> np.ndarray:
     return _merged(np.hstack(pending)) if fresh else pending[0]
 
 
-def _merged(tallies: np.ndarray) -> np.ndarray:
-    tallies = tallies.take(np.argsort(hash_columns(tallies[:-1])), axis=1)
+def _merged(tallies: np.ndarray, by_first_word: bool = False) -> np.ndarray:
+    keys = hash_columns(tallies[:-1])
+    if by_first_word:
+        keys = tallies[0].astype(np.uint64) << 32 | keys >> 32
+    tallies = tallies.take(sorting_order(keys), axis=1)
     starts = run_starts(*tallies[:-1])
     counts = np.add.reduceat(tallies[-1], starts, dtype=np.uint64)
     narrow = counts.astype(np.min_scalar_type(counts.max()))
@@ -173,9 +190,8 @@ def _merged(tallies: np.ndarray) -> np.ndarray:
 
 
 def _gram_blocks(grams: np.ndarray, shards: int) -> pa.RecordBatch:
-    tallies = _merged(np.vstack([grams, np.ones_like(grams[0])]))
     # In the order of their first words, those words take next to no space.
-    tallies = tallies.take(np.argsort(tallies[0]), axis=1)
+    tallies = _merged(np.vstack([grams, np.ones_like(grams[0])]), by_first_word=True)
     return _blocks(tallies, shard_of(routing_hashes(tallies[:-1]), shards))
 
 
@@ -184,7 +200,7 @@ def _blocks(tallies: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
     routes, blocks = by_shard(shards), []
     for members in routes.values():
         numbers = tallies.take(members, axis=1).astype(f"<u{tallies.itemsize}")
-        planes = numbers.view(np.uint8).reshape(*numbers.shape, -1).transpose(0, 2, 1)
+        planes = numbers.view(np.uint8).reshape(*numbers.shape, -1).transpose(0, 2, 1).copy()
         blocks.append(bytes(planes.shape[:2]) + pa.compress(planes.tobytes(), "zstd", asbytes=True))
     sizes = pa.array(map(len, routes.values()), pa.int32())
     return pa.record_batch({"shard": pa.array(routes, pa.int32()), "size": sizes, "data": blocks})
@@ -215,6 +231,7 @@ def _reduce(blocks: DataFrame, table: ShardedTable, store: Callable) -> tuple[Co
             for result in store(shard.as_py(), tallies):
                 yield pa.RecordBatch.from_pylist(result.to_pylist(), schema)
 
+    # Each shard gets a partition of its own, so its blocks need no sorting.
     placed = blocks.repartitionById(table.shards, "shard")
     stored = materialize(placed.mapInArrow(add_up, columns))
     summaries = stored.where("summary IS NOT NULL").select("shard", "summary.*").collect()
