@@ -19,6 +19,9 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # Tiny tables spend their time compiling plans, which these two settings let tests share.
+        .config("spark.sql.codegen.cache.maxEntries", "3000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.warehouse.dir", str(folder))
         # No result may depend on the session's time zone, so the tests use an unusual one.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
