@@ -9,7 +9,12 @@ from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support.compare import assert_same_rows, rows_of, settings
 from tillstar.llm import queries
 from tillstar.llm.components import linked_groups
-from tillstar.llm.simhash import drop_near_duplicates, hamming_links, near_duplicates
+from tillstar.llm.simhash import (
+    drop_near_duplicates,
+    hamming_links,
+    near_duplicates,
+    signature_cells,
+)
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -54,6 +59,25 @@ def test_crowded_variants_lose_no_link(spark, max_distance):
     assert [found.get(each, each) for each in signed] == signed[groups].tolist()
 
 
+def test_unrelated_fingerprints_that_share_a_segment_cost_linear_work(spark):
+    def entries(count: int) -> int:
+        prints = spark.range(count).selectExpr("shiftleft(xxhash64(id), 21) AS fingerprint")
+        return signature_cells(prints, max_distance=4, tile_size=64).count()
+
+    assert entries(4000) == 4 * entries(1000)
+
+
+def test_near_pairs_that_share_only_a_crowded_variant_are_linked(spark, as_if_large):
+    random, pairs = Random(0), []
+    for _ in range(300):
+        first = random.getrandbits(42) << 21
+        flips = random.sample(range(21, 42), 2) + random.sample(range(42, 63), 2)
+        pairs.append((first, first ^ sum(1 << bit for bit in flips)))
+    rows = spark.createDataFrame(pa.table({"fingerprint": np.ravel(pairs)}))
+    links = hamming_links(rows, max_distance=4, tile_size=16).distinct()
+    assert_same_rows(links, [(max(pair), min(pair)) for pair in pairs])
+
+
 def test_links_beyond_one_task_give_the_same_groups(spark):
     chains = spark.range(60).where("id % 20 > 0").selectExpr("id AS source", "id - 1 AS target")
     expected = [(node, node - node % 20) for node in range(60)]

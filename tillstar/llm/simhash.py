@@ -3,6 +3,9 @@
 If two fingerprints differ in at most k bits and are cut into k // 2 + 1 segments, one segment
 differs in at most one bit. Each segment is therefore indexed once per bit, with that bit as a
 wildcard, and near fingerprints are certain to share one of these variants (Zhang et al., 2013).
+
+A variant has only about 20 bits, so in a large corpus unrelated texts crowd it too. Such a variant
+is extended by each of k + 1 stripes of the bits outside its segment, as one of those must be equal.
 """
 
 from collections.abc import Iterator
@@ -26,7 +29,8 @@ MAX_DISTANCE = 4
 
 _BITS = 64
 _WORD = r"[^\x20\x09-\x0D]+"
-_CELL = ("wildcard", "variant", "tile_pair")
+_SIGNATURE = ("wildcard", "variant")
+_CELL = (*_SIGNATURE, "tile_pair")
 
 
 def near_duplicates(
@@ -85,9 +89,20 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
 def hamming_links(prints: DataFrame, max_distance: int, tile_size: int = 512) -> DataFrame:
     """Links that connect the distinct ``fingerprint`` values exactly as all near pairs would.
 
-    This is a sort-merge self-join on the variants, whose merge step verifies distances and keeps
-    only a spanning forest. A variant with many more than ``tile_size`` fingerprints is cut into
-    tiles, and every two of them meet in a cell of their own, so no task gets a whole crowd.
+    This is a sort-merge self-join on the ``signature_cells``, whose merge step verifies distances
+    and keeps only a spanning forest.
+    """
+    cells = signature_cells(prints, max_distance, tile_size)
+    in_order = cells.repartition(*_CELL).sortWithinPartitions(*_CELL)
+    return in_order.mapInArrow(lambda batches: _merge_cells(batches, max_distance), LINKS)
+
+
+def signature_cells(prints: DataFrame, max_distance: int, tile_size: int) -> DataFrame:
+    """Each distinct ``fingerprint`` in several cells, so that any two near ones share a cell.
+
+    A variant with many more than ``tile_size`` fingerprints is extended by stripes. What is still
+    crowded then is cut into tiles, and every two of them meet in a cell of their own, so no task
+    gets a whole crowd.
     """
     if not 0 <= max_distance < _BITS:
         raise ValueError(f"max_distance must lie between 0 and {_BITS - 1}")
@@ -95,26 +110,29 @@ def hamming_links(prints: DataFrame, max_distance: int, tile_size: int = 512) ->
     segments = [_segment(*ends) for ends in pairwise(_BITS * i // parts for i in range(parts + 1))]
     cut = prints.select("fingerprint", F.inline(F.array(*segments)))
     crowds = cut.groupBy("low", "high", "bits").count().where(F.col("count") > tile_size // 2)
-    crowded = (
-        _with_variants(crowds)
-        .groupBy("wildcard", "variant")
-        .agg(F.ceil(F.sum("count") / tile_size).alias("tiles"))
+    crowded = _with_variants(crowds).select(*_SIGNATURE, F.lit(True).alias("crowded")).distinct()
+    variants = lookup(_with_variants(cut), materialize(crowded), _SIGNATURE)
+    signatures = _with_stripes(variants, max_distance + 1)
+    tiled = (
+        signatures.where("crowded")
+        .groupBy(*_SIGNATURE)
+        .agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
+        .where("tiles > 1")
     )
-    cells = (
-        lookup(_with_variants(cut), materialize(crowded), ["wildcard", "variant"])
+    return (
+        lookup(signatures, materialize(tiled), _SIGNATURE)
         .fillna({"tiles": 1})
         .withColumn("tile", F.pmod(F.xxhash64("fingerprint"), "tiles"))
         .withColumn("other", F.expr("explode_outer(sequence(0L, tiles - 1))"))
         .withColumn("tile_pair", F.expr("least(tile, other) * tiles + greatest(tile, other)"))
         .select(*_CELL, "fingerprint")
     )
-    in_order = cells.repartition(*_CELL).sortWithinPartitions(*_CELL)
-    return in_order.mapInArrow(lambda batches: _merge_cells(batches, max_distance), LINKS)
 
 
 def _segment(low: int, high: int) -> Column:
     mask = f"shiftleft(shiftrightunsigned(-1L, {_BITS - (high - low)}), {low})"
-    return F.expr(f"struct({low} AS low, {high} AS high, fingerprint & {mask} AS bits)")
+    bits = f"fingerprint & {mask} AS bits, fingerprint & ~{mask} AS other_bits"
+    return F.expr(f"struct({low} AS low, {high} AS high, {bits})")
 
 
 def _with_variants(segments: DataFrame) -> DataFrame:
@@ -122,6 +140,19 @@ def _with_variants(segments: DataFrame) -> DataFrame:
     return wildcards.withColumn("variant", F.expr("bits & ~shiftleft(1L, wildcard)"))
 
 
+def _with_stripes(variants: DataFrame, stripes: int) -> DataFrame:
+    """Each ``crowded`` variant once per stripe, which is numbered into its ``wildcard``."""
+    masks = [sum(1 << bit for bit in range(first, _BITS, stripes)) for first in range(stripes)]
+    mask = F.lit(np.array([0, *masks], np.uint64).view(np.int64).tolist())[F.col("stripe")]
+    numbers = F.when(F.col("crowded"), F.lit(list(range(1, stripes + 1)))).otherwise(F.lit([0]))
+    return variants.withColumn("stripe", F.explode_outer(numbers)).select(
+        F.expr(f"wildcard + {_BITS} * stripe AS wildcard"),
+        F.col("variant").bitwiseOR(F.col("other_bits").bitwiseAND(mask)).alias("variant"),
+        "fingerprint",
+        "crowded",
+    )
+
+
 def _merge_cells(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
     unfinished = np.empty((len(_CELL) + 1, 0), np.int64)
     for batch in batches:
