@@ -6,7 +6,7 @@ import pytest
 
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support.compare import assert_same_rows
-from tillstar.llm import queries
+from tillstar.llm import hash_arrays, queries
 from tillstar.llm.hash_arrays import HashArray, ShardedTable
 from tillstar.llm.language_model import SCORES, score_texts, train_language_model
 
@@ -73,6 +73,17 @@ def test_scores_equal_a_plain_model(spark, tmp_path, order):
     assert_same_rows(scored, [(key, *plain.scores(text)) for key, text in enumerate(texts)])
 
 
+def test_a_model_can_lie_in_a_store_that_only_spark_reaches(spark, tmp_path):
+    mount = "fs.viewfs.mounttable.models.link./store"
+    spark.sparkContext._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    training = [prose(number, 200) for number in range(20)]
+    learned = documents(spark, enumerate(training))
+    model = train_language_model(learned, 2, "viewfs://models/store", shard_bytes=10_000)
+    texts, plain = [training[0], prose(100, 200), None], PlainModel(training, 2)
+    scored = score_texts(documents(spark, enumerate(texts)), model).select("doc_id", *SCORES)
+    assert_same_rows(scored, [(key, *plain.scores(text)) for key, text in enumerate(texts)])
+
+
 def test_held_out_documents_are_scored_but_not_counted(spark):
     rows = [(key, prose(key, 50)) for key in range(40)] + [(None, "no id"), (1, prose(1, 50))]
     found = queries.language_model_scores(spark, {"documents": documents(spark, rows)}).collect()
@@ -98,7 +109,19 @@ def test_mapped_arrays_give_back_their_counts(tmp_path, key_type, size):
     hashes = np.random.default_rng(0).integers(0, 2**64, 2 * size, np.uint64)
     counts = np.array([np.arange(size) % 700 + 1, np.full(size, 2**40)])
     table = ShardedTable(str(tmp_path), shards=1, width=2)
-    table.write(0, HashArray.build(hashes[:size], counts, key_type))
+    assert not list(table.store(0, HashArray.build(hashes[:size], counts, key_type)))
     places, found = table.look_up(hashes, {0: np.arange(2 * size)})
     assert (found == np.hstack([counts, 0 * counts])).all()
     assert sorted(places) == [-1] * size + list(range(size))
+
+
+def test_a_table_may_have_more_shards_than_a_process_can_map(tmp_path, monkeypatch):
+    monkeypatch.setattr(hash_arrays, "_MAX_MAPPED_SHARDS", 3)
+    hashes, counts = np.arange(10, dtype=np.uint64), np.arange(1, 11)[None]
+    table = ShardedTable(str(tmp_path), shards=10, width=1)
+    routes = {shard: np.array([shard]) for shard in range(10)}
+    for shard, own in routes.items():
+        list(table.store(shard, HashArray.build(hashes[own], counts[:, own], np.uint64)))
+    for _ in range(2):
+        assert (table.look_up(hashes, routes)[1] == counts).all()
+    assert len(table._mapped) == 3

@@ -1,20 +1,26 @@
 """Sorted hash arrays in files that workers map into memory and search where they lie."""
 
-import os
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from itertools import pairwise
+from pathlib import Path
 from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
+import pyarrow.parquet as pq
 from pyspark import SparkFiles
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillstar.llm.batches import bounds_of, extend_hash, run_starts
 
 _ENTRIES_PER_BUCKET = 16
+_MAX_FETCHED_BYTES = 32 << 30
+
+# Linux allows a process about 65,000 mappings, which all tables of a model have to share.
+_MAX_MAPPED_SHARDS = 4096
 
 
 @dataclass(frozen=True)
@@ -45,6 +51,23 @@ class HashArray:
         rows[codes] = counts.T
         return cls(_narrow(directory), keys, _narrow(codes[order]), rows.ravel())
 
+    @classmethod
+    def mapped(cls, path: Path) -> "HashArray":
+        with pa.memory_map(str(path)) as file:
+            parts = pa.ipc.open_file(file).get_batch(0).columns
+        return cls(*(part.values.to_numpy() for part in parts))
+
+    def file_contents(self) -> pa.Buffer:
+        """What ``mapped`` expects to find in a file."""
+        parts = {
+            name: pa.LargeListArray.from_arrays([0, len(values)], values)
+            for name, values in vars(self).items()
+        }
+        batch, sink = pa.record_batch(parts), pa.BufferOutputStream()
+        with pa.ipc.new_file(sink, batch.schema) as file:
+            file.write_batch(batch)
+        return sink.getvalue()
+
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """The position of each hash, or -1, by binary search within its bucket."""
         buckets, keys = _divide(hashes, len(self.directory).bit_length() - 1, self.keys.dtype)
@@ -91,42 +114,53 @@ def _narrow(values: np.ndarray) -> np.ndarray:
     return values.astype(np.min_scalar_type(values.max(initial=0)))
 
 
-def is_mounted(folder: str) -> bool:
-    """Whether every machine reaches ``folder`` through its own file system."""
-    return urlparse(folder).scheme in ("", "file")
+def _publish(path: Path, contents: pa.Buffer) -> None:
+    """Make a file appear whole. Tasks that race or are repeated write the same bytes."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    draft = path.with_name(f"_{uuid.uuid4().hex}")
+    draft.write_bytes(contents)
+    draft.replace(path)
 
 
 class ShardedTable:
-    """One ``HashArray`` file per shard in ``folder``, with ``width`` counts per entry.
+    """One ``HashArray`` per shard in ``folder``, with ``width`` counts per entry.
 
-    A mounted folder is mapped in place. Any other must first be fetched with ``addFile``.
+    In a folder that every machine has mounted, tasks write and map the files in place. Any other
+    store is reached through Spark alone, which copies the table to each executor's disk.
     """
 
     def __init__(self, folder: str, shards: int, width: int):
         self.folder = folder
         self.shards = shards
         self.width = width
+        self._is_mounted = urlparse(folder).scheme in ("", "file")
+        self._path = Path(folder.removeprefix("file:"))
         self._mapped: dict[int, HashArray] = {}
 
     def __reduce__(self) -> tuple:
         return ShardedTable, (self.folder, self.shards, self.width)
 
-    def write(self, shard: int, array: HashArray) -> int:
-        """Publish a shard whole and return its size. A repeated task writes the same bytes."""
-        if is_mounted(self.folder):
-            system, folder = fs.LocalFileSystem(), urlparse(self.folder).path
+    def store(self, shard: int, array: HashArray) -> Iterator[pa.RecordBatch]:
+        """In a task: write a shard in place, or else yield it as a row for ``distribute``."""
+        contents = array.file_contents()
+        if self._is_mounted:
+            _publish(self._path / f"{shard}.arrow", contents)
         else:
-            system, folder = fs.FileSystem.from_uri(self.folder)
-        parts = {
-            name: pa.LargeListArray.from_arrays([0, len(values)], values)
-            for name, values in vars(array).items()
-        }
-        batch, draft = pa.record_batch(parts), f"{folder}/_{uuid.uuid4().hex}"
-        system.create_dir(folder)
-        with system.open_output_stream(draft) as sink, pa.ipc.new_file(sink, batch.schema) as file:
-            file.write_batch(batch)
-        system.move(draft, f"{folder}/{shard}.arrow")
-        return batch.nbytes
+            row = {"shard": shard, "folder": self.folder, "data": contents.to_pybytes()}
+            yield pa.RecordBatch.from_pylist([row])
+
+    def distribute(self, stored: DataFrame) -> None:
+        """Write this table's rows among ``stored`` to its folder, and have executors fetch that."""
+        if self._is_mounted:
+            return
+        own = stored.where(F.col("folder") == self.folder).select("shard", "data")
+        size = own.agg(F.sum(F.length("data"))).first()[0]
+        if not size:
+            return
+        if size > _MAX_FETCHED_BYTES:
+            raise ValueError(f"{self.folder} is too large to copy; use a mounted shared folder")
+        own.write.partitionBy("shard").parquet(self.folder)
+        stored.sparkSession.sparkContext.addFile(self.folder, recursive=True)
 
     def look_up(
         self, hashes: np.ndarray, routes: Mapping[int, np.ndarray]
@@ -146,10 +180,17 @@ class ShardedTable:
 
     def _open(self, shard: int) -> HashArray:
         if shard not in self._mapped:
-            folder = urlparse(self.folder).path
-            if not is_mounted(self.folder):
-                folder = SparkFiles.get(os.path.basename(folder))
-            with pa.memory_map(f"{folder}/{shard}.arrow") as file:
-                parts = pa.ipc.open_file(file).get_batch(0).columns
-            self._mapped[shard] = HashArray(*(part.values.to_numpy() for part in parts))
+            # Shards are visited in turn, so the latest is the one that is needed again last.
+            if len(self._mapped) >= _MAX_MAPPED_SHARDS:
+                self._mapped.popitem()
+            self._mapped[shard] = HashArray.mapped(self._local_file(shard))
         return self._mapped[shard]
+
+    def _local_file(self, shard: int) -> Path:
+        if self._is_mounted:
+            return self._path / f"{shard}.arrow"
+        fetched = Path(SparkFiles.get(self._path.name))
+        unpacked = fetched / f"{shard}.arrow"
+        if not unpacked.exists():
+            _publish(unpacked, pq.read_table(fetched / f"shard={shard}")["data"][0].as_buffer())
+        return unpacked

@@ -11,12 +11,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.files import Files
 from tillstar.llm.batches import extend_hash, slices
-from tillstar.llm.hash_arrays import ShardedTable, is_mounted
+from tillstar.llm.hash_arrays import ShardedTable
 from tillstar.llm.ngram_counts import (
     SLICE_BYTES,
     Counts,
@@ -40,7 +40,6 @@ SCORES = {
 
 _ADDED_COUNT = 0.1
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
-_MAX_FETCHED_BYTES = 32 << 30
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -130,13 +129,10 @@ def train_language_model(
 
     with default_settings(spark, _FREE_SHUFFLES):
         vocabulary = count_words(texts, table("words"))
-        _share(spark, vocabulary.counts.table, vocabulary.counts.bytes)
         blocks, levels = text_grams(texts, vocabulary, order, shards), []
         for length in range(order, 0, -1):
             contexts = table(f"contexts-{length}", width=4)
             grams, blocks = count_grams(blocks, table(f"grams-{length}"), contexts)
-            _share(spark, grams.table, grams.bytes)
-            _share(spark, contexts, grams.bytes if length > 1 else 0)
             levels.insert(0, Level(grams, contexts))
     return LanguageModel(vocabulary, tuple(levels))
 
@@ -157,11 +153,3 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     scored = scores("text")
     return docs.withColumns({name: scored[name] for name in SCORES})
-
-
-def _share(spark: SparkSession, table: ShardedTable, size: int) -> None:
-    """Have executors fetch a table from a store that cannot be mapped, if it fits their disks."""
-    if size and not is_mounted(table.folder):
-        if size > _MAX_FETCHED_BYTES:
-            raise ValueError(f"{table.folder} is too large to copy; use a mounted shared folder")
-        spark.sparkContext.addFile(table.folder, recursive=True)

@@ -37,7 +37,7 @@ SLICE_BYTES = 4 << 20
 
 _SLICES_PER_TALLY = 10
 _BLOCKS = "shard int, size int, data binary"
-_SUMMARY = "entries long, bytes long, total long, counts_of_counts array<long>"
+_SUMMARY = "entries long, total long, counts_of_counts array<long>"
 _MERGE_EVERY = 2_000_000
 _COUNTED_COUNTS = 4
 
@@ -61,7 +61,6 @@ class Counts:
     entries: np.ndarray
     total: int
     counts_of_counts: tuple[int, ...]
-    bytes: int
 
     def routes(self, hashes: np.ndarray) -> dict[int, np.ndarray]:
         """Which of ``hashes`` fall to each shard that holds anything."""
@@ -106,10 +105,10 @@ def count_words(texts: DataFrame, table: ShardedTable) -> Vocabulary:
             yield _blocks(tallies, shard_of(tallies[0], table.shards))
 
     def store(shard: int, tallies: np.ndarray) -> Iterator[pa.RecordBatch]:
-        size = table.write(shard, HashArray.build(tallies[0], tallies[1:], np.uint64))
-        yield _summary(shard, tallies[-1], size)
+        yield from table.store(shard, HashArray.build(tallies[0], tallies[1:], np.uint64))
+        yield _summary(shard, tallies[-1])
 
-    return Vocabulary(_reduce(texts.mapInArrow(count, _BLOCKS), table, store)[0])
+    return Vocabulary(_reduce(texts.mapInArrow(count, _BLOCKS), store, table)[0])
 
 
 def text_grams(texts: DataFrame, vocabulary: Vocabulary, order: int, shards: int) -> DataFrame:
@@ -135,13 +134,13 @@ def count_grams(
     def store(shard: int, tallies: np.ndarray) -> Iterator[pa.RecordBatch]:
         counts, context_hashes = tallies[-1], hash_columns(tallies[:-2])
         hashes = extend_hash(context_hashes, tallies[-2])
-        size = grams.write(shard, HashArray.build(hashes, tallies[-1:], np.uint32))
+        yield from grams.store(shard, HashArray.build(hashes, tallies[-1:], np.uint32))
         if len(tallies) > 2:
-            size += contexts.write(shard, _context_array(context_hashes, counts))
+            yield from contexts.store(shard, _context_array(context_hashes, counts))
             yield _gram_blocks(tallies[1:-1], grams.shards)
-        yield _summary(shard, counts, size)
+        yield _summary(shard, counts)
 
-    return _reduce(blocks, grams, store)
+    return _reduce(blocks, store, grams, contexts)
 
 
 def routing_hashes(grams: np.ndarray) -> np.ndarray:
@@ -213,15 +212,17 @@ def _unpacked(size: int, data: bytes) -> np.ndarray:
     return numbers.view(f"<u{width}")[..., 0]
 
 
-def _summary(shard: int, counts: np.ndarray, size: int) -> pa.RecordBatch:
+def _summary(shard: int, counts: np.ndarray) -> pa.RecordBatch:
     small = [int(np.count_nonzero(counts == n + 1)) for n in range(_COUNTED_COUNTS)]
-    summary = dict(entries=len(counts), bytes=size, total=int(counts.sum()), counts_of_counts=small)
+    summary = dict(entries=len(counts), total=int(counts.sum()), counts_of_counts=small)
     return pa.RecordBatch.from_pylist([{"shard": shard, "summary": summary}])
 
 
-def _reduce(blocks: DataFrame, table: ShardedTable, store: Callable) -> tuple[Counts, DataFrame]:
+def _reduce(
+    blocks: DataFrame, store: Callable, table: ShardedTable, *companions: ShardedTable
+) -> tuple[Counts, DataFrame]:
     """Add up each shard's blocks and ``store`` them, which yields new blocks and a summary."""
-    columns = f"{_BLOCKS}, summary struct<{_SUMMARY}>"
+    columns = f"{_BLOCKS}, folder string, summary struct<{_SUMMARY}>"
     schema = to_arrow_schema(StructType.fromDDL(columns))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -234,11 +235,13 @@ def _reduce(blocks: DataFrame, table: ShardedTable, store: Callable) -> tuple[Co
     # Each shard gets a partition of its own, so its blocks need no sorting.
     placed = blocks.repartitionById(table.shards, "shard")
     stored = materialize(placed.mapInArrow(add_up, columns))
+    for written in (table, *companions):
+        written.distribute(stored)
     summaries = stored.where("summary IS NOT NULL").select("shard", "summary.*").collect()
     entries, small = np.zeros(table.shards, np.int64), np.zeros(_COUNTED_COUNTS, np.int64)
     for summary in summaries:
         entries[summary.shard] = summary.entries
         small += summary.counts_of_counts
-    total, size = (sum(summary[name] for summary in summaries) for name in ("total", "bytes"))
-    counts = Counts(table, entries, total, tuple(small.tolist()), size)
-    return counts, stored.where("summary IS NULL").drop("summary")
+    total = sum(summary.total for summary in summaries)
+    counts = Counts(table, entries, total, tuple(small.tolist()))
+    return counts, stored.where("size IS NOT NULL").drop("folder", "summary")
