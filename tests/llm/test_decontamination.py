@@ -62,6 +62,13 @@ def test_only_the_leaking_rows_of_an_id_are_dropped(spark, benchmark, as_if_larg
     assert_same_rows(drop_leaks(docs, benchmark), documents(spark, clean))
 
 
+def test_every_id_of_a_much_copied_item_is_reported(spark):
+    items = [(key, ORIGINAL) for key in (None, *range(300))]
+    copied = literal_rows(spark, items, "item_id long, text string")
+    found = find_leaks(documents(spark, [(1, ORIGINAL), (2, PASSAGE)]), copied)
+    assert_same_rows(found.select("doc_id", "item_id"), [(1, key) for key, _ in items])
+
+
 def test_an_empty_side_gives_no_leaks(spark, benchmark):
     assert find_leaks(documents(spark, []), benchmark).isEmpty()
     assert find_leaks(documents(spark, [(1, ORIGINAL)]), benchmark.limit(0)).isEmpty()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillstar.llm.batches import slices, use_small_batches
 from tillstar.llm.documents import document_key, without_documents
 from tillstar.llm.templates import Slot, Tokens
-from tillstar.operators.joins import lookup
+from tillstar.operators.joins import lookup, measured
 from tillstar.scratch import materialize
 
 _WINDOWS = "position long, templated boolean, hash long, values array<long>, slots array<byte>"
@@ -48,8 +48,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     Case, punctuation and spacing do not matter. Null and empty texts match nothing, repeated rows
     count once, null ids are reported as null, and an empty table on either side gives no rows.
     """
-    leaks = _leaks(docs, benchmark, rule)
-    return leaks.select("key.doc_id", "item.item_id", "*").drop("key", "item")
+    leaks = materialize(_leaks(docs, benchmark, rule))
+    ids = measured(benchmark.select(F.xxhash64("text").alias("item"), "item_id").distinct())
+    details = leaks.drop("key", "item").columns
+    return lookup(leaks, ids, "item", "inner").select("key.doc_id", "item_id", *details)
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -101,11 +103,12 @@ def _consistency(tokens: Column) -> Column:
 
 
 def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
-    items = benchmark.select(F.col("item_id").alias("doc_id"), "text").distinct()
+    """The windows of each distinct text, whose hash stands for every ``item`` that has it."""
+    items = benchmark.select(F.lit(0).alias("doc_id"), "text").distinct()
     widths = range(min(rule.min_tokens, rule.window), rule.window + 1)
     windows = _windows(items, widths, passes=np.ones_like)
     return windows.where(f"size(slots) = least(n_tokens, {rule.window})").selectExpr(
-        "struct(key.doc_id AS item_id, key.text_hash) AS item",
+        "key.text_hash AS item",
         "sequence(position, position + size(slots) - 1) AS item_positions",
         "values AS item_values",
         "slots",
