@@ -15,7 +15,7 @@ from tests.support.tables import NEW_YEAR
 from tillstar.functions.measures import spend_moments, squared_deviations
 from tillstar.operators.graph import connected_components, page_rank
 from tillstar.operators.intervals import merge_sessions
-from tillstar.operators.joins import lookup, row_origin
+from tillstar.operators.joins import Salting, lookup, row_origin
 from tillstar.operators.ordering import in_order
 from tillstar.operators.pairs import candidate_pairs
 from tillstar.operators.quantiles import percentiles
@@ -58,6 +58,14 @@ def test_salted_lookup_spreads_identical_copies(spark, as_if_large):
     assert largest_task_share(joined) < 1 / 4
 
 
+def test_one_probe_finds_the_hot_keys_of_each_join(skewed):
+    rows = skewed.selectExpr("id", "key", "IF(id % 2 = 0, 7, id) AS other")
+    unique, by_key, by_other = Salting.for_each(rows, [["id"], ["key"], ["other"]])
+    assert unique.lanes is None
+    assert_same_rows(rows.where(by_key.lanes > 1).select("key").distinct(), [(1,), (None,)])
+    assert_same_rows(rows.where(by_other.lanes > 1).select("other").distinct(), [(7,)])
+
+
 def test_lookup_broadcasts_only_within_the_limit(spark, skewed):
     def plan_for(keys: int) -> str:
         return plan_of(lookup(skewed, spark.range(keys).selectExpr("id AS key"), "key"))

@@ -56,7 +56,7 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
     salting = Salting.for_rows(rows if keys_from is None else keys_from, keys)
-    return salting.deal(rows, spread_by).join(salting.copy(table), [*keys, LANE], how).drop(LANE)
+    return salting.join(rows, table, keys, how, spread_by)
 
 
 def rows_with_ids(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
@@ -94,10 +94,29 @@ class Salting:
 
     @classmethod
     def for_rows(cls, rows: DataFrame, keys: Sequence[str]) -> "Salting":
-        # Equal values hash alike only in equal types, and the other side's may be narrower.
-        key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
-        cases = [F.when(key_hash.isin(hot), lanes) for lanes, hot in _hot_keys(rows, keys).items()]
-        return cls(F.coalesce(*cases, F.lit(1)) if cases else None)
+        return cls.for_each(rows, [keys])[0]
+
+    @classmethod
+    def for_each(cls, rows: DataFrame, joins: Sequence[Sequence[str]]) -> list["Salting"]:
+        """A salting for the keys of each of several ``joins``, from one pass over ``rows``."""
+
+        def salting(keys: Sequence[str], hot_keys: dict[int, list[int]]) -> "Salting":
+            # Equal values hash alike only in equal types, and the other side's may be narrower.
+            key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+            cases = [F.when(key_hash.isin(hot), lanes) for lanes, hot in hot_keys.items()]
+            return cls(F.coalesce(*cases, F.lit(1)) if cases else None)
+
+        return list(map(salting, joins, _hot_keys(rows, joins)))
+
+    def join(
+        self,
+        rows: DataFrame,
+        table: DataFrame,
+        keys: Sequence[str],
+        how: str,
+        spread_by: Column | None = None,
+    ) -> DataFrame:
+        return self.deal(rows, spread_by).join(self.copy(table), [*keys, LANE], how).drop(LANE)
 
     def deal(self, rows: DataFrame, spread_by: Column | None = None) -> DataFrame:
         """Give each row one lane, by the integer ``spread_by`` or else by its input partition.
@@ -120,19 +139,20 @@ class Salting:
 UNSALTED = Salting(None)
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, list[int]]:
-    """By number of lanes, the hashes of the keys that fill over a quarter of a shuffle partition.
+def _hot_keys(rows: DataFrame, joins: Sequence[Sequence[str]]) -> list[dict[int, list[int]]]:
+    """Per join and number of lanes, the hashes of keys that fill over a quarter of a partition.
 
     By that definition there are at most four per partition, null being a key like any other. Shares
     are judged from a sample, which decides only where rows are sent, never which rows are joined.
     """
     all_lanes = _LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    probe = rows.select(F.xxhash64(*keys).alias("key")).sample(_PROBE_FRACTION, seed=1)
-    counts = probe.groupBy("key").count()
-    share = F.col("count") / counts.agg(F.sum("count")).scalar()
+    hashed = rows.select(F.array(*[F.xxhash64(*keys) for keys in joins]).alias("keys"))
+    probe = hashed.sample(_PROBE_FRACTION, seed=1).select(F.posexplode("keys").alias("join", "key"))
+    counts = probe.groupBy("join", "key").count()
+    share = len(joins) * F.col("count") / counts.agg(F.sum("count")).scalar()
     lanes = F.pow(2, F.ceil(F.log2(share * all_lanes))).cast("int")
     hot = counts.withColumn("lanes", lanes).where(f"lanes > 1 AND count >= {_MIN_PROBED_ROWS}")
-    hashes = defaultdict(list)
+    hashes = [defaultdict(list) for _ in joins]
     for row in hot.collect():
-        hashes[row.lanes].append(row.key)
+        hashes[row.join][row.lanes].append(row.key)
     return hashes

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstar.functions.measures import WEIGHT
-from tillstar.operators.joins import estimated_bytes, fits_broadcast, lookup, measured, row_origin
+from tillstar.operators.joins import (
+    Salting,
+    estimated_bytes,
+    fits_broadcast,
+    lookup,
+    measured,
+    row_origin,
+)
 from tillstar.session import map_concurrently
 from tillstar.sources import Tables
 
@@ -162,6 +169,9 @@ class Star:
         rows = facts.drop(*shadowed)
         if large:
             rows = rows.withColumn(_ORIGIN, row_origin(facts))
-        for table, key in small + large:
-            rows = lookup(rows, table, key, keys_from=facts, spread_by=F.col(_ORIGIN))
+        for table, key in small:
+            rows = rows.join(F.broadcast(table), key, "left")
+        saltings = Salting.for_each(facts, [[key] for _, key in large]) if large else []
+        for (table, key), salting in zip(large, saltings):
+            rows = salting.join(rows, table, [key], "left", spread_by=F.col(_ORIGIN))
         return rows
