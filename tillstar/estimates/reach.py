@@ -10,7 +10,7 @@ from tillstar.operators.ordering import numbered
 from tillstar.operators.reshape import roll_up, stack
 from tillstar.plans.shop import SHOP
 from tillstar.scratch import materialize
-from tillstar.session import shuffle_partitions
+from tillstar.session import SKETCH_DEFAULTS, default_settings, shuffle_partitions
 from tillstar.sources import Source, Tables, open_tables
 from tillstar.warehouse import open_warehouse
 
@@ -52,7 +52,9 @@ def approx_customer_reach(
 ) -> DataFrame:
     """Store monthly customer sketches per country, and answer every period from them alone."""
     sketches = monthly_sketches(open_tables(spark, source))
-    return reach_from_sketches(open_warehouse(spark, location).save(SKETCH_TABLE, sketches))
+    with default_settings(spark, SKETCH_DEFAULTS):
+        stored = open_warehouse(spark, location).save(SKETCH_TABLE, sketches)
+    return reach_from_sketches(stored)
 
 
 def approx_customer_share(

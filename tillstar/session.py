@@ -13,13 +13,15 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Sketches for a few thousand groups fit in a task's memory, which saves sorting its input.
+SKETCH_DEFAULTS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096"}
+
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.autoBroadcastJoinThreshold": "32m",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Sketches for a few thousand groups fit in a task's memory, which saves sorting its input.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    **SKETCH_DEFAULTS,
 }
 
 _CONCURRENT_JOBS = 8
