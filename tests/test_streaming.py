@@ -17,7 +17,7 @@ from tillstar.plans.star import Dimension
 from tillstar.schema import SCHEMAS
 from tillstar.sources import open_tables
 from tillstar.streaming import corrections, kpis, mirror, sessions, wide_table
-from tillstar.streaming.inputs import read_folder, replay
+from tillstar.streaming.inputs import read_folder, replay, without_nearby_copies
 from tillstar.warehouse import Warehouse
 
 
@@ -117,6 +117,12 @@ def test_older_changes_do_nothing_even_after_compaction(spark, inbox, warehouse)
     assert_same_rows(mirrored(), [*expected, (1, 12, 12)])
 
 
+def test_copies_of_a_change_are_thinned_before_any_shuffle(spark):
+    log = spark.range(0, 9000, numPartitions=3).selectExpr("IF(id % 3 = 0, 0, id) AS change_id")
+    expected = [(0,)] * 3 + [(key,) for key in range(9000) if key % 3]
+    assert_same_rows(without_nearby_copies(log), expected)
+
+
 def test_a_stream_will_not_restart_from_nothing_over_its_own_rows(inbox, warehouse):
     with warehouse.transaction() as changes:
         changes.marks[f"stream:{sessions.SESSIONS_TABLE}"] = 4

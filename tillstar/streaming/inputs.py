@@ -2,7 +2,10 @@
 
 import math
 import uuid
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -57,6 +60,21 @@ def replay(
     return read_folder(spark, deliveries, rows.schema, max(min(even_share, batch_bytes), 1))
 
 
-def new_purchases(log: DataFrame) -> DataFrame:
-    """The inserts of a change stream, each once however often and however late it is delivered."""
-    return log.where(F.col("op") == INSERT).dropDuplicates(["change_id"])
+def new_purchases(log: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``change_id`` and ``columns`` of each insert, once however often or late it arrives."""
+    inserts = log.where(F.col("op") == INSERT).select("change_id", *columns)
+    return without_nearby_copies(inserts).dropDuplicates(["change_id"])
+
+
+def without_nearby_copies(changes: DataFrame) -> DataFrame:
+    """``changes`` with each ``change_id`` once per block of rows, and no shuffle.
+
+    A stream's ``dropDuplicates`` combines nothing before its shuffle, so by itself it would send
+    every copy of a much repeated change to one task.
+    """
+
+    def thin(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks:
+            yield block.take(np.unique(block["change_id"], return_index=True)[1])
+
+    return changes.mapInArrow(thin, changes.schema)

@@ -120,7 +120,7 @@ def start_sliding_kpis(
         else:
             changes.replace(WINDOWS_TABLE, with_kpis(added), by_period("window_start", WEEK))
 
-    inserts = new_purchases(log).select("discount_id", *measured)
+    inserts = new_purchases(log, ["discount_id", *measured])
     return start_stream(inserts, warehouse, WINDOWS_TABLE, add, stateful=True, every=every)
 
 

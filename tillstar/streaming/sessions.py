@@ -56,7 +56,8 @@ def start_sessions(
         untouched = lookup(stored, buyers, "customer_id", "left_anti")
         changes.replace_partitions(SESSIONS_TABLE, weeks, merged.unionByName(untouched))
 
-    purchases = new_purchases(log.where("customer_id IS NOT NULL")).selectExpr(
+    by_customers = log.where("customer_id IS NOT NULL")
+    purchases = new_purchases(by_customers, ["customer_id", "changed_at", "revenue"]).selectExpr(
         "customer_id",
         "changed_at AS session_start",
         "changed_at AS session_end",

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.plans.shop import SHOP
+from tillstar.schema import SCHEMAS
 from tillstar.sources import Source, Tables, open_tables
 from tillstar.streaming.dimensions import LiveStar
 from tillstar.streaming.inputs import REPLAY_BATCHES, new_purchases, replay
@@ -22,7 +23,7 @@ def start_star_append(
     def append(inserts: DataFrame, changes: Transaction) -> None:
         changes.append(APPENDED_TABLE, star.view(inserts))
 
-    inserts = new_purchases(log)
+    inserts = new_purchases(log, SCHEMAS[SHOP.fact].names)
     return start_stream(inserts, warehouse, APPENDED_TABLE, append, stateful=True, every=every)
 
 
