@@ -5,11 +5,13 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.compare import assert_as_defined, assert_same_rows, query, rows_of
 from tests.support.tables import frame, records, write_shop
 from tillstar import products
 from tillstar.operators.reshape import union_all
+from tillstar.plans.history import purchase_steps
 
 CATALOGUE = 60_000
 
@@ -103,3 +105,14 @@ def test_product_rank_equals_the_solved_equations(spark, awkward_shop):
         key: [weight, pytest.approx(score, rel=1e-3)]
         for key, weight, score in zip(ids, incoming, scores)
     }
+
+
+def test_a_long_history_is_followed_in_bounded_slices(spark, monkeypatch):
+    monkeypatch.setattr("tillstar.operators.ordering.ROWS_PER_SLICE", 50, raising=False)
+    steps = purchase_steps(buying(spark, "array(1, 1, 2)", 510))
+    assert_same_rows(
+        steps.select("customer_id", "product_id", "previous_product_id"),
+        [(customer, key, key - 1 if key else None) for customer in (1, 2) for key in range(510)],
+    )
+    tasks = steps.groupBy(F.spark_partition_id()).agg(F.count("previous_product_id"))
+    assert max(size for _, size in tasks.collect()) == 50

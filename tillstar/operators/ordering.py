@@ -1,8 +1,8 @@
 """Window functions over groups of any size.
 
-A plain window sends a whole group to one task. Here the sorted rows are cut into slices of about
-equal size, so a large group spans many. Windows run within a slice, and one summary row per slice
-carries the state across the cuts.
+A plain window sends a whole group to one task. Here the sorted rows are cut into slices of
+bounded size, so a large group spans many. Windows run within a slice, each in a task of its own,
+and one summary row per slice carries the state across the cuts.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,10 +12,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillstar.scratch import materialize
-from tillstar.session import shuffle_partitions
+
+ROWS_PER_SLICE = 500_000
 
 _SLICE = "_slice"
 _GROUP = "_ordered_group"
+# ``monotonically_increasing_id`` counts the rows of a partition in its lower 33 bits.
+_IDS_PER_PARTITION = 1 << 33
 
 
 @dataclass(frozen=True)
@@ -25,6 +28,7 @@ class OrderedRows:
     sliced: DataFrame
     group: tuple[str, ...]
     order: tuple[str, ...]
+    slices: int
 
     @property
     def rows(self) -> DataFrame:
@@ -46,7 +50,7 @@ class OrderedRows:
         The first row of a group has null as its previous value, the last as its following one.
         """
         # Slices are dealt out in turn. Hashing them would give some tasks several and others none.
-        rows = self.sliced.repartitionById(shuffle_partitions(self.sliced.sparkSession), _SLICE)
+        rows = self.sliced.repartitionById(self.slices, _SLICE)
         for name, value in (previous or {}).items():
             rows = self._with_neighbour(rows, name, value, F.lag, F.max_by)
         for name, value in (following or {}).items():
@@ -106,10 +110,16 @@ class OrderedRows:
 def in_order(rows: DataFrame, order: Sequence[str], group: Sequence[str] = ()) -> OrderedRows:
     """Range-partition ``rows``, which must be unique in ``group`` and ``order``, into slices.
 
-    Spark samples the range bounds anew on each evaluation, so the slices are stored once.
+    Spark samples the range bounds anew on each evaluation, so the slices are stored once. It sizes
+    ranges by compressed bytes, which can be millions of rows, so each is cut further by row count.
     """
-    ranged = rows.repartitionByRange(*group, *order).withColumn(_SLICE, F.spark_partition_id())
-    return OrderedRows(materialize(ranged), tuple(group), tuple(order))
+    ranged = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+    piece = F.expr(f"monotonically_increasing_id() % {_IDS_PER_PARTITION} DIV {ROWS_PER_SLICE}")
+    stored = materialize(ranged.withColumns({"_range": F.spark_partition_id(), "_piece": piece}))
+    last = stored.agg(F.max("_range"), F.max("_piece")).first()
+    ranges, pieces = [(number or 0) + 1 for number in last]
+    sliced = stored.withColumn(_SLICE, F.expr(f"int(_range * {pieces} + _piece)"))
+    return OrderedRows(sliced.drop("_range", "_piece"), tuple(group), tuple(order), ranges * pieces)
 
 
 def numbered(report: DataFrame, *order: str) -> DataFrame:
