@@ -1,5 +1,6 @@
 """The general operators against brute force, also on the routes meant for large data."""
 
+import re
 from collections import Counter
 from datetime import timedelta
 from decimal import Decimal
@@ -10,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.compare import assert_same_rows, plan_of, rows_of
+from tests.support.compare import assert_same_rows, plan_of, rows_of, written_plans
 from tests.support.tables import NEW_YEAR
 from tillstar.functions.measures import spend_moments, squared_deviations
 from tillstar.operators.graph import connected_components, page_rank
@@ -160,6 +161,15 @@ def test_page_rank_solves_its_equations(spark, request, route):
     assert sum(scores) == pytest.approx(1)
 
 
+def test_page_rank_steps_neither_broadcast_scores_nor_shuffle_edges(spark):
+    ring = spark.range(20).selectExpr("id AS source", "(id + 1) % 20 AS target", "1 AS weight")
+    with written_plans() as plans:
+        ranks = page_rank(materialize(ring))
+    assert_same_rows(ranks.select("node", "score"), [(node, 0.05) for node in range(20)])
+    above_the_edges = plans[-1].partition("InMemoryTableScan")[0]
+    assert re.findall(r"\w+Join|Exchange", above_the_edges) == ["Exchange", "ShuffledHashJoin"]
+
+
 def test_sessions_break_only_after_more_than_the_gap(spark):
     def span(start: float, end: float, count: int = 1) -> tuple:
         return (1, NEW_YEAR + timedelta(minutes=start), NEW_YEAR + timedelta(minutes=end), count)

@@ -6,16 +6,18 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import LANE, Salting, fits_broadcast, lookup, measured
+from tillstar.operators.joins import fits_broadcast, lookup, measured
 from tillstar.operators.pairs import describe_sides
 from tillstar.scratch import materialize
-from tillstar.session import shuffle_partitions
 
 log = logging.getLogger(__name__)
 
+_CELL = "_cell"
+_NODES_PER_BAND = 1_000_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` of an undirected graph, its ``component``'s smallest node and ``size``.
@@ -89,7 +91,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     settled = tolerance / (2 * _error_amplification(node_count, damping))
     # Correcting ``base`` can double the error, so the steps in between must more than halve it.
     steps_per_check = math.ceil(math.log(0.45, damping))
-    with _cached_join(moves, like=nodes) as with_scores:
+    with _cached_join(moves, node_count) as with_scores:
         while True:
             for _ in range(steps_per_check):
                 scores = _step(with_scores(scores.select("node", "score")), base)
@@ -111,25 +113,32 @@ def _step(flows: DataFrame, base: float) -> DataFrame:
 
 
 @contextmanager
-def _cached_join(moves: DataFrame, like: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A function that joins ``moves`` to any node table the size of ``like`` without moving them.
+def _cached_join(moves: DataFrame, node_count: int) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that joins ``moves`` to any table with a row per node without moving them.
 
-    While node tables can be broadcast, moves are kept by target, so a step needs no shuffle at all
-    and no target has more moves than that small table has rows. Beyond that, they are kept by
-    source, with hubs salted.
+    Nodes are hashed into bands, and moves are kept in one cell per band of source and of target,
+    which also spreads hubs. However many moves a node has, a step shuffles its score and its
+    partial sums at most once per band. Nothing is broadcast, as that would take all scores through
+    one process at every step.
     """
-    partitions = shuffle_partitions(moves.sparkSession)
-    if fits_broadcast(like):
-        keys, prepare = ["node"], F.broadcast
-        placed = moves.repartition(partitions, "target")
-    else:
-        salting = Salting.for_rows(moves, ["node"])
-        keys, prepare = ["node", LANE], lambda table: salting.copy(table).hint("shuffle_hash")
-        placed = salting.deal(moves).repartition(partitions, *keys)
+    cores = moves.sparkSession.sparkContext.defaultParallelism
+    bands = math.ceil(max(math.sqrt(cores), node_count / _NODES_PER_BAND))
+
+    def band(node: str) -> Column:
+        return F.pmod(F.xxhash64(node), bands).cast("int")
+
+    def in_cells(rows: DataFrame, cell: Column) -> DataFrame:
+        return rows.withColumn(_CELL, cell).repartitionById(bands * bands, _CELL)
+
+    first_cell = band("node") * bands
+    every_cell = F.explode(F.sequence(first_cell, first_cell + bands - 1))
+    placed = in_cells(moves, first_cell + band("target"))
     placed.persist()
     try:
         placed.count()
-        yield lambda table: placed.join(prepare(table), keys)
+        yield lambda table: placed.join(
+            in_cells(table, every_cell).hint("shuffle_hash"), [_CELL, "node"]
+        )
     finally:
         placed.unpersist()
 
