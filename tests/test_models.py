@@ -1,5 +1,6 @@
 """Models are judged on outcomes that they did not see, and must not depend on those outcomes."""
 
+import re
 from collections import Counter
 from random import Random
 
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.awkward import GUEST
-from tests.support.compare import assert_same_rows, query, rows_of
+from tests.support.compare import assert_same_rows, query, rows_of, written_plans
 from tests.support.tables import records, write_shop
 from tillstar import models
 from tillstar.models.classifiers import load_model
@@ -119,6 +120,16 @@ def test_recommendations_are_new_complete_and_ordered(spark, awkward_shop):
         assert mine.score.is_monotonic_decreasing
 
 
+def test_recommendation_evidence_is_divided_before_it_is_summed(spark, awkward_shop, monkeypatch):
+    undivided = models.product_recommendations(spark, awkward_shop)
+    monkeypatch.setattr("tillstar.models.recommendations.EVIDENCE_PER_TASK", 20, raising=False)
+    with written_plans() as plans:
+        assert_same_rows(models.product_recommendations(spark, awkward_shop), undivided)
+    below_the_sums = plans[-1].partition("Union")[0].rpartition("HashAggregate")[2]
+    (tasks,) = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", below_the_sums)
+    assert int(tasks) > undivided.count() / 20
+
+
 def test_recommendations_beat_the_best_sellers(spark, sample_shop):
     hits = f"""
         WITH history AS ({HISTORY}),

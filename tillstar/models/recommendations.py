@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.measures import sums
-from tillstar.operators.joins import lookup, measured
+from tillstar.operators.joins import LANE, Salting, fits_broadcast, lookup, measured
 from tillstar.operators.ordering import in_order
 from tillstar.operators.reshape import repeat_rows, union_all
 from tillstar.plans.history import dated_purchases, neighbouring_products
@@ -15,6 +15,7 @@ from tillstar.sources import Source, open_tables
 from tillstar.warehouse import open_warehouse
 
 RECOMMENDATIONS_TABLE = "recommendations"
+EVIDENCE_PER_TASK = 1_000_000
 
 
 def product_recommendations(
@@ -45,8 +46,11 @@ def product_recommendations(
     rules = _rules(neighbours, min_confidence)
     rules = materialize(lookup(rules, chart.drop("place"), "product_id"))
 
-    by_rule = lookup(owned.withColumnRenamed("product_id", "given"), rules, "given", "inner")
-    by_popularity = lookup(repeat_rows(customers, "depth", "place"), chart, "place", "inner")
+    # Evidence outgrows what it is made from, so tasks are sized by it and not by their input.
+    rule_rows, chart_rows = _evidence_sizes(customers, chart, rules)
+    by_rule = _matched(owned.withColumnRenamed("product_id", "given"), rules, "given", rule_rows)
+    places = repeat_rows(_divided(customers, chart_rows, "customer_id"), "depth", "place")
+    by_popularity = _matched(places, chart, "place", chart_rows)
     pull = F.expr("confidence * ln(1 + times_bought) AS pull")
     evidence = union_all(
         [
@@ -57,7 +61,8 @@ def product_recommendations(
     )
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     recommendations = (
-        evidence.groupBy("customer_id", "product_id")
+        _divided(evidence, rule_rows + 2 * chart_rows, "customer_id", "product_id")
+        .groupBy("customer_id", "product_id")
         .agg(F.expr("max(popularity) + zeroifnull(sum(pull)) AS score"), *sums("times_bought"))
         .where("times_bought IS NULL")
         .withColumn("position", F.row_number().over(best_first))
@@ -67,6 +72,29 @@ def product_recommendations(
     return open_warehouse(spark, location).save(RECOMMENDATIONS_TABLE, recommendations)
 
 
+def _evidence_sizes(customers: DataFrame, chart: DataFrame, rules: DataFrame) -> tuple[int, int]:
+    """About how many rows of evidence the rules will give, and how many the chart."""
+    customer_count, depths = customers.agg(F.count("*"), F.sum("depth")).first()
+    starts = rules.groupBy(F.expr("given AS product_id")).count().join(chart, "product_id")
+    (per_customer,) = starts.selectExpr("sum(count * popularity)").first()
+    return round((per_customer or 0) * customer_count), depths or 0
+
+
+def _divided(rows: DataFrame, evidence_rows: int, *keys: str) -> DataFrame:
+    """``rows`` in enough partitions for so much evidence, and for every core."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, evidence_rows // EVIDENCE_PER_TASK + 1), *keys)
+
+
+def _matched(rows: DataFrame, table: DataFrame, key: str, matches: int) -> DataFrame:
+    """An inner ``lookup`` for customers' ``rows``, in as many tasks as its ``matches`` need."""
+    if fits_broadcast(table):
+        return lookup(_divided(rows, matches, "customer_id", key), table, key, "inner")
+    salting = Salting.for_rows(rows, [key])
+    dealt = _divided(salting.deal(rows, F.xxhash64("customer_id")), matches, key, LANE)
+    return dealt.join(salting.copy(table), [key, LANE]).drop(LANE)
+
+
 def _popularity_chart(owned: DataFrame, customers: DataFrame) -> DataFrame:
     """Each product's share of all customers and its ``place`` by that share."""
     products = owned.groupBy("product_id").agg((-F.count("*")).alias("most_buyers_first"))
