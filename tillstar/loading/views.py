@@ -1,8 +1,9 @@
 """The star view: as a plan, as a stored definition, and as a wide table divided by month."""
 
 from collections.abc import Collection, Sequence
+from contextlib import AbstractContextManager, nullcontext
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.loading.ingest import star_tables
@@ -99,14 +100,21 @@ def store_wide_table(
 
     If the table exists already, ``months`` can limit the work to some (year, month) pairs.
     """
-    view = SHOP.view(tables)
-    salting = Salting.for_rows(tables[SHOP.fact], ["fact_id"])
     if months is None or not changes.definition(WIDE_TABLE):
-        changes.replace(WIDE_TABLE, gathered(view, BY_MONTH, salting), BY_MONTH, shuffle=False)
+        with _rows_by_month(tables, F.lit(True)) as rows:
+            changes.replace(WIDE_TABLE, rows, BY_MONTH, shuffle=False)
     elif months:
         listed = [F.array(*[F.lit(part).cast("int") for part in month]) for month in months]
-        rows = gathered(view.where(F.array(*BY_MONTH).isin(listed)), BY_MONTH, salting)
-        changes.replace_partitions(WIDE_TABLE, set(map(tuple, months)), rows, shuffle=False)
+        with _rows_by_month(tables, F.array(*BY_MONTH).isin(listed)) as rows:
+            changes.replace_partitions(WIDE_TABLE, set(map(tuple, months)), rows, shuffle=False)
+
+
+def _rows_by_month(tables: Tables, wanted: Column) -> AbstractContextManager[DataFrame]:
+    """The view's rows of the ``wanted`` months, placed so that each month gives few, full files."""
+    if SHOP.large_dimensions(tables):
+        return SHOP.tiled_view(tables, list(BY_MONTH), wanted)
+    salting = Salting.for_rows(tables[SHOP.fact], ["fact_id"])
+    return nullcontext(gathered(SHOP.view(tables).where(wanted), BY_MONTH, salting))
 
 
 def materialize_star(

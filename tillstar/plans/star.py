@@ -1,14 +1,16 @@
 """A star schema described as data, and the ways of joining it."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstar.functions.measures import WEIGHT
 from tillstar.operators.joins import (
+    LANE,
     Salting,
     estimated_bytes,
     fits_broadcast,
@@ -16,6 +18,7 @@ from tillstar.operators.joins import (
     measured,
     row_origin,
 )
+from tillstar.operators.tiles import in_tiles
 from tillstar.session import map_concurrently
 from tillstar.sources import Tables
 
@@ -23,6 +26,7 @@ from tillstar.sources import Tables
 PRUNE_JOINS_FROM_BYTES = 1 << 30
 
 _ORIGIN = "_origin"
+_SPREAD = "_spread"
 
 
 @dataclass(frozen=True)
@@ -99,6 +103,36 @@ class Star:
 
         return self._join(facts, needed).select(*columns)
 
+    def large_dimensions(self, tables: Tables) -> list[Dimension]:
+        """The dimensions whose part of the view is too large to broadcast."""
+        return [
+            each for each in self.dimensions if not fits_broadcast(each.rows(tables, self.columns))
+        ]
+
+    @contextmanager
+    def tiled_view(self, tables: Tables, by: Sequence[str], where: Column) -> Iterator[DataFrame]:
+        """The view's rows ``where`` the columns ``by`` meet a condition, lying together by those.
+
+        Write them inside the block. The facts are never shuffled, and get their other attributes
+        only once they are in place.
+        """
+        facts, large = tables[self.fact], self.large_dimensions(tables)
+        leading = self.providing(*by)
+        later = [each for each in self.dimensions if each not in leading.dimensions]
+        # Facts that share a row of the last large dimension share a tile, so it is sent only there.
+        key = (large or self.dimensions)[-1].key
+        dealt = Salting.for_rows(facts, [key]).deal(facts, row_origin(facts))
+        own = dict.fromkeys([*self.providing().columns, *(each.key for each in self.dimensions)])
+        narrow = dealt.select(*own, F.xxhash64(key, LANE).alias(_SPREAD))
+        placed = leading._join(narrow, lambda each: each.rows(tables, self.columns)).where(where)
+        with in_tiles(placed, by, _SPREAD) as tiles:
+            rows = tiles.rows
+            for dimension in later:
+                join = tiles.join if dimension in large else lookup
+                rows = join(rows, dimension.rows(tables, self.columns), dimension.key)
+            # Side by side, the repeats of a long attribute compress well.
+            yield rows.sortWithinPartitions(*by, key).select(*self.columns)
+
     def schema(self, tables: Tables) -> StructType:
         """The view's columns, from those of its tables. No rows are read."""
         owners = {name: each.table for each in self.dimensions for name in each.attributes}

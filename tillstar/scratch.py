@@ -54,6 +54,20 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_buckets(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Like ``materialize``, but in buckets of ``key``, so that a join on it needs no shuffle.
+
+    Only a named table can have buckets. The name is given up at once, which leaves the files.
+    """
+    spark, name = rows.sparkSession, f"tillstar_scratch_{uuid.uuid4().hex}"
+    writer = rows.write.options(path=f"{scratch_folder(spark)}/rows", compression="zstd")
+    try:
+        writer.bucketBy(buckets, key).saveAsTable(name, format="parquet")
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """Like ``materialize`` for independent frames, which are computed at the same time."""
     return map_concurrently(frames[0].sparkSession, materialize, frames)
