@@ -1,5 +1,7 @@
 """What the loading and cleaning jobs store, and how they behave when repeated or stopped."""
 
+import re
+
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -11,6 +13,8 @@ from tests.support.compare import (
     defined_result,
     query,
     rows_of,
+    settings,
+    written_plans,
 )
 from tests.support.tables import change, frame, write_shop
 from tillstar import kpis, loading, quality
@@ -225,6 +229,24 @@ def test_the_wide_table_catches_up_in_the_affected_month_only(spark, tables, loc
     assert len(before) > 20 and len(before - set(wide.inputFiles())) == 1
 
 
+def test_many_new_purchases_do_not_shuffle_the_stored_ones(spark, tables, location):
+    tables["fact_sales"] = frame(spark, "fact_sales", [{"fact_id": key} for key in (1, 2, 2, 3, 3)])
+    log = [change(key, "I", fact_id=key, visits=7) for key in range(3, 40_000)]
+    tables["fact_changes"] = frame(spark, "fact_changes", [*log, change(1, "D", fact_id=1)])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}), written_plans() as plans:
+        wide = loading.incremental_star_refresh(spark, tables, location)
+    expected = [(2, None), (2, None), *[(key, 7) for key in range(3, 40_000)]]
+    assert_same_rows(wide.select("fact_id", "visits"), expected)
+    assert re.findall(r"(\w+) \[fact_id.*LeftAnti", "".join(plans)) == ["BroadcastHashJoin"]
+
+
+def test_stored_files_can_be_split_among_readers(spark, location):
+    warehouse = Warehouse(spark, location)
+    warehouse.save("numbers", spark.range(1_200_000, numPartitions=1))
+    (file,) = pq.ParquetDataset(*warehouse.paths("numbers")).fragments
+    assert [group.num_rows for group in file.row_groups] == [500_000, 500_000, 200_000]
+
+
 def test_the_clean_star_lies_beside_the_raw_one(spark, tables, location):
     loading.ingest_tables(spark, tables, location)
     raw = Warehouse(spark, location, read_only=True)

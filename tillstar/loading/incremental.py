@@ -1,16 +1,17 @@
 """Keeping the warehouse and its wide table current from the change logs, without a reload."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.loading.ingest import star_tables
 from tillstar.loading.tracking import TrackedTable, admit_changes
 from tillstar.loading.views import WIDE_TABLE, store_wide_table
 from tillstar.operators.joins import rows_with_ids
-from tillstar.operators.reshape import union_all
 from tillstar.plans.shop import SHOP, STAR_VIEW
 from tillstar.sources import Source, Tables, open_tables
 from tillstar.warehouse import Warehouse, companion, open_warehouse
-from tillstar.warehouse.partitioning import BY_MONTH
+from tillstar.warehouse.partitioning import BY_MONTH, Partition
 
 # Each change log, the table that it changes, and that table's key.
 _LOGS = (
@@ -58,8 +59,16 @@ def _update_wide_table(logs: Tables, warehouse: Warehouse) -> None:
         for log, _, key in _LOGS:
             entries = logs[log].select(key, "change_id")
             changed[key] = admit_changes(entries, key, companion(WIDE_TABLE, log), changes)
-        affected = [rows_with_ids(warehouse[WIDE_TABLE], ids, key) for key, ids in changed.items()]
-        written = rows_with_ids(warehouse[SHOP.fact], changed["fact_id"], "fact_id")
-        affected.append(SHOP.providing(*BY_MONTH).view(warehouse, list(BY_MONTH), written))
-        months = warehouse.partitions_for(WIDE_TABLE, union_all(affected))
-        store_wide_table(warehouse, changes, months)
+        store_wide_table(warehouse, changes, _affected_months(warehouse, changed))
+
+
+def _affected_months(warehouse: Warehouse, changed: Mapping[str, DataFrame]) -> set[Partition]:
+    """Where the ``changed`` ids lie or will lie. A month that is found is not searched again."""
+    written = rows_with_ids(warehouse[SHOP.fact], changed["fact_id"], "fact_id")
+    dated = SHOP.providing(*BY_MONTH).view(warehouse, list(BY_MONTH), written)
+    months = warehouse.partitions_for(WIDE_TABLE, dated)
+    for key, ids in changed.items():
+        if others := warehouse.partitions(WIDE_TABLE) - months:
+            stored = warehouse.read_partitions(WIDE_TABLE, others)
+            months |= warehouse.partitions_for(WIDE_TABLE, rows_with_ids(stored, ids, key))
+    return months

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.changes import apply_changes, latest_changes, newer_changes
+from tillstar.operators.changes import latest_changes, newer_changes, written_rows
 from tillstar.operators.joins import fits_broadcast, lookup, measured, rows_with_ids
 from tillstar.operators.reshape import union_all
 from tillstar.scratch import materialize
@@ -90,10 +90,11 @@ class TrackedTable:
             for name in overlay.tables:
                 changes.drop(name)
         if fresh is not None:
+            replaced = self._replaced_keys(changes, fresh)
             changes.rewrite_files(
                 self.name,
-                touched=lambda stored: rows_with_ids(stored, fresh, key),
-                update=lambda stored: self._updated(stored, fresh),
+                touched=lambda stored: rows_with_ids(stored, replaced, key),
+                update=lambda stored: self._updated(stored, fresh, replaced),
             )
 
     def with_last_change(self) -> DataFrame:
@@ -101,10 +102,27 @@ class TrackedTable:
         last = _last_entries(self.warehouse[self.ledger], self.key).toDF(self.key, "last_change_id")
         return lookup(self.warehouse[self.name], measured(last), self.key)
 
-    def _updated(self, stored: DataFrame, latest: DataFrame) -> DataFrame:
-        rows = apply_changes(stored, latest, self.key)
-        if fits_broadcast(latest.select(self.key)):
-            return rows
-        # The join has scattered the rows. Gathering runs of keys lets the next merge skip files.
-        runs = rows.withColumn("_run", F.shiftright(self.key, _ID_RUN_BITS))
+    def _replaced_keys(self, changes: Transaction, latest: DataFrame) -> DataFrame:
+        """The keys whose stored rows must go.
+
+        Too many to broadcast are narrowed to those that the table holds. That shuffles only its
+        keys, and keeps any number of new ones from forcing a shuffle of its whole rows.
+        """
+        keys = latest.select(self.key)
+        if fits_broadcast(keys):
+            return keys
+        stored = self.warehouse.scan(changes.definition(self.name)).select(self.key)
+        return materialize(rows_with_ids(stored, keys, self.key).distinct(), self.warehouse.spark)
+
+    def _updated(self, stored: DataFrame, latest: DataFrame, replaced: DataFrame) -> DataFrame:
+        untouched = lookup(stored, replaced, self.key, "left_anti")
+        written = written_rows(latest).to(stored.schema)
+        if not fits_broadcast(replaced):
+            return self._in_runs(untouched.unionByName(written))
+        is_small = fits_broadcast(latest.select(self.key))
+        return untouched.unionByName(written if is_small else self._in_runs(written))
+
+    def _in_runs(self, scattered: DataFrame) -> DataFrame:
+        """Gathering runs of keys after a shuffle lets the next merge skip files."""
+        runs = scattered.withColumn("_run", F.shiftright(self.key, _ID_RUN_BITS))
         return runs.hint("rebalance", "_run").drop("_run")

@@ -37,6 +37,9 @@ from tillstar.warehouse.views import View
 _WRITE_ID = "write_id"
 _FILE = "_file"
 
+# Readers cannot split a row group, and one of the default size holds millions of narrow rows.
+_ROW_GROUPS = {"parquet.block.row.count.limit": "500000"}
+
 # Jobs of one application take turns to commit, as not every file system refuses a second rename.
 _COMMITTING = threading.Lock()
 
@@ -371,7 +374,7 @@ class Transaction:
         levels = partition_columns(table.partitioning)
         rows = gathered(rows, table.partitioning) if shuffle else rows
         writer = rows.withColumns(levels).write.partitionBy(*levels) if levels else rows.write
-        writer.parquet(f"{self.warehouse.location}/{folder}")
+        writer.options(**_ROW_GROUPS).parquet(f"{self.warehouse.location}/{folder}")
         written = self.warehouse.folders_of_write(folder, len(levels))
         self.relations[name] = replace(table, folders=(*table.folders, *written))
 
