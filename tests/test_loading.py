@@ -16,13 +16,13 @@ from tests.support.compare import (
     settings,
     written_plans,
 )
-from tests.support.tables import change, frame, write_shop
+from tests.support.tables import change, frame, records, write_shop
 from tillstar import kpis, loading, quality
 from tillstar.files import Files
-from tillstar.loading import export
+from tillstar.loading import export, incremental, tracking
 from tillstar.loading.monthly import MONTHLY_TABLE
 from tillstar.loading.views import WIDE_TABLE
-from tillstar.operators.joins import Salting
+from tillstar.operators.joins import Salting, rows_with_ids
 from tillstar.plans.shop import SHOP, STAR_VIEW
 from tillstar.quality import cleaning, conform
 from tillstar.schema import FACT_COLUMNS, SchemaError
@@ -240,6 +240,55 @@ def test_many_new_purchases_do_not_shuffle_the_stored_ones(spark, tables, locati
     assert re.findall(r"(\w+) \[fact_id.*LeftAnti", "".join(plans)) == ["BroadcastHashJoin"]
 
 
+def test_a_refresh_ranks_each_log_and_searches_each_table_once(
+    spark, awkward_shop, as_if_large, monkeypatch
+):
+    def recording(rows, ids, key):
+        searched.extend(set(re.findall(r"(\w+)/write_id=", " ".join(rows.inputFiles()))))
+        return rows_with_ids(rows, ids, key)
+
+    searched = []
+    for module in (incremental, tracking):
+        monkeypatch.setattr(module, "rows_with_ids", recording)
+    with written_plans() as plans:
+        assert_as_defined(loading.incremental_star_refresh, spark, awkward_shop)
+    assert (searched.count("fact_sales"), searched.count("dim_customer")) == (1, 1)
+    assert sum("row_number" in plan for plan in plans) == 2
+
+
+@pytest.mark.parametrize("shop", ["null_shop", "empty_shop"])
+def test_a_large_refresh_takes_null_and_empty_tables(spark, request, shop, as_if_large):
+    assert_as_defined(loading.incremental_star_refresh, spark, request.getfixturevalue(shop))
+
+
+def test_an_overtaken_change_leads_to_the_month_that_the_purchase_is_in(spark, tables, location):
+    days = records("date_id year month", *[(month, 2024, month) for month in (1, 2, 3)])
+    older, later = change(1, "U", fact_id=7, date_id=2), change(2, "U", fact_id=7, date_id=3)
+    tables["dim_date"] = frame(spark, "dim_date", days)
+    tables["fact_sales"] = frame(spark, "fact_sales", records("fact_id date_id", (7, 1), (7, 1)))
+    for job, log in (
+        (loading.incremental_star_refresh, []),
+        (loading.merge_fact_changes, [later]),
+        (loading.incremental_star_refresh, [older, change(3, "I", fact_id=8)]),
+    ):
+        result = job(spark, tables | {"fact_changes": frame(spark, "fact_changes", log)}, location)
+    assert_same_rows(result.select("fact_id", "month"), [(7, 3), (8, None)])
+
+
+def test_a_large_merge_rewrites_just_the_files_with_its_keys(spark, tables, location, as_if_large):
+    warehouse, files = Warehouse(spark, location), []
+    for keys in ([2, 4], [1, 3, 3], [3, 6], [5]):
+        with warehouse.transaction() as changes:
+            facts = frame(spark, "fact_sales", [{"fact_id": key} for key in keys])
+            changes.append("fact_sales", facts.coalesce(1))
+        files += set(warehouse["fact_sales"].inputFiles()) - set(files)
+    log = [change(1, "U", fact_id=3), change(2, "D", fact_id=5), change(3, "I", fact_id=9)]
+    tables["fact_changes"] = frame(spark, "fact_changes", log)
+    merged = loading.merge_fact_changes(spark, tables, location)
+    assert_same_rows(merged.select("fact_id"), [(key,) for key in (1, 2, 3, 4, 6, 9)])
+    assert set(files) & set(merged.inputFiles()) == {files[0]}
+
+
 def test_stored_files_can_be_split_among_readers(spark, location):
     warehouse = Warehouse(spark, location)
     warehouse.save("numbers", spark.range(1_200_000, numPartitions=1))

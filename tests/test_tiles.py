@@ -5,9 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.compare import assert_same_rows, query, written_plans
+from tests.support.compare import assert_as_defined, assert_same_rows, query, written_plans
 from tillstar import loading
 from tillstar.loading.views import WIDE_TABLE
+from tillstar.operators.joins import Salting
 from tillstar.sources import open_tables
 from tillstar.warehouse import Warehouse
 
@@ -34,6 +35,11 @@ def test_tiles_of_one_month_replace_only_its_files(spark, awkward_shop, location
     assert len(before - set(after.inputFiles())) == 2
 
 
+def test_months_of_one_tile_need_no_search_for_hot_keys(spark, awkward_shop, monkeypatch):
+    monkeypatch.setattr(Salting, "for_rows", lambda *_: pytest.fail("the facts were read again"))
+    assert_as_defined(loading.materialize_star, spark, awkward_shop)
+
+
 def test_copies_of_one_purchase_fill_several_tiles(spark, null_shop, location, monkeypatch):
     monkeypatch.setattr("tillstar.operators.tiles.ROWS_PER_TILE", 1000)
     tables, warehouse = dict(open_tables(spark, null_shop)), Warehouse(spark, location)

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.loading.ingest import star_tables
 from tillstar.loading.tracking import TrackedTable, admit_changes
 from tillstar.loading.views import WIDE_TABLE, store_wide_table
+from tillstar.operators.changes import latest_changes, written_rows
 from tillstar.operators.joins import rows_with_ids
-from tillstar.plans.shop import SHOP, STAR_VIEW
+from tillstar.plans.shop import DATE, SHOP, STAR_VIEW
+from tillstar.scratch import materialize
 from tillstar.sources import Source, Tables, open_tables
 from tillstar.warehouse import Warehouse, companion, open_warehouse
 from tillstar.warehouse.partitioning import BY_MONTH, Partition
@@ -30,10 +32,13 @@ def incremental_star_refresh(
     """
     tables, warehouse = open_tables(spark, source), open_warehouse(spark, location)
     _store_what_is_missing(tables, warehouse)
+    latest, merged = {}, {}
     with warehouse.transaction() as changes:
         for log, table, key in _LOGS:
-            TrackedTable(warehouse, table, key).merge(tables[log], changes)
-    _update_wide_table(tables, warehouse)
+            latest[log] = materialize(latest_changes(tables[log].drop("changed_at"), key), spark)
+            tracked = TrackedTable(warehouse, table, key)
+            merged[table] = tracked.merge(latest[log], changes, reduced=True)
+    _update_wide_table(latest, warehouse, merged[SHOP.fact])
     return warehouse[WIDE_TABLE]
 
 
@@ -48,7 +53,7 @@ def _store_what_is_missing(snapshot: Tables, warehouse: Warehouse) -> None:
             store_wide_table(warehouse, changes)
 
 
-def _update_wide_table(logs: Tables, warehouse: Warehouse) -> None:
+def _update_wide_table(latest: Tables, warehouse: Warehouse, merged: DataFrame) -> None:
     """Rebuild the months that changed purchases leave or enter, or where changed customers bought.
 
     The wide table has ledgers of its own. It thus catches up on changes that reached the tables
@@ -57,14 +62,29 @@ def _update_wide_table(logs: Tables, warehouse: Warehouse) -> None:
     with warehouse.transaction() as changes:
         changed = {}
         for log, _, key in _LOGS:
-            entries = logs[log].select(key, "change_id")
-            changed[key] = admit_changes(entries, key, companion(WIDE_TABLE, log), changes)
-        store_wide_table(warehouse, changes, _affected_months(warehouse, changed))
+            needed = (key, "change_id", "op", DATE.key)
+            entries = latest[log].select([name for name in needed if name in latest[log].columns])
+            ledger = companion(WIDE_TABLE, log)
+            changed[key] = admit_changes(entries, key, ledger, changes, reduced=True)
+        written = _written_purchases(warehouse, changed["fact_id"], merged)
+        store_wide_table(warehouse, changes, _affected_months(warehouse, changed, written))
 
 
-def _affected_months(warehouse: Warehouse, changed: Mapping[str, DataFrame]) -> set[Partition]:
+def _written_purchases(warehouse: Warehouse, changed: DataFrame, merged: DataFrame) -> DataFrame:
+    """The ``changed`` purchases with the dates that the fact table now has for them.
+
+    Changes that were just ``merged`` say so themselves. Any others may have been overtaken by later
+    ones that another job applied, so only then is the table searched.
+    """
+    if changed.join(merged, "fact_id", "left_anti").isEmpty():
+        return written_rows(changed)
+    return rows_with_ids(warehouse[SHOP.fact], changed, "fact_id")
+
+
+def _affected_months(
+    warehouse: Warehouse, changed: Mapping[str, DataFrame], written: DataFrame
+) -> set[Partition]:
     """Where the ``changed`` ids lie or will lie. A month that is found is not searched again."""
-    written = rows_with_ids(warehouse[SHOP.fact], changed["fact_id"], "fact_id")
     dated = SHOP.providing(*BY_MONTH).view(warehouse, list(BY_MONTH), written)
     months = warehouse.partitions_for(WIDE_TABLE, dated)
     for key, ids in changed.items():

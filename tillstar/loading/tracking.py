@@ -15,13 +15,16 @@ _MAX_APPENDS = 64
 _ID_RUN_BITS = 20
 
 
-def admit_changes(log: DataFrame, key: str, ledger: str, changes: Transaction) -> DataFrame:
+def admit_changes(
+    log: DataFrame, key: str, ledger: str, changes: Transaction, *, reduced: bool = False
+) -> DataFrame:
     """Each key's latest change in ``log``, unless the table ``ledger`` has it or a later one.
 
     Those that pass are entered there, deletes too, so that no older change can follow them.
+    A ``reduced`` log is a stored one that holds only each key's latest change.
     """
     warehouse = changes.warehouse
-    fresh = materialize(latest_changes(log, key), warehouse.spark)
+    fresh = log if reduced else materialize(latest_changes(log, key), warehouse.spark)
     if ledger in warehouse:
         applied = _last_entries(rows_with_ids(warehouse[ledger], fresh, key), key)
         fresh = materialize(newer_changes(fresh, applied, key))
@@ -55,13 +58,16 @@ class TrackedTable:
     def _overlay(self) -> Overlay:
         return Overlay(companion(self.name, "settled"), companion(self.name, "deferred"), self.key)
 
-    def merge(self, log: DataFrame, changes: Transaction) -> None:
-        """Fold what is new in ``log`` into the table."""
-        self.fold(changes, self.admit(log, changes))
+    def merge(self, log: DataFrame, changes: Transaction, *, reduced: bool = False) -> DataFrame:
+        """Fold what is new in ``log`` into the table, and return those changes."""
+        fresh = self.admit(log, changes, reduced=reduced)
+        self.fold(changes, fresh)
+        return fresh
 
-    def admit(self, log: DataFrame, changes: Transaction) -> DataFrame:
+    def admit(self, log: DataFrame, changes: Transaction, *, reduced: bool = False) -> DataFrame:
         """The changes that are new to the table. Fold or defer them in the same transaction."""
-        return admit_changes(log.drop("changed_at"), self.key, self.ledger, changes)
+        entries = log.drop("changed_at")
+        return admit_changes(entries, self.key, self.ledger, changes, reduced=reduced)
 
     def defer(self, changes: Transaction, fresh: DataFrame) -> None:
         """Only append ``fresh``, because a few scattered corrections can touch most files.
@@ -90,10 +96,10 @@ class TrackedTable:
             for name in overlay.tables:
                 changes.drop(name)
         if fresh is not None:
-            replaced = self._replaced_keys(changes, fresh)
+            replaced, files = self._replaced_keys(changes, fresh)
             changes.rewrite_files(
                 self.name,
-                touched=lambda stored: rows_with_ids(stored, replaced, key),
+                touched=lambda rows: rows_with_ids(rows, replaced, key) if files is None else files,
                 update=lambda stored: self._updated(stored, fresh, replaced),
             )
 
@@ -102,17 +108,22 @@ class TrackedTable:
         last = _last_entries(self.warehouse[self.ledger], self.key).toDF(self.key, "last_change_id")
         return lookup(self.warehouse[self.name], measured(last), self.key)
 
-    def _replaced_keys(self, changes: Transaction, latest: DataFrame) -> DataFrame:
-        """The keys whose stored rows must go.
+    def _replaced_keys(
+        self, changes: Transaction, latest: DataFrame
+    ) -> tuple[DataFrame, DataFrame | None]:
+        """The keys whose stored rows must go, and their files if the table had to be searched.
 
         Too many to broadcast are narrowed to those that the table holds. That shuffles only its
         keys, and keeps any number of new ones from forcing a shuffle of its whole rows.
         """
         keys = latest.select(self.key)
         if fits_broadcast(keys):
-            return keys
-        stored = self.warehouse.scan(changes.definition(self.name)).select(self.key)
-        return materialize(rows_with_ids(stored, keys, self.key).distinct(), self.warehouse.spark)
+            return keys, None
+        warehouse, table = self.warehouse, changes.definition(self.name)
+        stored = warehouse.keys_by_file(table, self.key)
+        found = materialize(rows_with_ids(stored, keys, self.key).distinct(), warehouse.spark)
+        # As one of two columns, the keys would seem half their size to a broadcast.
+        return materialize(found.select(self.key)), warehouse.files_with_ids(table, found)
 
     def _updated(self, stored: DataFrame, latest: DataFrame, replaced: DataFrame) -> DataFrame:
         untouched = lookup(stored, replaced, self.key, "left_anti")

@@ -5,7 +5,7 @@ are stored once, in tiles of about equal size, and each tile is sent only the ma
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import cycle, islice
@@ -46,23 +46,29 @@ class Tiles:
         return rows.join(matches.hint("shuffle_hash"), [_TILE, key], how)
 
 
+def tiles_needed(rows: DataFrame, group: Sequence[str]) -> dict[tuple, int]:
+    """How many tiles each ``group`` fills. Groups must be as few as a table's folders or files."""
+    sizes = rows.groupBy(*group).count().collect()
+    return {tuple(values): math.ceil(size / ROWS_PER_TILE) for *values, size in sizes}
+
+
 @contextmanager
-def in_tiles(rows: DataFrame, group: Sequence[str], spread_by: str) -> Iterator[Tiles]:
+def in_tiles(
+    rows: DataFrame, group: Sequence[str], spread_by: str, needed: Mapping[tuple, int]
+) -> Iterator[Tiles]:
     """Store ``rows`` in tiles that hold one ``group`` each. Compute their joins inside the block.
 
-    A large group is divided by the integer column ``spread_by``, which is not stored. Groups must
-    be as few as a table's folders or files, and ``rows`` is read twice.
+    A group for which several are ``needed`` is divided by the integer column ``spread_by``, which
+    is not stored.
     """
     spark = rows.sparkSession
-    sizes = rows.groupBy(*group).count().collect()
-    needed = [(values, math.ceil(size / ROWS_PER_TILE)) for *values, size in sizes]
     most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-    count = min(sum(tiles for _, tiles in needed) or 1, most)
+    count = min(sum(needed.values()) or 1, most)
     labels = cycle(_labels(spark, count))
     fields = [StructField(f"_tiled_{name}", rows.schema[name].dataType) for name in group]
     layout = literal_rows(
         spark,
-        [(*values, list(islice(labels, tiles))) for values, tiles in needed],
+        [(*values, list(islice(labels, tiles))) for values, tiles in needed.items()],
         StructType([*fields, StructField("_labels", ArrayType(LongType()))]),
     )
     same_group = [F.col(name).eqNullSafe(F.col(f"_tiled_{name}")) for name in group]

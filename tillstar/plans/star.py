@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from tillstar.functions.measures import WEIGHT
 from tillstar.operators.joins import (
     LANE,
+    UNSALTED,
     Salting,
     estimated_bytes,
     fits_broadcast,
@@ -18,7 +19,7 @@ from tillstar.operators.joins import (
     measured,
     row_origin,
 )
-from tillstar.operators.tiles import in_tiles
+from tillstar.operators.tiles import in_tiles, tiles_needed
 from tillstar.session import map_concurrently
 from tillstar.sources import Tables
 
@@ -121,11 +122,14 @@ class Star:
         later = [each for each in self.dimensions if each not in leading.dimensions]
         # Facts that share a row of the last large dimension share a tile, so it is sent only there.
         key = (large or self.dimensions)[-1].key
-        dealt = Salting.for_rows(facts, [key]).deal(facts, row_origin(facts))
         own = dict.fromkeys([*self.providing().columns, *(each.key for each in self.dimensions)])
-        narrow = dealt.select(*own, F.xxhash64(key, LANE).alias(_SPREAD))
+        narrow = facts.select(*own, row_origin(facts).alias(_SPREAD))
         placed = leading._join(narrow, lambda each: each.rows(tables, self.columns)).where(where)
-        with in_tiles(placed, by, _SPREAD) as tiles:
+        needed = tiles_needed(placed, by)
+        is_divided = any(count > 1 for count in needed.values())
+        salting = Salting.for_rows(facts, [key]) if is_divided else UNSALTED
+        dealt = salting.deal(placed, F.col(_SPREAD)).withColumn(_SPREAD, F.xxhash64(key, LANE))
+        with in_tiles(dealt.drop(LANE), by, _SPREAD, needed) as tiles:
             rows = tiles.rows
             for dimension in later:
                 join = tiles.join if dimension in large else lookup

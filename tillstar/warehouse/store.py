@@ -36,6 +36,7 @@ from tillstar.warehouse.views import View
 
 _WRITE_ID = "write_id"
 _FILE = "_file"
+_FILE_ID = "_file_id"
 
 # Readers cannot split a row group, and one of the default size holds millions of narrow rows.
 _ROW_GROUPS = {"parquet.block.row.count.limit": "500000"}
@@ -225,6 +226,22 @@ class Warehouse(Mapping[str, DataFrame]):
             rows = rows.withColumn(_FILE, F.substring_index("_metadata.file_path", "/", -3))
         return rows.to(columns)
 
+    def keys_by_file(self, table: Table, key: str) -> DataFrame:
+        """Each row's ``key`` with an id of its file, which is cheaper to shuffle than the name."""
+        rows = self.scan(table)
+        name = rows.metadataColumn("_metadata")["file_name"] if table.folders else F.lit("")
+        return rows.select(key, F.xxhash64(name).alias(_FILE_ID))
+
+    def files_with_ids(self, table: Table, found: DataFrame) -> DataFrame:
+        """The files, as ``scan`` names them, of the rows ``found`` among ``keys_by_file``."""
+        paths = [(path,) for path in self.scan(table).inputFiles()]
+        return (
+            literal_rows(self.spark, paths, "path string")
+            .select(F.substring_index("path", "/", -3).alias(_FILE))
+            .withColumn(_FILE_ID, F.xxhash64(F.substring_index(_FILE, "/", -1)))
+            .join(found.select(_FILE_ID).distinct(), _FILE_ID)
+        )
+
     def _latest_catalog(self) -> Catalog:
         """Versions are consecutive, so only those after the known one are looked for."""
         known = self.catalog
