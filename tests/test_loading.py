@@ -312,6 +312,20 @@ def test_the_clean_star_lies_beside_the_raw_one(spark, tables, location):
     assert both[conform.CLEAN_VIEW].count() == raw["fact_sales"].count() - removed["fact_sales"]
 
 
+def test_conformed_kpis_count_repeated_unknown_and_null_customers(spark, tmp_path):
+    purchases = [(1, 1, 1, 10, 2), (1, 1, 1, 10, 2), (2, 1, 2, None, 4), (3, 2, 1, 5, None)]
+    strangers = [(4, 9, 1, 7, 1), (5, None, 1, 3, 1), (6, None, None, None, None)]
+    statuses = [(1, "Nov"), (1, "Nov"), (1, ""), (2, None)]
+    columns = "fact_id customer_id discount_id spend_per_txn visits"
+    shop = write_shop(
+        tmp_path,
+        fact_sales=records(columns, *purchases, *strangers),
+        dim_customer=records("customer_id customer_status", *statuses),
+        dim_discount=records("discount_id discount_used", (1, "Yes"), (2, "No"), (2, "Yes")),
+    )
+    assert_as_defined(quality.conform_star, spark, shop)
+
+
 def test_validation_divides_the_facts_without_loss(spark, tables, location):
     quality.validate_facts(spark, tables, location)
     warehouse = Warehouse(spark, location)

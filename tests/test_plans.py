@@ -10,6 +10,7 @@ from tillstar import analysis, estimates, kpis, loading, quality
 from tillstar.operators.changes import latest_changes
 from tillstar.plans import star
 from tillstar.plans.shop import SHOP
+from tillstar.quality import conform
 from tillstar.quality.cleaning import with_broken_rules
 from tillstar.sources import open_tables
 
@@ -80,6 +81,12 @@ def test_filters_on_the_view_reach_the_scans_through_salted_joins(spark, sample_
     assert "GreaterThan(visits,900)" in plan
 
 
+def test_conformed_kpis_shuffle_totals_before_they_are_stacked(spark, awkward_shop, as_if_large):
+    plan = plan_of(conform._kpis_by_label("raw", open_tables(spark, awkward_shop), SHOP))
+    assert not re.search(r"Exchange hashpartitioning\(attribute[^\n]*customer_id", plan)
+    assert re.search(r"Exchange hashpartitioning\(customer_id[^\n]*\n[^\n]*HashAggregate", plan)
+
+
 def test_rank_filters_apply_before_the_shuffle(spark, awkward_shop):
     latest = latest_changes(open_tables(spark, awkward_shop)["fact_changes"], "fact_id")
     for result in (latest, analysis.top_products_by_category(spark, awkward_shop)):

conform_star: add up purchases before joining customers

Symptom: Cleaning 0.06 GB of tables (3.0M purchases) wrote and read 696 MB of shuffle.
Evidence: The raw and clean KPIs shuffled every purchase to look up its customer (232 MB), then shuffled each customer's totals again once per attribute (198 MB).
Fix: Total the purchases by customer and labels first, join the customers to those totals, and count per attribute in the task that already holds the customer.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1088 -> 744 s, shuffle 5.72 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 1.72 -> 1.72 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 5609 -> 3001 s, shuffle 40.05 -> 25.28 GB, spill 8.64 -> 0.00 GB, read 10.97 -> 9.69 GB, longest task 38 -> 11 s, peak JVM execution memory of a task 1275 -> 772 MB; with hot keys, at 1 GB of input CPU 860 -> 948 s, shuffle 5.37 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 1.68 -> 1.68 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -14,6 +14,7 @@ from tillstar.plans.star import Dimension, Star
 from tillstar.quality.cleaning import distinct_purchases
 from tillstar.quality.profile import LABEL_ATTRIBUTES, label_variants
 from tillstar.scratch import materialize
+from tillstar.session import shuffle_partitions
 from tillstar.sources import Source, Tables, open_tables
 from tillstar.warehouse import open_warehouse
 from tillstar.warehouse.inspection import row_counts
@@ -75,12 +76,32 @@ def _removed_rows(raw: Tables, clean: Tables) -> DataFrame:
     return counts.selectExpr("table_name", "raw_rows", "raw_rows - row_count AS removed_rows")
 
 
+def _totals_by_customer(tables: Tables, star: Star) -> DataFrame:
+    """The view's totals by customer and compared labels, with each customer's rows in one task.
+
+    Purchases are added up before they meet the customers. Only totals are then shuffled, and even
+    the busiest account has just one row per combination of labels.
+    """
+    (customer,) = star.providing("customer_status").dimensions
+    others = replace(star, dimensions=tuple(each for each in star.dimensions if each != customer))
+    labels = [name for name in _COMPARED if name not in customer.attributes]
+    statuses = customer.counted_rows(tables, _COMPARED)
+    # Grouping these rows further takes no shuffle, so a task holds both halves of that aggregation.
+    tasks = 2 * shuffle_partitions(statuses.sparkSession)
+    return (
+        totals_by(tables, [*labels, customer.key], others)
+        .repartition(tasks, customer.key)
+        .join(statuses, customer.key, "left")
+        .withColumns({name: F.expr(f"{name} * coalesce({customer.copies}, 1)") for name in TOTALS})
+    )
+
+
 def _kpis_by_label(stage: str, tables: Tables, star: Star) -> DataFrame:
     """All attributes share one pass. One more, with a single label, counts all known customers."""
     labels = {name: F.col(name) for name in _COMPARED} | {"everyone": F.lit("")}
     known = F.max("known").over(Window.partitionBy())
     return (
-        totals_by(tables, [*_COMPARED, "customer_id"], star)
+        _totals_by_customer(tables, star)
         .select(stack(labels, "attribute", "label"), "customer_id", *TOTALS)
         .groupBy("attribute", "label", "customer_id")
         .agg(*sums(*TOTALS))
