@@ -5,14 +5,17 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_same_rows, plan_of, query, settings
+from tests.support.tables import write_shop
 from tillstar import analysis, estimates, kpis, loading, quality
 from tillstar.operators.changes import latest_changes
 from tillstar.plans import star
-from tillstar.plans.shop import SHOP
+from tillstar.plans.shop import SHOP, STAR_VIEW
 from tillstar.quality import conform
 from tillstar.quality.cleaning import with_broken_rules
 from tillstar.sources import open_tables
+from tillstar.warehouse import Warehouse
 
 
 def fact_scans(result) -> list[set[str]]:
@@ -81,6 +84,23 @@ def test_filters_on_the_view_reach_the_scans_through_salted_joins(spark, sample_
     assert "GreaterThan(visits,900)" in plan
 
 
+def test_the_whole_view_shuffles_no_labels_of_small_dimensions(spark, tmp_path, location):
+    def shuffled_joins_come_first(result) -> bool:
+        joins = re.findall(r"(\w+)Join \[", plan_of(result))
+        assert len(joins) == 7 and joins.count("BroadcastHash") == 5
+        return joins[:5] == ["BroadcastHash"] * 5
+
+    tables = awkward_tables()
+    for table, key in (("dim_customer", "customer_id"), ("dim_product", "product_id")):
+        tables[table] = [*tables[table], *({key: -number} for number in range(10, 20_000))]
+    shop = write_shop(tmp_path / "shop", **tables)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+        whole = loading.star_view(spark, shop, location)
+        assert shuffled_joins_come_first(whole)
+        assert not shuffled_joins_come_first(Warehouse(spark, location)[STAR_VIEW])
+        assert_same_rows(whole, query(shop, "FROM fact_with_dim"))
+
+
 def test_conformed_kpis_shuffle_totals_before_they_are_stacked(spark, awkward_shop, as_if_large):
     plan = plan_of(conform._kpis_by_label("raw", open_tables(spark, awkward_shop), SHOP))
     assert not re.search(r"Exchange hashpartitioning\(attribute[^\n]*customer_id", plan)

star_view: attach small dimensions after the shuffled joins

Symptom: Ten times the purchases (0.3M to 3.0M) took 17 times the CPU, and shuffle rose from 0 to 580 MB.
Evidence: Once customers and products outgrow a broadcast, every purchase is shuffled and sorted twice (281 and 292 MB), already widened by the twelve attributes of the five small dimensions.
Fix: When the view is read whole, join the large dimensions first and the broadcast ones last. Queries on the stored view keep the old order, so their filters still apply before any shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 556 -> 488 s, shuffle 3.32 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 260 -> 529 MB; at 6 GB of input CPU 2999 -> 2187 s, shuffle 36.20 -> 23.47 GB, spill 0.00 -> 0.00 GB, read 4.50 -> 4.50 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 606 -> 403 MB; with hot keys, at 1 GB of input CPU 540 -> 393 s, shuffle 3.34 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 260 -> 496 MB.

@@ -54,10 +54,13 @@ def star_rows(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def star_view(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
-    """Create or replace the stored star view and return its rows."""
+    """Create or replace the stored star view and return its rows.
+
+    They are joined to be read whole. To filter them or take a few columns, query the stored view.
+    """
     warehouse = open_warehouse(spark, location)
     define_star_view(open_tables(spark, source), warehouse)
-    return warehouse[STAR_VIEW]
+    return warehouse.definition(STAR_VIEW).view(warehouse, read_whole=True)
 
 
 def preview_rows(

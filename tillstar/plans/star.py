@@ -86,11 +86,19 @@ class Star:
         return replace(self, dimensions=kept, columns=columns)
 
     def view(
-        self, tables: Tables, columns: Sequence[str] | None = None, facts: DataFrame | None = None
+        self,
+        tables: Tables,
+        columns: Sequence[str] | None = None,
+        facts: DataFrame | None = None,
+        *,
+        read_whole: bool = False,
     ) -> DataFrame:
         """One row per fact and combination of matching dimension rows.
 
         ``facts`` stands in for the fact table, for example a micro-batch or a filtered part.
+
+        Small dimensions are joined first, so that filters on them apply before any shuffle. If the
+        view is to be ``read_whole`` they are joined last, so that no shuffle carries their labels.
         """
         columns = self.columns if columns is None else columns
         facts = tables[self.fact] if facts is None else facts
@@ -102,7 +110,12 @@ class Star:
             repeated = dimension.counted_rows(tables, columns)
             return measured(lookup(rows, repeated, dimension.key, "left_semi"))
 
-        return self._join(facts, needed).select(*columns)
+        if not read_whole:
+            return self._join(facts, needed).select(*columns)
+        large = tuple(self.large_dimensions(tables))
+        small = tuple(each for each in self.dimensions if each not in large)
+        shuffled = replace(self, dimensions=large)._join(facts, needed)
+        return replace(self, dimensions=small)._join(shuffled, needed).select(*columns)
 
     def large_dimensions(self, tables: Tables) -> list[Dimension]:
         """The dimensions whose part of the view is too large to broadcast."""
